@@ -109,7 +109,8 @@ def heavy_tracks(events: DataFrame, share: float = 0.002) -> DataFrame:
         named.select(item.alias("item"), (F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"), F.count("*").alias("n"))
-        .select(F.expr(merged).alias("top"), F.sum("n").alias("total_plays"))
+        .groupBy(F.lit("all"))  # Without a key, Spark fails to merge when there is no sketch.
+        .agg(F.expr(merged).alias("top"), F.sum("n").alias("total_plays"))
         .select(F.inline("top").alias("item", "estimated_plays"), "total_plays")
         .where(F.col("estimated_plays") >= 0.75 * share * F.col("total_plays"))
     )

@@ -17,9 +17,7 @@ from tonearm.sources.tables import Catalog
 
 
 def _by_names(rows: DataFrame, kept: str, artist: str, title: str) -> DataFrame:
-    """The rows whose names aren't blank, as ``kept``, ``artist_key`` and ``title_key``."""
-    named = rows.where((strip(artist) != "") & (strip(title) != ""))
-    return named.select(
+    return rows.select(
         kept, name_key(strip(artist)).alias("artist_key"), name_key(strip(title)).alias("title_key")
     )
 
@@ -36,8 +34,9 @@ def match_catalog(events: DataFrame, catalog: Catalog) -> DataFrame:
         .agg(F.min("id").alias("catalog_id"), F.count("*").alias("candidates"))
     )
     names = ["artist_key", "title_key"]
+    has_names = (strip("artist_name") != "") & (strip("track_name") != "")
     by_name = (
-        _by_names(credited_tracks(catalog), "id", "artist_name", "track_name")
+        _by_names(credited_tracks(catalog).where(has_names), "id", "artist_name", "track_name")
         .groupBy(*names)
         .agg(F.min("id").alias("catalog_id"), F.count_distinct("id").alias("candidates"))
     )

@@ -18,7 +18,7 @@ def _elements() -> Column:
 
 def file_counts(files: DataFrame) -> DataFrame:
     """Each file's number of ``events``, which is null unless the file is ``readable``."""
-    return with_computed(files, "events", F.array_size(_elements())).select(
+    return with_computed(files, "events", F.array_size(_elements()).cast("bigint")).select(
         "file_path",
         file_name("file_path").alias("file_name"),
         F.col("events").isNotNull().alias("readable"),

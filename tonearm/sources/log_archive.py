@@ -18,6 +18,7 @@ from tonearm.sources.whole_files import FileSet, relative_path
 MAX_FILE_BYTES = 5 * 1024 * 1024
 
 _DAY_PREFIX = "log_date="
+_SPLIT_FROM_BYTES = 32 * 1024 * 1024
 
 
 def stream_log_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,6 +37,13 @@ def _day_of(file_path: Column | str) -> Column:
     return F.regexp_extract(file_path, f"^(?:{_DAY_PREFIX})?([^/]*)", 1)
 
 
+def _split_lines(files: DataFrame) -> DataFrame:
+    """Cut each ``value`` at line feeds. Latin-1 carries bytes that aren't UTF-8 through unharmed."""
+    text = F.regexp_replace(F.decode(F.col("value").cast("binary"), "ISO-8859-1"), r"\n\z", "")
+    pieces = files.select("log_date", F.explode(F.split(text, "\n")).alias("line"))
+    return pieces.withColumn("line", F.encode("line", "ISO-8859-1").cast("string"))
+
+
 @dataclass(frozen=True)
 class LogArchive:
     """An archive at ``root`` whose new files hold at most ``max_file_bytes``."""
@@ -64,11 +72,18 @@ class LogArchive:
         )
 
     def lines(self, days: list[str] | None = None) -> DataFrame:
-        """``log_date`` and ``line`` of each line. Large files are split between tasks."""
+        """``log_date`` and ``line`` of each line.
+
+        Spark's line reader drops a U+FEFF that opens a file. So it is used only for files that are
+        large enough to be split between tasks; the others are cut up byte for byte.
+        """
         folders = [escape_glob(f"{self.root}/{name}") for name in self._folders(days)]
-        text = self.spark.read.text(folders, lineSep="\n", recursiveFileLookup=True)
-        source = relative_path("_metadata.file_path", Folder(self.spark, self.root))
-        return text.select(_day_of(source).alias("log_date"), F.col("value").alias("line"))
+        read = partial(self.spark.read.text, folders, recursiveFileLookup=True, lineSep="\n")
+        day = _day_of(relative_path("_metadata.file_path", Folder(self.spark, self.root)))
+        is_large = F.col("_metadata.file_size") > _SPLIT_FROM_BYTES
+        large = read(wholetext=False).where(is_large).select(day, "value")
+        small = read(wholetext=True).where(~is_large).select(day.alias("log_date"), "value")
+        return _split_lines(small).union(large)
 
     def replace_days(self, lines: DataFrame, day_bytes: dict[str, int]) -> None:
         """Write lines in place of what their days held. Other days are left alone."""
