@@ -16,6 +16,7 @@ from tonearm.sources.folders import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RUN_NAME = f"tonearm-{uuid.uuid4().hex}"
+_used_run_folders: set[str] = set()
 
 
 @cache
@@ -39,7 +40,9 @@ def unique_name(label: str) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of a fresh scratch folder."""
-    return f"{_run_folder(spark)}/{unique_name(label)}"
+    run_folder = _run_folder(spark)
+    _used_run_folders.add(run_folder)
+    return f"{run_folder}/{unique_name(label)}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -55,6 +58,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def release(spark: SparkSession) -> None:
-    """Remove the scratch folder that this process made, once no result is read from it any more."""
-    scratch = Folder(spark, _run_folder(spark))
-    scratch.file_system.delete(scratch.location, True)
+    """Remove the scratch folders that this process made. No result may be read afterwards."""
+    while _used_run_folders:
+        scratch = Folder(spark, _used_run_folders.pop())
+        scratch.file_system.delete(scratch.location, True)
