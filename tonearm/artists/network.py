@@ -9,7 +9,7 @@ from tonearm.operators.communities import communities
 from tonearm.operators.components import connected_components
 from tonearm.operators.pagerank import pagerank
 from tonearm.operators.pairs import meet_in_chunks, neighbour_counts, shared_groups
-from tonearm.operators.skew import lookup
+from tonearm.operators.skew import salted_lookup
 from tonearm.sources.tables import Catalog
 from tonearm.workspace import materialize
 
@@ -24,11 +24,11 @@ def _nodes(catalog: Catalog) -> DataFrame:
 
 def _name_groups(artists: DataFrame, label: str) -> DataFrame:
     """Add each group's ``smallest`` artist id and its ``members``; the unlabelled stand alone."""
-    labelled = artists.withColumn(label, F.coalesce(label, "node"))
+    labelled = materialize(artists.withColumn(label, F.coalesce(label, "node")), "labelled")
     groups = labelled.groupBy(label).agg(
         F.min("node").alias("smallest"), F.count("*").alias("members")
     )
-    return lookup(labelled, groups, label)
+    return salted_lookup(labelled, groups, label, spread_by="node")
 
 
 def collaborations(catalog: Catalog) -> DataFrame:

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tonearm import schemas
 from tonearm.functions.numbers import finite_float, truncated_int, whole_number
 from tonearm.functions.text import strip
+from tonearm.operators.columns import convert_columns
 from tonearm.sources.warehouse import LAYOUTS
 
 # Cells that mean "no value": the spellings that spreadsheets and data tools write for it.
@@ -34,6 +34,16 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
+_TEXT_CELLS = tuple(name for name in schemas.DELIVERY_CELLS if name not in schemas.TRACK_MEASURES)
+
+# The largest value, or for text the greatest length, that a delivered cell should have.
+_CEILINGS = {
+    "popularity": 100,
+    **dict.fromkeys(schemas.AUDIO_FEATURES, 1),
+    **{name: schemas.TEXT_LIMITS[name] for name in ("track_id", "track_name", "album_name")},
+    "track_genre": schemas.TEXT_LIMITS["genre_name"],
+    "artists": schemas.TEXT_LIMITS["artist_name"],
+}
 _VERDICTS = ("missing", "unreadable", "out_of_range", "accepted")
 
 
@@ -41,25 +51,9 @@ def _is_word(cell: Column, words: str) -> Column:
     return cell.rlike(rf"(?i)^\p{{IsWhite_Space}}*+(?:{words})\p{{IsWhite_Space}}*+\z")
 
 
-def _present(name: str, markers: Sequence[str]) -> Column:
-    return F.when(~F.col(name).isin(*markers), F.col(name))
-
-
-def _typed(name: str, cell: Column) -> Column:
-    match schemas.TRACK_MEASURES.get(name):
-        case T.IntegerType():
-            return truncated_int(cell)
-        case T.FloatType():
-            return finite_float(cell)
-        case T.BooleanType():
-            return _is_word(cell, "true")
-        case _:
-            return cell
-
-
 def artist_names(cell: Column | str) -> Column:
     """The trimmed names of a list separated by semicolons. An empty piece is a name too."""
-    return F.transform(F.split(cell, ";"), lambda piece: strip(piece))
+    return F.transform(F.split(cell, ";"), strip)
 
 
 def clean_delivery(raw: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
@@ -68,44 +62,46 @@ def clean_delivery(raw: DataFrame, markers: Sequence[str] = MISSING_MARKERS) ->
     Missing and unreadable cells become null. Integers are truncated toward zero, and ``explicit``
     is true only for the word "true". Ranges are not checked; `audit_delivery` does that.
     """
-    cells = [_typed(name, _present(name, markers)).alias(name) for name in schemas.DELIVERY_CELLS]
-    return raw.select("line_no", "id", *cells)
+    missing = F.lit(list(markers))
+
+    def present(cell: Column) -> Column:
+        return F.when(~F.array_contains(missing, cell), cell)
+
+    cells = raw.select("line_no", "id", *schemas.DELIVERY_CELLS).withColumns(
+        {
+            **{name: present(F.col(name)) for name in _TEXT_CELLS},
+            "explicit": _is_word(present(F.col("explicit")), "true"),
+        }
+    )
+    cells = convert_columns(cells, schemas.INT_MEASURES, lambda cell: truncated_int(present(cell)))
+    return convert_columns(cells, schemas.FLOAT_MEASURES, lambda cell: finite_float(present(cell)))
 
 
 def audit_delivery(raw: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
-    """Count for each column its missing, unreadable, out-of-range and accepted cells, in one scan."""
-    verdicts = raw.select(*(_verdict(name, markers).alias(name) for name in schemas.DELIVERY_CELLS))
-    per_column = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            *(F.count_if(F.col(name) == verdict).alias(verdict) for verdict in _VERDICTS),
-        )
-        for name in schemas.DELIVERY_CELLS
-    ]
-    return verdicts.select(F.array(*per_column).alias("counts")).select(F.inline("counts"))
-
-
-def _verdict(name: str, markers: Sequence[str]) -> Column:
-    cell = F.col(name)
-    readable = F.create_map(F.lit(True), F.lit("accepted"), F.lit(False), F.lit("out_of_range"))
-    judged = F.coalesce(readable[_in_range(name, cell)], F.lit("unreadable"))
-    return F.when(_present(name, markers).isNull(), "missing").otherwise(judged)
-
-
-def _in_range(name: str, cell: Column) -> Column:
-    """Whether a cell's value fits its column; null if the cell can't be read."""
-    if name == "artists":
-        limit = schemas.TEXT_LIMITS["artist_name"]
-        return F.forall(artist_names(cell), lambda artist: F.length(artist) <= limit)
-    if name not in schemas.TRACK_MEASURES:
-        return F.length(cell) <= schemas.TEXT_LIMITS["genre_name" if name == "track_genre" else name]
-    if name == "explicit":
-        return F.when(_is_word(cell, "true|false"), True)
-    if name == "popularity":
-        return _typed(name, cell).between(0, 100)
-    if name in schemas.AUDIO_FEATURES:
-        return _typed(name, cell).between(0, 1)
-    return F.when(_typed(name, cell).isNotNull(), True)
+    """Count for each column its missing, unreadable, out-of-range and accepted cells."""
+    column, cell, size = F.col("column_name"), F.col("cell"), F.col("size")
+    measured = (
+        F.when(column.isin(*schemas.FLOAT_MEASURES), finite_float(cell).cast("double"))
+        .when(column.isin(*schemas.INT_MEASURES), truncated_int(cell))
+        .when(column == "explicit", F.when(_is_word(cell, "true|false"), 0))
+        .when(column == "artists", F.array_max(F.transform(artist_names(cell), F.length)))
+        .otherwise(F.length(cell))
+    )
+    ceiling = F.map_from_arrays(F.lit(list(_CEILINGS)), F.lit(list(_CEILINGS.values())))[column]
+    verdict = (
+        F.when(cell.isNull() | cell.isin(*markers), "missing")
+        .when(size.isNull(), "unreadable")
+        .when(ceiling.isNotNull() & ~size.between(0, ceiling), "out_of_range")
+        .otherwise("accepted")
+    )
+    cells = raw.unpivot([], list(schemas.DELIVERY_CELLS), "column_name", "cell")
+    judged = cells.withColumn("size", measured).select(column, verdict.alias("verdict"))
+    every_column = raw.sparkSession.tvf.explode(F.lit(list(schemas.DELIVERY_CELLS)))
+    return (
+        judged.unionByName(every_column.toDF("column_name"), allowMissingColumns=True)
+        .groupBy(column)
+        .agg(*(F.count_if(F.col("verdict") == name).alias(name) for name in _VERDICTS))
+    )
 
 
 def parse_legacy_lines(lines: DataFrame) -> DataFrame:
@@ -114,21 +110,18 @@ def parse_legacy_lines(lines: DataFrame) -> DataFrame:
     A tab or line feed in a title shifted or split the record when it was written. That can't be
     undone, but ``field_count`` shows it. Absent fields and those that don't fit are null.
     """
-    fields = lines.select("file_name", F.split("line", "\t").alias("fields"))
-    columns = [
-        _legacy_value(F.get("fields", position), column.dataType).alias(column.name)
-        for position, column in enumerate(LAYOUTS["tracks"])
-    ]
-    return fields.select("file_name", F.size("fields").alias("field_count"), *columns)
-
-
-def _legacy_value(field: Column, kind: T.DataType) -> Column:
-    match kind:
-        case T.StringType():
-            return F.nullif(field, F.lit(r"\N"))
-        case T.FloatType():
-            return finite_float(field, padding=" ")
-        case T.BooleanType():
-            return F.when(field.rlike(r"(?i)^(?:true|false)\z"), field.cast(kind))
-        case _:
-            return whole_number(field, padding=" ").try_cast(kind)
+    names = LAYOUTS["tracks"].names
+    fields = lines.select("file_name", F.split("line", "\t").alias("fields")).select(
+        "file_name",
+        F.size("fields").alias("field_count"),
+        *(F.get("fields", place).alias(name) for place, name in enumerate(names)),
+    )
+    flag = F.col("explicit")
+    fields = fields.replace(r"\N", None, ["track_id", "track_name", "album_name"]).withColumn(
+        "explicit", F.when(flag.rlike(r"(?i)^(?:true|false)\z"), flag.cast("boolean"))
+    )
+    fields = convert_columns(fields, ["id", "genre_id"], lambda field: whole_number(field, " "))
+    fields = convert_columns(fields, schemas.FLOAT_MEASURES, lambda field: finite_float(field, " "))
+    return convert_columns(
+        fields, schemas.INT_MEASURES, lambda field: whole_number(field, " ").try_cast("int")
+    )

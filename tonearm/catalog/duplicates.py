@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tonearm.catalog.views import popularity_order
 from tonearm.functions.text import name_key, strip
 from tonearm.operators.components import connected_components
-from tonearm.operators.skew import lookup
+from tonearm.operators.skew import salted_lookup
+from tonearm.workspace import materialize
 
 
 def duplicate_groups(
@@ -20,14 +21,15 @@ def duplicate_groups(
     """
     edges = _same_recording(tracks).union(_re_releases(tracks, track_artists, tolerance_ms))
     roots = connected_components(edges).withColumnRenamed("node", "id")
-    rooted = tracks.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    rooted = tracks.select("id", "popularity").join(roots, "id", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "id")), "rooted")
     groups = rooted.groupBy("root").agg(
         F.min("id").alias("group_id"),
         F.count("*").alias("group_size"),
         F.min(popularity_order())["id"].alias("best_id"),
     )
     is_best = F.col("id") == F.col("best_id")
-    return lookup(rooted, groups, "root").select(
+    return salted_lookup(rooted, groups, "root", spread_by="id").select(
         "id", "group_id", "group_size", is_best.alias("is_best")
     )
 
@@ -35,7 +37,7 @@ def duplicate_groups(
 def _same_recording(tracks: DataFrame) -> DataFrame:
     known = tracks.where(F.col("track_id") != "")
     firsts = known.groupBy("track_id").agg(F.min("id").alias("other"), F.count("*").alias("rows"))
-    listed = lookup(known, firsts.where(F.col("rows") > 1), "track_id")
+    listed = salted_lookup(known, firsts.where(F.col("rows") > 1), "track_id", spread_by="id")
     return listed.select(F.col("id").alias("node"), "other")
 
 
@@ -53,6 +55,7 @@ def _re_releases(tracks: DataFrame, track_artists: DataFrame, tolerance_ms: int)
         F.floor(F.col("duration_ms") / (tolerance_ms + 1)).alias("band"),
     )
     credited = songs.join(track_artists.withColumnRenamed("track_id", "id"), "id")
+    credited = materialize(credited, "credited_songs")
     keys = ["artist_id", "title", "band"]
     by_length = Window.partitionBy("artist_id", "title").orderBy("band")
     close = F.col("shortest").cast("bigint") - F.lag("longest").over(by_length) <= tolerance_ms
@@ -68,4 +71,5 @@ def _re_releases(tracks: DataFrame, track_artists: DataFrame, tolerance_ms: int)
         .withColumn("other", F.coalesce(previous, F.when(F.col("rows") > 1, F.col("first"))))
         .where(F.col("other").isNotNull())
     )
-    return lookup(credited, bands, keys).select(F.col("id").alias("node"), "other")
+    tied = salted_lookup(credited, bands.select(*keys, "other"), keys, spread_by="id")
+    return tied.select(F.col("id").alias("node"), "other")

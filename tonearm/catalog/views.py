@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tonearm import schemas
 from tonearm.operators.ranking import first_per_group
+from tonearm.operators.skew import salted_lookup
 from tonearm.sources.tables import Catalog
 
 
@@ -29,7 +30,8 @@ def popularity_order() -> Column:
 def credited_tracks(catalog: Catalog) -> DataFrame:
     """Each track once per artist that it credits. Links to absent tracks or artists drop out."""
     links = catalog.track_artists.withColumnRenamed("track_id", "id")
-    return links.join(catalog.artists, "artist_id").join(catalog.tracks, "id")
+    named = salted_lookup(links, catalog.artists, "artist_id", spread_by="id")
+    return named.join(catalog.tracks, "id")
 
 
 def flat_tracks(catalog: Catalog) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tonearm.functions.binding import let
 from tonearm.functions.text import non_empty
 
 MS_PER_HOUR = 3_600_000
@@ -16,13 +17,13 @@ _ANY_SPACE = r"\p{IsWhite_Space}"
 
 def _number(text: Column | str, grammar: str, padding: str) -> Column:
     """The unpadded text if it fits the grammar. Casts alone would accept ``1f`` and ``0x1p3``."""
-    return non_empty(F.regexp_extract(text, rf"^{padding}*+({grammar}){padding}*+\z", 1))
+    return let(F.regexp_extract(text, rf"^{padding}*+({grammar}){padding}*+\z", 1), non_empty)
 
 
 def finite_float(text: Column | str, padding: str = _ANY_SPACE) -> Column:
     """A decimal as a 32-bit float; null if it is unreadable or overflows."""
-    value = _number(text, _DECIMAL, padding).try_cast("float")
-    return F.when(F.abs(value) < math.inf, value)
+    parsed = _number(text, _DECIMAL, padding).try_cast("float")
+    return let(parsed, lambda value: F.when(F.abs(value) < math.inf, value))
 
 
 def truncated_int(text: Column | str) -> Column:

@@ -6,10 +6,14 @@ element of an array whose second element is a seal made from its own hash. The s
 that place only if the text was exactly one valid value.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tonearm.functions.binding import let
+
 _SEAL = "_seal"
 _ERROR = "_error"
 _STANDARD_JSON = {
@@ -30,14 +34,13 @@ def _sealed(text: Column, seal: Column, element: T.DataType) -> Column:
     return F.from_json(wrapped, wrapper, _STANDARD_JSON)
 
 
-def _unsealed(parsed: Column, digest: Column, read_seal) -> Column:
+def _unsealed(parsed: Column, digest: Column, read_seal: Callable[[Column], Column]) -> Column:
     def content(result: Column) -> Column:
         items = result["items"]
         intact = (F.size(items) == 2) & (read_seal(F.get(items, 1)) == digest)
         return F.when(result[_ERROR].isNull() & intact, F.get(items, 0))
 
-    # Passing the result through a lambda makes Spark parse once, however often it is used.
-    return F.transform(F.array(parsed), content)[0]
+    return let(parsed, content)
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
@@ -72,7 +75,7 @@ def array_elements(text: Column) -> Column:
     seal = F.concat(F.lit('["'), digest, F.lit('"]'))
     parsed = _sealed(text, seal, T.ArrayType(T.StringType()))
     elements = _unsealed(parsed, digest, lambda found: F.get(found, 0))
-    return F.transform(F.array(elements), lambda found: _as_json(found, text))[0]
+    return let(elements, lambda found: _as_json(found, text))
 
 
 def _as_json(elements: Column, text: Column) -> Column:

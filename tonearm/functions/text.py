@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0 "
-    "           "
-    "    　"
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 # Spark has no function for Unicode normalisation, but it ships ICU for its collations.
@@ -56,6 +56,6 @@ def folder_name(path: Column | str) -> Column:
 def decode_form_value(value: Column) -> Column:
     """Decode a query-string value; null if an escape is malformed or the bytes aren't UTF-8."""
     # Decoding turns invalid bytes into U+FFFD, so genuine ones are masked before looking for it.
-    masked = F.regexp_replace(value, "(?i)%EF%BF%BD|�", ".")
-    broken = value.rlike(r"%(?!\p{XDigit}{2})") | F.try_url_decode(masked).contains("�")
+    masked = F.regexp_replace(value, "(?i)%EF%BF%BD|\ufffd", ".")
+    broken = value.rlike(r"%(?!\p{XDigit}{2})") | F.try_url_decode(masked).contains("\ufffd")
     return F.when(~broken, F.try_url_decode(value))

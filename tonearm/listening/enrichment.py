@@ -4,48 +4,52 @@ A recording may be listed once per genre, so the catalog is first reduced to one
 ``track_id``. That keeps listings from multiplying plays.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonearm.catalog.views import credited_tracks, recordings, with_genre
 from tonearm.functions.numbers import MS_PER_HOUR, clamp
 from tonearm.functions.text import name_key, strip
 from tonearm.listening.plays import music_plays, timed_plays
-from tonearm.operators.skew import lookup
+from tonearm.operators.skew import lookup, salted_lookup
 from tonearm.schemas import AUDIO_FEATURES
 from tonearm.sources.tables import Catalog
+from tonearm.workspace import materialize
 
 
-def _by_names(rows: DataFrame, kept: str, artist: str, title: str) -> DataFrame:
-    return rows.select(
-        kept, name_key(strip(artist)).alias("artist_key"), name_key(strip(title)).alias("title_key")
-    )
+def _with_name_keys(rows: DataFrame, artist: str, title: str) -> DataFrame:
+    keys = {"artist_key": name_key(strip(artist)), "title_key": name_key(strip(title))}
+    return rows.withColumns(keys)
 
 
 def match_catalog(events: DataFrame, catalog: Catalog) -> DataFrame:
     """Each music play's catalog row, found by external id or else by artist and title.
 
     ``candidates`` counts the rows that match in that way, and ``catalog_id`` is the first of them.
+    Each distinct way of naming a track is matched once, however often it was played.
     """
-    plays = music_plays(events)
-    by_id = (
-        catalog.tracks.where(F.col("track_id") != "")
-        .groupBy("track_id")
-        .agg(F.min("id").alias("catalog_id"), F.count("*").alias("candidates"))
-    )
+
+    def match(kind: str, candidates: Column) -> Column:
+        first = F.min("id").alias("catalog_id")
+        return F.struct(F.lit(kind).alias("match_kind"), first, candidates.alias("candidates"))
+
+    identified = catalog.tracks.where(F.col("track_id") != "")
+    by_id = identified.groupBy("track_id").agg(match("id", F.count("*")).alias("by_id"))
+    named = credited_tracks(catalog).where((strip("artist_name") != "") & (strip("track_name") != ""))
     names = ["artist_key", "title_key"]
-    has_names = (strip("artist_name") != "") & (strip("track_name") != "")
     by_name = (
-        _by_names(credited_tracks(catalog).where(has_names), "id", "artist_name", "track_name")
+        _with_name_keys(named, "artist_name", "track_name")
         .groupBy(*names)
-        .agg(F.min("id").alias("catalog_id"), F.count_distinct("id").alias("candidates"))
+        .agg(match("name", F.count_distinct("id")).alias("by_name"))
     )
-    identified = lookup(plays, by_id, "track_id").withColumn("match_kind", F.lit("id"))
-    unidentified = _by_names(lookup(plays, by_id, "track_id", "left_anti"), "seq", "artist", "track")
-    kind = F.when(F.col("catalog_id").isNull(), "none").otherwise("name")
-    named = lookup(unidentified, by_name, names, "left").withColumn("match_kind", kind)
-    columns = ["seq", "match_kind", "catalog_id", F.zeroifnull("candidates").alias("candidates")]
-    return identified.select(*columns).union(named.select(*columns))
+
+    naming = ["track_id", "artist", "track"]
+    plays = music_plays(events).select("seq", *naming).fillna({"track_id": ""})
+    namings = lookup(plays.select(*naming).distinct(), by_id, "track_id", "left")
+    matches = lookup(_with_name_keys(namings, "artist", "track"), by_name, names, "left")
+    matches = matches.select(*naming, F.coalesce("by_id", "by_name").alias("match"))
+    matched = salted_lookup(plays, materialize(matches, "matches"), naming, spread_by="seq")
+    return matched.select("seq", "match.*").fillna({"match_kind": "none", "candidates": 0})
 
 
 def genre_time_by_year(events: DataFrame, tracks: DataFrame, genres: DataFrame) -> DataFrame:
@@ -114,8 +118,9 @@ def completion_rates(events: DataFrame, tracks: DataFrame) -> DataFrame:
     """How often each played recording is skipped, and how much of it is heard on average."""
     length = F.when(F.col("duration_ms") > 0, F.col("duration_ms"))
     completion = clamp(F.zeroifnull("ms_played") / length, 0.0, 1.0)
+    listed = recordings(tracks).select("track_id", "track_name", "duration_ms")
     return (
-        lookup(events, recordings(tracks), "track_id")
+        salted_lookup(events.where(F.col("track_id") != ""), listed, "track_id", spread_by="seq")
         .groupBy("track_id", "track_name", "duration_ms")
         .agg(
             F.count("*").alias("plays"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.numbers import clamp
-from tonearm.operators.skew import lookup
+from tonearm.operators.skew import salted_lookup
 from tonearm.schemas import AUDIO_FEATURES
 from tonearm.workspace import materialize
 
@@ -29,7 +29,7 @@ def track_examples(tracks: DataFrame, target: str, *kept: str) -> DataFrame:
     trains = ~F.col("held_out") & F.col(target).isNotNull()
     inputs = (F.col(name).cast("double") for name in SOUND_INPUTS)
     examples = materialize(
-        lookup(tracks, sides, "track_id").select(
+        salted_lookup(tracks, sides, "track_id", spread_by="id").select(
             "id", "held_out", trains.alias("trains"), target, *kept, *inputs
         ),
         "examples",

@@ -5,6 +5,8 @@ the smoothed log-odds of a skip among the training plays that share it. Those ta
 Spark, and a logistic regression only has to weigh one number per trait.
 """
 
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -13,7 +15,9 @@ from pyspark.sql import functions as F
 from tonearm.listening.plays import is_music
 from tonearm.models.features import is_held_out
 from tonearm.models.linear import linear_score
+from tonearm.operators.skew import salted_lookup
 from tonearm.schemas import ARTIST_FIELD, TRACK_FIELD
+from tonearm.session import in_parallel
 from tonearm.workspace import materialize
 
 _TRAITS = {
@@ -51,17 +55,17 @@ def predict_skips(events: DataFrame) -> DataFrame:
 
 def _as_log_odds(plays: DataFrame, overall: float) -> DataFrame:
     """Replace each trait by its log-odds. A training play is left out of its own statistics."""
-    counts = materialize(
-        plays.dropna(subset="label")
-        .unpivot("label", list(_TRAITS), "trait", "value")
-        .groupBy("trait", "value")
-        .agg(F.sum("label").alias("skips"), F.count("*").alias("plays")),
-        "skip_counts",
-    )
+
+    def count(trait: str) -> DataFrame:
+        totals = (F.sum("label").alias("skips"), F.count("*").alias("plays"))
+        return materialize(plays.dropna(subset="label").groupBy(trait).agg(*totals), trait)
+
+    counts = in_parallel(plays.sparkSession, *(partial(count, trait) for trait in _TRAITS))
     skips = F.zeroifnull("skips") - F.zeroifnull("label")
     others = F.zeroifnull("plays") - F.col("label").isNotNull().cast("int")
     odds = (skips + _PRIOR_PLAYS * overall) / (others - skips + _PRIOR_PLAYS * (1 - overall))
-    for trait in _TRAITS:
-        own = counts.where(F.col("trait") == trait).select(F.col("value").alias(trait), "skips", "plays")
-        plays = plays.join(own, trait, "left").withColumn(trait, F.log(odds)).drop("skips", "plays")
-    return plays
+    encoded = plays
+    for trait, counted in zip(_TRAITS, counts):
+        joined = salted_lookup(encoded, counted, trait, "seq", "left", census=plays)
+        encoded = joined.withColumn(trait, F.log(odds)).drop("skips", "plays")
+    return encoded

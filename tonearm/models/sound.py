@@ -4,12 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.catalog.views import recordings
+from tonearm.operators.columns import with_computed
 from tonearm.operators.neighbours import nearest_neighbours
 from tonearm.schemas import AUDIO_FEATURES
+from tonearm.workspace import materialize
 
 Point = Sequence[float]
 
@@ -26,50 +28,61 @@ def sound_clusters(tracks: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
 
     Both are null for a track with an unknown feature.
     """
-    points = tracks.dropna(subset=AUDIO_FEATURES)
-    cluster, distance = F.lit(None).cast("int"), F.lit(None).cast("double")
+    coordinates = (F.zeroifnull(name).cast("double").alias(name) for name in AUDIO_FEATURES)
+    measured = F.expr(" + ".join(AUDIO_FEATURES)).isNotNull()
+    placed = tracks.select("id", measured.alias("measured"), *coordinates)
+    points = materialize(placed.where("measured").groupBy(*AUDIO_FEATURES).count(), "points")
+    centres = means = [[0.0] * len(AUDIO_FEATURES)]
     if not points.isEmpty():
         centres, means = _fill_clusters(points, _learn_centres(points, k, seed), k)
-        cluster = _nearest(centres)["cluster"]
-        distance = F.sqrt(F.get(F.array(*map(_squared_distance, means)), "cluster_id"))
-    return tracks.withColumn("cluster_id", cluster).select("id", "cluster_id", distance.alias("distance"))
+
+    mean = F.lit(means)[F.col("cluster")]
+    gap = sum((F.col(name) - mean[axis]) ** 2 for axis, name in enumerate(AUDIO_FEATURES))
+    return _with_nearest(placed, centres).select(
+        "id",
+        F.when(F.col("measured"), F.col("cluster")).alias("cluster_id"),
+        F.when(F.col("measured"), F.sqrt(gap)).alias("distance"),
+    )
 
 
 def _learn_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
-    """Fit to the distinct points, weighted by their copies."""
-    weighted = points.groupBy(*AUDIO_FEATURES).count()
-    rows = weighted.withColumn("features", array_to_vector(F.array(*AUDIO_FEATURES)))
-    model = KMeans(k=k, seed=seed, weightCol="count", maxIter=50, tol=2e-3).fit(rows)
+    """Fit to the distinct points, each weighted by its ``count`` of copies."""
+    few = points.select(*AUDIO_FEATURES).take(k + 1)
+    if len(few) <= k:
+        return sorted(map(list, few))
+    rows = points.withColumn("features", array_to_vector(F.array(*AUDIO_FEATURES)))
+    # Spark fails if it starts with fewer than k centres, which only the random start rules out.
+    means = KMeans(k=k, seed=seed, initMode="random", weightCol="count", tol=5e-3)
+    model = means.setMaxIter(50).fit(rows)
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 
-def _fill_clusters(points: DataFrame, centres: list[Point], k: int) -> tuple[list[Point], list[Point]]:
+def _fill_clusters(
+    points: DataFrame, centres: list[Point], k: int
+) -> tuple[list[Point], list[Point]]:
     """Centres that all have points, ``k`` of them if possible, and the means of their points.
 
     K-means can leave a cluster empty. Its centre then moves to the point that is worst served.
     """
-    mean = F.array(*(F.avg(name) for name in AUDIO_FEATURES))
+    mean = F.array(*(F.expr(f"sum({name} * count) / sum(count)") for name in AUDIO_FEATURES))
     while True:
-        nearest = _nearest(centres)
-        used = sorted(points.groupBy(nearest["cluster"]).agg(mean).collect())
+        assigned = _with_nearest(points, centres)
+        used = sorted(assigned.groupBy("cluster").agg(mean).collect())
         centres, means = [centres[index] for index, _ in used], [found for _, found in used]
         if len(centres) == k:
             return centres, means
-        gap, *farthest = points.select(F.max(F.struct(nearest["gap"], *AUDIO_FEATURES))).first()[0]
+        gap, *farthest = assigned.select(F.max(F.struct("gap", *AUDIO_FEATURES))).first()[0]
         if gap == 0:
             return centres, means
         centres.append(farthest)
 
 
-def _squared_distance(point: Point) -> Column:
-    differences = (f"({name} - {value:.17e})" for name, value in zip(AUDIO_FEATURES, point))
-    return F.expr(" + ".join(f"{difference} * {difference}" for difference in differences))
+def _with_nearest(points: DataFrame, centres: list[Point]) -> DataFrame:
+    """Add the nearest centre's index as ``cluster``, and the squared distance to it as ``gap``."""
 
+    def gap(centre: Point) -> str:
+        return " + ".join(f"pow({name} - {at}D, 2)" for name, at in zip(AUDIO_FEATURES, centre))
 
-def _nearest(centres: list[Point]) -> Column:
-    """The squared ``gap`` to the nearest centre and that centre's index as ``cluster``."""
-    options = (
-        F.struct(_squared_distance(centre).alias("gap"), F.lit(index).alias("cluster"))
-        for index, centre in enumerate(centres)
-    )
-    return F.when(_squared_distance(centres[0]).isNotNull(), F.array_min(F.array(*options)))
+    gaps = with_computed(points, "gaps", F.expr(f"array({', '.join(map(gap, centres))})"))
+    nearest = F.array_position("gaps", F.array_min("gaps")).cast("int") - 1
+    return gaps.withColumns({"cluster": nearest, "gap": F.array_min("gaps")})

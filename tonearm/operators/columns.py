@@ -1,5 +1,7 @@
 """Adding columns that are costly to compute."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,3 +13,16 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     would parse a line two or three times. Nothing is pushed through a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def convert_columns(
+    rows: DataFrame, names: Sequence[str], convert: Callable[[Column], Column]
+) -> DataFrame:
+    """Apply one conversion to several columns of the same type.
+
+    The conversion runs in a loop over the cells. A copy of it for each column would make the
+    generated code too long for the JVM to compile, and several times slower.
+    """
+    converted = rows.withColumn("_cells", F.transform(F.array(*names), lambda cell: convert(cell)))
+    cells = {name: F.expr(f"_cells[{place}]") for place, name in enumerate(names)}
+    return converted.withColumns(cells).drop("_cells")

@@ -13,6 +13,8 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonearm.session import shuffle_partitions
+
 MAX_DISTANCE = 2
 SEGMENTS = 6
 
@@ -28,7 +30,8 @@ def near_matches(typed: DataFrame, typed_text: str, known: DataFrame, known_text
     intact = [(first, second, 0, 0) for first, second in _DAMAGED_PAIRS]
     return (
         _with_keys(typed, typed_text, _edit_layouts())
-        .join(_with_keys(known, known_text, intact), "_key")
+        # Spark's size estimate ignores that keys multiply the rows, so it mustn't pick a broadcast.
+        .join(_with_keys(known, known_text, intact).hint("merge"), "_key")
         .select(*typed.columns, *known.columns, distance.alias("distance"))
         .where(F.col("distance") >= 0)
     )
@@ -50,7 +53,8 @@ def _edit_layouts() -> list[tuple[int, int, int, int]]:
 def _with_keys(rows: DataFrame, text: str, layouts: list[tuple[int, int, int, int]]) -> DataFrame:
     """Each row once per layout, with the hash of the pieces that the layout leaves intact."""
     listed = F.expr(f"array({', '.join(map(str, layouts))})")
-    laid_out = rows.select("*", F.inline(listed).alias("_first", "_second", "_shift", "_growth"))
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
+    laid_out = spread.select("*", F.inline(listed).alias("_first", "_second", "_shift", "_growth"))
     first, second, growth = F.col("_first"), F.col("_second"), F.col("_growth")
     known_length = F.length(text) - growth
 

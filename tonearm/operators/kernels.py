@@ -1,15 +1,21 @@
-"""The two steps that run as NumPy code on one partition's share of the data."""
+"""The few steps that run as NumPy code on one partition's share of the data."""
 
 import sys
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Tasks carry these functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_CELL_ROWS = 320
+_BITS_PER_AXIS = 24
+
 
 def contract_edges(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
     """Give each node the ``root`` of what it is connected to within this partition.
@@ -32,6 +38,65 @@ def contract_edges(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.Da
     yield pd.DataFrame({"node": nodes[by_priority], "root": nodes[by_priority][parent]})
 
 
+class Curves(NamedTuple):
+    """Z-order curves, each seeing a point at ``point @ turn + shift`` within the unit cube."""
+
+    turns: np.ndarray
+    shifts: np.ndarray
+
+
+def place_on_curves(batches: Iterator[pa.RecordBatch], curves: Curves) -> Iterator[pa.RecordBatch]:
+    """Each point once per ``curve``, with bytes that sort it by curve and by ``position`` on it."""
+    for batch in batches:
+        points = _coordinates(batch)
+        for number, (turn, shift) in enumerate(zip(*curves)):
+            cells = (np.clip(points @ turn + shift, 0, 1) * (2**32 - 1)).astype(">u4", order="C")
+            bits = np.unpackbits(cells[..., None].view(np.uint8), axis=2, count=_BITS_PER_AXIS)
+            interleaved = np.packbits(bits.transpose(0, 2, 1).reshape(len(points), -1), axis=1)
+            keys = np.insert(interleaved, 0, number, axis=1)
+            positions = pa.array(keys.view(f"S{keys.shape[1]}").ravel(), pa.binary(keys.shape[1]))
+            placed = batch.append_column("curve", pa.repeat(np.int32(number), len(points)))
+            yield placed.append_column("position", positions.cast(pa.binary()))
+
+
+def nearest_in_runs(
+    batches: Iterator[pa.RecordBatch], curves: Curves, spare: pa.Table, k: int
+) -> Iterator[pa.RecordBatch]:
+    """For each point of a run along a curve, the ``k`` nearest within a small cell of that run.
+
+    A run of too few points is topped up with the ``spare`` points, so none is left short.
+    """
+    for batch in batches:
+        for number in pc.unique(batch["curve"]).to_pylist():
+            run = pa.table(batch.filter(pc.equal(batch["curve"], number))).drop_columns("curve")
+            if len(run) <= k:
+                others = spare.filter(pc.invert(pc.is_in(spare["id"], run["id"])))
+                run = pa.concat_tables([run, others.cast(run.schema)])
+            if len(run) > 1:
+                yield _nearest_in_run(run, curves.turns[number], min(k, len(run) - 1))
+
+
+def _nearest_in_run(run: pa.Table, turn: np.ndarray, k: int) -> pa.RecordBatch:
+    ids, points = run["id"].combine_chunks(), _coordinates(run)
+    nearest = np.empty((len(run), k), dtype=np.int64)
+    for rows in _cells(points @ turn, np.arange(len(run)), max(_CELL_ROWS, 4 * k)):
+        cell = points[rows] - np.median(points[rows], axis=0)
+        farness = (cell**2).sum(axis=1) - 2 * cell @ cell.T
+        np.fill_diagonal(farness, np.inf)
+        for place in range(k):
+            closest = farness.argmin(axis=1)
+            nearest[rows, place] = rows[closest]
+            farness[np.arange(len(rows)), closest] = np.inf
+    distances = np.linalg.norm(points[nearest] - points[:, None], axis=2).ravel()
+    pairs = pa.StructArray.from_arrays([distances, ids.take(nearest.ravel())], ["distance", "other"])
+    near = pa.ListArray.from_arrays(np.arange(len(run) + 1, dtype=np.int32) * k, pairs)
+    return pa.record_batch({"id": ids, "near": near})
+
+
+def _coordinates(points: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.column_stack(points.drop_columns("id").columns).astype(np.float64)
+
+
 def _cells(points: np.ndarray, rows: np.ndarray, max_rows: int) -> Iterator[np.ndarray]:
     """Halve the rows along their widest dimension until the parts are small enough."""
     if len(rows) <= max_rows:
@@ -40,33 +105,3 @@ def _cells(points: np.ndarray, rows: np.ndarray, max_rows: int) -> Iterator[np.n
     along = points[rows, points[rows].var(axis=0).argmax()]
     for half in np.array_split(rows[np.argsort(along, kind="stable")], 2):
         yield from _cells(points, half, max_rows)
-
-
-def nearest_in_runs(
-    runs: Iterator[pd.DataFrame], rotations: np.ndarray, spare: pd.DataFrame, k: int, cell_rows: int
-) -> Iterator[pd.DataFrame]:
-    """For each point of a run along a curve, its ``k`` nearest within a small cell of that run.
-
-    A run of too few points is topped up with the ``spare`` points, so none is left short.
-    """
-    dimensions = list(spare.columns.drop("id"))
-    for batch in runs:
-        for curve, run in batch.groupby("curve"):
-            if len(run) <= k:
-                run = pd.concat([run, spare]).drop_duplicates("id")
-            ids, points = run["id"].to_numpy(), run[dimensions].to_numpy()
-            wanted = min(k, len(run) - 1)
-            nearest = np.empty((len(run), wanted), dtype=np.int64)
-            for rows in _cells(points @ rotations[curve], np.arange(len(run)), cell_rows):
-                cell = points[rows] - np.median(points[rows], axis=0)
-                farness = (cell**2).sum(axis=1) - 2 * cell @ cell.T
-                np.fill_diagonal(farness, np.inf)
-                nearest[rows] = rows[np.argpartition(farness, wanted, axis=1)[:, :wanted]]
-            distances = np.linalg.norm(points[nearest] - points[:, None], axis=2)
-            yield pd.DataFrame(
-                {
-                    "id": np.repeat(ids, wanted),
-                    "other": ids[nearest.ravel()],
-                    "distance": distances.ravel(),
-                }
-            )

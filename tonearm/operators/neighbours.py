@@ -11,21 +11,15 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.operators.kernels import nearest_in_runs
+from tonearm.operators.kernels import Curves, nearest_in_runs, place_on_curves
 from tonearm.session import shuffle_partitions
 from tonearm.workspace import materialize
 
-_CELL_ROWS = 320
 _MIN_TASK_ROWS = 10_000
 
-# A position on a curve has three words, each interleaving six bits of every coordinate.
-_WORDS = 3
-_WORD_BITS = 6
-_MAX_DIMENSIONS = 63 // _WORD_BITS
-
 
 def nearest_neighbours(
     rows: DataFrame, key: str, dimensions: Sequence[str], k: int, curves: int = 7, seed: int = 0
@@ -35,75 +29,37 @@ def nearest_neighbours(
     Keys must be unique and coordinates finite. In seven dimensions the default number of curves
     finds about 97 of 100 true neighbours among uniform points, and more among clustered ones.
     """
-    if len(dimensions) > _MAX_DIMENSIONS:
-        raise ValueError(f"A curve can order at most {_MAX_DIMENSIONS} dimensions.")
-    coordinates = [F.col(name).cast("double") for name in dimensions]
-    points = materialize(rows.select(F.col(key).alias("id"), *coordinates), "points")
+    points = materialize(rows.select(F.col(key).alias("id"), *dimensions), "points")
     count, *quantiles = points.select(
         F.count("*"), *(F.percentile_approx(name, [0.01, 0.5, 0.99], 200) for name in dimensions)
     ).first()
-    low, centre, high = np.array([found or [0.0, 0.0, 0.0] for found in quantiles]).T
-
-    random = np.random.default_rng(seed)
-    rotations = np.linalg.qr(random.normal(size=(curves, len(dimensions), len(dimensions))))[0]
-    # Nearly all points land within a quarter of the unit cube's side from their shifted centre.
-    scaled = rotations / (4 * (np.linalg.norm(high - low) or 1.0))
-    shifts = random.uniform(0.25, 0.75, (curves, len(dimensions))) - centre @ scaled
+    layout = _random_curves(np.array([found or [0, 0, 0] for found in quantiles]), curves, seed)
     tasks = min(count * curves // _MIN_TASK_ROWS + 1, shuffle_partitions(rows.sparkSession))
-    runs = _along_curves(points, dimensions, scaled, shifts, tasks)
 
-    spare = points.orderBy("id").limit(k + 1).toArrow().to_pandas()
-    search = partial(
-        nearest_in_runs, rotations=rotations, spare=spare, k=k, cell_rows=max(_CELL_ROWS, 4 * k)
+    place = partial(place_on_curves, curves=layout)
+    spare = points.orderBy("id").limit(k + 1).toArrow()
+    search = partial(nearest_in_runs, curves=layout, spare=spare, k=k)
+    id_type = points.schema["id"].dataType.simpleString()
+    candidates = (
+        points.mapInArrow(place, f"{points.schema.toDDL()}, curve int, position binary")
+        .repartitionByRange(tasks, "position", "id")
+        .sortWithinPartitions("position", "id")
+        .drop("position")
+        .mapInArrow(search, f"id {id_type}, near array<struct<distance: double, other: {id_type}>>")
     )
-    key_type = points.schema["id"].dataType.simpleString()
-    candidates = runs.mapInPandas(search, f"id {key_type}, other {key_type}, distance double")
 
     # A point has at most k candidates from each curve.
-    nearest = F.slice(F.sort_array(F.collect_set(F.struct("distance", "other"))), 1, k)
+    nearest = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list("near")))), 1, k)
     listed = candidates.repartition("id").groupBy("id").agg(nearest.alias("nearest"))
     return listed.select("id", F.posexplode("nearest")).select(
         F.col("id").alias(key), (F.col("pos") + 1).alias("rank"), "col.other", "col.distance"
     )
 
 
-def _along_curves(
-    points: DataFrame, dimensions: Sequence[str], turns: np.ndarray, shifts: np.ndarray, tasks: int
-) -> DataFrame:
-    """Each point once per ``curve``, in the order of the curves and of the positions on them."""
-    last_cell = (1 << _WORDS * _WORD_BITS) - 1
-
-    def per_curve(values: np.ndarray) -> Column:
-        return F.expr(f"array({', '.join(f'{value:e}' for value in values)})[curve]")
-
-    def grid_cell(axis: int) -> Column:
-        turned = (F.col(name) * per_curve(turns[:, i, axis]) for i, name in enumerate(dimensions))
-        position = sum(turned, per_curve(shifts[:, axis]))
-        return (F.least(F.greatest(position, F.lit(0)), F.lit(1)) * last_cell).cast("int")
-
-    axes = range(len(dimensions))
-    spread = F.lit(_spread_table(len(dimensions))).cast("array<bigint>")
-
-    def word(shift: int) -> Column:
-        bits = (F.shiftright(f"_cell{axis}", shift) % (1 << _WORD_BITS) for axis in axes)
-        return sum(F.get(spread, part) * (1 << axis) for axis, part in enumerate(bits))
-
-    words = {f"_word{i}": word((_WORDS - 1 - i) * _WORD_BITS) for i in range(_WORDS)}
-    order = ["curve", *words, "id"]
-    return (
-        points.withColumn("curve", F.explode(F.lit(list(range(len(turns))))))
-        .withColumns({f"_cell{axis}": grid_cell(axis) for axis in axes})
-        .withColumns(words)
-        .select(*order, *dimensions)
-        .repartitionByRange(tasks, *order)
-        .sortWithinPartitions(*order)
-        .select("curve", "id", *dimensions)
-    )
-
-
-def _spread_table(stride: int) -> list[int]:
-    """For each value of one word's bits, that value with its bits ``stride`` places apart."""
-    return [
-        sum((value >> bit & 1) << bit * stride for bit in range(_WORD_BITS))
-        for value in range(1 << _WORD_BITS)
-    ]
+def _random_curves(quantiles: np.ndarray, count: int, seed: int) -> Curves:
+    """Curves through the unit cube, scaled so that all but stray points lie well inside it."""
+    low, centre, high = quantiles.T
+    random = np.random.default_rng(seed)
+    rotations = np.linalg.qr(random.normal(size=(count, len(centre), len(centre))))[0]
+    turns = rotations / (4 * (np.linalg.norm(high - low) or 1.0))
+    return Curves(turns, random.uniform(0.25, 0.75, (count, len(centre))) - centre @ turns)

@@ -1,14 +1,16 @@
 """PageRank over nodes that are tied once for every group they share.
 
 Ties are symmetric, so the linear system behind the scores has real eigenvalues in a known range.
-Power steps stretched by Chebyshev step sizes then converge about three times as fast as plain
-ones. A large group never becomes pairs: it sums what its nodes send, and each takes that sum less
-its own part.
+Power steps with Chebyshev momentum (Golub and Varga, 1961) then converge about three times as fast
+as plain ones. A large group never becomes pairs: it sums what its nodes send, and each takes that
+sum less its own part.
 
-The unknown is a node's ``flow``: what it sends along each tie, which is its score per tie.
+The unknown is a node's ``flow``: its score per tie, which it sends along each of them. Scores are
+scaled so that every node receives ``1 - damping`` per step, and are normalised at the end.
 """
 
-import math
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +19,8 @@ from tonearm.operators.pairs import SMALL_GROUP, shared_groups, small_group_edge
 from tonearm.operators.skew import lookup
 from tonearm.workspace import materialize
 
-_STEPS_PER_CYCLE = 10
-_MAX_CYCLES = 100
+_STEPS_PER_CHECK = 7
+_MAX_CHECKS = 200
 
 
 def pagerank(
@@ -26,37 +28,35 @@ def pagerank(
 ) -> DataFrame:
     """The ``score`` of every ``node``, each proven to be within ``tolerance`` of its true value.
 
-    ``members`` holds the distinct ``group`` and ``node`` pairs, both bigint. Nodes without ties
-    spread their score over all nodes. Scores add up to 1.
+    ``members`` holds the distinct ``group`` and ``node`` pairs. Nodes without ties spread their
+    score over all nodes. Scores add up to 1.
     """
     shared = materialize(shared_groups(members), "shared_groups")
     crowds = shared.where(F.col("size") > SMALL_GROUP).select("group", "node")
     routes = materialize(_routes(shared, crowds), "routes")
     crowds = None if crowds.isEmpty() else crowds
 
-    # Scores are scaled so that every node receives 1 - damping, and normalised at the end.
-    base = 1 - damping
-    state = routes.where(F.col("ties") > 0).select("node", (1 / F.col("ties")).alias("flow"))
-    for _ in range(_MAX_CYCLES):
-        for step_size in _step_sizes(damping):
-            state = _step(state, routes, crowds, damping, step_size)
+    state = routes.where("ties > 0").selectExpr("node", "1 / ties AS flow", "0D AS change")
+    stretches = _chebyshev_stretches(damping)
+    for _ in range(_MAX_CHECKS):
+        for stretch in islice(stretches, _STEPS_PER_CHECK):
+            state = _step(state, routes, crowds, damping, stretch)
         state = materialize(state, "pagerank")
-        # No score is off by a larger share than the largest residual is of the base.
-        residual = state.select(F.max(F.abs("residual"))).first()[0] or 0.0
-        if residual / base <= tolerance / 2:
+        if _error_bound(state, damping) <= tolerance:
             break
     else:
         raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}.")
 
-    raw = F.coalesce(F.col("flow") * F.col("ties"), F.lit(base))
-    scored = nodes.join(state, "node", "left").select("node", raw.alias("score"))
+    scored = nodes.join(state, "node", "left").select("node", "score").fillna({"score": 1 - damping})
     return scored.withColumn("score", F.col("score") / scored.select(F.sum("score")).scalar())
 
 
-def _step_sizes(damping: float) -> list[float]:
-    """One cycle of Chebyshev step sizes, then a plain step whose residual bounds the error."""
-    angles = (math.pi * (i + 0.5) / _STEPS_PER_CYCLE for i in range(_STEPS_PER_CYCLE))
-    return [*(1 / (1 + damping * math.cos(angle)) for angle in angles), 1.0]
+def _chebyshev_stretches(damping: float) -> Iterator[float]:
+    yield 1.0
+    stretch = 2.0
+    while True:
+        stretch = 1 / (1 - damping**2 * stretch / 4)
+        yield stretch
 
 
 def _routes(shared: DataFrame, crowds: DataFrame) -> DataFrame:
@@ -71,28 +71,58 @@ def _routes(shared: DataFrame, crowds: DataFrame) -> DataFrame:
         (-F.count_if(F.col("size") > SMALL_GROUP)).alias("weight"),
         F.sum(F.col("size") - 1).alias("ties"),
     )
-    pooled = crowds.withColumn("weight", F.lit(1))
-    return own.unionByName(direct, allowMissingColumns=True).unionByName(
-        pooled, allowMissingColumns=True
-    )
+    routes = own.unionByName(direct, allowMissingColumns=True)
+    return routes.unionByName(crowds.withColumn("weight", F.lit(1)), allowMissingColumns=True)
 
 
 def _step(
-    state: DataFrame, routes: DataFrame, crowds: DataFrame | None, damping: float, size: float
+    state: DataFrame, routes: DataFrame, crowds: DataFrame | None, damping: float, stretch: float
 ) -> DataFrame:
-    """One step. It reads the state once, so that a cycle of steps is a plan without branches."""
-    sums = [F.sum(name).alias(name) for name in ("inflow", "flow", "ties")]
-    sent = lookup(routes, state.select("node", "flow"), "node").select(
+    """One step. A node's own state rides on its route to itself, so steps chain without branching.
+
+    ``score`` is where a plain power step from the ``last_flow`` would lead.
+    """
+    sent = lookup(routes, state.select("node", "flow", "change"), "node").selectExpr(
         "other",
         "group",
         "ties",
-        (F.col("weight") * F.col("flow")).alias("inflow"),
-        F.when(F.col("ties") > 0, F.col("flow")).alias("flow"),
+        "weight * flow AS inflow",
+        "if(ties > 0, flow, NULL) AS last_flow",
+        "if(ties > 0, change, NULL) AS last_change",
     )
+    sums = [F.expr(f"sum({n}) AS {n}") for n in ("ties", "inflow", "last_flow", "last_change")]
     if crowds is not None:
-        pooled = lookup(crowds, sent.groupBy("other", "group").agg(*sums), "group", "right")
-        sent = pooled.withColumn("other", F.coalesce("other", "node"))
-    residual = 1 - damping + damping * F.col("inflow") - F.col("ties") * F.col("flow")
-    flow = F.col("flow") + size * residual / F.col("ties")
-    received = sent.groupBy(F.col("other").alias("node")).agg(*sums)
-    return received.select("node", "ties", flow.alias("flow"), residual.alias("residual"))
+        pooled = sent.groupBy("other", "group").agg(*sums)
+        keyed = pooled.selectExpr("*", "coalesce(other, group) AS key", "other IS NULL AS pooled")
+        members = crowds.selectExpr("node", "group AS key", "true AS pooled")
+        handed_back = lookup(members, keyed, ["key", "pooled"], "right")
+        sent = handed_back.withColumn("other", F.coalesce("other", "node"))
+
+    score = f"{1 - damping}D + {damping}D * inflow"
+    change = f"{stretch}D * (({score}) / ties - last_flow) + {stretch - 1}D * last_change"
+    return (
+        sent.groupBy("other")
+        .agg(*sums)
+        .selectExpr(
+            "other AS node",
+            "ties",
+            "last_flow",
+            f"{score} AS score",
+            f"{change} AS change",
+            f"last_flow + {change} AS flow",
+        )
+    )
+
+
+def _error_bound(state: DataFrame, damping: float) -> float:
+    """An upper bound on the relative error of every score.
+
+    Let each residual be at most ``e * (1 - damping) * (1 + ties * smallest flow)``. Solving the
+    system for that bound shows that no error exceeds ``e`` times the true plus the present score.
+    """
+    smallest = state.select(F.min("last_flow")).scalar()
+    allowance = (1 - damping) * (1 + F.col("ties") * F.greatest(smallest, F.lit(0.0)))
+    residual = F.abs(F.col("score") - F.col("ties") * F.col("last_flow"))
+    share = state.select((residual / allowance).alias("share")).select(F.max("share")).first()[0]
+    share = share or 0.0
+    return 2 * share / (1 - share) if share < 1 else float("inf")

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.operators.ranking import Order, top_k_per_group
+from tonearm.session import fits_broadcast, shuffle_partitions
 from tonearm.workspace import materialize
 
-GRAM_LENGTHS = (1, 2, 3, 4, 6, 8, 12)
+GRAM_LENGTHS = (1, 2, 3, 5, 8)
 
 _TOKEN = r"(?s)(\\?.)"
 _LITERAL_RUN = r"(?:\\.|[^%_\\])++"
@@ -37,19 +38,21 @@ def first_matches(
     patterns: DataFrame, pattern: str, texts: DataFrame, text: str, order: Order, k: int
 ) -> DataFrame:
     """For each distinct pattern, its first ``k`` matching rows of ``texts``, with their ``rank``."""
-    distinct = patterns.select(pattern).distinct()
     index = _index(texts, text, order, k)
-    anchors = materialize(_anchors(distinct, pattern, index), "anchors")
-    matches = F.when(F.col("_infix").isNull(), F.rlike(text, "_regex")).otherwise(
-        F.contains(text, "_infix")
-    )
-    hits = index.join(anchors, "_gram").where(matches).select(pattern, *texts.columns)
-    return top_k_per_group(hits, [pattern], order, k)
+    anchors = materialize(_anchors(patterns.select(pattern).distinct(), pattern, index), "anchors")
+    first_occurrence = F.position("_gram", text) == F.col("_start")
+    matches = F.coalesce(F.contains(text, "_infix"), F.rlike(text, "_regex"))
+    # Spark's size estimate ignores that grams multiply the texts, so it might broadcast the index.
+    anchors = anchors.hint("broadcast" if fits_broadcast(anchors) else "merge")
+    hits = index.join(anchors, "_digest").where(first_occurrence & matches)
+    return top_k_per_group(hits.select(pattern, *texts.columns), [pattern], order, k)
 
 
-def _grams(text: Column, length: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.length(text) - length + 1)
-    return F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, length)))
+def _with_grams(rows: DataFrame, text: str) -> DataFrame:
+    """Each row once per ``_start`` of a substring of ``_length``, with its hash as ``_digest``."""
+    starts = F.sequence(F.lit(1), F.length(text) - F.col("_length") + 1)
+    placed = rows.withColumn("_start", F.explode(starts))
+    return placed.withColumn("_digest", F.xxhash64(F.substr(text, "_start", "_length")))
 
 
 def _index(texts: DataFrame, text: str, order: Order, k: int) -> DataFrame:
@@ -58,13 +61,14 @@ def _index(texts: DataFrame, text: str, order: Order, k: int) -> DataFrame:
     A pattern of wildcards alone has only the empty gram. It tells texts apart by nothing but their
     length, so the first ``k`` of each length are all that it can need.
     """
-    by_gram = (
-        texts.withColumn("_length", F.explode(F.lit(list(GRAM_LENGTHS))))
+    lengths = (
+        texts.repartition(shuffle_partitions(texts.sparkSession), *texts.columns)
+        .withColumn("_length", F.explode(F.lit(list(GRAM_LENGTHS))))
         .where(F.col("_length") <= F.length(text))
-        .select(*texts.columns, F.explode(_grams(F.col(text), F.col("_length"))).alias("_gram"))
     )
     by_length = top_k_per_group(texts.withColumn("_length", F.length(text)), ["_length"], order, k)
-    return by_gram.unionByName(by_length.select(*texts.columns, F.lit("").alias("_gram")))
+    empty_gram = {"_start": F.lit(1), "_digest": F.xxhash64(F.lit(""))}
+    return _with_grams(lengths, text).unionByName(by_length.drop("rank").withColumns(empty_gram))
 
 
 def _unescaped(run: Column) -> Column:
@@ -73,18 +77,17 @@ def _unescaped(run: Column) -> Column:
 
 def _anchors(patterns: DataFrame, pattern: str, index: DataFrame) -> DataFrame:
     """Each pattern with its rarest gram and the test that decides a match."""
-
-    def longest_grams(run: Column) -> Column:
-        fitting = F.filter(F.lit(list(GRAM_LENGTHS)), lambda length: length <= F.length(run))
-        return _grams(run, F.array_max(fitting))
-
     runs = F.transform(F.regexp_extract_all(pattern, F.lit(f"(?s)({_LITERAL_RUN})")), _unescaped)
-    grams = patterns.withColumn("_gram", F.explode_outer(F.flatten(F.transform(runs, longest_grams))))
-    rarity = F.struct(F.zeroifnull("count"), "_gram")
+    fitting = F.filter(F.lit([0, *GRAM_LENGTHS]), lambda length: length <= F.length("_run"))
+    literal = patterns.withColumn("_run", F.explode_outer(runs)).fillna({"_run": ""})
+    rarity = F.struct(F.zeroifnull("count"), "_digest", "_gram")
     rarest = (
-        grams.join(index.groupBy("_gram").count(), "_gram", "left")
+        _with_grams(literal.withColumn("_length", F.array_max(fitting)), "_run")
+        .select(pattern, "_digest", F.substr("_run", "_start", "_length").alias("_gram"))
+        .join(index.groupBy("_digest").count().hint("merge"), "_digest", "left")
         .groupBy(pattern)
-        .agg(F.coalesce(F.min_by("_gram", rarity), F.lit("")).alias("_gram"))
+        .agg(F.min(rarity).alias("anchor"))
+        .select(pattern, "anchor._digest", "anchor._gram")
     )
     infix = F.regexp_extract(pattern, rf"(?s)^%({_LITERAL_RUN})%\z", 1)
     return rarest.withColumns(

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.operators.columns import with_computed
+from tonearm.session import fits_broadcast, shuffle_partitions
 
 HOT_ROWS_SETTING = "spark.tonearm.hotKeyRows"
-DEFAULT_HOT_ROWS = 100_000
+DEFAULT_HOT_ROWS = 50_000
 MAX_HOT_KEYS = 2_000
 
 
@@ -37,7 +38,7 @@ def split_by_heat(
     if not hot:
         return whole(rows)
     listed = F.col(key).isin([value for value in hot if value is not None])
-    is_hot = F.col(key).isNull() | listed if None in hot else F.col(key).isNotNull() & listed
+    is_hot = F.when(F.col(key).isNull(), None in hot).otherwise(listed)
     return whole(rows.where(~is_hot)).unionByName(sliced(rows.where(is_hot)))
 
 
@@ -53,3 +54,31 @@ def lookup(
     key = on if isinstance(on, str) else on[0]
     joined = facts.join(with_computed(index, key, F.col(key)), on, how)
     return with_computed(joined, key, F.col(key))
+
+
+def salted_lookup(
+    facts: DataFrame,
+    index: DataFrame,
+    on: str | list[str],
+    spread_by: str,
+    how: str = "inner",
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """Like `lookup`, for facts that are cheap to read twice: hot keys never reach a single task.
+
+    An index that is known to be small is simply broadcast. Otherwise the keys are counted, in
+    ``census`` if that is cheaper than in the facts. The facts of each hot key are then dealt over
+    all tasks by their column ``spread_by``, and its index rows are copied to each.
+    """
+    if fits_broadcast(index):
+        return facts.join(F.broadcast(index), on, how)
+    keys = [on] if isinstance(on, str) else on
+    digest = F.xxhash64(*keys)
+    hot = hot_keys((facts if census is None else census).select(digest.alias("digest")), "digest")
+    if not hot:
+        return lookup(facts, index, on, how)
+
+    salts = F.when(digest.isin(hot), 4 * shuffle_partitions(facts.sparkSession)).otherwise(1)
+    dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copied = index.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

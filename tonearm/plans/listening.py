@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tonearm import schemas
 from tonearm.functions.text import folder_name
@@ -26,8 +27,9 @@ _SEQ_HEADER = schemas.subset(schemas.PLAYS, ["seq"])
 def replay_plays(plays: DataFrame, topic: Topic, name: str = "replay") -> DataFrame:
     """Publish stored plays unchanged, and return the topic's messages with their decoded fields."""
     topic.publish(encode_plays(plays), name)
-    published = decode_messages(topic.read(plays.sparkSession, _SEQ_HEADER), schemas.PLAY_EVENT)
-    return published.select("seq", "payload", *schemas.PLAY_EVENT.names)
+    published = topic.read(plays.sparkSession, _SEQ_HEADER)
+    decoded = published.withColumn("event", F.from_json("payload", schemas.PLAY_EVENT))
+    return decoded.select("seq", "payload", "event.*")
 
 
 def decode_topic(messages: DataFrame, out: str) -> DataFrame:

@@ -37,6 +37,8 @@ TRACK_MEASURES = {
     "tempo": _FLOAT,
     "time_signature": _INT,
 }
+INT_MEASURES = tuple(name for name, kind in TRACK_MEASURES.items() if kind == _INT)
+FLOAT_MEASURES = tuple(name for name, kind in TRACK_MEASURES.items() if kind == _FLOAT)
 
 # The seven features on a scale of 0 to 1 that make up an audio fingerprint, in chart order.
 AUDIO_FEATURES = (

@@ -6,7 +6,7 @@ Folders are written as ``log_date=2025-02-22``. Those named with the bare date a
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonearm.functions.text import file_name
@@ -87,8 +87,7 @@ class LogArchive:
 
     def replace_days(self, lines: DataFrame, day_bytes: dict[str, int]) -> None:
         """Write lines in place of what their days held. Other days are left alone."""
-        writer = self._writer(lines, day_bytes).option("partitionOverwriteMode", "dynamic")
-        writer.save(self.root, mode="overwrite")
+        self._write(lines, day_bytes, "dynamic", self.root)
 
     def add_batch(self, lines: DataFrame, day_bytes: dict[str, int], batch_name: str) -> None:
         """Add lines as new files, exactly once however often the latest batch is repeated.
@@ -96,18 +95,18 @@ class LogArchive:
         The files are completed in a hidden folder and then moved to their days. A repeat finds
         the completed batch and only moves the files that are still there.
         """
-        prepare = partial(self._writer, lines, day_bytes)
-        staged = stage_once(self.spark, self.root, batch_name, prepare)
+        write = partial(self._write, lines, day_bytes, "static")
+        staged = stage_once(self.spark, self.root, batch_name, write)
         for day in Folder(self.spark, staged).subfolders():
             source, target = (Folder(self.spark, f"{root}/{day}") for root in (staged, self.root))
             for name in source.files():
                 part = name.removeprefix("part-").removesuffix(".txt")
                 source.move(name, target, f"access.{batch_name}.{part}.log")
 
-    def _writer(self, lines: DataFrame, day_bytes: dict[str, int]) -> DataFrameWriter:
+    def _write(self, lines: DataFrame, day_bytes: dict[str, int], overwrite: str, path: str) -> None:
         files = pack_lines(lines, "log_date", day_bytes, self.max_file_bytes)
-        writer = files.write.format("text").options(maxRecordsPerFile=1, compression="none")
-        return writer.partitionBy("log_date")
+        writer = files.write.options(maxRecordsPerFile=1, partitionOverwriteMode=overwrite)
+        writer.mode("overwrite").partitionBy("log_date").text(path, compression="none")
 
     def _folders(self, days: list[str] | None) -> list[str]:
         names = Folder(self.spark, self.root).subfolders()

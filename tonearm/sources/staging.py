@@ -2,24 +2,22 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import SparkSession
 
 from tonearm.sources.folders import Folder
 
 _STAGED = "_staged"
 
 
-def stage_once(
-    spark: SparkSession, path: str, batch_name: str, prepare: Callable[[], DataFrameWriter]
-) -> str:
-    """Write a batch to a hidden folder below ``path`` unless it is there, and return that folder.
+def stage_once(spark: SparkSession, path: str, batch_name: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` overwrite a hidden folder below ``path`` with a batch, and return that folder.
 
-    The folder holds one batch at a time and is marked with its name once the batch is complete. So
-    after a stop, the batch that was being published is found again exactly as it was.
+    The folder holds one batch at a time and is marked with its name once the batch is complete. After
+    a stop, the batch that was being published is found as it was and is not written again.
     """
     staged, marker = f"{path}/{_STAGED}/batch", f"_{batch_name}"
     folder = Folder(spark, staged)
     if not folder.holds(marker):
-        prepare().options(partitionOverwriteMode="static").save(staged, mode="overwrite")
+        write(staged)
         folder.mark(marker)
     return staged

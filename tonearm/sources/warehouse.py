@@ -29,7 +29,7 @@ _DIALECT = {
 }
 # Spark reads any field equal to nullValue as null, even a quoted one. This value is never written;
 # it only keeps "", the word null and \N from being taken for nulls.
-_READING = {**_DIALECT, "multiLine": True, "nullValue": "￿no value￿"}
+_READING = {**_DIALECT, "multiLine": True, "nullValue": "\uffffno value\uffff"}
 
 # Records may span lines, so a file can't be split between tasks and has to stay small.
 _ROWS_PER_FILE = 1_000_000

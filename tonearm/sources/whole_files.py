@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tonearm.sources.folders import Folder, escape_glob
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SCHEME = "^[^/]*/+"
 
 
@@ -27,6 +28,15 @@ def relative_path(uri: Column | str, root: Folder) -> Column:
     return F.substr(F.regexp_replace(decode_uri(uri), _SCHEME, ""), F.lit(len(prefix) + 2))
 
 
+def _limit_listing_tasks(spark: SparkSession) -> None:
+    """List many paths with a few tasks per core, unless the session says otherwise.
+
+    By default Spark starts a task for every path, which takes far longer than reading small files.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
+
+
 def _as_rows(scan: DataFrame, root: Folder) -> DataFrame:
     return scan.select(
         relative_path("_metadata.file_path", root).alias("file_path"),
@@ -45,6 +55,7 @@ class FileSet:
         name_pattern: str = "*",
         subfolders: Sequence[str] | None = None,
     ):
+        _limit_listing_tasks(spark)
         self._spark = spark
         self._root = Folder(spark, root)
         folders = [root] if subfolders is None else [f"{root}/{name}" for name in subfolders]
@@ -53,7 +64,9 @@ class FileSet:
             .options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
             .load([escape_glob(folder) for folder in folders])
         )
-        self._uris = self._scan.inputFiles()
+        # One call for the whole list; inputFiles() in Python would fetch the names one by one.
+        join = spark._jvm.org.apache.hadoop.util.StringUtils.join
+        self._uris = join("\r\n", self._scan._jdf.inputFiles()).split()
 
     def __len__(self) -> int:
         return len(self._uris)
@@ -76,6 +89,7 @@ def stream_files(
     spark: SparkSession, root: str, name_pattern: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a root folder: one row for each non-empty file that arrives at any depth."""
+    _limit_listing_tasks(spark)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
     # Unpacked archives keep their old modification times, which Spark would take as already seen.

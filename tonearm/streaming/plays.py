@@ -10,6 +10,7 @@ from tonearm.listening import report
 from tonearm.listening.enrichment import genre_days
 from tonearm.listening.messages import rejected_messages, triage_messages
 from tonearm.schemas import PLAY_EVENT
+from tonearm.sources.folders import Folder
 from tonearm.sources.tables import append_rows, export_json, read_if_present, write_batch
 from tonearm.streaming.batches import cached, run_batches
 from tonearm.streaming.totals import RunningTotals
@@ -76,14 +77,15 @@ def follow_distinct_plays(plays: DataFrame, out: str, interval: str | None = Non
     month = F.coalesce(F.regexp_substr("ts", F.lit(r"^20\d\d-(0[1-9]|1[0-2])")), F.lit("other"))
 
     def append_unseen(batch: DataFrame, batch_name: str) -> None:
-        with cached(batch.distinct()) as events:
-            months = [row.month for row in events.select("month").distinct().collect()]
+        events = batch.distinct().alias("new")
+        if Folder(batch.sparkSession, path).subfolders():
+            months = [row.month for row in batch.select("month").distinct().collect()]
             stored = read_if_present(batch.sparkSession, path, _STORED_PLAY)
             stored = stored.where(F.col("month").isin(months)).alias("stored")
             # Narrowing the stored rows first lets a small batch be the side that is broadcast.
-            seen = stored.join(events.alias("new"), _same_event(), "left_semi")
-            unseen = events.alias("new").join(seen, _same_event(), "left_anti")
-            append_rows(unseen.hint("rebalance", "month"), path, "month")
+            seen = stored.join(events, _same_event(), "left_semi")
+            events = events.join(seen, _same_event(), "left_anti")
+        append_rows(events.hint("rebalance", "month"), path, "month")
 
     events = plays.select(*PLAY_EVENT.names, month.alias("month"))
     return run_batches(events, out, append_unseen, interval)

@@ -113,8 +113,7 @@ def follow_trending(
         views = resolve_names(requested, "term", artists, "artist").withColumns(
             {"window_start": F.col("window.start"), "start_date": F.to_date("window.start")}
         )
-        days = _VIEWS.add(views, out, batch_name)
-        totals = _VIEWS.read(batch.sparkSession, out).where(F.col("start_date").isin(days))
+        totals = _VIEWS.add(views, out, batch_name)
         top = top_k_per_group(totals, ["window_start"], [F.desc("views"), "artist_id"], k)
         replace_partitions(top.join(artists, "artist_id"), f"{out}/rankings", "start_date")
 

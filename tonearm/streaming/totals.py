@@ -6,13 +6,15 @@ replaces just the partitions that it touches, and old days cost nothing until a
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tonearm.sources.folders import Folder
 from tonearm.sources.staging import stage_once
-from tonearm.sources.tables import empty_table, read_if_present, replace_partitions, store_table
+from tonearm.sources.tables import read_if_present, replace_partitions, store_table
 from tonearm.streaming.batches import cached
 
 
@@ -34,8 +36,8 @@ class RunningTotals:
         """The sums so far."""
         return read_if_present(spark, f"{out}/{self.name}", self._schema())
 
-    def add(self, deltas: DataFrame, out: str, batch_name: str) -> list:
-        """Add a batch's deltas exactly once, and return the partitions that it touched.
+    def add(self, deltas: DataFrame, out: str, batch_name: str) -> DataFrame:
+        """Add a batch's deltas exactly once, and return all rows of the partitions it touched.
 
         The new partitions are staged in full before the table changes. A replay finds them and
         publishes them again instead of adding the deltas to a table that may already hold them.
@@ -43,24 +45,30 @@ class RunningTotals:
         spark, path = deltas.sparkSession, f"{out}/{self.name}"
         schema = self._schema()
         partition = schema.names[0]
-        with cached(deltas.to(schema)) as changes:
-            staged = stage_once(
-                spark, path, batch_name, lambda: self._merged(changes, out).write.format("parquet")
-            )
-        rows = read_if_present(spark, staged, schema)
-        replace_partitions(rows.where(self._is_live()), path, partition)
-
-        still_used = dict(rows.groupBy(partition).agg(F.bool_or(self._is_live())).collect())
-        for value in (value for value, used in still_used.items() if not used):
-            store_table(empty_table(spark, schema).drop(partition), path, f"{partition}={value}")
-        return list(still_used)
-
-    def _merged(self, deltas: DataFrame, out: str) -> DataFrame:
+        merge = partial(self._write_merged, deltas.to(schema), out)
+        rows = read_if_present(spark, stage_once(spark, path, batch_name, merge), schema)
+        live = rows.where(self._is_live())
+        replace_partitions(live, path, partition)
+        if self.weight:
+            used = rows.groupBy(partition).agg(F.bool_or(self._is_live()).alias("used"))
+            for value, _ in used.where("NOT used").collect():
+                store_table(rows.drop(partition).limit(0), path, f"{partition}={value}")
+        return live
+
+    def _write_merged(self, deltas: DataFrame, out: str, target: str) -> None:
         keys, measures = (StructType.fromDDL(ddl).names for ddl in (self.keys, self.measures))
-        touched = [row[0] for row in deltas.select(keys[0]).distinct().collect()]
-        stored = self.read(deltas.sparkSession, out).where(F.col(keys[0]).isin(touched))
-        sums = (F.sum(name).alias(name) for name in measures)
-        return stored.unionByName(deltas).groupBy(*keys).agg(*sums)
+
+        def write(rows: DataFrame) -> None:
+            sums = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+            sums.write.parquet(target, mode="overwrite")
+
+        if not Folder(deltas.sparkSession, f"{out}/{self.name}").subfolders():
+            write(deltas)
+            return
+        with cached(deltas):
+            touched = [row[0] for row in deltas.select(keys[0]).distinct().collect()]
+            stored = self.read(deltas.sparkSession, out).where(F.col(keys[0]).isin(touched))
+            write(stored.unionByName(deltas))
 
     def _is_live(self) -> Column:
         return F.col(self.weight) != 0 if self.weight else F.lit(True)

@@ -11,9 +11,8 @@ from tonearm.operators.columns import with_computed
 LINE_PATTERN = r'^(\S+).*\[(.+?)\]\s+"(\S+ \S+).*?" (\d+)'
 _FIELDS = ("ip", "time_text", "request", "status")
 
-# Matches every line in full, with empty groups if it doesn't fit. The lookahead turns away lines
-# without a status before the pattern backtracks through them; (?d) lets only \n stop a dot.
-_WHOLE_LINE = rf'(?d)^(?:(?=.*?" \d){LINE_PATTERN})?(?s:.*)'
+# Matches every line in full, with empty groups if it doesn't fit. (?d) lets only \n stop a dot.
+_WHOLE_LINE = rf"(?d)^(?:{LINE_PATTERN})?(?s:.*)"
 
 _SEARCH_REQUEST = "GET /search?"
 
@@ -24,7 +23,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Lines that don't fit stay, with null fields. Only a 2xx status is OK, so 304 is not. All four
     fields come from a single match.
     """
-    groups = F.split(F.regexp_replace("line", _WHOLE_LINE, "$1\n$2\n$3\n$4"), "\n")
+    # Foreign lines are turned away before the pattern can backtrack through them.
+    plausible = F.col("line").contains("]") & F.col("line").contains('" ')
+    matched = F.regexp_replace("line", _WHOLE_LINE, "$1\n$2\n$3\n$4")
+    groups = F.when(plausible, F.split(matched, "\n"))
     fields = {name: non_empty(F.col("_groups")[place]) for place, name in enumerate(_FIELDS)}
     return with_computed(lines, "_groups", groups).select(
         *lines.columns,

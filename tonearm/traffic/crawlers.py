@@ -6,15 +6,13 @@ Sheer volume is no sign: an office or a mobile carrier puts many people behind o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.functions.times import time_slot
 from tonearm.operators.skew import lookup
-from tonearm.traffic.access_log import route, with_request_time
+from tonearm.traffic.access_log import count_status, route
 
 # Words in the agents of crawlers and scripts; crawlers also tend to give a link to their owner.
 _AUTOMATED_AGENT = r"(?i)bot\b|crawl|spider|scrape|headless|^(?:curl|wget|python|java)|\+https?://"
 # Paths that only crawlers and scanners ask for.
 _PROBED_ROUTES = ("/robots.txt", "/sitemap.xml", "/admin", "/wp-login.php", "/.env", "/.git")
-_REFERER_AND_AGENT = r' "([^"]*+)" "([^"]*+)"\z'
 
 # Shares of fewer requests than this say too little about a client.
 _MIN_REQUESTS = 8
@@ -39,25 +37,30 @@ def client_behaviour(parsed: DataFrame) -> DataFrame:
 
     The pace is measured per agent, so that people who share an address don't add up to a burst.
     """
-    referer, agent = (F.regexp_extract("line", _REFERER_AND_AGENT, group) for group in (1, 2))
-    traits = {
-        "declared": F.col("agent").rlike(_AUTOMATED_AGENT),
-        "no_agent": F.col("agent") == "-",
-        "no_referer": referer == "-",
-        "probe": route().isin(*_PROBED_ROUTES),
-        "client_error": F.col("status").startswith("4"),
-    }
+    quoted = F.split(F.substring_index("line", '"', -4), '"')
+    referer, agent = F.get(quoted, 0), F.get(quoted, 2)
+    minute = F.substring_index("time_text", ":", 3)
     minutes = (
-        with_request_time(parsed.where("parsed"))
-        .withColumn("agent", agent)
-        .groupBy("ip", F.xxhash64("agent"), time_slot(F.col("requested_at"), 60).alias("minute"))
-        .agg(F.count("*").alias("lines"), *(F.count_if(has).alias(n) for n, has in traits.items()))
+        parsed.where("parsed")
+        .groupBy("ip", agent.alias("agent"), minute)
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(referer == "-").alias("no_referer"),
+            F.count_if(route().isin(*_PROBED_ROUTES)).alias("probe"),
+            count_status("4").alias("client_error"),
+        )
+        .withColumns(
+            {
+                "declared": F.when(F.col("agent").rlike(_AUTOMATED_AGENT), F.col("lines")),
+                "no_agent": F.when(F.col("agent") == "-", F.col("lines")),
+            }
+        )
     )
-    timed_lines = F.when(F.col("minute").isNotNull(), F.col("lines")).otherwise(0)
+    traits = ("declared", "no_agent", "no_referer", "probe", "client_error")
     return minutes.groupBy("ip").agg(
         F.sum("lines").alias("requests"),
-        F.max(timed_lines).alias("peak_per_minute"),
-        *((F.sum(name) / F.sum("lines")).alias(f"{name}_share") for name in traits),
+        F.max("lines").alias("peak_per_minute"),
+        *((F.zeroifnull(F.sum(name)) / F.sum("lines")).alias(f"{name}_share") for name in traits),
     )
 
 
