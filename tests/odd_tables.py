@@ -15,12 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tonearm import schemas
 
 NAMES = [
-    *("Ana", "ana", "ÁNA", "Ána", "Anna", "Bo", " Bo", "", "Straße", "Strasse", "Øre", "Ore"),
+    *("Ana", "ana", "ÁNA", "A\u0301na", "Anna", "Bo", " Bo", "", "Straße", "Strasse", "Øre", "Ore"),
     *("100% Pure", "100%", "a_b", "axb", "a\\b", "A.B (c)", "Line\nBreak", "🌙 Moon", "哊戍", "Йод"),
     *("Long" * 70, 'The "Q", Jr', *(f"Band {number} Orchestra" for number in range(40))),
 ]
 TITLES = [
-    *("Rain", " rain ", "RÁIN", "Sun", "Sun — Live", "", " ", None, "null", "\\N", "N/A"),
+    *("Rain", " rain\u00a0", "RÁIN", "Sun", "Sun — Live", "", " ", None, "null", "\\N", "N/A"),
     *('"Quoted", she said', "tab\there", "two\nlines", "cr\r\nlf\r", "back\\", "🌙" * 31, "é" * 501),
 ]
 GENRES = ["pop", "Pop", "café", "rock", " rock", "", "jazz" * 30, "unused"]
@@ -28,13 +28,13 @@ NUMBER_CELLS = [
     *("45", " 45\t", "12.7", "-1.9", "1e2", ".5", "5.", "+0.25", "101", "0,5", "3:45", "inf", "NaN"),
     *("", None, "#N/A", "99999999999", "2147483647.9", "1e39", "1e-50", "1f", "0x10", "1_0", "٣"),
 ]
-FLAG_CELLS = ["True", "False", " TRUE ", "1", "yes", "NULL", "", None]
+FLAG_CELLS = ["True", "False", " TRUE\u00a0", "1", "yes", "NULL", "", None]
 BAD_TIMES = [
     *(None, "", "2021", "2021-03-04Z", "2021-02-30T10:00:00Z", "2021-03-04T24:00:00Z", "soon"),
     *("2021-03-04T10:11Z", " 2021-03-04", "2021-03-04T10:11:60", "2021-03-04\n", "2021-3-4"),
 ]
 TERMS = [
-    *(*NAMES[:26], None, " ", "\tan ", "%", "_", "___", "a%a", "\\", "100\\", "\\_", "\\a"),
+    *(*NAMES[:26], None, " ", "\tan\u00a0", "%", "_", "___", "a%a", "\\", "100\\", "\\_", "\\a"),
     *("orchestra", "BAND 1_ ORCH", "band%7%tra", ".", "(", "_ moon", "Bnad 12 Orchestra", "e_b"),
 ]
 BAD_PAYLOADS = [
@@ -46,7 +46,7 @@ TARGETS = [
     *("/search?q=Caf%C3%A9+x", "/search?aq=1&q=CAF%c3%89%20X&q=2", "/search?q=%zz", "/search?q=%+1"),
     *("/search?q=%C3", "/search?q=%EF%BF%BD", "/search?q=é%", "/search?q=a%2Bb%26", "/Search?q=a"),
 ]
-BAD_LINES = ["", " ", "cut 10.0.0.1 - - [09/Mar", "﻿marked", "\tpadded é ", '[x] "a b" 2']
+BAD_LINES = ["", " ", "cut 10.0.0.1 - - [09/Mar", "\ufeffmarked", "\tpadded é ", '[x] "a b" 2']
 
 # Clocks in New York skip an hour on this night.
 CLOCK_CHANGE = datetime(2025, 3, 9, 1, 30)
@@ -114,7 +114,7 @@ class OddRows:
                 "album_name": self.random.choice(TITLES),
                 "track_name": self.random.choice(TITLES),
                 "explicit": self.random.choice(FLAG_CELLS),
-                "track_genre": self.pick(["POP", "café", "Polka", "polka", "ska ", "NA", None]),
+                "track_genre": self.pick(["POP", "cafe\u0301", "Polka", "polka", "ska ", "NA", None]),
             }
             for line in self.random.sample(range(160), 160)
         ]
@@ -215,7 +215,7 @@ class OddRows:
         zone = self.pick(["+0000", "+0100", "-0330", "+2500", "UTC"])
         day = self.pick([f"{time:%d/%b/%Y}"] * 6 + ["30/Feb/2025", "09/mar/2025"])
         request = self.pick([f"GET {self.pick(TARGETS)} HTTP/1.1"] * 6 + ["", "POST /search?q=a"])
-        agent = self.pick(["Browser/1.0", 'Kiosk [x] "y z" 404', "Next Line\x85"])
+        agent = self.pick(["Browser/1.0", 'Kiosk [x] "y z" 404', "Next\u2028Line\x85"])
         status = self.pick([200, 304, 404, 500, 2])
         line = f'{self.address()} - - [{day}:{time:%X} {zone}] "{request}" {status} 9 "-" "{agent}"'
         return self.pick([line] * 8 + [self.random.choice(BAD_LINES)])
@@ -232,7 +232,7 @@ class OddRows:
 
         contents = [
             *(lines(count) for count in (70, 1, 19, 20, 21)),
-            *("", "\n", " \n ", "a\n\n\nb", "crlf\r\nline\r\n", "﻿marked\n"),
+            *("", "\n", " \n\u00a0", "a\n\n\nb", "crlf\r\nline\r\n", "\ufeffmarked\n"),
             *("x" * size for size in (1023, 1024, 1280)),
             *("y" * size + "🌙\n" for size in (4092, 4093, 4094, 4095)),
         ]

@@ -3,9 +3,11 @@
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -88,3 +90,22 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan that adaptive execution ended up with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def evaluate(spark: SparkSession, function, values: list, kind: str = "string") -> list:
+    """What a column function makes of each value."""
+    given = frame(spark, f"place int, value {kind}", enumerate(values))
+    return [found for _, found in rows(given.select("place", function(given.value).alias("found")))]
+
+
+@contextmanager
+def stopping_after(owner, step: str):
+    """Expect a job to fail because it is cut off right after one of its steps."""
+    original = getattr(owner, step)
+
+    def cut_off(*arguments, **options):
+        original(*arguments, **options)
+        raise RuntimeError("cut off by the test")
+
+    with mock.patch.object(owner, step, cut_off), pytest.raises(Exception, match="cut off by the test"):
+        yield
