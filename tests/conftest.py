@@ -10,6 +10,9 @@ from tonearm.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
+# Thousands of tiny jobs end sooner without the JVM's optimising compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,8 +22,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs end sooner without the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "4",
             # A zone with daylight saving time shows up any result that depends on it.
             "spark.sql.session.timeZone": "America/New_York",

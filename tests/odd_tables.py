@@ -25,7 +25,8 @@ TITLES = [
 ]
 GENRES = ["pop", "Pop", "café", "rock", " rock", "", "jazz" * 30, "unused"]
 NUMBER_CELLS = [
-    *("45", " 45\t", "12.7", "-1.9", "1e2", ".5", "5.", "+0.25", "101", "0,5", "3:45", "inf", "NaN"),
+    *("45", " 45\t", "12.7", "-1.9", "1e2", ".5", "5.", "+0.25", "101", "0,5", "3:45"),
+    *("inf", "-Infinity", "NaN"),
     *("", None, "#N/A", "99999999999", "2147483647.9", "1e39", "1e-50", "1f", "0x10", "1_0", "٣"),
 ]
 FLAG_CELLS = ["True", "False", " TRUE\u00a0", "1", "yes", "NULL", "", None]
@@ -43,7 +44,8 @@ BAD_PAYLOADS = [
 ]
 TARGETS = [
     *("/", "/artist/a/b?c=/d", "*", "http://host/x", "/a[1]", "/search", "/search?x=1&q=%20+"),
-    *("/search?q=Caf%C3%A9+x", "/search?aq=1&q=CAF%c3%89%20X&q=2", "/search?q=%zz", "/search?q=%+1"),
+    *("/search?q=Caf%C3%A9+x", "/search?aq=1&q=CAF%c3%89%20X&q=2"),
+    *("/search?q=%zz", "/search?q=%+1"),
     *("/search?q=%C3", "/search?q=%EF%BF%BD", "/search?q=é%", "/search?q=a%2Bb%26", "/Search?q=a"),
 ]
 BAD_LINES = ["", " ", "cut 10.0.0.1 - - [09/Mar", "\ufeffmarked", "\tpadded é ", '[x] "a b" 2']
@@ -71,6 +73,9 @@ class OddRows:
     def recording(self):
         return self.pick(["r0", "", "R1", "x" * 63, *(f"r{number}" for number in range(60))])
 
+    def feature(self):
+        return self.pick([self.random.random(), 0.125, 0.0, 1.0, 0.335, None])
+
     def genres(self):
         return [{"genre_id": 3 * place, "genre_name": name} for place, name in enumerate(GENRES)]
 
@@ -80,7 +85,6 @@ class OddRows:
         return [{"artist_id": key, "artist_name": name} for key, name in zip(ids, NAMES)]
 
     def tracks(self):
-        floats = [name for name, kind in schemas.TRACK_MEASURES.items() if kind.typeName() == "float"]
         durations = [180000, 179999, 182000, 184001, 299999, 300000, 0, -61500, 2**31 - 1, None]
         return [
             {
@@ -92,7 +96,7 @@ class OddRows:
                 "duration_ms": self.pick(durations),
                 "explicit": self.pick([False, True, None]),
                 "genre_id": self.pick([0, None, 1, *range(3, 21, 3)]),
-                **{n: self.pick([self.random.random(), 0.125, 0.0, 1.0, 0.335, None]) for n in floats},
+                **{name: self.feature() for name in schemas.FLOAT_MEASURES},
             }
             for number in range(150)
         ]
@@ -114,7 +118,7 @@ class OddRows:
                 "album_name": self.random.choice(TITLES),
                 "track_name": self.random.choice(TITLES),
                 "explicit": self.random.choice(FLAG_CELLS),
-                "track_genre": self.pick(["POP", "cafe\u0301", "Polka", "polka", "ska ", "NA", None]),
+                "track_genre": self.pick(["POP", "cafe\u0301", "Polka", "polka", "ska ", "NA"]),
             }
             for line in self.random.sample(range(160), 160)
         ]
@@ -158,7 +162,8 @@ class OddRows:
 
     def plays(self):
         events = self.events(500)
-        return [{"seq": 3 * seq, **event} for seq, event in enumerate([*events, *events[:40], {}, {}])]
+        sent = [*events, *events[:40], {}, {}]
+        return [{"seq": 3 * seq, **event} for seq, event in enumerate(sent)]
 
     def loose_events(self, count):
         mistyped = [5, 1.0, 2**63, "12", "true", True, ["a"], {"ts": "2020-01-01"}, "[x]", "{}"]
@@ -176,13 +181,15 @@ class OddRows:
 
     def history_files(self):
         others = [None, 1, "", "text", '{"ts": "no object"}', [{"ms_played": 1}], {}]
+        sizes = (60, 1, 2, 9, 12, 15)
         contents = [
-            *(json.dumps(self.loose_events(n), indent=n % 2 or None) for n in (60, 1, 2, 9, 12, 15)),
+            *(json.dumps(self.loose_events(size), indent=size % 2 or None) for size in sizes),
             json.dumps([*self.loose_events(3), *others], ensure_ascii=False),
             *("[]", " [ ]\n", "", " ", "{}", '[{"ts": "cut', "[{}] x", "[][]", "[],[]", '["{}"]'),
         ]
         folders = ["ann/", "", "bob/2021/", "c y+%é/", "_hidden/", "k=v/", "a:b[1]/"]
-        paths = [f"{self.pick(folders)}Streaming_History_Audio_{n}.json" for n in range(len(contents))]
+        names = [f"Streaming_History_Audio_{number}.json" for number in range(len(contents))]
+        paths = [self.pick(folders) + name for name in names]
         files = {
             **dict(zip(paths, contents)),
             "quiet/Streaming_History_Audio_.json": "[]",
@@ -223,7 +230,10 @@ class OddRows:
     def access_log(self):
         times = self.moments(400, CLOCK_CHANGE, [0, 60, 600, 2400])
         rows = [{"ingest_ts": time, "line": self.log_line(time)} for time in times]
-        lonely = [{"ingest_ts": datetime(2025, 4, 1 + n), "line": v} for n, v in enumerate(BAD_LINES)]
+        lonely = [
+            {"ingest_ts": datetime(2025, 4, day), "line": line}
+            for day, line in enumerate(BAD_LINES, start=1)
+        ]
         return [*rows, *rows[:20], *lonely]
 
     def log_files(self):

@@ -51,7 +51,7 @@ def catalog_of(spark: SparkSession, **tables) -> Catalog:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    return [(cell is None, round(cell, 6) if isinstance(cell, float) else cell) for cell in row]
 
 
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -107,5 +107,5 @@ def stopping_after(owner, step: str):
         original(*arguments, **options)
         raise RuntimeError("cut off by the test")
 
-    with mock.patch.object(owner, step, cut_off), pytest.raises(Exception, match="cut off by the test"):
+    with mock.patch.object(owner, step, cut_off), pytest.raises(Exception, match="cut off by"):
         yield

@@ -14,7 +14,8 @@ from tonearm.sources.tables import Catalog, read_catalog, read_table, read_table
 
 
 def json_records(folder: Path) -> list[dict]:
-    return [json.loads(line) for part in folder.glob("*.json") for line in part.read_bytes().splitlines()]
+    parts = (path.read_bytes() for path in folder.glob("*.json"))
+    return [json.loads(line) for part in parts for line in part.splitlines()]
 
 
 def test_a_stopped_and_repeated_load_ends_like_an_undisturbed_one(spark, odd_dir):
@@ -73,10 +74,11 @@ def test_database_enforces_keys_skips_stored_rows_and_feeds_the_warehouse(spark)
     database = scratch.configured_database(spark)
     loading.load_database(catalog_of(spark, tracks=tracks[:1]), database)
 
+    orphan = {"id": 3, "track_id": "", "genre_id": 9}
     offered = catalog_of(
         spark,
         artists=[(5, "Ana ")],
-        tracks=[{"id": 1, "track_id": "changed"}, tracks[1], {"id": 3, "track_id": "", "genre_id": 9}],
+        tracks=[{"id": 1, "track_id": "changed"}, tracks[1], orphan],
         track_artists=[(1, 5), (2, 6), (3, 5)],
     )
     stored = loading.load_database(offered, database)
@@ -91,6 +93,19 @@ def test_database_enforces_keys_skips_stored_rows_and_feeds_the_warehouse(spark)
     assert copied == [(1, "", "🌙" * 500), (2, "b", None)]
 
 
+def test_database_load_recovers_when_a_committed_insert_is_repeated(spark, monkeypatch):
+    insert = Database.insert
+
+    def insert_twice(*arguments):
+        insert(*arguments)
+        insert(*arguments)
+
+    monkeypatch.setattr(Database, "insert", insert_twice)
+    catalog = catalog_of(spark, artists=[(5, "Ana")])
+    stored = loading.load_database(catalog, scratch.configured_database(spark))
+    assert rows(stored.artists) == [(5, "Ana")]
+
+
 def test_other_databases_get_plain_text_columns(spark):
     definition = Database(spark, "jdbc:mysql://database.example/music").definition("tracks", "`")
     assert "`track_id` VARCHAR(62) NOT NULL, `track_name` VARCHAR(500)," in definition
@@ -108,7 +123,8 @@ def test_one_report_by_name_replaces_its_table(spark, odd_dir, tmp_path):
 
 
 def test_home_page_is_three_json_exports(spark, tmp_path):
-    catalog = catalog_of(spark, genres=[(1, "pop")], tracks=[{"id": 1, "genre_id": 1, "energy": 0.5}])
+    track = {"id": 1, "genre_id": 1, "energy": 0.5}
+    catalog = catalog_of(spark, genres=[(1, "pop")], tracks=[track])
     for _ in range(2):
         reporting.publish_home_page(catalog, str(tmp_path))
     exported = {path.name: json_records(path) for path in tmp_path.iterdir()}
@@ -130,6 +146,7 @@ def test_replayed_plays_decode_to_themselves(spark, odd_dir):
 @pytest.mark.parametrize("job", [listening.decode_topic, listening.export_listening_report])
 def test_undecodable_messages_are_kept_with_their_place(spark, tmp_path, job):
     # The broken payloads are made up for the test.
-    job(frame(spark, schemas.MESSAGES, [(0, 3, "{}"), (1, 3, '{"ts": "cu'), (7, 4, None)]), str(tmp_path))
+    messages = [(0, 3, "{}"), (1, 3, '{"ts": "cu'), (7, 4, None)]
+    job(frame(spark, schemas.MESSAGES, messages), str(tmp_path))
     rejects = spark.read.parquet(str(tmp_path / "rejects"))
     assert rows(rejects) == [(3, 1, '{"ts": "cu'), (4, 7, None)]

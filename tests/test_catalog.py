@@ -89,7 +89,8 @@ def test_single_search(catalog, text, names):
 def test_misses_get_the_closest_artist_with_the_smallest_id(spark):
     artists = frame(spark, schemas.ARTISTS, [(5, "Mára"), (2, "Mira"), (1, "Marla K"), (9, "X")])
     terms = ["MARA", "Mora", "Mora", "Maraa", "Nobody at all", "🌙", "", None]
-    requests = [{"kind": "artist", "term": term} for term in terms] + [{"kind": "search", "term": "M"}]
+    requests = [{"kind": "artist", "term": term} for term in terms]
+    requests.append({"kind": "search", "term": "M"})
     found = search.suggest_for_misses(frame(spark, schemas.APP_REQUESTS, requests), artists)
     assert rows(found) == [
         ("Maraa", 1, 5, "Mára", 1),

@@ -54,7 +54,8 @@ def test_people_keep_all_their_lines(parsed):
 
 def test_sample_crawlers_are_still_found_when_they_pose_as_browsers(spark, data_root):
     def flagged(lines):
-        return set(rows(flag_crawlers(parse_lines(lines)).where("is_crawler AND requests > 9"), "ip"))
+        clients = flag_crawlers(parse_lines(lines))
+        return set(rows(clients.where("is_crawler AND requests > 9"), "ip"))
 
     lines = read_table(spark, str(data_root / "sf0.1"), "access_log")
     clients = parse_lines(lines).where("parsed").groupBy("ip")

@@ -75,7 +75,9 @@ def assert_finds_the_hits(found, counts):
 
 
 def test_heavy_tracks(spark, tables):
-    exact = f"SELECT track, artist, count(*) FROM ({MUSIC_PLAYS}) WHERE track_label <> '' GROUP BY ALL"
+    exact = f"""
+    SELECT track, artist, count(*) FROM ({MUSIC_PLAYS}) WHERE track_label <> '' GROUP BY ALL
+    """
     counts = {(track, artist): count for track, artist, count in rows(run_sql(exact, tables))}
     assert_finds_the_hits(rows(heavy_tracks_approx(spark, tables)), counts)
 

@@ -109,7 +109,9 @@ def damaged(original: str, count: int) -> list[str]:
     chance = random.Random(0)
     junk = [*"{}[],:\"'\\ 0.e-\n", "null", "true", "NaN", "\\u00e9", ""]
     places = (chance.randrange(len(original) + 1) for _ in range(count))
-    return [original[:at] + chance.choice(junk) + original[at + chance.randrange(3) :] for at in places]
+    return [
+        original[:at] + chance.choice(junk) + original[at + chance.randrange(3) :] for at in places
+    ]
 
 
 def strict_load(source: str, kind: type):
@@ -139,7 +141,8 @@ def test_objects_decode_exactly_when_a_strict_parser_accepts_them(spark):
 
 
 def test_array_elements_equal_those_of_a_strict_parser(spark):
-    sources = damaged('[{"a":null,"b":["c"]},"\\"{}",1.5,null,[],""]', 1000) + damaged("[{},{}]", 300)
+    sources = damaged('[{"a":null,"b":["c"]},"\\"{}",1.5,null,[],""]', 1000)
+    sources += damaged("[{},{}]", 300)
     for source, elements in zip(sources, evaluate(spark, array_elements, sources)):
         found = elements and [json.loads(element) for element in elements]
         assert found == strict_load(source, list), source

@@ -68,7 +68,8 @@ def test_pagerank_with_a_hub_a_chain_large_groups_and_loners(spark):
     groups = [(0, leaf) for leaf in range(1, 60)] + [(n, n + 1) for n in range(59, 90)]
     groups += [range(85, 90 + SMALL_GROUP), range(100, 150), (3, 4), (3, 4), (160,)]
     nodes = list(range(170))
-    expected = exact_pagerank(nodes, [(*tie, 1) for group in groups for tie in permutations(group, 2)])
+    ties = [(*pair, 1) for group in groups for pair in permutations(group, 2)]
+    expected = exact_pagerank(nodes, ties)
     found = dict(rows(pagerank(frame(spark, "node bigint", zip(nodes)), members_of(spark, groups))))
     assert found == pytest.approx(expected, rel=1e-3)
     assert sum(found.values()) == pytest.approx(1, abs=1e-12)

@@ -27,8 +27,9 @@ def test_listing_shows_the_five_newest_days_with_their_empty_files(spark, tmp_pa
 
 
 def test_monitor_parses_the_first_file_of_the_newest_day(spark, tmp_path):
-    files = {"2025-03-01/a": "old", "2025-03-02/b*": f"\n{LINE}\ngarbled\n", "2025-03-02/bb": "later"}
-    feed = logs.export_monitor_feed(LogArchive(spark, write_files(tmp_path / "a", files)), str(tmp_path))
+    files = {"2025-03-01/a": "x", "2025-03-02/b*": f"\n{LINE}\ngarbled\n", "2025-03-02/bb": "y"}
+    archive = LogArchive(spark, write_files(tmp_path / "archive", files))
+    feed = logs.export_monitor_feed(archive, str(tmp_path))
     assert rows(feed, "position", "parsed", "request", "status", "is_ok") == [
         (1, True, "GET /a", "304", False),
         (2, False, None, None, None),
@@ -45,12 +46,16 @@ def test_compaction_keeps_every_byte_of_every_line_and_can_be_rerun(spark, tmp_p
     def lines_in(root):
         texts = ((path.parent.name[-10:], path.read_bytes()) for path in root.glob("*/[!._]*"))
         return Counter(
-            (day, line) for day, text in texts if text for line in text.removesuffix(b"\n").split(b"\n")
+            (day, line)
+            for day, text in texts
+            if text
+            for line in text.removesuffix(b"\n").split(b"\n")
         )
 
     monkeypatch.setattr(log_archive, "_SPLIT_FROM_BYTES", 500)
     files = {f"2025-03-01/{number}.log": f"{LINE}\n" * number for number in range(25)}
-    files |= {"2025-03-02/a.tmp": b"\xef\xbb\xbfa\r\n\n\xff\xfe\nunfinished", "2025-03-03/empty": ""}
+    files["2025-03-02/a.tmp"] = b"\xef\xbb\xbfa\r\n\n\xff\xfe\nunfinished"
+    files["2025-03-03/empty"] = ""
     source = LogArchive(spark, write_files(tmp_path / "source", files))
     target = LogArchive(spark, str(tmp_path / "target"), max_file_bytes=4000)
     logs.compact(source, target)

@@ -29,20 +29,21 @@ def test_genres_are_predicted_far_better_than_by_the_most_frequent(spark, sample
     sides = "SELECT min(id) OVER (PARTITION BY track_id) % 5 = 0 AS side FROM tracks ORDER BY id"
     assert scored.held_out.tolist() == run_sql(sides, sample_dir)["side"].to_pylist()
 
-    judged = scored[scored.held_out].dropna()
-    baseline = (judged.genre_name == scored.genre_name[~scored.held_out].mode()[0]).mean()
-    assert (judged.genre_name == judged.predicted_genre).mean() > 6 * baseline
+    unseen = scored[scored.held_out].dropna()
+    baseline = (unseen.genre_name == scored.genre_name[~scored.held_out].mode()[0]).mean()
+    assert (unseen.genre_name == unseen.predicted_genre).mean() > 6 * baseline
 
     changed = with_held_out_changed(tracks, scored, "id", "genre_id", 1)
-    assert table(genres.predict_genres(changed, names)).predicted_genre.equals(scored.predicted_genre)
+    again = table(genres.predict_genres(changed, names))
+    assert again.predicted_genre.equals(scored.predicted_genre)
 
 
 def test_popularity_is_predicted_better_than_by_the_mean(spark, sample_dir):
     tracks = read_table(spark, sample_dir, "tracks")
     scored = table(popularity.predict_popularity(tracks))
-    judged = scored[scored.held_out].dropna()
-    baseline = np.linalg.norm(judged.popularity - scored.popularity[~scored.held_out].mean())
-    assert np.linalg.norm(judged.popularity - judged.predicted_popularity) < 0.92 * baseline
+    unseen = scored[scored.held_out].dropna()
+    baseline = np.linalg.norm(unseen.popularity - scored.popularity[~scored.held_out].mean())
+    assert np.linalg.norm(unseen.popularity - unseen.predicted_popularity) < 0.92 * baseline
 
     changed = with_held_out_changed(tracks, scored, "id", "popularity", 100)
     again = table(popularity.predict_popularity(changed))
@@ -52,11 +53,11 @@ def test_popularity_is_predicted_better_than_by_the_mean(spark, sample_dir):
 def test_skips_are_ranked_and_calibrated(spark, sample_dir):
     plays = read_table(spark, sample_dir, "plays")
     scored = table(skips.predict_skips(plays))
-    judged = scored[scored.held_out].dropna()
-    skipped = judged.skipped.astype(bool)
-    mean_rank = judged.skip_probability.rank()[skipped].mean()
+    unseen = scored[scored.held_out].dropna()
+    skipped = unseen.skipped.astype(bool)
+    mean_rank = unseen.skip_probability.rank()[skipped].mean()
     assert (mean_rank - (skipped.sum() + 1) / 2) / (~skipped).sum() > 0.75
-    assert judged.skip_probability.mean() == pytest.approx(skipped.mean(), abs=0.02)
+    assert unseen.skip_probability.mean() == pytest.approx(skipped.mean(), abs=0.02)
 
     flipped = plays.withColumn("skipped", F.expr("if(seq % 5 = 0, NOT skipped, skipped)"))
     assert table(skips.predict_skips(flipped)).skip_probability.equals(scored.skip_probability)
@@ -75,7 +76,10 @@ def test_every_odd_row_is_scored(spark, odd_dir):
 
 
 def test_models_cope_with_a_single_training_row(spark):
-    given = [{"id": 1, "track_id": "a", "popularity": 40, "genre_id": 1}, {"id": 5, "track_id": "b"}]
+    given = [
+        {"id": 1, "track_id": "a", "popularity": 40, "genre_id": 1},
+        {"id": 5, "track_id": "b"},
+    ]
     tracks, names = frame(spark, schemas.TRACKS, given), frame(spark, schemas.GENRES, [(1, "pop")])
     assert rows(genres.predict_genres(tracks, names), "predicted_genre") == [("pop",)] * 2
     assert rows(popularity.predict_popularity(tracks), "predicted_popularity") == [(40.0,)] * 2

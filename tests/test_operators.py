@@ -56,11 +56,13 @@ def test_rank_all_numbers_hot_null_and_rare_groups(spark, either_size, chance):
 
 def test_top_k_per_group_is_cut_before_the_shuffle(spark):
     table = spark.range(100).withColumn("owner", F.col("id") % 2)
-    assert re.search("WindowGroupLimit.*Partial", final_plan(top_k_per_group(table, ["owner"], ["id"], 3)))
+    plan = final_plan(top_k_per_group(table, ["owner"], ["id"], 3))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def crowded(spark, count):
-    return spark.range(count, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 101) AS key")
+    key = F.expr("if(id % 3 = 0, 0, id % 101)")
+    return spark.range(count, numPartitions=8).withColumn("key", key)
 
 
 def test_lookup_lets_spark_split_a_hot_join_between_aggregates(spark):
@@ -121,12 +123,14 @@ def test_sessions_end_only_after_more_than_the_gap(spark, either_size, chance):
 def test_join_next_finds_the_earliest_follower(spark, either_size, chance):
     def events(count):
         owners = chance.choices(["busy"] * 30 + list("abcdefgh"), k=count)
-        return [(o, START + timedelta(seconds=5 * chance.randrange(90)), n) for n, o in enumerate(owners)]
+        times = [START + timedelta(seconds=5 * chance.randrange(90)) for _ in owners]
+        return list(zip(owners, times, range(count)))
 
     left, right = events(150), events(40)
 
     def follower(owner, time):
-        later = [(at, n) for o, at, n in right if o == owner and 0 <= (at - time).total_seconds() <= 25]
+        limit = time + timedelta(seconds=25)
+        later = [(at, n) for other, at, n in right if other == owner and time <= at <= limit]
         return min(later)[1] if later else None
 
     tables = (frame(spark, "owner string, at timestamp_ntz, n int", side) for side in (left, right))
@@ -186,7 +190,11 @@ def test_near_matches_miss_no_pair_within_two_edits(spark, chance):
 @pytest.mark.parametrize("large_group", [1000, 20, 1], ids=["no mask", "some masked", "mask full"])
 def test_top_overlaps_are_exact_whichever_groups_are_masked(spark, chance, large_group):
     sizes = [120, 110, 100, 90, 40] + [6] * 70
-    members = [(g, n) for g, size in enumerate(sizes) for n in chance.sample(range(size + 10), size)]
+    members = [
+        (group, node)
+        for group, size in enumerate(sizes)
+        for node in chance.sample(range(size + 10), size)
+    ]
     groups = defaultdict(set)
     for group, node in members:
         groups[node].add(group)
@@ -209,7 +217,8 @@ def test_packed_files_keep_every_line_within_the_size_limit(spark, chance):
     for day, line in lines:
         day_bytes[day] += len(line.encode()) + 1
     files = rows(pack_lines(frame(spark, "day string, line string", lines), "day", day_bytes, 1000))
-    assert Counter((day, line) for day, text in files for line in text.split("\n")) == Counter(lines)
+    unpacked = [(day, line) for day, text in files for line in text.split("\n")]
+    assert Counter(unpacked) == Counter(lines)
     assert all(len(text.encode()) < 1000 or "\n" not in text for _, text in files)
     assert len(files) <= day_bytes.total() / 500
 

@@ -93,13 +93,17 @@ def test_folder_topic_keeps_order_and_takes_each_batch_once(spark):
     topic = new_topic(spark)
     for name, payloads in (("b", "xy"), ("a", "z"), ("a", "z")):
         topic.publish(frame(spark, "payload string", zip(payloads)).coalesce(1), name)
-    assert [payload for _, payload in rows(topic.read(spark), "msg_offset", "payload")] == list("xyz")
+    in_order = rows(topic.read(spark), "msg_offset", "payload")
+    assert [payload for _, payload in in_order] == list("xyz")
 
 
 def test_kafka_records_carry_payload_and_headers_both_ways(spark):
     messages = frame(spark, "payload string, seq bigint", [('{"é": 1}', 5), (None, None)])
     records = topics.to_kafka_records(messages)
-    assert records.dtypes == [("value", "binary"), ("headers", "array<struct<key:string,value:binary>>")]
+    assert dict(records.dtypes) == {
+        "value": "binary",
+        "headers": "array<struct<key:string,value:binary>>",
+    }
     received = records.selectExpr("*", "3 AS partition", "9L AS offset")
     read = topics.from_kafka_records(received, schemas.subset(schemas.PLAYS, ["seq"]))
     assert rows(read) == [(9, 3, '{"é": 1}', 5), (9, 3, None, None)]
@@ -115,7 +119,8 @@ def test_topic_addresses():
 def test_log_lines_are_stamped_on_the_utc_clock(spark, tmp_path):
     read = []
     lines = stream_log_lines(spark, write_files(tmp_path / "logs", {"access.log.1": "a\n\n"}))
-    run_batches(lines, str(tmp_path), lambda batch, _: read.extend(rows(batch)), None).awaitTermination()
+    running = run_batches(lines, str(tmp_path), lambda batch, _: read.extend(rows(batch)), None)
+    running.awaitTermination()
     assert [line for _, line in read] == ["", "a"]
     assert abs(datetime.now(UTC) - read[0][0].replace(tzinfo=UTC)) < timedelta(minutes=10)
 

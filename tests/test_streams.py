@@ -45,11 +45,11 @@ def feed_with_a_stop(spark, odd_dir, tmp_path):
     return feed
 
 
-AFTER_PUBLISHING_TOTALS = (totals, "replace_partitions")
+TOTALS_WRITE = (totals, "replace_partitions")
 
 
 def test_listening_results(spark, odd_dir, out, feed_with_a_stop):
-    feed_with_a_stop("play_messages", lambda s: plays.follow_listening(s, out), AFTER_PUBLISHING_TOTALS)
+    feed_with_a_stop("play_messages", lambda s: plays.follow_listening(s, out), TOTALS_WRITE)
     exported = spark.read.schema(plays.listening_results(spark, out).schema).json(f"{out}/report")
     assert_matches_sql(exported, duckdb_sql.LISTENING_REPORT_STREAM, odd_dir)
     counted = exported.where("section = 'total_events'").first().value
@@ -83,18 +83,19 @@ def test_usage_events(spark, odd_dir, out, feed_with_a_stop):
 
 
 def test_visitor_sessions(spark, odd_dir, out, feed_with_a_stop):
-    feed_with_a_stop("app_requests", lambda s: requests.follow_sessions(s, out), AFTER_PUBLISHING_TOTALS)
+    feed_with_a_stop("app_requests", lambda s: requests.follow_sessions(s, out), TOTALS_WRITE)
     result = requests.visitor_sessions(spark, out)
     assert_matches_sql(result, duckdb_sql.VISITOR_SESSIONS_STREAM, odd_dir)
 
 
 def test_a_late_request_joins_two_sessions_across_midnight(spark, tmp_path, out):
     def deliver(part, *times):
-        arrived = [{"requested_at": time, "client_ip": "192.0.2.1", "kind": "search"} for time in times]
+        arrived = [{"requested_at": at, "client_ip": "192.0.2.1", "kind": "search"} for at in times]
         write_table(tmp_path, "app_requests", arrived, f"{part}.parquet")
         stream = stream_table(spark, str(tmp_path), "app_requests")
         requests.follow_sessions(stream, out).awaitTermination()
-        return rows(requests.visitor_sessions(spark, out), "session_start", "session_end", "searches")
+        sessions = requests.visitor_sessions(spark, out)
+        return rows(sessions, "session_start", "session_end", "searches")
 
     evening, night = datetime(2025, 3, 1, 23, 30), datetime(2025, 3, 2, 0, 30)
     assert deliver(0, evening, night) == [(evening, evening, 1), (night, night, 1)]
@@ -105,13 +106,13 @@ def test_trending_artists(spark, odd_dir, out, feed_with_a_stop):
     def start(stream):
         return requests.follow_trending(stream, read_table(spark, odd_dir, "artists"), out)
 
-    feed_with_a_stop("app_requests", start, AFTER_PUBLISHING_TOTALS)
+    feed_with_a_stop("app_requests", start, TOTALS_WRITE)
     result = requests.trending_artists(spark, out)
     assert_matches_sql(result, duckdb_sql.TRENDING_ARTISTS_STREAM, odd_dir)
 
 
 def test_error_rates(spark, odd_dir, out, feed_with_a_stop):
-    feed_with_a_stop("access_log", lambda s: logs.follow_error_rates(s, out), AFTER_PUBLISHING_TOTALS)
+    feed_with_a_stop("access_log", lambda s: logs.follow_error_rates(s, out), TOTALS_WRITE)
     windows = logs.error_rates(spark, out)
     assert_matches_sql(windows, duckdb_sql.ERROR_RATE_WINDOWS_STREAM, odd_dir)
     counted = windows.select(F.sum("requests")).first()[0]
@@ -123,7 +124,11 @@ def test_log_archive_is_complete_after_a_stop_between_two_files(
     spark, odd_dir, out, feed_with_a_stop
 ):
     archive = LogArchive(spark, f"{out}/archive", max_file_bytes=2000)
-    feed_with_a_stop("access_log", lambda s: logs.archive_lines(s, archive, out, None), (Folder, "move"))
+
+    def start(stream):
+        return logs.archive_lines(stream, archive, out, interval=None)
+
+    feed_with_a_stop("access_log", start, (Folder, "move"))
     lines = archive.lines().withColumn("log_date", F.to_date("log_date"))
     assert_matches_sql(lines, duckdb_sql.LOG_ARCHIVE_STREAM, odd_dir)
     assert max(rows(archive.files(), "size_bytes")) <= (2000,)
@@ -143,8 +148,10 @@ def test_uploads_are_published_once_and_in_order_and_reach_the_reports(spark, tm
     uploads = upload("ann", 0, json.dumps(events, indent=2))
     with stopping_after(FolderTopic, "publish"):
         history.ingest_history(spark, uploads, topic, out).awaitTermination()
-    for file in (("ann", 1, json.dumps([events[0], 5])), ("bob", 0, "[]"), ("cy", 0, "[{"), ("cy", 1, "")):
-        upload(*file)
+    upload("ann", 1, json.dumps([events[0], 5]))
+    upload("bob", 0, "[]")
+    upload("cy", 0, "[{")
+    upload("cy", 1, "")
 
     for _ in range(2):
         assert rows(uploads_to_report(spark, uploads, topic, out)) == [

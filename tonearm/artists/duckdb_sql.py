@@ -29,6 +29,11 @@ JOIN (SELECT *, {name_key("artist_name")} AS name_key FROM artists)
 QUALIFY rank <= 20
 """
 
+SEARCHES_WITHOUT_HITS = f"""
+SELECT query, count(*) AS searches, count(DISTINCT client_ip) AS visitors
+FROM ({SEARCHES}) ANTI JOIN ({ARTIST_SEARCH}) USING (query) GROUP BY query
+"""
+
 ARTIST_DISCOGRAPHY = f"""
 SELECT artist_id, artist_name, rank, id, track_name, album_name,
        coalesce(popularity, 0) AS popularity, duration_ms,

@@ -15,7 +15,7 @@ from tonearm.workspace import materialize
 
 
 def _credits(catalog: Catalog) -> DataFrame:
-    return credited_tracks(catalog).select(F.col("id").alias("group"), F.col("artist_id").alias("node"))
+    return credited_tracks(catalog).select("id", "artist_id").toDF("group", "node")
 
 
 def _nodes(catalog: Catalog) -> DataFrame:

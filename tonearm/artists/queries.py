@@ -11,6 +11,11 @@ def artist_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.answer_searches(*read_tables(spark, data_dir, "app_requests", "artists"))
 
 
+def searches_without_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What visitors searched for in vain, and how many of them did."""
+    return search.fruitless_searches(*read_tables(spark, data_dir, "app_requests", "artists"))
+
+
 def missed_artist_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A "did you mean" for every requested artist page that doesn't exist."""
     return search.suggest_for_misses(*read_tables(spark, data_dir, "app_requests", "artists"))

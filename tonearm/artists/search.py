@@ -39,13 +39,23 @@ def search_artists(artists: DataFrame, text: str, limit: int = MAX_HITS) -> Data
 
 
 def answer_searches(requests: DataFrame, artists: DataFrame, limit: int = MAX_HITS) -> DataFrame:
-    """What `search_artists` gives for every distinct search among the requests, through one join."""
+    """What `search_artists` gives for every distinct search among the requests, in one job."""
     queries = searches(requests).select("query").distinct().withColumn("pattern", _pattern("query"))
     order = ["artist_name", "artist_id"]
     hits = first_matches(queries, "pattern", _with_key(artists), "name_key", order, limit)
     return queries.join(hits, "pattern").select("query", "rank", "artist_id", "artist_name")
 
 
+def fruitless_searches(requests: DataFrame, artists: DataFrame) -> DataFrame:
+    """Each search text that finds no artist, with its numbers of searches and of visitors."""
+    demand = (
+        searches(requests)
+        .groupBy("query")
+        .agg(F.count("*").alias("searches"), F.count_distinct("client_ip").alias("visitors"))
+    )
+    return demand.join(answer_searches(requests, artists, limit=1), "query", "left_anti")
+
+
 def suggest_for_misses(requests: DataFrame, artists: DataFrame) -> DataFrame:
     """Each requested name that no artist has, with the closest artist within two edits, if any."""
     known = _with_key(artists)

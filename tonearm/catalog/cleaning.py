@@ -95,10 +95,10 @@ def audit_delivery(raw: DataFrame, markers: Sequence[str] = MISSING_MARKERS) ->
         .otherwise("accepted")
     )
     cells = raw.unpivot([], list(schemas.DELIVERY_CELLS), "column_name", "cell")
-    judged = cells.withColumn("size", measured).select(column, verdict.alias("verdict"))
+    verdicts = cells.withColumn("size", measured).select(column, verdict.alias("verdict"))
     every_column = raw.sparkSession.tvf.explode(F.lit(list(schemas.DELIVERY_CELLS)))
     return (
-        judged.unionByName(every_column.toDF("column_name"), allowMissingColumns=True)
+        verdicts.unionByName(every_column.toDF("column_name"), allowMissingColumns=True)
         .groupBy(column)
         .agg(*(F.count_if(F.col("verdict") == name).alias(name) for name in _VERDICTS))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.text import name_key
-from tonearm.operators.skew import lookup
+from tonearm.operators.skew import lookup, salted_lookup
 
 
 def name_index(dimension: DataFrame, kind: str) -> DataFrame:
@@ -14,11 +14,19 @@ def name_index(dimension: DataFrame, kind: str) -> DataFrame:
 
 
 def resolve_names(
-    rows: DataFrame, name: str, dimension: DataFrame, kind: str, how: str = "inner"
+    rows: DataFrame,
+    name: str,
+    dimension: DataFrame,
+    kind: str,
+    how: str = "inner",
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Add the ``artist_id`` or ``genre_id`` that a name column means.
 
-    Rows whose name is unknown drop out, or stay with a null id if ``how`` is ``left``.
+    Rows whose name is unknown drop out, or stay with a null id if ``how`` is ``left``. Unless the
+    rows are already aggregated by name, give a column to ``spread_by`` the rows of a popular name.
     """
-    keyed = rows.withColumn("name_key", name_key(name))
-    return lookup(keyed, name_index(dimension, kind), "name_key", how).drop("name_key")
+    keyed, index = rows.withColumn("name_key", name_key(name)), name_index(dimension, kind)
+    if spread_by is None:
+        return lookup(keyed, index, "name_key", how).drop("name_key")
+    return salted_lookup(keyed, index, "name_key", spread_by, how).drop("name_key")

@@ -19,7 +19,7 @@ def _accepted(delivery: DataFrame) -> DataFrame:
 
 
 def offered_names(delivery: DataFrame, kind: str) -> DataFrame:
-    """Each mention of an ``artist`` or ``genre``: ``line_no``, ``id``, ``position`` and ``name``."""
+    """Each mention of an artist or genre: ``line_no``, ``id``, ``position`` and ``name``."""
     names = artist_names("artists") if kind == "artist" else F.array("track_genre")
     mentions = _accepted(delivery).select(
         "line_no", "id", F.posexplode(names).alias("position", "name")
@@ -39,18 +39,21 @@ def new_names(delivery: DataFrame, stored: DataFrame, kind: str) -> DataFrame:
 def new_tracks(delivery: DataFrame, tracks: DataFrame, genres: DataFrame) -> DataFrame:
     """The first delivered row of each id that is not stored. An unknown genre leaves a null."""
     absent = absent_rows(tracks, _accepted(delivery), ["id"], ["line_no"])
-    resolved = resolve_names(absent, "track_genre", genres, "genre", "left")
+    resolved = resolve_names(absent, "track_genre", genres, "genre", "left", spread_by="id")
     return resolved.fillna({"track_id": ""}).select(*schemas.TRACKS.names)
 
 
 def new_links(delivery: DataFrame, track_artists: DataFrame, artists: DataFrame) -> DataFrame:
     """The delivered credits of stored artists that are not linked yet."""
     credits = offered_names(delivery, "artist").select(F.col("id").alias("track_id"), "name")
-    offered = resolve_names(credits, "name", artists, "artist").select("track_id", "artist_id")
-    return absent_rows(track_artists, offered, ["track_id", "artist_id"])
+    offered = resolve_names(credits, "name", artists, "artist", spread_by="track_id")
+    pair = schemas.TRACK_ARTISTS.names
+    return absent_rows(track_artists, offered.select(*pair), pair)
 
 
-def merge_summary(merged: DataFrame, stored: DataFrame, delivery: DataFrame, kind: str) -> DataFrame:
+def merge_summary(
+    merged: DataFrame, stored: DataFrame, delivery: DataFrame, kind: str
+) -> DataFrame:
     """Each artist or genre after a merge, with its earlier id and the delivered rows naming it."""
     key, name = f"{kind}_id", f"{kind}_name"
     mentions = (

@@ -46,7 +46,8 @@ def flat_tracks(catalog: Catalog) -> DataFrame:
     )
     own = [name for name in schemas.TRACKS.names if name != "genre_id"]
     named = with_genre(catalog.tracks, catalog.genres, "left").join(credits, "id", "left")
-    return named.fillna({"artist_count": 0}).select(*own, "genre_name", "artist_count", "artist_names")
+    artist_count = F.zeroifnull("artist_count").alias("artist_count")
+    return named.select(*own, "genre_name", artist_count, "artist_names")
 
 
 def table_sizes(catalog: Catalog) -> DataFrame:

@@ -241,7 +241,8 @@ def follow_genre_days(spark, data, out, interval=None):
 @_command
 def publish_usage(spark, data, topic, out, interval=None):
     """Publish an event for each search and artist view."""
-    arriving, artists = stream_table(spark, data, "app_requests"), read_table(spark, data, "artists")
+    arriving = stream_table(spark, data, "app_requests")
+    artists = read_table(spark, data, "artists")
     running = request_streams.publish_usage(arriving, artists, open_topic(topic), out, interval)
     running.awaitTermination()
 
@@ -256,7 +257,8 @@ def follow_sessions(spark, data, out, interval=None):
 @_command
 def follow_trending(spark, data, out, interval=None):
     """Keep the rankings of the most viewed artists."""
-    arriving, artists = stream_table(spark, data, "app_requests"), read_table(spark, data, "artists")
+    arriving = stream_table(spark, data, "app_requests")
+    artists = read_table(spark, data, "artists")
     request_streams.follow_trending(arriving, artists, out, interval).awaitTermination()
 
 

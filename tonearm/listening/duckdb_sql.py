@@ -3,8 +3,8 @@
 from tonearm.functions.duckdb_sql import hours, name_key, ranked, shorten, strip
 from tonearm.schemas import ARTIST_FIELD, AUDIO_FEATURES, TRACK_FIELD
 
-_HOUR_AND_MINUTE = r"([01]\d|2[0-3]):[0-5]\d"
-_ISO_TIME = rf"\d{{4}}-\d\d-\d\d([T ]{_HOUR_AND_MINUTE}:[0-5]\d(\.\d+)?(Z|[+-]{_HOUR_AND_MINUTE})?)?"
+_HH_MM = r"([01]\d|2[0-3]):[0-5]\d"
+_ISO_TIME = rf"\d{{4}}-\d\d-\d\d([T ]{_HH_MM}:[0-5]\d(\.\d+)?(Z|[+-]{_HH_MM})?)?"
 
 
 def decoded_fields(payload: str) -> str:
@@ -64,7 +64,9 @@ FROM ({MUSIC_PLAYS})
 
 
 def _longest_heard(label: str) -> str:
-    sums = f"SELECT {label}, sum(ms_played) AS ms FROM ({MUSIC_PLAYS}) WHERE {label} <> '' GROUP BY 1"
+    sums = f"""
+    SELECT {label}, sum(ms_played) AS ms FROM ({MUSIC_PLAYS}) WHERE {label} <> '' GROUP BY 1
+    """
     return ranked(sums, f"ms DESC, {label}", 10)
 
 
@@ -95,7 +97,9 @@ TOP_PLATFORMS = ranked(
 )
 
 MOST_SKIPPED_ARTISTS = ranked(
-    f"SELECT artist, count(*) AS skips FROM ({MUSIC_PLAYS}) WHERE skipped AND artist <> '' GROUP BY 1",
+    f"""
+    SELECT artist, count(*) AS skips FROM ({MUSIC_PLAYS}) WHERE skipped AND artist <> '' GROUP BY 1
+    """,
     "skips DESC, artist",
     10,
 )
@@ -206,6 +210,25 @@ FROM music LEFT JOIN matches USING (seq) GROUP BY seq, kind
 QUALIFY row_number() OVER (PARTITION BY seq ORDER BY kind) = 1
 """
 
+CATALOG_GAPS = f"""
+SELECT artist, track, count(*) AS plays, count(DISTINCT nullif(username, '')) AS listeners,
+       {hours("sum(ms_played)")} AS hours
+FROM ({MUSIC_PLAYS}) JOIN ({PLAYS_CATALOG_MATCH}) USING (seq)
+WHERE match_kind = 'none' GROUP BY artist, track
+"""
+
+REPEATED_HISTORY_UPLOADS = """
+WITH parsed AS (
+    SELECT *, json(if(json_valid(content), content, NULL)) AS compact FROM history_files
+    WHERE string_split(file_path, '/')[-1] GLOB 'Streaming_History_Audio_*.json'
+)
+SELECT file_path,
+       first(file_path) OVER (PARTITION BY compact ORDER BY modified_at, file_path)
+           AS original_path,
+       json_array_length(compact)::BIGINT AS events
+FROM parsed WHERE events > 0 QUALIFY file_path <> original_path
+"""
+
 GENRE_LISTENING_BY_YEAR = f"""
 WITH listed AS (
     SELECT DISTINCT track_id, genre_name FROM tracks JOIN genres USING (genre_id)

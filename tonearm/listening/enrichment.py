@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonearm.catalog.views import credited_tracks, recordings, with_genre
-from tonearm.functions.numbers import MS_PER_HOUR, clamp
-from tonearm.functions.text import name_key, strip
+from tonearm.functions.numbers import MS_PER_HOUR, clamp, hours
+from tonearm.functions.text import name_key, non_empty, strip
 from tonearm.listening.plays import music_plays, timed_plays
 from tonearm.operators.skew import lookup, salted_lookup
 from tonearm.schemas import AUDIO_FEATURES
@@ -23,10 +23,11 @@ def _with_name_keys(rows: DataFrame, artist: str, title: str) -> DataFrame:
 
 
 def match_catalog(events: DataFrame, catalog: Catalog) -> DataFrame:
-    """Each music play's catalog row, found by external id or else by artist and title.
+    """The music plays with their catalog row, found by external id or else by artist and title.
 
-    ``candidates`` counts the rows that match in that way, and ``catalog_id`` is the first of them.
-    Each distinct way of naming a track is matched once, however often it was played.
+    ``match_kind`` is ``id``, ``name`` or ``none``. ``candidates`` counts the rows that match in
+    that way, and ``catalog_id`` is the first of them. Each distinct way of naming a track is
+    matched once, however often it was played.
     """
 
     def match(kind: str, candidates: Column) -> Column:
@@ -35,21 +36,34 @@ def match_catalog(events: DataFrame, catalog: Catalog) -> DataFrame:
 
     identified = catalog.tracks.where(F.col("track_id") != "")
     by_id = identified.groupBy("track_id").agg(match("id", F.count("*")).alias("by_id"))
-    named = credited_tracks(catalog).where((strip("artist_name") != "") & (strip("track_name") != ""))
+    has_names = (strip("artist_name") != "") & (strip("track_name") != "")
     names = ["artist_key", "title_key"]
     by_name = (
-        _with_name_keys(named, "artist_name", "track_name")
+        _with_name_keys(credited_tracks(catalog).where(has_names), "artist_name", "track_name")
         .groupBy(*names)
         .agg(match("name", F.count_distinct("id")).alias("by_name"))
     )
 
     naming = ["track_id", "artist", "track"]
-    plays = music_plays(events).select("seq", *naming).fillna({"track_id": ""})
+    plays = music_plays(events).fillna({"track_id": ""})
     namings = lookup(plays.select(*naming).distinct(), by_id, "track_id", "left")
     matches = lookup(_with_name_keys(namings, "artist", "track"), by_name, names, "left")
     matches = matches.select(*naming, F.coalesce("by_id", "by_name").alias("match"))
     matched = salted_lookup(plays, materialize(matches, "matches"), naming, spread_by="seq")
-    return matched.select("seq", "match.*").fillna({"match_kind": "none", "candidates": 0})
+    return matched.select(*plays.columns, "match.*").fillna({"match_kind": "none", "candidates": 0})
+
+
+def catalog_gaps(matched: DataFrame) -> DataFrame:
+    """The tracks that `match_catalog` couldn't find, with how much they are listened to."""
+    return (
+        matched.where(F.col("match_kind") == "none")
+        .groupBy("artist", "track")
+        .agg(
+            F.count("*").alias("plays"),
+            F.count_distinct(non_empty("username")).alias("listeners"),
+            hours(F.sum("ms_played")).alias("hours"),
+        )
+    )
 
 
 def genre_time_by_year(events: DataFrame, tracks: DataFrame, genres: DataFrame) -> DataFrame:
@@ -81,7 +95,7 @@ def genre_time_by_year(events: DataFrame, tracks: DataFrame, genres: DataFrame)
 
 
 def genre_days(events: DataFrame, recording_genres: DataFrame) -> DataFrame:
-    """Plays, skips and time per day and genre, given the one ``genre_name`` of each ``track_id``."""
+    """Plays, skips and time per day and genre, given the ``genre_name`` of each ``track_id``."""
     measures = ("plays", "skips", "ms_played")
     played = (
         timed_plays(events)
@@ -89,8 +103,11 @@ def genre_days(events: DataFrame, recording_genres: DataFrame) -> DataFrame:
         .agg(F.count("*"), F.count_if("skipped"), F.sum("ms_played"))
         .toDF("play_date", "track_id", *measures)
     )
-    by_genre = lookup(played, recording_genres, "track_id", "left").groupBy("play_date", "genre_name")
-    return by_genre.agg(*(F.sum(name).alias(name) for name in measures))
+    return (
+        lookup(played, recording_genres, "track_id", "left")
+        .groupBy("play_date", "genre_name")
+        .agg(*(F.sum(name).alias(name) for name in measures))
+    )
 
 
 def taste_profiles(events: DataFrame, tracks: DataFrame) -> DataFrame:

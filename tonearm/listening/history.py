@@ -1,5 +1,7 @@
 """Uploaded history files, each of which should hold one JSON array of play events."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,11 @@ from tonearm.functions.strict_json import array_elements
 from tonearm.functions.text import file_name
 from tonearm.listening.messages import decode_messages
 from tonearm.operators.columns import with_computed
+from tonearm.operators.skew import salted_lookup
+from tonearm.sources.history import HISTORY_FILE_PATTERN
+from tonearm.workspace import materialize
 
+_HISTORY_FILE_NAME = "(?s)^" + ".*".join(map(re.escape, HISTORY_FILE_PATTERN.split("*"))) + r"\z"
 _INSPECTED = schemas.subset(schemas.PLAYS, ["ts", schemas.ARTIST_FIELD, "ms_played"])
 
 
@@ -39,6 +45,25 @@ def split_files(files: DataFrame) -> DataFrame:
     )
 
 
+def repeated_uploads(files: DataFrame) -> DataFrame:
+    """Each history file whose events are those of an earlier one, with that file's path.
+
+    ``files`` also needs ``modified_at``. Spacing and escapes don't matter, but order does. Only a
+    digest of each file is shuffled, never its events.
+    """
+    named = files.where(file_name("file_path").rlike(_HISTORY_FILE_NAME))
+    digests = with_computed(named, "elements", _elements()).select(
+        "file_path",
+        "modified_at",
+        F.array_size("elements").cast("bigint").alias("events"),
+        F.sha2(F.array_join("elements", ","), 256).alias("digest"),
+    )
+    digests = materialize(digests.where(F.col("events") > 0), "digests")
+    first = F.min(F.struct("modified_at", "file_path"))["file_path"].alias("original_path")
+    traced = salted_lookup(digests, digests.groupBy("digest").agg(first), "digest", "file_path")
+    return traced.where("file_path != original_path").select("file_path", "original_path", "events")
+
+
 def inspect_messages(messages: DataFrame) -> DataFrame:
     """Published elements with their ``field_count`` and three key fields, to check an ingest by."""
     fields = F.when(F.col("decoded"), F.array_size(F.json_object_keys("payload")))

@@ -71,7 +71,8 @@ def _longest_run(days: Column) -> Column:
 
     def extend(state: Column, day: Column) -> Column:
         run = F.when(day == state["day"] + 1, state["run"] + 1).otherwise(1)
-        return F.struct(day.alias("day"), run.alias("run"), F.greatest(run, state["best"]).alias("best"))
+        best = F.greatest(run, state["best"])
+        return F.struct(day.alias("day"), run.alias("run"), best.alias("best"))
 
     start = F.struct(*(F.lit(0).alias(name) for name in ("day", "run", "best")))
     return F.aggregate(days, start, extend)["best"]

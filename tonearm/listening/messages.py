@@ -10,6 +10,9 @@ from tonearm.operators.columns import with_computed
 from tonearm.operators.ranking import top_k, top_k_per_group
 from tonearm.schemas import PLAY_EVENT, REPORTED_EVENT
 
+# Partitions beyond this many are read in full rather than lengthening the filter further.
+_MAX_SEEKS = 500
+
 
 def encode_plays(plays: DataFrame) -> DataFrame:
     """Each play's ``seq`` and a JSON ``payload`` of its other columns, nulls included."""
@@ -33,7 +36,8 @@ def decode_messages(messages: DataFrame, fields: StructType = REPORTED_EVENT) ->
 
 def triage_messages(messages: DataFrame) -> DataFrame:
     """`decode_messages` in a form that is cheap to keep: only rejects retain their payload."""
-    return decode_messages(messages).withColumn("payload", F.when(~F.col("decoded"), F.col("payload")))
+    unread_payload = F.when(~F.col("decoded"), F.col("payload"))
+    return decode_messages(messages).withColumn("payload", unread_payload)
 
 
 def rejected_messages(triaged: DataFrame) -> DataFrame:
@@ -44,5 +48,18 @@ def rejected_messages(triaged: DataFrame) -> DataFrame:
 def latest_feed(messages: DataFrame, n: int = 10) -> DataFrame:
     """Of the last ``n`` messages of each partition, the first ``n`` readable ones as feed lines."""
     place = ["partition_id", "msg_offset"]
-    tails = top_k_per_group(messages, ["partition_id"], [F.desc("msg_offset")], n).drop("rank")
-    return feed(top_k(decode_messages(tails).where("decoded"), place, n), "rank", *place)
+    tails = top_k_per_group(_near_the_end(messages, n), ["partition_id"], [F.desc("msg_offset")], n)
+    readable = decode_messages(tails.drop("rank")).where("decoded")
+    return feed(top_k(readable, place, n), "rank", *place)
+
+
+def _near_the_end(messages: DataFrame, n: int) -> DataFrame:
+    """Skip what can't be among a partition's last ``n``, so that its payloads are never read.
+
+    A partition's offsets are distinct, so whatever gaps they have, its last ``n`` messages start
+    no earlier than its first offset plus the number of the others.
+    """
+    start = F.min("msg_offset") + F.greatest(F.count("*") - n, F.lit(0))
+    starts = messages.groupBy("partition_id").agg(start).take(_MAX_SEEKS)
+    seeks = [f"(partition_id != {number} OR msg_offset >= {offset})" for number, offset in starts]
+    return messages.where(" AND ".join(seeks)) if seeks else messages

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonearm.listening import audiences, enrichment, listeners, plays, summaries
+from tonearm.listening import audiences, enrichment, history, listeners, plays, summaries
 from tonearm.sources.tables import read_catalog, read_table, read_tables
 
 
@@ -89,7 +89,14 @@ def heavy_tracks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def plays_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog row behind each music play, and how it was found."""
     events = read_table(spark, data_dir, "plays")
-    return enrichment.match_catalog(events, read_catalog(spark, data_dir))
+    matched = enrichment.match_catalog(events, read_catalog(spark, data_dir))
+    return matched.select("seq", "match_kind", "catalog_id", "candidates")
+
+
+def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What people play that the catalog lacks, to decide what to license or to correct."""
+    events = read_table(spark, data_dir, "plays")
+    return enrichment.catalog_gaps(enrichment.match_catalog(events, read_catalog(spark, data_dir)))
 
 
 def genre_listening_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +112,8 @@ def listener_taste_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_completion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skip rate and the average part heard of each played recording."""
     return enrichment.completion_rates(*read_tables(spark, data_dir, "plays", "tracks"))
+
+
+def repeated_history_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history files that repeat an earlier upload, and so would double its figures."""
+    return history.repeated_uploads(read_table(spark, data_dir, "history_files"))

@@ -15,7 +15,7 @@ _MAX_DEVIATIONS = 4.0
 
 
 def is_held_out(number: Column) -> Column:
-    """Whether the row with this number is kept out of training, to judge a model on."""
+    """Whether the row with this number is kept out of training, to measure a model on."""
     return number % _HOLD_OUT_ONE_IN == 0
 
 

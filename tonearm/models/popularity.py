@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tonearm.functions.numbers import clamp
 from tonearm.models.features import SOUND_INPUTS, track_examples
 from tonearm.models.linear import linear_score
-from tonearm.operators.skew import lookup
+from tonearm.operators.skew import salted_lookup
+from tonearm.workspace import materialize
 
 # A genre's mean is drawn toward the overall mean as if by this many average tracks.
 _PRIOR_TRACKS = 3
@@ -27,8 +28,8 @@ def predict_popularity(tracks: DataFrame) -> DataFrame:
     expected = F.lit(_MID_SCALE)
     if overall is not None:
         lift = (F.sum("popularity") - overall * F.count("*")) / (F.count("*") + _PRIOR_TRACKS)
-        lifts = training.groupBy("genre_id").agg(lift.alias("genre_lift"))
-        examples = lookup(examples, lifts, "genre_id", "left").fillna({"genre_lift": 0.0})
+        lifts = materialize(training.groupBy("genre_id").agg(lift.alias("genre_lift")), "lifts")
+        examples = salted_lookup(examples, lifts, "genre_id", "id", "left").fillna(0, "genre_lift")
         inputs = ["genre_lift", *SOUND_INPUTS]
         rows = examples.where("trains").withColumn("features", array_to_vector(F.array(*inputs)))
         regression = LinearRegression(labelCol="popularity", regParam=_RIDGE, solver="normal")

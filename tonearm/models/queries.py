@@ -32,6 +32,6 @@ def skip_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten new artists for each listener. Held-out pairs stay unseen, to judge the lists by."""
+    """Ten new artists for each listener. Held-out pairs stay unseen, to measure the lists by."""
     pairs = recommendations.listening_pairs(read_table(spark, data_dir, "plays"))
     return recommendations.recommend(pairs.where("NOT held_out"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tonearm.models.features import is_held_out
 from tonearm.operators.ranking import rank_large_groups, top_k_per_group
-from tonearm.operators.skew import lookup
+from tonearm.operators.skew import lookup, salted_lookup
 from tonearm.schemas import ARTIST_FIELD
 from tonearm.workspace import materialize
 
@@ -49,9 +49,10 @@ def _by_taste(pairs: DataFrame, related_count: int) -> DataFrame:
     """Score artists by the share of fans who hear them, summed over a listener's favourites."""
     favourites = top_k_per_group(pairs, ["username"], [F.desc("plays"), "artist"], _FAVOURITES)
     favourites = favourites.select("username", F.col("artist").alias("favourite"))
+    favourites = materialize(favourites, "favourites")
     fans = favourites.groupBy("favourite").agg(F.count("*").alias("fans"))
     together = (
-        lookup(pairs, favourites, "username")
+        salted_lookup(pairs, favourites, "username", spread_by="artist")
         .where(F.col("artist") != F.col("favourite"))
         .groupBy("favourite", "artist")
         .count()
@@ -59,7 +60,7 @@ def _by_taste(pairs: DataFrame, related_count: int) -> DataFrame:
     related = top_k_per_group(together, ["favourite"], [F.desc("count"), "artist"], related_count)
     affinity = F.col("count") / (F.col("fans") + _PRIOR_FANS)
     return (
-        lookup(favourites, related.join(fans, "favourite"), "favourite")
+        salted_lookup(favourites, related.join(fans, "favourite"), "favourite", "username")
         .groupBy(*_PAIR)
         .agg(F.round(F.sum(affinity), 9).alias("score"))
     )
@@ -78,5 +79,6 @@ def _fill_ins(pairs: DataFrame, best: DataFrame, k: int) -> DataFrame:
     chart = rank_large_groups(pairs.groupBy("artist").count(), [F.desc("count"), "artist"]).select(
         "artist", F.col("rank").alias("place"), F.floor(F.col("rank") / _CHART_PAGE).alias("page")
     )
-    offered = pages.join(chart, "page").join(taken, _PAIR, "left_anti")
+    needed = chart.join(pages.select("page").distinct(), "page", "left_semi")
+    offered = lookup(pages, needed, "page").join(taken, _PAIR, "left_anti")
     return offered.select(*_PAIR, F.lit(0.0).alias("score"), "place")

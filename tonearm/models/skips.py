@@ -1,4 +1,4 @@
-"""How likely a play is to be skipped, judged from what is known when it starts.
+"""How likely a play is to be skipped, given what is known when it starts.
 
 Listeners, artists and tracks are far too many for a coefficient each. Every trait is replaced by
 the smoothed log-odds of a skip among the training plays that share it. Those tables stay in

@@ -9,72 +9,80 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.operators.pairs import SMALL_GROUP, both_ways, shared_groups, small_group_edges
-from tonearm.operators.skew import lookup
+from tonearm.operators.skew import hot_keys, salted_join, salted_lookup
 from tonearm.workspace import materialize
 
 
+class _Graph:
+    """Stored edges, both ways, with ``node``, ``other`` and ``weight``."""
+
+    def __init__(self, ties: DataFrame):
+        summed = ties.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
+        self.edges = materialize(summed, "edges")
+        self._hubs = hot_keys(self.edges, "node")
+
+    def attach(self, edges: DataFrame, values: DataFrame, end: str, spread_by: str) -> DataFrame:
+        """Join values per node to one end of some edges, spreading the edges of hubs."""
+        return salted_join(edges, values, end, spread_by, self._hubs)
+
+    def with_communities(self, assigned: DataFrame) -> DataFrame:
+        """The edges with the ``community`` and the ``other_community`` at their ends."""
+        near = self.attach(self.edges, assigned, "node", "other")
+        return self.attach(near, assigned.toDF("other", "other_community"), "other", "node")
+
+
 def communities(members: DataFrame, levels: int = 2, sweeps: int = 3) -> DataFrame:
     """Each ``node`` that shares a group, with its ``community`` and its ``inside_share``.
 
     ``members`` holds the distinct ``group`` and ``node`` pairs. The share is the part of the
     node's ties that stays inside its community.
     """
-    edges = materialize(_weighted_edges(shared_groups(members)), "edges")
-    total = edges.select(F.sum("weight")).first()[0] or 1
-    assigned = _sweep_level(edges, total, range(sweeps))
+    graph = _Graph(_ties(shared_groups(members)))
+    total = graph.edges.select(F.sum("weight")).first()[0] or 1
+    assigned = _sweep_level(graph, total, range(sweeps))
     for level in range(1, levels):
-        merged = materialize(_between_communities(edges, assigned), "edges")
+        between = graph.with_communities(assigned).select("community", "other_community", "weight")
+        merged = _Graph(between.toDF("node", "other", "weight"))
         moved = _sweep_level(merged, total, range(level * sweeps, (level + 1) * sweeps))
-        assigned = assigned.join(moved.toDF("community", "moved"), "community").select(
-            "node", F.col("moved").alias("community")
-        )
+        followed = salted_lookup(assigned, moved.toDF("community", "moved"), "community", "node")
+        assigned = followed.select("node", F.col("moved").alias("community"))
     inside = F.when(F.col("community") == F.col("other_community"), F.col("weight")).otherwise(0)
     return (
-        _with_communities(edges, assigned)
+        graph.with_communities(assigned)
         .groupBy("node", "community")
         .agg((F.sum(inside) / F.sum("weight")).alias("inside_share"))
     )
 
 
-def _weighted_edges(shared: DataFrame) -> DataFrame:
-    """Edges both ways. A large group ties each of its nodes to its first node only."""
-    spokes = shared.where((F.col("size") > SMALL_GROUP) & (F.col("node") != F.col("first")))
-    ties = small_group_edges(shared).select("node", "other")
-    ties = ties.union(both_ways(spokes.select("node", F.col("first").alias("other"))))
-    return ties.groupBy("node", "other").agg(F.count("*").alias("weight"))
-
-
-def _with_communities(edges: DataFrame, assigned: DataFrame) -> DataFrame:
-    return edges.join(assigned, "node").join(assigned.toDF("other", "other_community"), "other")
-
-
-def _between_communities(edges: DataFrame, assigned: DataFrame) -> DataFrame:
-    merged = _with_communities(edges, assigned).groupBy("community", "other_community")
-    return merged.sum("weight").toDF("node", "other", "weight")
+def _ties(shared: DataFrame) -> DataFrame:
+    """One edge each way per tie. A large group ties each of its nodes to its first node only."""
+    large = shared.where((F.col("size") > SMALL_GROUP) & (F.col("node") != F.col("first")))
+    spokes = both_ways(large.select("node", F.col("first").alias("other")))
+    ties = small_group_edges(shared).select("node", "other").union(spokes)
+    return ties.withColumn("weight", F.lit(1))
 
 
-def _sweep_level(edges: DataFrame, total: int, seeds: range) -> DataFrame:
+def _sweep_level(graph: _Graph, total: int, seeds: range) -> DataFrame:
     """Start with each node alone. Move first toward heavier communities, then in random orders."""
-    state = edges.groupBy("node").agg(
+    state = graph.edges.groupBy("node").agg(
         F.sum("weight").alias("strength"), F.col("node").alias("community")
     )
     for seed in seeds:
         lot = F.xxhash64("community", F.lit(seed))
         pull = F.struct("volume", lot) if seed == seeds[0] else lot
-        state = materialize(_sweep(edges, state, total, pull), "communities")
+        state = materialize(_sweep(graph, state, total, pull), "communities")
     return state.select("node", "community")
 
 
-def _sweep(edges: DataFrame, state: DataFrame, total: int, pull: Column) -> DataFrame:
+def _sweep(graph: _Graph, state: DataFrame, total: int, pull: Column) -> DataFrame:
     """Move each node to the best community that has more pull than its own, if that gains."""
     volumes = state.groupBy("community").agg(F.sum("strength").cast("double").alias("volume"))
-    placed = lookup(state, volumes, "community").withColumn("pull", pull)
+    placed = salted_lookup(state, volumes, "community", "node").withColumn("pull", pull)
     target = F.struct("community", "volume", "pull").alias("target")
     stay = state.select("node", F.col("node").alias("other"), F.lit(0).alias("weight"))
+    choices = graph.edges.where(F.col("node") != F.col("other")).unionByName(stay)
     offers = (
-        edges.where(F.col("node") != F.col("other"))
-        .unionByName(stay)
-        .join(placed.select(F.col("node").alias("other"), target), "other")
+        graph.attach(choices, placed.select(F.col("node").alias("other"), target), "other", "node")
         .groupBy("node", "target")
         .agg(F.sum("weight").alias("weight"))
     )
@@ -82,7 +90,7 @@ def _sweep(edges: DataFrame, state: DataFrame, total: int, pull: Column) -> Data
     rivals = F.col("target.volume") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("weight") - F.col("strength") * rivals / total
     return (
-        offers.join(placed, "node")
+        graph.attach(offers, placed, "node", "target")
         .where(F.col("target.pull") >= F.col("pull"))
         .groupBy("node", "strength")
         .agg(F.max(F.struct(gain, stays, "target.community"))["community"].alias("community"))

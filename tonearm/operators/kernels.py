@@ -88,7 +88,8 @@ def _nearest_in_run(run: pa.Table, turn: np.ndarray, k: int) -> pa.RecordBatch:
             nearest[rows, place] = rows[closest]
             farness[np.arange(len(rows)), closest] = np.inf
     distances = np.linalg.norm(points[nearest] - points[:, None], axis=2).ravel()
-    pairs = pa.StructArray.from_arrays([distances, ids.take(nearest.ravel())], ["distance", "other"])
+    others = ids.take(nearest.ravel())
+    pairs = pa.StructArray.from_arrays([distances, others], ["distance", "other"])
     near = pa.ListArray.from_arrays(np.arange(len(run) + 1, dtype=np.int32) * k, pairs)
     return pa.record_batch({"id": ids, "near": near})
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tonearm.operators.pairs import both_ways, meet_in_chunks
 from tonearm.operators.ranking import top_k_per_group
-from tonearm.operators.skew import lookup
+from tonearm.operators.skew import salted_lookup
 from tonearm.workspace import materialize
 
 LARGE_GROUP = 500
@@ -88,4 +88,5 @@ def _probes(members: DataFrame, k: int, min_shared: int, large_group: int) -> Da
     smallest = top_k_per_group(masked, ["mask"], ["size", "node"], k + 1)
     sets = sets.join(smallest.select("node", F.lit(True).alias("offered")), "node", "left")
     larger_groups = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
-    return lookup(marked, sets, "node").where((F.col("bit") == 0) | (larger_groups >= min_shared - 1))
+    can_meet = (F.col("bit") == 0) | (larger_groups >= min_shared - 1)
+    return salted_lookup(marked, sets, "node", spread_by="group").where(can_meet)

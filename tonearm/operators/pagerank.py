@@ -11,18 +11,27 @@ scaled so that every node receives ``1 - damping`` per step, and are normalised
 
 from collections.abc import Iterator
 from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.operators.pairs import SMALL_GROUP, shared_groups, small_group_edges
-from tonearm.operators.skew import lookup
+from tonearm.operators.skew import hot_keys, lookup, salted_join
 from tonearm.workspace import materialize
 
 _STEPS_PER_CHECK = 7
 _MAX_CHECKS = 200
 
 
+class _Network(NamedTuple):
+    """What stays the same from step to step."""
+
+    routes: DataFrame
+    hubs: list[int]
+    large_groups: DataFrame | None
+
+
 def pagerank(
     nodes: DataFrame, members: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
 ) -> DataFrame:
@@ -31,58 +40,61 @@ def pagerank(
     ``members`` holds the distinct ``group`` and ``node`` pairs. Nodes without ties spread their
     score over all nodes. Scores add up to 1.
     """
-    shared = materialize(shared_groups(members), "shared_groups")
-    crowds = shared.where(F.col("size") > SMALL_GROUP).select("group", "node")
-    routes = materialize(_routes(shared, crowds), "routes")
-    crowds = None if crowds.isEmpty() else crowds
-
-    state = routes.where("ties > 0").selectExpr("node", "1 / ties AS flow", "0D AS change")
+    network = _build_network(members)
+    tied = network.routes.where("ties > 0")
+    state = tied.selectExpr("node", "1 / ties AS flow", "0D AS change")
     stretches = _chebyshev_stretches(damping)
     for _ in range(_MAX_CHECKS):
         for stretch in islice(stretches, _STEPS_PER_CHECK):
-            state = _step(state, routes, crowds, damping, stretch)
+            state = _step(state, network, damping, stretch)
         state = materialize(state, "pagerank")
         if _error_bound(state, damping) <= tolerance:
             break
     else:
         raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}.")
 
-    scored = nodes.join(state, "node", "left").select("node", "score").fillna({"score": 1 - damping})
+    score = F.coalesce("score", F.lit(1 - damping)).alias("score")
+    scored = nodes.join(state, "node", "left").select("node", score)
     return scored.withColumn("score", F.col("score") / scored.select(F.sum("score")).scalar())
 
 
 def _chebyshev_stretches(damping: float) -> Iterator[float]:
+    """How far each step overshoots. Rounded, they soon repeat, and so does the generated code."""
     yield 1.0
     stretch = 2.0
     while True:
         stretch = 1 / (1 - damping**2 * stretch / 4)
-        yield stretch
+        yield round(stretch, 3)
 
 
-def _routes(shared: DataFrame, crowds: DataFrame) -> DataFrame:
-    """Where each node's flow goes: to an ``other`` node, into a large ``group``, or to itself.
+def _build_network(members: DataFrame) -> _Network:
+    """Route each node's flow to ``other`` nodes, into each large ``group``, and to itself.
 
     The route to itself carries the node's number of ``ties``, and cancels the part of its own flow
     that large groups hand back.
     """
+    shared = materialize(shared_groups(members), "shared_groups")
+    is_large = F.col("size") > SMALL_GROUP
+    large_groups = shared.where(is_large).select("group", "node")
     direct = small_group_edges(shared).groupBy("node", "other").agg(F.count("*").alias("weight"))
     own = shared.groupBy("node").agg(
         F.col("node").alias("other"),
-        (-F.count_if(F.col("size") > SMALL_GROUP)).alias("weight"),
+        (-F.count_if(is_large)).alias("weight"),
         F.sum(F.col("size") - 1).alias("ties"),
     )
+    pooled = large_groups.withColumn("weight", F.lit(1))
     routes = own.unionByName(direct, allowMissingColumns=True)
-    return routes.unionByName(crowds.withColumn("weight", F.lit(1)), allowMissingColumns=True)
+    routes = materialize(routes.unionByName(pooled, allowMissingColumns=True), "routes")
+    return _Network(routes, hot_keys(routes, "node"), None if pooled.isEmpty() else large_groups)
 
 
-def _step(
-    state: DataFrame, routes: DataFrame, crowds: DataFrame | None, damping: float, stretch: float
-) -> DataFrame:
+def _step(state: DataFrame, network: _Network, damping: float, stretch: float) -> DataFrame:
     """One step. A node's own state rides on its route to itself, so steps chain without branching.
 
     ``score`` is where a plain power step from the ``last_flow`` would lead.
     """
-    sent = lookup(routes, state.select("node", "flow", "change"), "node").selectExpr(
+    flows = state.select("node", "flow", "change")
+    sent = salted_join(network.routes, flows, "node", "other", network.hubs).selectExpr(
         "other",
         "group",
         "ties",
@@ -91,10 +103,10 @@ def _step(
         "if(ties > 0, change, NULL) AS last_change",
     )
     sums = [F.expr(f"sum({n}) AS {n}") for n in ("ties", "inflow", "last_flow", "last_change")]
-    if crowds is not None:
+    if network.large_groups is not None:
         pooled = sent.groupBy("other", "group").agg(*sums)
         keyed = pooled.selectExpr("*", "coalesce(other, group) AS key", "other IS NULL AS pooled")
-        members = crowds.selectExpr("node", "group AS key", "true AS pooled")
+        members = network.large_groups.selectExpr("node", "group AS key", "true AS pooled")
         handed_back = lookup(members, keyed, ["key", "pooled"], "right")
         sent = handed_back.withColumn("other", F.coalesce("other", "node"))
 

@@ -4,7 +4,7 @@ The input of these operators is a table of distinct memberships with the columns
 ``node``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.operators.skew import lookup
@@ -49,14 +49,13 @@ def meet_in_chunks(probes: DataFrame, partners: DataFrame) -> DataFrame:
     chunks = F.coalesce("_chunks", F.lit(1))
     every_chunk = F.explode(F.sequence(F.lit(0), chunks - 1))
     own_chunk = F.pmod(F.xxhash64("other"), chunks)
-    keys, width = ["group", "_chunk"], shuffle_partitions(probes.sparkSession)
-    left, right = (
-        lookup(side, large, "group", "left")
-        .select(*side.columns, chunk.alias("_chunk"))
-        .repartition(width, *keys)
-        for side, chunk in ((probes, every_chunk), (partners, own_chunk))
-    )
-    return left.join(right, keys).drop("_chunk")
+    keys = ["group", "_chunk"]
+
+    def dealt(side: DataFrame, chunk: Column) -> DataFrame:
+        placed = lookup(side, large, "group", "left").select(*side.columns, chunk.alias("_chunk"))
+        return placed.repartition(shuffle_partitions(side.sparkSession), *keys).hint("merge")
+
+    return dealt(probes, every_chunk).join(dealt(partners, own_chunk), keys).drop("_chunk")
 
 
 def neighbour_counts(shared: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def like_regex(pattern: Column) -> Column:
 def first_matches(
     patterns: DataFrame, pattern: str, texts: DataFrame, text: str, order: Order, k: int
 ) -> DataFrame:
-    """For each distinct pattern, its first ``k`` matching rows of ``texts``, with their ``rank``."""
+    """For each distinct pattern, its first ``k`` matching texts, with their ``rank``."""
     index = _index(texts, text, order, k)
     anchors = materialize(_anchors(patterns.select(pattern).distinct(), pattern, index), "anchors")
     first_occurrence = F.position("_gram", text) == F.col("_start")

@@ -20,7 +20,7 @@ def with_rank(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFram
 
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows, led by their ``rank``. Every task passes on only its own first ``k``."""
+    """The first ``k`` rows, led by their ``rank``. Each task passes on only its own first few."""
     return with_rank(rows.orderBy(*order).limit(k), order).select("rank", *rows.columns)
 
 
@@ -49,16 +49,11 @@ def rank_large_groups(rows: DataFrame, order: Order, by: Sequence[str] = ()) ->
     )
     keys = [*by, "_slice"]
     so_far = F.sum("count").over(Window.partitionBy(*by).orderBy("_slice"))
-    offsets = slices.groupBy(*keys).count().select(*keys, (so_far - F.col("count")).alias("_before"))
-    return (
-        with_rank(slices, order, keys)
-        .join(offsets.toDF(*(f"_{name}" for name in keys), "_before"), _same_slice(keys))
-        .select(*rows.columns, (F.col("_before") + F.col("rank")).alias("rank"))
-    )
-
-
-def _same_slice(keys: Sequence[str]) -> list[Column]:
-    return [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys]
+    place, before = F.struct(*keys).alias("_place"), (so_far - F.col("count")).alias("_before")
+    # Slices follow each other, so this has no more rows than there are slices and groups.
+    offsets = F.broadcast(slices.groupBy(*keys).count().select(place, before))
+    ranked = with_rank(slices, order, keys).select("*", place).join(offsets, "_place")
+    return ranked.select(*rows.columns, (F.col("_before") + F.col("rank")).alias("rank"))
 
 
 def rank_all(rows: DataFrame, by: str, order: Order, hot: list | None = None) -> DataFrame:

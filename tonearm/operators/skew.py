@@ -1,4 +1,11 @@
-"""Finding keys that hold too many rows for one task, and joining in spite of them."""
+"""Finding keys that hold too many rows for one task, and joining in spite of them.
+
+There are three joins, for an index with one row or a few per key:
+
+- `lookup` leaves hot keys to adaptive execution. It suits facts that are costly to compute twice.
+- `salted_join` deals the rows of known hot keys over all tasks.
+- `salted_lookup` broadcasts a small index, and otherwise finds the hot keys and salts them.
+"""
 
 from collections.abc import Callable
 
@@ -12,6 +19,8 @@ HOT_ROWS_SETTING = "spark.tonearm.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
 MAX_HOT_KEYS = 2_000
 
+_SALTS_PER_TASK = 4
+
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The most frequent keys among those with more rows than ``spark.tonearm.hotKeyRows``.
@@ -51,11 +60,34 @@ def lookup(
     partitions of the join. It won't split a join that shares its partitioning with an aggregate
     before or after it, so the key is recomputed on both ends to set the join apart.
     """
-    key = on if isinstance(on, str) else on[0]
+    key = _as_list(on)[0]
     joined = facts.join(with_computed(index, key, F.col(key)), on, how)
     return with_computed(joined, key, F.col(key))
 
 
+def salted_join(
+    facts: DataFrame,
+    index: DataFrame,
+    on: str | list[str],
+    spread_by: str,
+    hot: list,
+    how: str = "inner",
+) -> DataFrame:
+    """Join with the facts of each hot key dealt over all tasks by their column ``spread_by``.
+
+    ``hot`` lists values of the first join column. Their index rows are copied to every task.
+    """
+    hot = [value for value in hot if value is not None]
+    if not hot:
+        return lookup(facts, index, on, how)
+    keys = _as_list(on)
+    width = _SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
+    salts = F.when(F.col(keys[0]).isin(hot), width).otherwise(1)
+    dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copied = index.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def salted_lookup(
     facts: DataFrame,
     index: DataFrame,
@@ -64,21 +96,24 @@ def salted_lookup(
     how: str = "inner",
     census: DataFrame | None = None,
 ) -> DataFrame:
-    """Like `lookup`, for facts that are cheap to read twice: hot keys never reach a single task.
+    """Broadcast an index that is known to be small; otherwise count the keys and salt the hot.
 
-    An index that is known to be small is simply broadcast. Otherwise the keys are counted, in
-    ``census`` if that is cheaper than in the facts. The facts of each hot key are then dealt over
-    all tasks by their column ``spread_by``, and its index rows are copied to each.
+    The keys must have the same types on both sides. They are counted in ``census`` if that is
+    cheaper to read than the facts.
     """
     if fits_broadcast(index):
         return facts.join(F.broadcast(index), on, how)
-    keys = [on] if isinstance(on, str) else on
-    digest = F.xxhash64(*keys)
-    hot = hot_keys((facts if census is None else census).select(digest.alias("digest")), "digest")
+    keys = _as_list(on)
+
+    def digested(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_digest", F.xxhash64(*keys))
+
+    hot = hot_keys(digested(facts if census is None else census), "_digest")
     if not hot:
         return lookup(facts, index, on, how)
+    joined = salted_join(digested(facts), digested(index), ["_digest", *keys], spread_by, hot, how)
+    return joined.drop("_digest")
 
-    salts = F.when(digest.isin(hot), 4 * shuffle_partitions(facts.sparkSession)).otherwise(1)
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    copied = index.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+def _as_list(on: str | list[str]) -> list[str]:
+    return [on] if isinstance(on, str) else on

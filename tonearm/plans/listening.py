@@ -33,14 +33,14 @@ def replay_plays(plays: DataFrame, topic: Topic, name: str = "replay") -> DataFr
 
 
 def decode_topic(messages: DataFrame, out: str) -> DataFrame:
-    """Store every message's fields as ``<out>/events``, and the undecodable as ``<out>/rejects``."""
+    """Store every message's fields as ``<out>/events``, and bad messages as ``<out>/rejects``."""
     triaged = store_table(triage_messages(messages), out, "events")
     store_table(rejected_messages(triaged), out, "rejects")
     return triaged.select("partition_id", "msg_offset", "decoded", *schemas.REPORTED_EVENT.names)
 
 
 def export_listening_report(messages: DataFrame, out: str) -> DataFrame:
-    """Export the eight listening results as ``<out>/report``. Bad messages go to ``<out>/rejects``."""
+    """Export the eight results as ``<out>/report``, and store bad messages as ``<out>/rejects``."""
     triaged = materialize(triage_messages(messages), "events")
     tallies, _ = in_parallel(
         messages.sparkSession,
@@ -64,4 +64,5 @@ def uploads_to_report(spark: SparkSession, uploads: str, topic: Topic, out: str)
     folder = folder_name("file_path").alias("folder")
     folders = history.ingested_files(spark, out).select(folder).distinct()
     events = decode_messages(topic.read(spark, history.HEADERS)).where("decoded")
-    return export_json(report.headlines(events.select("*", folder), folders, "folder"), out, "headlines")
+    figures = report.headlines(events.select("*", folder), folders, "folder")
+    return export_json(figures, out, "headlines")

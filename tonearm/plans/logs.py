@@ -44,9 +44,15 @@ def compact(source: LogArchive, target: LogArchive, days: list[str] | None = Non
     day_bytes = dict(before.select("log_date", "bytes_before").collect())
     target.replace_days(source.lines(days), day_bytes)
 
-    lines = target.lines(days).groupBy("log_date")
-    lines = lines.agg(F.count("*").alias("line_count"), F.count_distinct("line").alias("distinct_lines"))
-    files = target.files(days).groupBy("log_date")
-    files = files.agg(F.sum("size_bytes").alias("size_bytes"), F.count("*").alias("files_after"))
-    account = before.drop("bytes_before").join(lines, "log_date", "left")
-    return account.join(files, "log_date", "left").fillna(0)
+    lines = (
+        target.lines(days)
+        .groupBy("log_date")
+        .agg(F.count("*").alias("line_count"), F.count_distinct("line").alias("distinct_lines"))
+    )
+    after = (
+        target.files(days)
+        .groupBy("log_date")
+        .agg(F.sum("size_bytes").alias("size_bytes"), F.count("*").alias("files_after"))
+    )
+    account = before.join(lines, "log_date", "left").join(after, "log_date", "left")
+    return account.drop("bytes_before").fillna(0)

@@ -69,7 +69,8 @@ def track_popularity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks as a relational database returns them once the catalog is loaded into it."""
-    stored = loading.load_database(read_catalog(spark, data_dir), scratch.configured_database(spark))
+    database = scratch.configured_database(spark)
+    stored = loading.load_database(read_catalog(spark, data_dir), database)
     return views.flat_tracks(stored).drop("artist_names")
 
 

@@ -45,7 +45,7 @@ def run_reports(
     """Store each named report as the table ``<out>/<name>``. The genre reports share one scan."""
     names = list(dict.fromkeys(names))
     if unknown := [name for name in names if name not in REPORTS]:
-        raise ValueError(f"No report is named {', '.join(unknown)}; choose from {', '.join(REPORTS)}.")
+        raise ValueError(f"Unknown report {', '.join(unknown)}; choose from {', '.join(REPORTS)}.")
 
     inputs = {"tracks": tracks, "genre_stats": reports.genre_stats(tracks, genres)}
     if sum(REPORTS[name][0] == "genre_stats" for name in names) > 1:
@@ -55,11 +55,12 @@ def run_reports(
         source, report = REPORTS[name]
         return store_table(report(inputs[source]), out, name)
 
-    return dict(zip(names, in_parallel(tracks.sparkSession, *(partial(run, name) for name in names))))
+    stored = in_parallel(tracks.sparkSession, *(partial(run, name) for name in names))
+    return dict(zip(names, stored))
 
 
 def long_form(results: dict[str, DataFrame]) -> DataFrame:
-    """Reports of different shapes as one table of ``report``, ``label``, ``measure`` and ``value``."""
+    """Reports of any shape as one table of ``report``, ``label``, ``measure`` and ``value``."""
 
     def melt(name: str, result: DataFrame) -> DataFrame:
         label, *measures = result.drop("rank").columns

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tonearm.session import in_parallel, is_local
+from tonearm.session import in_parallel
 from tonearm.sources.catalog_store import CatalogStore
 from tonearm.sources.database import Database
 from tonearm.sources.folders import Folder
@@ -49,7 +49,8 @@ def configured_database(spark: SparkSession) -> Database:
     if url := spark.conf.get(DATABASE_URL_SETTING, None):
         return Database(spark, url)
     folder = Folder(spark, new_folder(spark, "database"))
-    if not is_local(spark) or not str(folder).startswith("file:"):
+    one_process = spark.sparkContext.master.partition("[")[0] == "local"
+    if not one_process or not str(folder).startswith("file:"):
         raise RuntimeError(f"Set {DATABASE_URL_SETTING} to a database that all executors reach.")
     folder.create()
     path = str(folder).removeprefix("file:")

@@ -27,8 +27,8 @@ def build_session(name: str = "tonearm", settings: Mapping[str, str] | None = No
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the application's own process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    """Whether the application and all its tasks run on this one machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

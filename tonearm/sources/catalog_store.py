@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tonearm import schemas
+from tonearm.sources.folders import Folder
 from tonearm.sources.metastore import declare_database, declare_table, table_name
 from tonearm.sources.tables import Catalog, append_rows
 
@@ -29,8 +30,9 @@ class CatalogStore:
             declare_table(self.spark, full_name, schemas.TABLES[name], self._path(name), "parquet")
 
     def table(self, name: str) -> DataFrame:
-        """The rows that a table holds now."""
-        return self.spark.table(table_name(self.database, name))
+        """The rows that a table holds now. If it has no files, Spark can skip joins with it."""
+        rows = self.spark.table(table_name(self.database, name))
+        return rows if Folder(self.spark, self._path(name)).entry_count() else rows.limit(0)
 
     def read(self) -> Catalog:
         """The rows that all four tables hold now."""

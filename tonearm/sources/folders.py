@@ -29,6 +29,10 @@ class Folder:
     def exists(self) -> bool:
         return self.file_system.exists(self.location)
 
+    def entry_count(self) -> int:
+        """How many files and folders are directly inside, hidden ones included."""
+        return len(self.file_system.listStatus(self.location)) if self.exists() else 0
+
     def create(self) -> None:
         self.file_system.mkdirs(self.location)
 

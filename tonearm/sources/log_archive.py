@@ -38,7 +38,7 @@ def _day_of(file_path: Column | str) -> Column:
 
 
 def _split_lines(files: DataFrame) -> DataFrame:
-    """Cut each ``value`` at line feeds. Latin-1 carries bytes that aren't UTF-8 through unharmed."""
+    """Cut each ``value`` at line feeds. Going through Latin-1 preserves bytes that aren't UTF-8."""
     text = F.regexp_replace(F.decode(F.col("value").cast("binary"), "ISO-8859-1"), r"\n\z", "")
     pieces = files.select("log_date", F.explode(F.split(text, "\n")).alias("line"))
     return pieces.withColumn("line", F.encode("line", "ISO-8859-1").cast("string"))
@@ -103,9 +103,9 @@ class LogArchive:
                 part = name.removeprefix("part-").removesuffix(".txt")
                 source.move(name, target, f"access.{batch_name}.{part}.log")
 
-    def _write(self, lines: DataFrame, day_bytes: dict[str, int], overwrite: str, path: str) -> None:
+    def _write(self, lines: DataFrame, day_bytes: dict[str, int], scope: str, path: str) -> None:
         files = pack_lines(lines, "log_date", day_bytes, self.max_file_bytes)
-        writer = files.write.options(maxRecordsPerFile=1, partitionOverwriteMode=overwrite)
+        writer = files.write.options(maxRecordsPerFile=1, partitionOverwriteMode=scope)
         writer.mode("overwrite").partitionBy("log_date").text(path, compression="none")
 
     def _folders(self, days: list[str] | None) -> list[str]:

@@ -9,11 +9,13 @@ from tonearm.sources.folders import Folder
 _STAGED = "_staged"
 
 
-def stage_once(spark: SparkSession, path: str, batch_name: str, write: Callable[[str], None]) -> str:
+def stage_once(
+    spark: SparkSession, path: str, batch_name: str, write: Callable[[str], None]
+) -> str:
     """Have ``write`` overwrite a hidden folder below ``path`` with a batch, and return that folder.
 
-    The folder holds one batch at a time and is marked with its name once the batch is complete. After
-    a stop, the batch that was being published is found as it was and is not written again.
+    The folder holds one batch at a time and is marked with its name once the batch is complete.
+    After a stop, the batch that was being published is found as it was and is not written again.
     """
     staged, marker = f"{path}/{_STAGED}/batch", f"_{batch_name}"
     folder = Folder(spark, staged)

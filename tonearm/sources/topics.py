@@ -46,7 +46,8 @@ class FolderTopic:
     path: str
 
     def publish(self, messages: DataFrame, batch_name: str) -> None:
-        earlier = len(set(Folder(messages.sparkSession, self.path).subfolders()) - {batch_name})
+        folder = Folder(messages.sparkSession, self.path)
+        earlier = folder.entry_count() - folder.holds(batch_name)
         position = F.monotonically_increasing_id() % (1 << _POSITION_BITS)
         placed = messages.withColumns(
             {
@@ -61,7 +62,8 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, headers: StructType = NO_HEADERS) -> DataFrame:
         Folder(spark, self.path).create()
-        return spark.readStream.schema(_layout(headers)).parquet(self.path, recursiveFileLookup=True)
+        reader = spark.readStream.schema(_layout(headers))
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

@@ -70,7 +70,7 @@ class Warehouse:
         return self.spark.table(table_name(self.database, name))
 
     def attach_lines(self, name: str, path: str) -> DataFrame:
-        """Declare a table of raw lines over foreign text files; gives ``file_name`` and ``line``."""
+        """Declare a table over foreign text files, and scan its ``file_name`` and raw ``line``."""
         layout = T.StructType().add("line", T.StringType())
         options = {"lineSep": "\n", "recursiveFileLookup": True}
         declare_table(self.spark, table_name(self.database, name), layout, path, "text", options)

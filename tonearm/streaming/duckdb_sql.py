@@ -2,7 +2,7 @@
 
 from tonearm.listening.duckdb_sql import MUSIC_PLAYS, RECORDINGS
 from tonearm.plans.duckdb_sql import LISTENING_REPORT
-from tonearm.traffic.duckdb_sql import ACCESS_LOG_PARSE, ARTIST_VIEWS, SEARCHES
+from tonearm.traffic.duckdb_sql import ARTIST_VIEWS, SEARCHES, TIMED_LINES
 
 LISTENING_REPORT_STREAM = LISTENING_REPORT
 
@@ -54,19 +54,10 @@ FROM windowed JOIN artists USING (artist_id)
 GROUP BY window_start, artist_id, artist_name QUALIFY rank <= 10
 """
 
-ERROR_RATE_WINDOWS_STREAM = rf"""
-WITH timed AS (
-    SELECT status,
-           try_strptime(time_text[:20], '%d/%b/%Y:%H:%M:%S')
-           - to_hours(try_cast(time_text[22:24] AS INTEGER))
-           - to_minutes(try_cast(time_text[22] || time_text[25:] AS INTEGER)) AS requested_at
-    FROM ({ACCESS_LOG_PARSE})
-    WHERE regexp_full_match(
-        time_text, '\d\d/[A-Z][a-z][a-z]/\d{{4}}(:[0-5]\d){{3}} [+-]([01]\d|2[0-3])[0-5]\d')
-)
+ERROR_RATE_WINDOWS_STREAM = f"""
 SELECT time_bucket(INTERVAL 10 MINUTE, requested_at) AS window_start, count(*) AS requests,
        count(*) FILTER (status NOT LIKE '2%') AS not_ok,
        count(*) FILTER (status LIKE '5%') AS server_errors,
        server_errors / requests AS error_rate, server_errors * 10 >= requests AS alert
-FROM timed WHERE requested_at IS NOT NULL GROUP BY window_start
+FROM ({TIMED_LINES}) GROUP BY window_start
 """

@@ -50,7 +50,8 @@ def ingest_history(
                 partial(write_batch, rejected, f"{out}/rejected_files", batch_name),
             )
 
-    return run_batches(stream_history_files(spark, uploads, files_per_batch), out, publish, interval)
+    arriving = stream_history_files(spark, uploads, files_per_batch)
+    return run_batches(arriving, out, publish, interval)
 
 
 def ingested_files(spark: SparkSession, out: str) -> DataFrame:

@@ -15,7 +15,7 @@ ROLL_INTERVAL = "120 seconds"
 
 _WINDOWS = RunningTotals(
     "windows",
-    "month date, window_start timestamp_ntz",
+    "month int, window_start timestamp_ntz",
     "requests bigint, not_ok bigint, server_errors bigint",
 )
 
@@ -47,21 +47,26 @@ def follow_error_rates(lines: DataFrame, out: str, interval: str | None = None)
     def update(batch: DataFrame, batch_name: str) -> None:
         with cached(batch) as parsed:
             write_batch(parsed.where(~timed).select(*lines.columns), f"{out}/rejects", batch_name)
-            windows = parsed.groupBy(F.window("requested_at", "10 minutes")).agg(
-                F.col("window.start").alias("window_start"),
-                F.count("*").alias("requests"),
-                F.count_if(~F.col("is_ok")).alias("not_ok"),
-                count_status("5").alias("server_errors"),
-            )
-            _WINDOWS.add(windows.withColumn("month", F.trunc("window_start", "month")), out, batch_name)
+            _WINDOWS.add(_count_windows(parsed), out, batch_name)
 
     parsed = with_request_time(parse_lines(lines)).withColumn("line", F.when(~timed, F.col("line")))
     needed = parsed.select(*lines.columns, "requested_at", "status", "is_ok")
     return run_batches(needed, out, update, interval)
 
 
+def _count_windows(parsed: DataFrame) -> DataFrame:
+    start = F.col("window.start")
+    return parsed.groupBy(F.window("requested_at", "10 minutes")).agg(
+        (F.year(start) * 100 + F.month(start)).alias("month"),
+        start.alias("window_start"),
+        F.count("*").alias("requests"),
+        F.count_if(~F.col("is_ok")).alias("not_ok"),
+        count_status("5").alias("server_errors"),
+    )
+
+
 def error_rates(spark: SparkSession, out: str, alert_rate: float = 0.1) -> DataFrame:
-    """The windows of `follow_error_rates` so far, with an ``alert`` from the given error rate up."""
+    """The windows of `follow_error_rates` so far, with an ``alert`` from the given rate up."""
     rate = F.col("server_errors") / F.col("requests")
     windows = _WINDOWS.read(spark, out).drop("month")
     return windows.withColumns({"error_rate": rate, "alert": rate >= alert_rate})

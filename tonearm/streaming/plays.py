@@ -67,7 +67,9 @@ def daily_genre_listening(spark: SparkSession, out: str) -> DataFrame:
     return _GENRE_DAYS.read(spark, out).drop("play_year")
 
 
-def follow_distinct_plays(plays: DataFrame, out: str, interval: str | None = None) -> StreamingQuery:
+def follow_distinct_plays(
+    plays: DataFrame, out: str, interval: str | None = None
+) -> StreamingQuery:
     """Append each event to ``<out>/plays`` the first time it comes, however late its copies are.
 
     Copies share their ``ts``, so a batch is compared only with the stored months that it names.

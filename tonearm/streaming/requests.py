@@ -86,8 +86,11 @@ def _session_changes(requests: DataFrame, stored: DataFrame, gap_seconds: int) -
         (F.min("requested_at") - seconds(gap_seconds)).alias("earliest"),
         (F.max("requested_at") + seconds(gap_seconds)).alias("latest"),
     )
-    in_reach = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
-    reopened = stored.join(reach, "client_ip").where(in_reach).select(*stored.columns)
+    reopened = (
+        stored.join(reach, "client_ip")
+        .where("session_end >= earliest AND session_start <= latest")
+        .select(*stored.columns)
+    )
 
     spans = reopened.withColumnsRenamed({"session_start": "first_seen", "session_end": "last_seen"})
     spans = spans.unionByName(arrived.drop("slot"))

@@ -22,9 +22,9 @@ from tonearm.streaming.batches import cached
 class RunningTotals:
     """The table ``<out>/<name>``, whose ``measures`` are sums over its ``keys``.
 
-    Both are lists of columns in DDL. The first key partitions the table, so it must have few values,
-    such as days. If a ``weight`` measure is named, negative deltas can retract a row: it is removed
-    when its weight reaches zero.
+    Both are lists of columns in DDL. The first key partitions the table, so it must have few
+    values, such as days. If a ``weight`` measure is named, negative deltas can retract a row: it is
+    removed when its weight reaches zero.
     """
 
     name: str

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.text import decode_form_value, non_empty, strip
-from tonearm.functions.times import log_time_utc
+from tonearm.functions.times import log_time_utc, seconds_between
 from tonearm.operators.columns import with_computed
 
 # A line in the combined log format. The groups are address, time, method with target, and status.
@@ -18,7 +18,7 @@ _SEARCH_REQUEST = "GET /search?"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``parsed``, ``ip``, ``time_text``, ``request``, ``status`` and ``is_ok`` to each ``line``.
+    """Add ``parsed``, ``ip``, ``time_text``, ``request``, ``status`` and ``is_ok`` to each line.
 
     Lines that don't fit stay, with null fields. Only a 2xx status is OK, so 304 is not. All four
     fields come from a single match.
@@ -90,6 +90,28 @@ def search_terms(lines: DataFrame) -> DataFrame:
     )
 
 
+def ingest_lag(parsed: DataFrame) -> DataFrame:
+    """Per day of requests, how long the collector took to read their lines.
+
+    The archive files a line under the day it was read. So ``misfiled`` lines lie in another day's
+    folder, and a day's traffic is complete only with the folders up to ``last_log_date``.
+    """
+    request_date = F.col("requested_at").cast("date")
+    lag = seconds_between(F.col("requested_at"), F.col("ingest_ts")).cast("double")
+    return (
+        with_request_time(parsed)
+        .where(F.col("requested_at").isNotNull())
+        .groupBy(request_date.alias("request_date"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(log_date() != request_date).alias("misfiled"),
+            F.max(log_date()).alias("last_log_date"),
+            F.avg(lag).alias("avg_lag_seconds"),
+            F.max(lag).alias("max_lag_seconds"),
+        )
+    )
+
+
 def rolling_visitors(parsed: DataFrame, days: int = 7, precision: int = 14) -> DataFrame:
     """Per day, its requests and the estimated visitors of that day and of the trailing days.
 

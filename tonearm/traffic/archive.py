@@ -37,5 +37,5 @@ def previews(
     shown = F.col("content") if max_bytes is None else F.substring("content", 1, max_bytes)
     text = strip(F.make_valid_utf8(shown.cast("string")))
     closing = F.split(F.substring_index(text, "\n", -lines), "\n")
-    numbered = files.select("log_date", "file_name", F.posexplode(closing).alias("position", "line"))
-    return numbered.withColumn("position", F.col("position") + 1)
+    kept = files.select("log_date", "file_name", F.posexplode(closing).alias("position", "line"))
+    return kept.withColumn("position", F.col("position") + 1)

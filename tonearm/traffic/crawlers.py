@@ -21,13 +21,13 @@ _FLAG_FROM_SCORE = 0.5
 
 def _signs() -> dict[str, tuple[Column, float]]:
     """Each sign of automation, and how sure it makes us on its own."""
-    judged = F.col("requests") >= _MIN_REQUESTS
+    enough = F.col("requests") >= _MIN_REQUESTS
     return {
         "declared_agent": (F.col("declared_share") >= 0.5, 0.95),
         "no_agent": (F.col("no_agent_share") >= 0.9, 0.3),
-        "no_referer": (judged & (F.col("no_referer_share") >= 0.95), 0.6),
+        "no_referer": (enough & (F.col("no_referer_share") >= 0.95), 0.6),
         "probing": (F.col("probe_share") >= 0.02, 0.6),
-        "mostly_errors": (judged & (F.col("client_error_share") >= 0.5), 0.4),
+        "mostly_errors": (enough & (F.col("client_error_share") >= 0.5), 0.4),
         "bursts": (F.col("peak_per_minute") >= 120, 0.5),
     }
 
@@ -70,10 +70,10 @@ def flag_crawlers(parsed: DataFrame) -> DataFrame:
     for name, (shown, certainty) in _signs().items():
         doubt = doubt * F.when(shown, 1 - certainty).otherwise(1.0)
         reasons.append(F.when(shown, name))
-    judged = client_behaviour(parsed).withColumns(
+    clients = client_behaviour(parsed).withColumns(
         {"reasons": F.concat_ws(", ", *reasons), "score": F.round(1 - doubt, 3)}
     )
-    return judged.withColumn("is_crawler", F.col("score") >= _FLAG_FROM_SCORE)
+    return clients.withColumn("is_crawler", F.col("score") >= _FLAG_FROM_SCORE)
 
 
 def without_crawlers(parsed: DataFrame) -> DataFrame:

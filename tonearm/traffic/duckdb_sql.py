@@ -26,6 +26,24 @@ SELECT ingest_ts, line, regexp_matches(line, '{LINE_PATTERN}') AS parsed,
 FROM access_log
 """
 
+TIMED_LINES = rf"""
+SELECT *, try_strptime(time_text[:20], '%d/%b/%Y:%H:%M:%S')
+          - to_hours(try_cast(time_text[22:24] AS INTEGER))
+          - to_minutes(try_cast(time_text[22] || time_text[25:] AS INTEGER)) AS requested_at
+FROM ({ACCESS_LOG_PARSE})
+WHERE requested_at IS NOT NULL AND regexp_full_match(
+    time_text, '\d\d/[A-Z][a-z][a-z]/\d{{4}}(:[0-5]\d){{3}} [+-]([01]\d|2[0-3])[0-5]\d')
+"""
+
+LOG_INGEST_LAG = f"""
+SELECT requested_at::DATE AS request_date, count(*) AS lines,
+       count(*) FILTER (ingest_ts::DATE <> requested_at::DATE) AS misfiled,
+       max(ingest_ts)::DATE AS last_log_date,
+       avg(epoch_us(ingest_ts) - epoch_us(requested_at)) / 1e6 AS avg_lag_seconds,
+       max(epoch_us(ingest_ts) - epoch_us(requested_at)) / 1e6 AS max_lag_seconds
+FROM ({TIMED_LINES}) GROUP BY 1
+"""
+
 ROUTE_DAILY_TRAFFIC = f"""
 SELECT ingest_ts::DATE AS log_date, regexp_extract(request, ' ([^/?]*(/[^/?]*)?)', 1) AS route,
        count(*) AS requests, count(DISTINCT ip) AS visitors,

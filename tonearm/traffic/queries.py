@@ -26,6 +26,11 @@ def log_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return access_log.search_terms(read_table(spark, data_dir, "access_log"))
 
 
+def log_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each day's log lines were collected, and in which archive folders they ended up."""
+    return access_log.ingest_lag(access_log_parse(spark, data_dir))
+
+
 def rolling_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily and trailing weekly visitors."""
     return access_log.rolling_visitors(access_log_parse(spark, data_dir))

@@ -30,7 +30,7 @@ def requested_pages(requests: DataFrame) -> DataFrame:
 
 def artist_views(requests: DataFrame, artists: DataFrame) -> DataFrame:
     """The requests for the page of an artist who exists, with their ``artist_id``."""
-    return resolve_names(page_requests(requests), "term", artists, "artist")
+    return resolve_names(page_requests(requests), "term", artists, "artist", spread_by="seq")
 
 
 def usage_events(requests: DataFrame, artists: DataFrame) -> DataFrame:
