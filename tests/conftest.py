@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.ui.explainMode": "simple",
             # A zone with daylight saving time shows up any result that depends on it.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

@@ -104,7 +104,8 @@ class OddRows:
     def track_artists(self):
         some = {(7 * self.random.randrange(155), self.pick(self.artist_ids)) for _ in range(170)}
         crowds = {(track, artist) for track in (0, 7) for artist in self.artist_ids[20 + track :]}
-        return [{"track_id": track, "artist_id": artist} for track, artist in sorted(some | crowds)]
+        links = sorted(some | crowds)
+        return [{"track_id": track, "artist_id": artist} for track, artist in links + links[::9]]
 
     def raw_catalog(self):
         spellings = [*NAMES[:24], "Newcomer", "\tNEWCOMER ", "néwcomer", "NA", "Zed"]
@@ -192,6 +193,8 @@ class OddRows:
         paths = [self.pick(folders) + name for name in names]
         files = {
             **dict(zip(paths, contents)),
+            "again/Streaming_History_Audio_1.json": json.dumps(json.loads(contents[3])),
+            "again/Streaming_History_Audio_2.json": contents[3],
             "quiet/Streaming_History_Audio_.json": "[]",
             "ann/Streaming_History_Video_1.json": contents[1],
             "ann/streaming_history_audio_1.json": contents[1],

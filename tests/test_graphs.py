@@ -43,12 +43,13 @@ def sample_ties(data_dir):
     return pairs + [(other, node, weight) for node, other, weight in pairs]
 
 
-def test_components_follow_a_long_chain_and_a_hub_across_tasks(spark):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_components_follow_a_long_chain_and_a_hub_across_tasks(spark, adaptive):
     chain = [(node, node + 1) for node in range(1500)]
     star = [(-1, -leaf) for leaf in range(2, 700)]
     edges = frame(spark, "node bigint, other bigint", [*chain, *star, (9000, 9001), (9005, 9005)])
-    with settings(spark, AS_IF_LARGE):
-        found = parts(rows(connected_components(edges), "node", "root"))
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": adaptive}):
+        found = parts(rows(connected_components(edges.repartition(5)), "node", "root"))
     assert found == {frozenset(range(1501)), frozenset(range(-699, 0)), frozenset({9000, 9001})}
 
 

@@ -5,7 +5,7 @@ from tonearm.schemas import ARTIST_FIELD, AUDIO_FEATURES
 from tonearm.traffic.duckdb_sql import ARTIST_KEYS, ARTIST_VIEWS, SEARCHES
 
 _CREDITS = """
-SELECT a.*, t.*
+SELECT DISTINCT a.*, t.*
 FROM track_artists l JOIN artists a USING (artist_id) JOIN tracks t ON t.id = l.track_id
 """
 
@@ -88,7 +88,7 @@ LEFT JOIN ({ARTIST_CARDS}) cards ON cards.artist_id = known.artist_id
 ARTIST_DEMAND = f"""
 WITH supply AS (
     SELECT artist_id, count(*) AS catalog_rows, max(popularity) AS max_popularity
-    FROM ({_CREDITS}) GROUP BY artist_id
+    FROM track_artists l JOIN tracks t ON t.id = l.track_id GROUP BY artist_id
 ), viewed AS (
     SELECT artist_id, count(*) AS page_views FROM ({ARTIST_VIEWS}) WHERE term <> '' GROUP BY 1
 ), heard AS (

@@ -28,8 +28,11 @@ def popularity_order() -> Column:
 
 
 def credited_tracks(catalog: Catalog) -> DataFrame:
-    """Each track once per artist that it credits. Links to absent tracks or artists drop out."""
-    links = catalog.track_artists.withColumnRenamed("track_id", "id")
+    """Each track once per artist that it credits, even if the link is stored twice.
+
+    Links to absent tracks or artists drop out.
+    """
+    links = catalog.track_artists.distinct().withColumnRenamed("track_id", "id")
     named = salted_lookup(links, catalog.artists, "artist_id", spread_by="id")
     return named.join(catalog.tracks, "id")
 

@@ -222,11 +222,10 @@ WITH parsed AS (
     SELECT *, json(if(json_valid(content), content, NULL)) AS compact FROM history_files
     WHERE string_split(file_path, '/')[-1] GLOB 'Streaming_History_Audio_*.json'
 )
-SELECT file_path,
-       first(file_path) OVER (PARTITION BY compact ORDER BY modified_at, file_path)
-           AS original_path,
-       json_array_length(compact)::BIGINT AS events
-FROM parsed WHERE events > 0 QUALIFY file_path <> original_path
+SELECT file_path, json_array_length(compact)::BIGINT AS events,
+       nullif(first(file_path) OVER (PARTITION BY compact ORDER BY modified_at, file_path),
+              file_path) AS original_path
+FROM parsed WHERE events > 0
 """
 
 GENRE_LISTENING_BY_YEAR = f"""

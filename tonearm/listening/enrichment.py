@@ -4,7 +4,9 @@ A recording may be listed once per genre, so the catalog is first reduced to one
 ``track_id``. That keeps listings from multiplying plays.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonearm.catalog.views import credited_tracks, recordings, with_genre
@@ -13,50 +15,62 @@ from tonearm.functions.text import name_key, non_empty, strip
 from tonearm.listening.plays import music_plays, timed_plays
 from tonearm.operators.skew import lookup, salted_lookup
 from tonearm.schemas import AUDIO_FEATURES
+from tonearm.session import in_parallel
 from tonearm.sources.tables import Catalog
 from tonearm.workspace import materialize
 
-
-def _with_name_keys(rows: DataFrame, artist: str, title: str) -> DataFrame:
-    keys = {"artist_key": name_key(strip(artist)), "title_key": name_key(strip(title))}
-    return rows.withColumns(keys)
+_NAME_KEYS = ["artist_key", "title_key"]
 
 
-def match_catalog(events: DataFrame, catalog: Catalog) -> DataFrame:
-    """The music plays with their catalog row, found by external id or else by artist and title.
+def match_catalog(events: DataFrame, catalog: Catalog, *kept: str) -> DataFrame:
+    """Each music play's ``seq`` and ``kept`` columns, and the catalog row that it belongs to.
 
-    ``match_kind`` is ``id``, ``name`` or ``none``. ``candidates`` counts the rows that match in
-    that way, and ``catalog_id`` is the first of them. Each distinct way of naming a track is
-    matched once, however often it was played.
+    ``match_kind`` says whether that was found by external ``id``, else by ``name`` of artist and
+    title, or ``none``. ``candidates`` counts the rows that match in that way, and ``catalog_id`` is
+    the first of them. Names are normalised only for the plays that need them.
     """
+    by_id, by_name = in_parallel(
+        events.sparkSession, partial(_index_by_id, catalog), partial(_index_by_name, catalog)
+    )
+    looked_up = salted_lookup(music_plays(events), by_id, "track_id", "seq", "left")
+    unknown = _with_name_keys(looked_up.where("catalog_id IS NULL"), "artist", "track")
+    unknown = materialize(unknown.select("seq", *kept, *_NAME_KEYS), "unidentified")
+    named = salted_lookup(unknown, by_name, _NAME_KEYS, "seq", "left")
 
-    def match(kind: str, candidates: Column) -> Column:
-        first = F.min("id").alias("catalog_id")
-        return F.struct(F.lit(kind).alias("match_kind"), first, candidates.alias("candidates"))
+    columns = ["seq", *kept, "match_kind", "catalog_id", "candidates"]
+    matched = looked_up.where("catalog_id IS NOT NULL").select(columns).union(named.select(columns))
+    return matched.fillna({"match_kind": "none", "candidates": 0})
+
+
+def _with_name_keys(rows: DataFrame, artist: str, title: str) -> DataFrame:
+    keys = (name_key(strip(artist)), name_key(strip(title)))
+    return rows.withColumns(dict(zip(_NAME_KEYS, keys)))
 
-    identified = catalog.tracks.where(F.col("track_id") != "")
-    by_id = identified.groupBy("track_id").agg(match("id", F.count("*")).alias("by_id"))
+
+def _index_by_id(catalog: Catalog) -> DataFrame:
+    return _index(catalog.tracks.where(F.col("track_id") != ""), ["track_id"], "id")
+
+
+def _index_by_name(catalog: Catalog) -> DataFrame:
     has_names = (strip("artist_name") != "") & (strip("track_name") != "")
-    names = ["artist_key", "title_key"]
-    by_name = (
-        _with_name_keys(credited_tracks(catalog).where(has_names), "artist_name", "track_name")
-        .groupBy(*names)
-        .agg(match("name", F.count_distinct("id")).alias("by_name"))
-    )
+    keyed = _with_name_keys(credited_tracks(catalog).where(has_names), "artist_name", "track_name")
+    return _index(keyed.select("id", *_NAME_KEYS).distinct(), _NAME_KEYS, "name")
+
 
-    naming = ["track_id", "artist", "track"]
-    plays = music_plays(events).fillna({"track_id": ""})
-    namings = lookup(plays.select(*naming).distinct(), by_id, "track_id", "left")
-    matches = lookup(_with_name_keys(namings, "artist", "track"), by_name, names, "left")
-    matches = matches.select(*naming, F.coalesce("by_id", "by_name").alias("match"))
-    matched = salted_lookup(plays, materialize(matches, "matches"), naming, spread_by="seq")
-    return matched.select(*plays.columns, "match.*").fillna({"match_kind": "none", "candidates": 0})
+def _index(tracks: DataFrame, keys: list[str], kind: str) -> DataFrame:
+    found = tracks.groupBy(*keys).agg(
+        F.lit(kind).alias("match_kind"),
+        F.min("id").alias("catalog_id"),
+        F.count("*").alias("candidates"),
+    )
+    return materialize(found, f"by_{kind}")
 
 
-def catalog_gaps(matched: DataFrame) -> DataFrame:
-    """The tracks that `match_catalog` couldn't find, with how much they are listened to."""
+def catalog_gaps(events: DataFrame, catalog: Catalog) -> DataFrame:
+    """The tracks that `match_catalog` can't find, with how much they are listened to."""
     return (
-        matched.where(F.col("match_kind") == "none")
+        match_catalog(events, catalog, "artist", "track", "username", "ms_played")
+        .where(F.col("match_kind") == "none")
         .groupBy("artist", "track")
         .agg(
             F.count("*").alias("plays"),

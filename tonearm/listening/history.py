@@ -46,7 +46,7 @@ def split_files(files: DataFrame) -> DataFrame:
 
 
 def repeated_uploads(files: DataFrame) -> DataFrame:
-    """Each history file whose events are those of an earlier one, with that file's path.
+    """Each history file with events, and the ``original_path`` if an earlier file has the same.
 
     ``files`` also needs ``modified_at``. Spacing and escapes don't matter, but order does. Only a
     digest of each file is shuffled, never its events.
@@ -59,9 +59,10 @@ def repeated_uploads(files: DataFrame) -> DataFrame:
         F.sha2(F.array_join("elements", ","), 256).alias("digest"),
     )
     digests = materialize(digests.where(F.col("events") > 0), "digests")
-    first = F.min(F.struct("modified_at", "file_path"))["file_path"].alias("original_path")
+    first = F.min(F.struct("modified_at", "file_path"))["file_path"].alias("first_path")
     traced = salted_lookup(digests, digests.groupBy("digest").agg(first), "digest", "file_path")
-    return traced.where("file_path != original_path").select("file_path", "original_path", "events")
+    original = F.nullif("first_path", "file_path").alias("original_path")
+    return traced.select("file_path", "events", original)
 
 
 def inspect_messages(messages: DataFrame) -> DataFrame:

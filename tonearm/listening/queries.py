@@ -89,14 +89,13 @@ def heavy_tracks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def plays_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog row behind each music play, and how it was found."""
     events = read_table(spark, data_dir, "plays")
-    matched = enrichment.match_catalog(events, read_catalog(spark, data_dir))
-    return matched.select("seq", "match_kind", "catalog_id", "candidates")
+    return enrichment.match_catalog(events, read_catalog(spark, data_dir))
 
 
 def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """What people play that the catalog lacks, to decide what to license or to correct."""
     events = read_table(spark, data_dir, "plays")
-    return enrichment.catalog_gaps(enrichment.match_catalog(events, read_catalog(spark, data_dir)))
+    return enrichment.catalog_gaps(events, read_catalog(spark, data_dir))
 
 
 def genre_listening_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,5 +114,5 @@ def track_completion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_history_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history files that repeat an earlier upload, and so would double its figures."""
+    """Which history files repeat an earlier upload, and so would double its figures."""
     return history.repeated_uploads(read_table(spark, data_dir, "history_files"))

@@ -1,10 +1,11 @@
 """Connected components by repeated contraction.
 
 In each pass, every task merges the nodes that its own edges connect. A node that several tasks
-have seen ties their roots together, and those ties are the edges of the next pass. Roots are
-chosen by a fresh hash each time, so the graph shrinks by a constant factor per pass even if it is
-one long chain. See Bögeholz, Brand and Todor, "In-database connected component analysis"
-(ICDE 2020).
+have seen ties their roots together, and those ties are the edges of the next pass. The first pass
+takes the edges where they lie, which leaves a hub at most one edge per task. Later passes bring
+each node's edges together and choose roots by a fresh hash, so the graph shrinks by a constant
+factor per pass even if it is one long chain. See Bögeholz, Brand and Todor, "In-database connected
+component analysis" (ICDE 2020).
 """
 
 from functools import partial, reduce
@@ -13,7 +14,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.operators.kernels import contract_edges
+from tonearm.operators.kernels import local_roots
 from tonearm.operators.pairs import both_ways
 from tonearm.operators.skew import lookup
 from tonearm.workspace import materialize
@@ -27,17 +28,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     edges = edges.select("node", "other").where(F.col("node") != F.col("other"))
     for seed in count():
-        # Rebalancing keeps a node's edges together, yet splits those of a hub over several tasks.
-        shares = both_ways(edges).hint("rebalance", "node")
-        contract = partial(contract_edges, seed=seed)
-        seen = materialize(shares.mapInPandas(contract, "node bigint, root bigint"), "roots")
+        merge = partial(local_roots, seed=seed)
+        seen = materialize(edges.mapInPandas(merge, "node bigint, root bigint"), "roots")
         chosen = seen.groupBy("node").agg(F.min("root").alias("root"), F.count("*").alias("tasks"))
         passes.append(chosen.drop("tasks"))
-        shared = chosen.where(F.col("tasks") > 1).select("node", F.col("root").alias("other"))
-        ties = lookup(seen, shared, "node").where(F.col("root") != F.col("other"))
-        edges = materialize(ties.select(F.col("root").alias("node"), "other").distinct(), "ties")
-        if edges.isEmpty():
+        ties = materialize(_ties(seen, chosen), "ties")
+        if ties.isEmpty():
             return reduce(_follow, reversed(passes))
+        # Rebalancing groups the edges by node, yet splits those of a hub over several tasks.
+        edges = both_ways(ties).hint("rebalance", "node")
+
+
+def _ties(seen: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Edges from each root that a node was given to the one that was chosen for it."""
+    shared = chosen.where(F.col("tasks") > 1).select("node", F.col("root").alias("other"))
+    differing = seen.join(shared, "node").where(F.col("root") != F.col("other"))
+    return differing.select(F.col("root").alias("node"), "other").distinct()
 
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:

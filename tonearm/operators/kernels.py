@@ -17,7 +17,7 @@ _CELL_ROWS = 320
 _BITS_PER_AXIS = 24
 
 
-def contract_edges(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
+def local_roots(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
     """Give each node the ``root`` of what it is connected to within this partition.
 
     The root is the node with the lowest hash, so that all partitions favour the same nodes.

@@ -95,7 +95,7 @@ FROM tracks FULL JOIN latest USING (id)
 CATALOG_DATABASE_LOAD = f"""
 SELECT id, left(track_id, 62) AS track_id, left(track_name, 500) AS track_name,
        left(album_name, 500) AS album_name, {MEASURE_COLUMNS}, left(genre_name, 100) AS genre_name,
-       (SELECT count(*) FROM track_artists l JOIN artists USING (artist_id)
+       (SELECT count(DISTINCT artist_id) FROM track_artists l JOIN artists USING (artist_id)
         WHERE l.track_id = tracks.id) AS artist_count
 FROM tracks LEFT JOIN genres ON genres.genre_id = tracks.genre_id
 WHERE tracks.genre_id IS NULL OR genres.genre_id IS NOT NULL

@@ -58,7 +58,7 @@ def track_artist_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link table after taking in the delivery's credits of known artists; new ones marked."""
     store = scratch.working_copy(spark, data_dir, "track_artists", "artists")
     loading.merge_links(_delivery(spark, data_dir), store)
-    return _marked_new(store, data_dir, "track_artists")
+    return _marked_new(store, data_dir, "track_artists").distinct()
 
 
 def track_popularity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
