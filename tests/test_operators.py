@@ -174,17 +174,20 @@ def edits(a: str, b: str, budget: int = 3) -> int:
     return 1 + min(edits(x, y, budget - 1) for x, y in ((a[1:], b), (a, b[1:]), (a[1:], b[1:])))
 
 
-def test_near_matches_miss_no_pair_within_two_edits(spark, chance):
+@pytest.mark.parametrize("crowded_key", [1000, 3], ids=["no key split", "keys split"])
+def test_near_matches_miss_no_pair_within_two_edits(spark, chance, crowded_key):
     def mistype(word):
         at = chance.randint(0, len(word))
         return word[:at] + chance.choice(["", "a", "🌙"]) + word[at + chance.randint(0, 1) :]
 
     known = words(chance, "abc🌙", 150, 30)
+    known += [f"the same long beginning {ending}" for ending in words(chance, "abc", 60, 5)]
     typed = {mistype(mistype(word)) for word in known * 4}
     typed |= {mistype(word) for word in sorted(typed)[::3]}
     expected = {(a, b, edits(a, b)) for a in typed for b in known if edits(a, b) <= 2}
     tables = frame(spark, "typed string", zip(typed)), frame(spark, "known string", zip(known))
-    assert set(rows(near_matches(tables[0], "typed", tables[1], "known"))) == expected
+    found = near_matches(tables[0], "typed", tables[1], "known", crowded_key)
+    assert set(rows(found.distinct())) == expected
 
 
 @pytest.mark.parametrize("large_group", [1000, 20, 1], ids=["no mask", "some masked", "mask full"])

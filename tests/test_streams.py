@@ -4,6 +4,7 @@ The odd tables are in random order of time, so every later batch is full of late
 """
 
 import json
+import os
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tests.files import write_files
 from tests.odd_tables import write_table
-from tests.support import assert_matches_sql, rows, stopping_after
+from tests.support import assert_matches_sql, rows, settings, stopping_after
 from tonearm.plans.listening import uploads_to_report
+from tonearm.sources.file_streams import BATCH_BYTES_SETTING
 from tonearm.sources.folders import Folder
 from tonearm.sources.log_archive import LogArchive
 from tonearm.sources.tables import read_table, read_tables, stream_table
@@ -102,6 +104,24 @@ def test_a_late_request_joins_two_sessions_across_midnight(spark, tmp_path, out)
     assert deliver(1, datetime(2025, 3, 2)) == [(evening, night, 3)]
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches_whatever_the_age_of_its_files(
+    spark, tmp_path, out
+):
+    def run():
+        running = plays.follow_distinct_plays(stream_table(spark, str(tmp_path), "plays"), out)
+        running.awaitTermination()
+        return running.lastProgress["batchId"]
+
+    write_table(tmp_path, "plays", [{"ts": "new"}], "new.parquet")
+    assert run() == 0
+    for name in ("old", "older"):
+        write_table(tmp_path, "plays", [{"ts": name}, {"ts": "new"}], f"{name}.parquet")
+        os.utime(tmp_path / "plays.parquet" / f"{name}.parquet", (1, 1))
+    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        assert run() == 2
+    assert rows(plays.distinct_plays(spark, out), "ts") == [("new",), ("old",), ("older",)]
+
+
 def test_trending_artists(spark, odd_dir, out, feed_with_a_stop):
     def start(stream):
         return requests.follow_trending(stream, read_table(spark, odd_dir, "artists"), out)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tonearm.functions.text import WHITE_SPACE, name_key
 from tonearm.operators.edit_distance import near_matches
 from tonearm.operators.pattern_join import first_matches, like_regex
-from tonearm.operators.ranking import top_k
+from tonearm.operators.ranking import first_per_group, top_k
 from tonearm.traffic.usage import requested_pages, searches
+from tonearm.workspace import materialize
 
 MAX_HITS = 20
 
@@ -58,7 +59,7 @@ def fruitless_searches(requests: DataFrame, artists: DataFrame) -> DataFrame:
 
 def suggest_for_misses(requests: DataFrame, artists: DataFrame) -> DataFrame:
     """Each requested name that no artist has, with the closest artist within two edits, if any."""
-    known = _with_key(artists)
+    known = materialize(first_per_group(_with_key(artists), ["name_key"], ["artist_id"]), "names")
     missed = (
         requested_pages(requests)
         .where(F.col("term") != "")

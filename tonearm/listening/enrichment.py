@@ -108,12 +108,11 @@ def genre_time_by_year(events: DataFrame, tracks: DataFrame, genres: DataFrame)
     )
 
 
-def genre_days(events: DataFrame, recording_genres: DataFrame) -> DataFrame:
-    """Plays, skips and time per day and genre, given the ``genre_name`` of each ``track_id``."""
+def genre_days(timed: DataFrame, recording_genres: DataFrame) -> DataFrame:
+    """Sum `timed_plays` per day and genre, given the ``genre_name`` of each ``track_id``."""
     measures = ("plays", "skips", "ms_played")
     played = (
-        timed_plays(events)
-        .groupBy(F.col("played_at").cast("date").alias("play_date"), "track_id")
+        timed.groupBy(F.col("played_at").cast("date").alias("play_date"), "track_id")
         .agg(F.count("*"), F.count_if("skipped"), F.sum("ms_played"))
         .toDF("play_date", "track_id", *measures)
     )

@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if ties.isEmpty():
             return reduce(_follow, reversed(passes))
         # Rebalancing groups the edges by node, yet splits those of a hub over several tasks.
-        edges = both_ways(ties).hint("rebalance", "node")
+        edges = both_ways(ties).hint("rebalance", "node").sortWithinPartitions("node")
 
 
 def _ties(seen: DataFrame, chosen: DataFrame) -> DataFrame:

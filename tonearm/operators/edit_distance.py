@@ -6,69 +6,116 @@ end, and those in between at most one place off. Both sides derive keys from suc
 and the distance is computed only where keys agree. The number of keys per text doesn't depend on
 its length, and each covers two thirds of the text, so a common word like "Orchestra" is no key on
 its own. This extends the partition filter of Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2011).
+
+Many texts may still share a key, say through a long common prefix. What the key leaves out of two
+matching texts is again at most two edits apart, so a crowded key is split by keying those rests.
 """
 
+from functools import reduce
 from itertools import combinations, product
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonearm.operators.skew import salted_lookup
 from tonearm.session import shuffle_partitions
+from tonearm.workspace import materialize
 
 MAX_DISTANCE = 2
 SEGMENTS = 6
+CROWDED_KEY = 500
+
+
+class _Layout(NamedTuple):
+    """Where two edits fall. Two within one segment count as damage to it and a neighbour."""
 
-_DAMAGED_PAIRS = list(combinations(range(SEGMENTS), 2))
+    first: int  # The damaged segments.
+    second: int
+    shift: int = 0  # How far the segments between them have moved.
+    growth: int = 0  # How much longer the text has become.
+
+
+_UNEDITED = [_Layout(*pair) for pair in combinations(range(SEGMENTS), 2)]
+_EDITED = sorted(
+    {
+        _Layout(first, second, early if second > first + 1 else 0, early + late)
+        for (first, second, *_), early, late in product(_UNEDITED, (-1, 0, 1), (-1, 0, 1))
+    }
+)
 
 
-def near_matches(typed: DataFrame, typed_text: str, known: DataFrame, known_text: str) -> DataFrame:
+def near_matches(
+    typed: DataFrame,
+    typed_text: str,
+    known: DataFrame,
+    known_text: str,
+    crowded_key: int = CROWDED_KEY,
+) -> DataFrame:
     """The pairs of rows whose texts are at most two edits apart, with their ``distance``.
 
     A pair appears once for each key that it shares, so aggregate the result or make it distinct.
     """
-    distance = F.levenshtein(typed_text, known_text, MAX_DISTANCE)
-    intact = [(first, second, 0, 0) for first, second in _DAMAGED_PAIRS]
-    return (
-        _with_keys(typed, typed_text, _edit_layouts())
-        # Spark's size estimate ignores that keys multiply the rows, so it mustn't pick a broadcast.
-        .join(_with_keys(known, known_text, intact).hint("merge"), "_key")
-        .select(*typed.columns, *known.columns, distance.alias("distance"))
-        .where(F.col("distance") >= 0)
-    )
+    probes, entries, candidates = _unkeyed(typed, typed_text), _unkeyed(known, known_text), []
+    while True:
+        probes, entries = _refine_keys(probes, _EDITED), _refine_keys(entries, _UNEDITED)
+        sizes = entries.where(F.length("_rest") > MAX_DISTANCE).groupBy("_key").count()
+        crowded = materialize(sizes.where(F.col("count") > crowded_key), "crowded_keys")
+        if crowded.isEmpty():
+            candidates.append(_on_key(probes, entries))
+            break
+        calm, probes = _split(probes, crowded)
+        calm_entries, entries = _split(entries, crowded)
+        candidates.append(_on_key(calm, calm_entries))
 
+    distance = F.levenshtein(typed_text, known_text, MAX_DISTANCE).alias("distance")
+    pairs = reduce(DataFrame.union, candidates).select(*typed.columns, *known.columns, distance)
+    return pairs.where(F.col("distance") >= 0)
 
-def _edit_layouts() -> list[tuple[int, int, int, int]]:
-    """The ways in which two edits can fall: two damaged segments, a shift and a growth.
 
-    The shift is how far the segments between the two have moved, and the growth is how much longer
-    the text has become. Two edits within one segment count as damage to it and a neighbour.
-    """
-    layouts = {
-        (first, second, early if second > first + 1 else 0, early + late)
-        for (first, second), early, late in product(_DAMAGED_PAIRS, (-1, 0, 1), (-1, 0, 1))
-    }
-    return sorted(layouts)
-
-
-def _with_keys(rows: DataFrame, text: str, layouts: list[tuple[int, int, int, int]]) -> DataFrame:
-    """Each row once per layout, with the hash of the pieces that the layout leaves intact."""
-    listed = F.expr(f"array({', '.join(map(str, layouts))})")
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
-    laid_out = spread.select("*", F.inline(listed).alias("_first", "_second", "_shift", "_growth"))
-    first, second, growth = F.col("_first"), F.col("_second"), F.col("_growth")
-    known_length = F.length(text) - growth
-
-    def piece(from_segment: Column, to_segment: Column, shift: Column) -> Column:
-        start = (from_segment * known_length / SEGMENTS).cast("int")
-        end = (to_segment * known_length / SEGMENTS).cast("int")
-        return F.substring(text, start + shift + 1, end - start)
-
-    key = F.xxhash64(
-        known_length,
-        first,
-        second,
-        piece(F.lit(0), first, F.lit(0)),
-        piece(first + 1, second, F.col("_shift")),
-        piece(second + 1, F.lit(SEGMENTS), growth),
+def _unkeyed(rows: DataFrame, text: str) -> DataFrame:
+    return rows.withColumns({"_key": F.lit(0), "_rest": F.col(text)})
+
+
+def _split(rows: DataFrame, crowded: DataFrame) -> list[DataFrame]:
+    """The rows whose key isn't crowded, and those whose key is."""
+    return [salted_lookup(rows, crowded, "_key", "_rest", how) for how in ("anti", "semi")]
+
+
+def _on_key(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    # Spark's size estimate ignores that keys multiply the rows, so it mustn't pick a broadcast.
+    return probes.drop("_rest").join(entries.drop("_rest").hint("merge"), "_key")
+
+
+def _refine_keys(rows: DataFrame, layouts: list[_Layout]) -> DataFrame:
+    """Each row once per layout, with the intact pieces of its ``_rest`` moved into its ``_key``."""
+
+    def boundary(segment: str, moved_by: str) -> str:
+        return f"int(({segment}) * _known_length div {SEGMENTS} + {moved_by})"
+
+    cuts = [
+        "0",
+        boundary("_first", "0"),
+        boundary("_first + 1", "_shift"),
+        boundary("_second", "_shift"),
+        boundary("_second + 1", "_growth"),
+        "length(_rest)",
+    ]
+
+    def piece(start: int, end: int) -> str:
+        return f"substr(_rest, {cuts[start]} + 1, {cuts[end]} - {cuts[start]})"
+
+    intact = ", ".join((piece(0, 1), piece(2, 3), piece(4, 5)))
+    damaged = f"if(_second = _first + 1, {piece(1, 4)}, {piece(1, 2)} || {piece(3, 4)})"
+    listed = ", ".join(str(tuple(layout)) for layout in layouts)
+    return (
+        rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
+        .selectExpr("*", f"inline(array({listed})) AS (_first, _second, _shift, _growth)")
+        .withColumn("_known_length", F.length("_rest") - F.col("_growth"))
+        .where(F.col("_known_length") >= 0)
+        .select(
+            *rows.drop("_key", "_rest").columns,
+            F.expr(f"xxhash64(_key, _known_length, _first, _second, {intact})").alias("_key"),
+            F.expr(damaged).alias("_rest"),
+        )
     )
-    return laid_out.where(known_length >= 0).select(*rows.columns, key.alias("_key"))

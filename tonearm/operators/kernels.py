@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -13,19 +14,22 @@ from pyspark import cloudpickle
 # Tasks carry these functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_BATCHES_PER_SHARE = 200
 _CELL_ROWS = 320
 _BITS_PER_AXIS = 24
 
 
 def local_roots(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
-    """Give each node the ``root`` of what it is connected to within this partition.
+    """Give each node the ``root`` of what it is connected to within a bounded share of the edges.
 
-    The root is the node with the lowest hash, so that all partitions favour the same nodes.
+    The root is the node with the lowest hash, so that all shares favour the same nodes.
     """
-    parts = [batch[["node", "other"]].to_numpy() for batch in batches]
-    if not parts:
-        return
-    nodes, ends = np.unique(np.concatenate(parts), return_inverse=True)
+    for share in batched(batches, _BATCHES_PER_SHARE):
+        yield _roots(pd.concat(share)[["node", "other"]].to_numpy(), seed)
+
+
+def _roots(edges: np.ndarray, seed: int) -> pd.DataFrame:
+    nodes, ends = np.unique(edges, return_inverse=True)
     by_priority = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)))
     ends = np.argsort(by_priority)[ends].reshape(-1, 2)
     parent = np.arange(len(nodes))
@@ -35,7 +39,7 @@ def local_roots(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataF
             parent = grandparent
         ends = parent[ends]
         ends = ends[ends[:, 0] != ends[:, 1]]
-    yield pd.DataFrame({"node": nodes[by_priority], "root": nodes[by_priority][parent]})
+    return pd.DataFrame({"node": nodes[by_priority], "root": nodes[by_priority][parent]})
 
 
 class Curves(NamedTuple):

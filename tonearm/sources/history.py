@@ -16,8 +16,6 @@ def find_history_files(spark: SparkSession, uploads: str) -> FileSet:
     return files
 
 
-def stream_history_files(
-    spark: SparkSession, uploads: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow a folder of uploads: one row for each non-empty history file that arrives."""
-    return stream_files(spark, uploads, HISTORY_FILE_PATTERN, files_per_batch)
+def stream_history_files(spark: SparkSession, uploads: str) -> DataFrame:
+    """One row for each non-empty history file that arrives. It must be complete when it appears."""
+    return stream_files(spark, uploads, HISTORY_FILE_PATTERN)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tonearm.functions.text import file_name
 from tonearm.operators.packing import pack_lines
+from tonearm.sources.file_streams import file_stream
 from tonearm.sources.folders import Folder, escape_glob
 from tonearm.sources.staging import stage_once
 from tonearm.sources.whole_files import FileSet, relative_path
@@ -29,7 +30,7 @@ def stream_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     now = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(
         secs=F.unix_micros(F.current_timestamp()).cast("decimal(18, 0)") / 1_000_000
     )
-    lines = spark.readStream.text(folder, lineSep="\n")
+    lines = file_stream(spark).text(folder, lineSep="\n")
     return lines.select(now.alias("ingest_ts"), F.col("value").alias("line"))
 
 

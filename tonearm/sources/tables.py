@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonearm import schemas
+from tonearm.sources.file_streams import file_stream
 from tonearm.sources.folders import WRITE_DONE_MARKER, Folder
 
 
@@ -35,13 +36,9 @@ def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     return Catalog(*read_tables(spark, data_dir, *Catalog._fields))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow a table as a stream: every file that joins it is read once."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark).schema(schemas.TABLES[name])
     # A plain path would have to be a folder; a pattern may also match a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

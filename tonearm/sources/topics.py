@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonearm import schemas
+from tonearm.sources.file_streams import file_stream
 from tonearm.sources.folders import Folder
 from tonearm.sources.tables import read_batches, write_batch
 
@@ -62,7 +63,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, headers: StructType = NO_HEADERS) -> DataFrame:
         Folder(spark, self.path).create()
-        reader = spark.readStream.schema(_layout(headers))
+        reader = file_stream(spark).schema(_layout(headers))
         return reader.parquet(self.path, recursiveFileLookup=True)
 
 

@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonearm.sources.file_streams import file_stream, limit_listing_tasks
 from tonearm.sources.folders import Folder, escape_glob
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SCHEME = "^[^/]*/+"
 
 
@@ -28,15 +28,6 @@ def relative_path(uri: Column | str, root: Folder) -> Column:
     return F.substr(F.regexp_replace(decode_uri(uri), _SCHEME, ""), F.lit(len(prefix) + 2))
 
 
-def _limit_listing_tasks(spark: SparkSession) -> None:
-    """List many paths with a few tasks per core, unless the session says otherwise.
-
-    By default Spark starts a task for every path, which takes far longer than reading small files.
-    """
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
-
-
 def _as_rows(scan: DataFrame, root: Folder) -> DataFrame:
     return scan.select(
         relative_path("_metadata.file_path", root).alias("file_path"),
@@ -55,7 +46,7 @@ class FileSet:
         name_pattern: str = "*",
         subfolders: Sequence[str] | None = None,
     ):
-        _limit_listing_tasks(spark)
+        limit_listing_tasks(spark)
         self._spark = spark
         self._root = Folder(spark, root)
         folders = [root] if subfolders is None else [f"{root}/{name}" for name in subfolders]
@@ -85,15 +76,8 @@ class FileSet:
         )
 
 
-def stream_files(
-    spark: SparkSession, root: str, name_pattern: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_files(spark: SparkSession, root: str, name_pattern: str) -> DataFrame:
     """Follow a root folder: one row for each non-empty file that arrives at any depth."""
-    _limit_listing_tasks(spark)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    # Unpacked archives keep their old modification times, which Spark would take as already seen.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_rows(reader.load(root), Folder(spark, root))
+    reader = file_stream(spark).format("binaryFile").schema(_BINARY_FILE)
+    scan = reader.load(root, recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    return _as_rows(scan, Folder(spark, root))

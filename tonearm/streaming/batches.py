@@ -14,6 +14,8 @@ def run_batches(
 
     After a stop Spark replays the last batch under the same name. The name includes the stream's
     id, so streams that write to one place never take each other's batches for their own.
+
+    Spark can't prune columns through a batch, so ``stream`` should hold only those that are used.
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:

@@ -22,12 +22,7 @@ _INGESTED = T.StructType([*_REJECTED]).add("events", "long")
 
 
 def ingest_history(
-    spark: SparkSession,
-    uploads: str,
-    topic: Topic,
-    out: str,
-    interval: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, uploads: str, topic: Topic, out: str, interval: str | None = None
 ) -> StreamingQuery:
     """Publish every element of every history file unchanged and in order, each file once.
 
@@ -50,8 +45,7 @@ def ingest_history(
                 partial(write_batch, rejected, f"{out}/rejected_files", batch_name),
             )
 
-    arriving = stream_history_files(spark, uploads, files_per_batch)
-    return run_batches(arriving, out, publish, interval)
+    return run_batches(stream_history_files(spark, uploads), out, publish, interval)
 
 
 def ingested_files(spark: SparkSession, out: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tonearm.catalog.views import recordings, with_genre
 from tonearm.listening import report
 from tonearm.listening.enrichment import genre_days
 from tonearm.listening.messages import rejected_messages, triage_messages
+from tonearm.listening.plays import timed_plays
 from tonearm.schemas import PLAY_EVENT
 from tonearm.sources.folders import Folder
 from tonearm.sources.tables import append_rows, export_json, read_if_present, write_batch
@@ -59,7 +60,8 @@ def follow_genre_days(
         days = genre_days(batch, first_genres).withColumn("play_year", F.year("play_date"))
         _GENRE_DAYS.add(days, out, batch_name)
 
-    return run_batches(plays, out, update, interval)
+    timed = timed_plays(plays).select("played_at", "track_id", "skipped", "ms_played")
+    return run_batches(timed, out, update, interval)
 
 
 def daily_genre_listening(spark: SparkSession, out: str) -> DataFrame:

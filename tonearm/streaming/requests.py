@@ -38,8 +38,11 @@ def publish_usage(
     requests: DataFrame, artists: DataFrame, topic: Topic, out: str, interval: str | None = None
 ) -> StreamingQuery:
     """Publish an event for each search and for each view of an existing artist."""
-    messages = usage.encode_usage(usage.usage_events(requests, artists))
-    return run_batches(messages, out, topic.publish, interval)
+
+    def publish(batch: DataFrame, batch_name: str) -> None:
+        topic.publish(usage.encode_usage(usage.usage_events(batch, artists)), batch_name)
+
+    return run_batches(requests.select("seq", "kind", "term"), out, publish, interval)
 
 
 def published_usage(spark: SparkSession, topic: Topic) -> DataFrame:

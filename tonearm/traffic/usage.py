@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.catalog.names import resolve_names
-from tonearm.functions.text import name_key, strip
+from tonearm.functions.text import strip
 from tonearm.functions.times import seconds_between
 from tonearm.operators.as_of import join_next
 from tonearm.operators.skew import hot_keys
@@ -34,16 +34,9 @@ def artist_views(requests: DataFrame, artists: DataFrame) -> DataFrame:
 
 
 def usage_events(requests: DataFrame, artists: DataFrame) -> DataFrame:
-    """A ``search`` event per search, with or without hits, and an ``artist_view`` per view.
-
-    ``requests`` may be a stream.
-    """
-    known = artists.select(name_key("artist_name").alias("name_key"))
-    viewed = (
-        page_requests(requests)
-        .select("seq", "term", name_key("term").alias("name_key"))
-        .join(known, "name_key", "left_semi")
-        .select("seq", F.lit("artist_view").alias("event"), F.col("term").alias("artist"))
+    """A ``search`` event per search, with or without hits, and an ``artist_view`` per view."""
+    viewed = artist_views(requests, artists).select(
+        "seq", F.lit("artist_view").alias("event"), F.col("term").alias("artist")
     )
     searched = searches(requests).select("seq", F.lit("search").alias("event"), "query")
     return searched.unionByName(viewed, allowMissingColumns=True)
