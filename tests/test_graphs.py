@@ -55,7 +55,7 @@ def test_components_follow_a_long_chain_and_a_hub_across_tasks(spark, adaptive):
 
 def test_neighbour_counts_are_exact_when_large_groups_overlap(spark):
     chance = random.Random(1)
-    groups = [range(2 * CHUNK_ROWS), range(400, 700 + CHUNK_ROWS), [2000]]
+    groups = [range(2 * CHUNK_ROWS), range(400, 700 + CHUNK_ROWS), [2000]] * 2
     groups += [chance.sample(range(1200), 3) for _ in range(200)]
     met = defaultdict(set)
     for group in groups:

@@ -84,7 +84,7 @@ def test_salted_lookup_equals_a_join_and_spreads_the_hot_key(spark, how):
     facts = crowded(spark, 450)
     index = spark.range(how == "left_anti", 60).selectExpr("id AS key", "-id AS value")
     with settings(spark, AS_IF_LARGE):
-        joined = salted_lookup(facts, index, "key", "id", how)
+        joined = salted_lookup(facts, index, "key", how, spread_by="id")
         assert rows(joined) == rows(facts.join(index, "key", how))
         placed = rows(joined.select("key", F.spark_partition_id()))
         assert len({task for key, task in placed if key == 0}) > 2

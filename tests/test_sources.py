@@ -76,6 +76,15 @@ def test_legacy_lines_are_read_by_position(spark, tmp_path):
     ]
 
 
+def test_a_table_that_is_declared_elsewhere_is_refused(spark, tmp_path):
+    warehouse = new_warehouse(spark)
+    warehouse.create()
+    for _ in range(2):
+        warehouse.attach_lines("legacy", write_files(tmp_path / "first é", {"a": ""}))
+    with pytest.raises(ValueError, match="already"):
+        warehouse.attach_lines("legacy", write_files(tmp_path / "second", {"a": ""}))
+
+
 def test_history_files_are_found_by_name_also_when_empty(spark, tmp_path):
     contents = ['[{"ts": null}, 1, "two"]', "[]", "", '[{"ts": "cut', "{}", b'["\xff"]']
     named = {f"a b/Streaming_History_Audio_{n}.json": text for n, text in enumerate(contents)}
@@ -135,12 +144,17 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_released(
     spark, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(workspace, "_used_run_folders", set())
+    monkeypatch.setattr(workspace, "_used_databases", set())
     write_files(tmp_path, {"theirs/keep.txt": "not ours"})
     shared = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     with settings(spark, shared), settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
         stored = workspace.materialize(spark.range(3), "numbers")
         assert all(str(tmp_path) in path for path in stored.inputFiles())
+        warehouse = new_warehouse(spark)
+        warehouse.create()
+        warehouse.attach_lines("theirs", str(tmp_path / "theirs"))
         workspace.release(spark)
+    assert not spark.catalog.databaseExists(warehouse.database)
     assert [path.name for path in tmp_path.rglob("*")] == ["theirs", "keep.txt"]
 
 

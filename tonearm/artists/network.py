@@ -33,7 +33,7 @@ def _name_groups(artists: DataFrame, label: str) -> DataFrame:
 
 def collaborations(catalog: Catalog) -> DataFrame:
     """Each pair of artists who share a track: how often, and their most popular one."""
-    shared = materialize(shared_groups(_credits(catalog)).select("group", "node"), "credits")
+    shared = shared_groups(_credits(catalog)).select("group", "node")
     pairs = (
         meet_in_chunks(shared, shared.withColumnRenamed("node", "other"))
         .where(F.col("node") < F.col("other"))
@@ -60,7 +60,7 @@ def collaborations(catalog: Catalog) -> DataFrame:
 
 def components(catalog: Catalog) -> DataFrame:
     """Each artist's network of everyone that a chain of shared tracks reaches."""
-    shared = materialize(shared_groups(_credits(catalog)), "credits")
+    shared = shared_groups(_credits(catalog))
     roots = connected_components(shared.select("node", F.col("first").alias("other")))
     networks = _name_groups(_nodes(catalog).join(roots, "node", "left"), "root")
     return networks.join(neighbour_counts(shared), "node", "left").select(

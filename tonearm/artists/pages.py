@@ -38,7 +38,7 @@ def of_artist(catalog: Catalog, name: str) -> Catalog:
 
 def artist_tracks(catalog: Catalog) -> DataFrame:
     """The tracks on each artist's page: those credited to the artist that have a genre."""
-    return with_genre(credited_tracks(catalog), catalog.genres)
+    return credited_tracks(catalog._replace(tracks=with_genre(catalog.tracks, catalog.genres)))
 
 
 def _most_popular_first() -> list[Column]:

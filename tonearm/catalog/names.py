@@ -29,4 +29,4 @@ def resolve_names(
     keyed, index = rows.withColumn("name_key", name_key(name)), name_index(dimension, kind)
     if spread_by is None:
         return lookup(keyed, index, "name_key", how).drop("name_key")
-    return salted_lookup(keyed, index, "name_key", spread_by, how).drop("name_key")
+    return salted_lookup(keyed, index, "name_key", how, spread_by=spread_by).drop("name_key")

@@ -13,7 +13,8 @@ from tonearm.sources.tables import Catalog
 
 def with_genre(tracks: DataFrame, genres: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``genre_name``. Tracks without a known genre drop out, unless ``how`` is ``left``."""
-    return tracks.join(genres, "genre_id", how).select(*tracks.columns, "genre_name")
+    named = salted_lookup(tracks, genres, "genre_id", how, spread_by="id")
+    return named.select(*tracks.columns, "genre_name")
 
 
 def recordings(tracks: DataFrame) -> DataFrame:
@@ -32,15 +33,15 @@ def credited_tracks(catalog: Catalog) -> DataFrame:
 
     Links to absent tracks or artists drop out.
     """
-    links = catalog.track_artists.distinct().withColumnRenamed("track_id", "id")
-    named = salted_lookup(links, catalog.artists, "artist_id", spread_by="id")
+    links, artists = catalog.track_artists.withColumnRenamed("track_id", "id"), catalog.artists
+    named = salted_lookup(links.distinct(), artists, "artist_id", spread_by="id", census=links)
     return named.join(catalog.tracks, "id")
 
 
 def flat_tracks(catalog: Catalog) -> DataFrame:
     """Each track with ``genre_name``, ``artist_count`` and its sorted ``artist_names``."""
     credits = (
-        catalog.track_artists.join(catalog.artists, "artist_id")
+        salted_lookup(catalog.track_artists, catalog.artists, "artist_id", spread_by="track_id")
         .groupBy(F.col("track_id").alias("id"))
         .agg(
             F.count("*").alias("artist_count"),

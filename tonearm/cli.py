@@ -42,20 +42,25 @@ from tonearm.workspace import release
 
 _QUERY_PACKAGES = ("catalog", "artists", "listening", "traffic", "models", "plans", "streaming")
 _CREDENTIALS = {"user": "TONEARM_DATABASE_USER", "password": "TONEARM_DATABASE_PASSWORD"}
+_CATALOG_NAME = "music_catalog"
+_WAREHOUSE_NAME = "music_warehouse"
 _SHOWN_ROWS = 100
 
 _HELP = {
     "archive": "folder of the log archive, with one subfolder per day",
     "catalog": "folder of the four catalog tables, or where it is only read, a jdbc: URL",
+    "catalog_name": "the catalog's database in Spark SQL; by default, %(default)s",
     "csv": "the delivered CSV file, or a folder of its parts",
     "data": "folder with the tables, each as <name>.parquet",
     "days": "comma-separated days; by default, all",
     "interval": "keep running, with a batch as often as this, such as '120 seconds'",
+    "load_name": "where below <catalog>/loads the report and the rejected rows go",
     "names": "comma-separated reports out of Q1 to Q10; by default, all",
     "out": "folder for the job's results",
     "topic": "kafka://host:port/name, or a folder that stands for the topic",
     "uploads": "folder with one subfolder per uploaded export",
     "warehouse": "folder of the tab-separated copies",
+    "warehouse_name": "the warehouse's database in Spark SQL; by default, %(default)s",
 }
 
 _COMMANDS: list[Callable] = []
@@ -102,9 +107,9 @@ def audit_delivery(spark, csv):
 
 
 @_command
-def load_catalog(spark, csv, catalog, load_name="latest"):
+def load_catalog(spark, csv, catalog, load_name="latest", catalog_name=_CATALOG_NAME):
     """Merge a delivery into a catalog, creating the catalog if need be."""
-    store = CatalogStore(spark, "music_catalog", catalog)
+    store = CatalogStore(spark, catalog_name, catalog)
     return loading.load_delivery(read_delivery(spark, csv), store, load_name)
 
 
@@ -123,16 +128,16 @@ def load_database(spark, catalog, url):
 
 
 @_command
-def refresh_warehouse(spark, catalog, warehouse):
+def refresh_warehouse(spark, catalog, warehouse, warehouse_name=_WAREHOUSE_NAME):
     """Replace the warehouse's copies of tracks, artists and genres."""
-    target = Warehouse(spark, "music_warehouse", warehouse)
+    target = Warehouse(spark, warehouse_name, warehouse)
     reporting.refresh_warehouse(_catalog(spark, catalog), target)
 
 
 @_command
-def scan_legacy_export(spark, export, warehouse, out):
+def scan_legacy_export(spark, export, warehouse, out, warehouse_name=_WAREHOUSE_NAME):
     """Declare an old tab-separated export in the warehouse, and store its typed rows."""
-    target = Warehouse(spark, "music_warehouse", warehouse)
+    target = Warehouse(spark, warehouse_name, warehouse)
     target.create()
     tracks = cleaning.parse_legacy_lines(target.attach_lines("legacy_tracks", export))
     return store_table(tracks, out, "legacy_tracks")
@@ -147,10 +152,12 @@ def run_reports(spark, catalog, out, names=None):
 
 
 @_command
-def delivery_to_report(spark, csv, catalog, warehouse, out):
+def delivery_to_report(
+    spark, csv, catalog, warehouse, out, catalog_name=_CATALOG_NAME, warehouse_name=_WAREHOUSE_NAME
+):
     """Load a delivery, refresh the warehouse and store the genre profile."""
-    store = CatalogStore(spark, "music_catalog", catalog)
-    copies = Warehouse(spark, "music_warehouse", warehouse)
+    store = CatalogStore(spark, catalog_name, catalog)
+    copies = Warehouse(spark, warehouse_name, warehouse)
     return reporting.delivery_to_report(read_delivery(spark, csv), store, copies, out)
 
 

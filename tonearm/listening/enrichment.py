@@ -32,10 +32,10 @@ def match_catalog(events: DataFrame, catalog: Catalog, *kept: str) -> DataFrame:
     by_id, by_name = in_parallel(
         events.sparkSession, partial(_index_by_id, catalog), partial(_index_by_name, catalog)
     )
-    looked_up = salted_lookup(music_plays(events), by_id, "track_id", "seq", "left")
+    looked_up = salted_lookup(music_plays(events), by_id, "track_id", "left", spread_by="seq")
     unknown = _with_name_keys(looked_up.where("catalog_id IS NULL"), "artist", "track")
     unknown = materialize(unknown.select("seq", *kept, *_NAME_KEYS), "unidentified")
-    named = salted_lookup(unknown, by_name, _NAME_KEYS, "seq", "left")
+    named = salted_lookup(unknown, by_name, _NAME_KEYS, "left", spread_by="seq")
 
     columns = ["seq", *kept, "match_kind", "catalog_id", "candidates"]
     matched = looked_up.where("catalog_id IS NOT NULL").select(columns).union(named.select(columns))

@@ -60,7 +60,8 @@ def repeated_uploads(files: DataFrame) -> DataFrame:
     )
     digests = materialize(digests.where(F.col("events") > 0), "digests")
     first = F.min(F.struct("modified_at", "file_path"))["file_path"].alias("first_path")
-    traced = salted_lookup(digests, digests.groupBy("digest").agg(first), "digest", "file_path")
+    firsts = digests.groupBy("digest").agg(first)
+    traced = salted_lookup(digests, firsts, "digest", spread_by="file_path")
     original = F.nullif("first_path", "file_path").alias("original_path")
     return traced.select("file_path", "events", original)
 

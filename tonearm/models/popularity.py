@@ -29,7 +29,8 @@ def predict_popularity(tracks: DataFrame) -> DataFrame:
     if overall is not None:
         lift = (F.sum("popularity") - overall * F.count("*")) / (F.count("*") + _PRIOR_TRACKS)
         lifts = materialize(training.groupBy("genre_id").agg(lift.alias("genre_lift")), "lifts")
-        examples = salted_lookup(examples, lifts, "genre_id", "id", "left").fillna(0, "genre_lift")
+        examples = salted_lookup(examples, lifts, "genre_id", "left", spread_by="id")
+        examples = examples.fillna({"genre_lift": 0.0})
         inputs = ["genre_lift", *SOUND_INPUTS]
         rows = examples.where("trains").withColumn("features", array_to_vector(F.array(*inputs)))
         regression = LinearRegression(labelCol="popularity", regParam=_RIDGE, solver="normal")

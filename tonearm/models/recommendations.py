@@ -58,9 +58,10 @@ def _by_taste(pairs: DataFrame, related_count: int) -> DataFrame:
         .count()
     )
     related = top_k_per_group(together, ["favourite"], [F.desc("count"), "artist"], related_count)
+    related = related.join(fans, "favourite")
     affinity = F.col("count") / (F.col("fans") + _PRIOR_FANS)
     return (
-        salted_lookup(favourites, related.join(fans, "favourite"), "favourite", "username")
+        salted_lookup(favourites, related, "favourite", spread_by="username")
         .groupBy(*_PAIR)
         .agg(F.round(F.sum(affinity), 9).alias("score"))
     )

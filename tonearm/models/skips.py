@@ -66,6 +66,6 @@ def _as_log_odds(plays: DataFrame, overall: float) -> DataFrame:
     odds = (skips + _PRIOR_PLAYS * overall) / (others - skips + _PRIOR_PLAYS * (1 - overall))
     encoded = plays
     for trait, counted in zip(_TRAITS, counts):
-        joined = salted_lookup(encoded, counted, trait, "seq", "left", census=plays)
+        joined = salted_lookup(encoded, counted, trait, "left", spread_by="seq", census=plays)
         encoded = joined.withColumn(trait, F.log(odds)).drop("skips", "plays")
     return encoded

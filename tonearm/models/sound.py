@@ -52,9 +52,8 @@ def _learn_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
         return sorted(map(list, few))
     rows = points.withColumn("features", array_to_vector(F.array(*AUDIO_FEATURES)))
     # Spark fails if it starts with fewer than k centres, which only the random start rules out.
-    means = KMeans(k=k, seed=seed, initMode="random", weightCol="count", tol=5e-3)
-    model = means.setMaxIter(50).fit(rows)
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+    kmeans = KMeans(k=k, seed=seed, initMode="random", weightCol="count", maxIter=50, tol=5e-3)
+    return sorted(centre.tolist() for centre in kmeans.fit(rows).clusterCenters())
 
 
 def _fill_clusters(

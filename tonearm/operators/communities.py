@@ -23,7 +23,7 @@ class _Graph:
 
     def attach(self, edges: DataFrame, values: DataFrame, end: str, spread_by: str) -> DataFrame:
         """Join values per node to one end of some edges, spreading the edges of hubs."""
-        return salted_join(edges, values, end, spread_by, self._hubs)
+        return salted_join(edges, values, end, spread_by=spread_by, hot=self._hubs)
 
     def with_communities(self, assigned: DataFrame) -> DataFrame:
         """The edges with the ``community`` and the ``other_community`` at their ends."""
@@ -44,7 +44,8 @@ def communities(members: DataFrame, levels: int = 2, sweeps: int = 3) -> DataFra
         between = graph.with_communities(assigned).select("community", "other_community", "weight")
         merged = _Graph(between.toDF("node", "other", "weight"))
         moved = _sweep_level(merged, total, range(level * sweeps, (level + 1) * sweeps))
-        followed = salted_lookup(assigned, moved.toDF("community", "moved"), "community", "node")
+        moves = moved.toDF("community", "moved")
+        followed = salted_lookup(assigned, moves, "community", spread_by="node")
         assigned = followed.select("node", F.col("moved").alias("community"))
     inside = F.when(F.col("community") == F.col("other_community"), F.col("weight")).otherwise(0)
     return (
@@ -77,7 +78,7 @@ def _sweep_level(graph: _Graph, total: int, seeds: range) -> DataFrame:
 def _sweep(graph: _Graph, state: DataFrame, total: int, pull: Column) -> DataFrame:
     """Move each node to the best community that has more pull than its own, if that gains."""
     volumes = state.groupBy("community").agg(F.sum("strength").cast("double").alias("volume"))
-    placed = salted_lookup(state, volumes, "community", "node").withColumn("pull", pull)
+    placed = salted_lookup(state, volumes, "community", spread_by="node").withColumn("pull", pull)
     target = F.struct("community", "volume", "pull").alias("target")
     stay = state.select("node", F.col("node").alias("other"), F.lit(0).alias("weight"))
     choices = graph.edges.where(F.col("node") != F.col("other")).unionByName(stay)

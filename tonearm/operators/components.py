@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tonearm.operators.kernels import local_roots
 from tonearm.operators.pairs import both_ways
-from tonearm.operators.skew import lookup
+from tonearm.operators.skew import salted_lookup
 from tonearm.workspace import materialize
 
 
@@ -49,5 +49,5 @@ def _ties(seen: DataFrame, chosen: DataFrame) -> DataFrame:
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Move the nodes of an earlier pass on to wherever their roots have ended up."""
     moved = later.select(F.col("node").alias("root"), F.col("root").alias("final"))
-    joined = lookup(earlier, moved, "root", "left")
+    joined = salted_lookup(earlier, moved, "root", "left", spread_by="node")
     return joined.select("node", F.coalesce("final", "root").alias("root"))

@@ -11,7 +11,7 @@ Many texts may still share a key, say through a long common prefix. What the key
 matching texts is again at most two edits apart, so a crowded key is split by keying those rests.
 """
 
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations, product
 from typing import NamedTuple
 
@@ -77,9 +77,10 @@ def _unkeyed(rows: DataFrame, text: str) -> DataFrame:
     return rows.withColumns({"_key": F.lit(0), "_rest": F.col(text)})
 
 
-def _split(rows: DataFrame, crowded: DataFrame) -> list[DataFrame]:
+def _split(rows: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose key isn't crowded, and those whose key is."""
-    return [salted_lookup(rows, crowded, "_key", "_rest", how) for how in ("anti", "semi")]
+    among_crowded = partial(salted_lookup, rows, crowded, "_key", spread_by="_rest")
+    return among_crowded("left_anti"), among_crowded("left_semi")
 
 
 def _on_key(probes: DataFrame, entries: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def _build_network(members: DataFrame) -> _Network:
     The route to itself carries the node's number of ``ties``, and cancels the part of its own flow
     that large groups hand back.
     """
-    shared = materialize(shared_groups(members), "shared_groups")
+    shared = shared_groups(members)
     is_large = F.col("size") > SMALL_GROUP
     large_groups = shared.where(is_large).select("group", "node")
     direct = small_group_edges(shared).groupBy("node", "other").agg(F.count("*").alias("weight"))
@@ -94,7 +94,8 @@ def _step(state: DataFrame, network: _Network, damping: float, stretch: float) -
     ``score`` is where a plain power step from the ``last_flow`` would lead.
     """
     flows = state.select("node", "flow", "change")
-    sent = salted_join(network.routes, flows, "node", "other", network.hubs).selectExpr(
+    routed = salted_join(network.routes, flows, "node", spread_by="other", hot=network.hubs)
+    sent = routed.selectExpr(
         "other",
         "group",
         "ties",

@@ -7,8 +7,9 @@ The input of these operators is a table of distinct memberships with the columns
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.operators.skew import lookup
+from tonearm.operators.skew import salted_lookup
 from tonearm.session import shuffle_partitions
+from tonearm.workspace import materialize
 
 CHUNK_ROWS = 256
 SMALL_GROUP = 32
@@ -22,9 +23,11 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 def shared_groups(members: DataFrame) -> DataFrame:
-    """Memberships of the groups of two or more, with the group's ``size`` and ``first`` node."""
+    """Stored memberships of groups of two or more, with the group's ``size`` and ``first`` node."""
+    members = materialize(members, "members")
     groups = members.groupBy("group").agg(F.count("*").alias("size"), F.min("node").alias("first"))
-    return lookup(members, groups.where(F.col("size") > 1), "group")
+    shared = salted_lookup(members, groups.where(F.col("size") > 1), "group", spread_by="node")
+    return materialize(shared, "shared_groups")
 
 
 def small_group_edges(shared: DataFrame) -> DataFrame:
@@ -39,23 +42,25 @@ def small_group_edges(shared: DataFrame) -> DataFrame:
 
 
 def meet_in_chunks(probes: DataFrame, partners: DataFrame) -> DataFrame:
-    """Join each probe to the partners (``other``) of its ``group``, for results that are pairs.
+    """Join each probing ``node`` to the partners (``other``) of its ``group``.
 
     The partners of a large group are dealt into chunks, and each chunk meets the probes under a
     shuffle key of its own. So the group is spread over as many tasks as it has chunks.
     """
     sizes = partners.groupBy("group").agg(F.ceil(F.count("*") / CHUNK_ROWS).alias("_chunks"))
-    large = sizes.where(F.col("_chunks") > 1)
+    large = materialize(sizes.where(F.col("_chunks") > 1), "large_groups")
     chunks = F.coalesce("_chunks", F.lit(1))
     every_chunk = F.explode(F.sequence(F.lit(0), chunks - 1))
     own_chunk = F.pmod(F.xxhash64("other"), chunks)
     keys = ["group", "_chunk"]
 
-    def dealt(side: DataFrame, chunk: Column) -> DataFrame:
-        placed = lookup(side, large, "group", "left").select(*side.columns, chunk.alias("_chunk"))
+    def dealt(side: DataFrame, member: str, chunk: Column) -> DataFrame:
+        sized = salted_lookup(side, large, "group", "left", spread_by=member)
+        placed = sized.select(*side.columns, chunk.alias("_chunk"))
         return placed.repartition(shuffle_partitions(side.sparkSession), *keys).hint("merge")
 
-    return dealt(probes, every_chunk).join(dealt(partners, own_chunk), keys).drop("_chunk")
+    met = dealt(probes, "node", every_chunk).join(dealt(partners, "other", own_chunk), keys)
+    return met.drop("_chunk")
 
 
 def neighbour_counts(shared: DataFrame) -> DataFrame:
@@ -64,11 +69,13 @@ def neighbour_counts(shared: DataFrame) -> DataFrame:
     A node's largest group counts by its size alone. Only its other groups are opened, for the
     neighbours that the largest one lacks.
     """
+    shared = materialize(_without_repeated_groups(shared), "distinct_groups")
     largest = F.max(F.struct("size", "group"))
     homes = shared.groupBy("node").agg(
         largest["group"].alias("home"), (largest["size"] - 1).alias("at_home")
     )
-    away = lookup(shared, homes, "node").where(F.col("group") != F.col("home"))
+    housed = salted_lookup(shared, homes, "node", spread_by="group")
+    away = housed.where(F.col("group") != F.col("home"))
     partners = shared.select("group", F.col("node").alias("other"))
     elsewhere = (
         meet_in_chunks(away.select("group", "node", "home"), partners)
@@ -78,3 +85,11 @@ def neighbour_counts(shared: DataFrame) -> DataFrame:
     )
     total = F.col("at_home") + F.zeroifnull("elsewhere")
     return homes.join(elsewhere, "node", "left").select("node", total.alias("neighbours"))
+
+
+def _without_repeated_groups(members: DataFrame) -> DataFrame:
+    """Keep one of the groups that have the same nodes, told by a 128-bit digest of those."""
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "node")) for seed in (1, 2)))
+    digests = members.groupBy("group").agg(digest.alias("digest"))
+    kept = digests.groupBy("digest").agg(F.min("group").alias("group")).select("group")
+    return salted_lookup(members, kept, "group", spread_by="node")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tonearm.functions.times import seconds, time_slot
 from tonearm.operators.skew import hot_keys, split_by_heat
+from tonearm.workspace import materialize
 
 
 def with_session_start(
@@ -60,6 +61,7 @@ def sessionize(
     def sliced(part: DataFrame) -> DataFrame:
         spans = slot_spans(part, key, time, gap_seconds)
         slots = with_session_start(spans, key, "first_seen", "last_seen", gap_seconds)
+        slots = materialize(slots.select(key, "slot", "session_start"), "slots")
         placed = part.withColumn("slot", time_slot(F.col(time), gap_seconds))
         return summarize(placed.join(slots, [key, "slot"]))
 

@@ -69,9 +69,10 @@ def salted_join(
     facts: DataFrame,
     index: DataFrame,
     on: str | list[str],
+    how: str = "inner",
+    *,
     spread_by: str,
     hot: list,
-    how: str = "inner",
 ) -> DataFrame:
     """Join with the facts of each hot key dealt over all tasks by their column ``spread_by``.
 
@@ -92,8 +93,9 @@ def salted_lookup(
     facts: DataFrame,
     index: DataFrame,
     on: str | list[str],
-    spread_by: str,
     how: str = "inner",
+    *,
+    spread_by: str,
     census: DataFrame | None = None,
 ) -> DataFrame:
     """Broadcast an index that is known to be small; otherwise count the keys and salt the hot.
@@ -111,8 +113,9 @@ def salted_lookup(
     hot = hot_keys(digested(facts if census is None else census), "_digest")
     if not hot:
         return lookup(facts, index, on, how)
-    joined = salted_join(digested(facts), digested(index), ["_digest", *keys], spread_by, hot, how)
-    return joined.drop("_digest")
+    return salted_join(
+        digested(facts), digested(index), ["_digest", *keys], how, spread_by=spread_by, hot=hot
+    ).drop("_digest")
 
 
 def _as_list(on: str | list[str]) -> list[str]:

@@ -11,14 +11,14 @@ from tonearm.sources.folders import Folder
 from tonearm.sources.tables import read_table
 from tonearm.sources.topics import FolderTopic
 from tonearm.sources.warehouse import Warehouse
-from tonearm.workspace import new_folder, unique_name
+from tonearm.workspace import new_database, new_folder
 
 DATABASE_URL_SETTING = "spark.tonearm.database.url"
 
 
 def new_store(spark: SparkSession) -> CatalogStore:
     """A catalog that doesn't exist yet."""
-    return CatalogStore(spark, unique_name("catalog"), new_folder(spark, "catalog"))
+    return CatalogStore(spark, *new_database(spark, "catalog"))
 
 
 def working_copy(spark: SparkSession, data_dir: str, *tables: str) -> CatalogStore:
@@ -32,7 +32,7 @@ def working_copy(spark: SparkSession, data_dir: str, *tables: str) -> CatalogSto
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """A warehouse that doesn't exist yet."""
-    return Warehouse(spark, unique_name("warehouse"), new_folder(spark, "warehouse"))
+    return Warehouse(spark, *new_database(spark, "warehouse"))
 
 
 def new_topic(spark: SparkSession) -> FolderTopic:

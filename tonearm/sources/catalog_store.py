@@ -26,6 +26,7 @@ class CatalogStore:
         """Create the database and whichever of its tables are absent."""
         declare_database(self.spark, self.database, self.location)
         for name in Catalog._fields:
+            Folder(self.spark, self._path(name)).create()
             full_name = table_name(self.database, name)
             declare_table(self.spark, full_name, schemas.TABLES[name], self._path(name), "parquet")
 

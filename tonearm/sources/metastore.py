@@ -1,5 +1,6 @@
 """Declaring databases and tables in Spark's catalog, so that plain SQL can query them."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -35,13 +36,17 @@ def declare_table(
     file_format: str,
     options: Mapping[str, object] | None = None,
 ) -> None:
-    """Declare an external table over a folder, unless it exists, and forget its cached files."""
+    """Declare an external table over a folder. If it is declared already, forget its old files."""
     folder = Folder(spark, path)
-    folder.create()
+    if spark.catalog.tableExists(name):
+        declared = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+        if str(Folder(spark, declared["location"])) != str(folder):
+            raise ValueError(f"The table {name} already lies at {declared['location']}.")
+        spark.catalog.refreshTable(name)
+        return
     listed = ", ".join(f"{key} {_literal(value)}" for key, value in (options or {}).items())
     clause = f"OPTIONS ({listed})" if listed else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) "
         f"USING {file_format} {clause} LOCATION {_literal(folder)}"
     )
-    spark.catalog.refreshTable(name)

@@ -6,8 +6,9 @@ Sheer volume is no sign: an office or a mobile carrier puts many people behind o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.operators.skew import lookup
+from tonearm.operators.skew import salted_lookup
 from tonearm.traffic.access_log import count_status, route
+from tonearm.workspace import materialize
 
 # Words in the agents of crawlers and scripts; crawlers also tend to give a link to their owner.
 _AUTOMATED_AGENT = r"(?i)bot\b|crawl|spider|scrape|headless|^(?:curl|wget|python|java)|\+https?://"
@@ -78,5 +79,5 @@ def flag_crawlers(parsed: DataFrame) -> DataFrame:
 
 def without_crawlers(parsed: DataFrame) -> DataFrame:
     """The parsed lines of all addresses that `flag_crawlers` lets pass."""
-    crawlers = flag_crawlers(parsed).where("is_crawler").select("ip")
-    return lookup(parsed.where("parsed"), crawlers, "ip", "left_anti")
+    crawlers = materialize(flag_crawlers(parsed).where("is_crawler").select("ip"), "crawlers")
+    return salted_lookup(parsed.where("parsed"), crawlers, "ip", "left_anti", spread_by="ingest_ts")

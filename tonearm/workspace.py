@@ -17,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RUN_NAME = f"tonearm-{uuid.uuid4().hex}"
 _used_run_folders: set[str] = set()
+_used_databases: set[str] = set()
 
 
 @cache
@@ -33,8 +34,7 @@ def _run_folder(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/{_RUN_NAME}"
 
 
-def unique_name(label: str) -> str:
-    """A name that no other run uses, fit for a folder or a database."""
+def _unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
@@ -42,7 +42,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     """The path of a fresh scratch folder."""
     run_folder = _run_folder(spark)
     _used_run_folders.add(run_folder)
-    return f"{run_folder}/{unique_name(label)}"
+    return f"{run_folder}/{_unique_name(label)}"
+
+
+def new_database(spark: SparkSession, label: str) -> tuple[str, str]:
+    """The name and the location for a fresh scratch database."""
+    name = _unique_name(label)
+    _used_databases.add(name)
+    return name, new_folder(spark, label)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -58,7 +65,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def release(spark: SparkSession) -> None:
-    """Remove the scratch folders that this process made. No result may be read afterwards."""
+    """Remove the scratch space that this process made. No result may be read afterwards."""
+    while _used_databases:
+        spark.sql(f"DROP DATABASE IF EXISTS {_used_databases.pop()} CASCADE")
     while _used_run_folders:
         scratch = Folder(spark, _used_run_folders.pop())
         scratch.file_system.delete(scratch.location, True)
