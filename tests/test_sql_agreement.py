@@ -1,6 +1,10 @@
-"""Every query that has a statement in SQL returns exactly what that statement does."""
+"""Every query that has a statement in SQL returns exactly what that statement does.
+
+Each runs on the sample tables as they are, and on the odd tables as if those were large.
+"""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -14,18 +18,27 @@ def stated_queries():
         queries = import_module(f"tonearm.{package}.queries")
         for name, query in inspect.getmembers(queries, inspect.isfunction):
             if sql := getattr(statements, name.upper(), None):
-                yield pytest.param(query, sql, id=name)
+                yield name, (query, sql)
+
+
+STATED = dict(stated_queries())
 
 
-each_query = pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
+def comparisons(request, spark):
+    """The selected queries' comparisons, run side by side because each leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
 
+    def compare(query, sql):
+        assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
-@each_query
-def test_on_sample_tables(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sql, sample_dir)
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    with settings(spark, AS_IF_LARGE if request.param == "odd_dir" else {}):
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(compare, *STATED[name]) for name in names}
 
 
-@each_query
-def test_on_odd_tables_treated_as_large(spark, odd_dir, query, sql):
-    with settings(spark, AS_IF_LARGE):
-        assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
