@@ -23,6 +23,7 @@ def tonearm(spark, tmp_path, capsys):
 def test_from_a_delivery_to_reports_and_artist_pages(tonearm, tmp_path):
     track = {"id": 1, "artists": "Zoë; Bo", "track_name": "Rain", "track_genre": "polka"}
     write_files(tmp_path, {"tracks.csv": delivery_text([track])})
+    assert "track_genre" in tonearm("audit-delivery @tracks.csv")
     assert "polka" in tonearm("delivery-to-report @tracks.csv @catalog @warehouse @reports")
     assert "Zoë" in tonearm("search @catalog ZOE")
     assert "Rain" in tonearm("artist @catalog bo")
@@ -37,6 +38,8 @@ def test_from_uploads_to_the_listening_report(tonearm, tmp_path):
     tonearm("ingest-history @uploads @topic @ingest")
     assert "speaker" in tonearm("listening-report @topic @out")
     assert "Rain" in tonearm("latest-plays @topic @out")
+    tonearm("follow-listening @topic @live")
+    assert any("speaker" in part.read_text() for part in tmp_path.glob("live/report/*.json"))
 
 
 def test_from_rotated_logs_to_the_monitor(tonearm, tmp_path):
@@ -47,6 +50,35 @@ def test_from_rotated_logs_to_the_monitor(tonearm, tmp_path):
     assert "2025-03-01 10:00:00" in tonearm("follow-error-rates @logs @errors")
 
 
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("home-page {data} @out", "totals"),
+        ("upsert-popularity @tracks.csv {data} @out", "popularity"),
+        ("scan-legacy-export @export @warehouse @out --warehouse-name old", "legacy_tracks"),
+        ("count-history @uploads @out", "file_counts"),
+        ("preview-logs @archive @out --days 2025-03-01", "previews"),
+        ("replay-plays {data} @out", "replay"),
+        ("decode-topic {data}/play_messages.parquet @out", "rejects"),
+        ("publish-usage {data} @out/topic @out", "topic"),
+        ("follow-distinct-plays {data} @out", "plays"),
+        ("follow-genre-days {data} @out", "genre_days"),
+        ("follow-sessions {data} @out", "sessions"),
+        ("follow-trending {data} @out", "rankings"),
+    ],
+)
+def test_command_writes_its_table(tonearm, tmp_path, odd_dir, command, written):
+    inputs = {
+        "tracks.csv": delivery_text([{"id": 1, "popularity": 5}]),
+        "export/part-0": "0.5\tAlbum\n",
+        "uploads/Streaming_History_Audio_0.json": "[]",
+        "archive/2025-03-01/access.1.log": LOG_LINE,
+    }
+    write_files(tmp_path, inputs)
+    tonearm(command.format(data=odd_dir))
+    assert list((tmp_path / "out" / written).rglob("part-*"))
+
+
 @pytest.mark.parametrize(("arguments", "status"), [("query --help", 0), ("query nothing here", 2)])
 def test_usage_lists_the_queries(capsys, arguments, status):
     with pytest.raises(SystemExit) as stopped:

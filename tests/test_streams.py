@@ -17,7 +17,7 @@ from tests.support import assert_matches_sql, rows, settings, stopping_after
 from tonearm.plans.listening import uploads_to_report
 from tonearm.sources.file_streams import BATCH_BYTES_SETTING
 from tonearm.sources.folders import Folder
-from tonearm.sources.log_archive import LogArchive
+from tonearm.sources.log_archive import LogArchive, stream_log_lines
 from tonearm.sources.tables import read_table, read_tables, stream_table
 from tonearm.sources.topics import FolderTopic
 from tonearm.streaming import duckdb_sql, history, logs, plays, requests, totals
@@ -154,6 +154,20 @@ def test_log_archive_is_complete_after_a_stop_between_two_files(
     assert max(rows(archive.files(), "size_bytes")) <= (2000,)
 
 
+def test_a_running_archiver_starts_new_files_with_each_interval(spark, tmp_path, out):
+    archive = LogArchive(spark, f"{out}/archive")
+    lines = stream_log_lines(spark, write_files(tmp_path / "logs", {"access.log.1": "first\n"}))
+    running = logs.archive_lines(lines, archive, out, interval="1 second")
+    try:
+        running.processAllAvailable()
+        write_files(tmp_path, {"access.log": "second\n"})
+        (tmp_path / "access.log").rename(tmp_path / "logs" / "access.log.2")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows(archive.files(), "content") == [(b"first\n",), (b"second\n",)]
+
+
 def test_uploads_are_published_once_and_in_order_and_reach_the_reports(spark, tmp_path, out):
     def upload(folder, number, content):
         name = f"{folder}/Streaming_History_Audio_{number}.json"

@@ -13,6 +13,8 @@ from tonearm.operators.skew import salted_lookup
 from tonearm.sources.tables import Catalog
 from tonearm.workspace import materialize
 
+_SHARED_TRACK = ("id", "track_id", "track_name", "popularity")
+
 
 def _credits(catalog: Catalog) -> DataFrame:
     return credited_tracks(catalog).select("id", "artist_id").toDF("group", "node")
@@ -34,10 +36,11 @@ def _name_groups(artists: DataFrame, label: str) -> DataFrame:
 def collaborations(catalog: Catalog) -> DataFrame:
     """Each pair of artists who share a track: how often, and their most popular one."""
     shared = shared_groups(_credits(catalog)).select("group", "node")
+    tracks = catalog.tracks.select(F.col("id").alias("group"), *_SHARED_TRACK)
+    credits = salted_lookup(shared, tracks, "group", spread_by="node")
     pairs = (
-        meet_in_chunks(shared, shared.withColumnRenamed("node", "other"))
+        meet_in_chunks(credits, shared.withColumnRenamed("node", "other"))
         .where(F.col("node") < F.col("other"))
-        .join(catalog.tracks, F.col("group") == F.col("id"))
         .groupBy(F.col("node").alias("artist_id"), F.col("other").alias("other_artist_id"))
         .agg(
             F.count("*").alias("shared_rows"),

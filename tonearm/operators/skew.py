@@ -78,9 +78,8 @@ def salted_join(
 
     ``hot`` lists values of the first join column. Their index rows are copied to every task.
     """
-    hot = [value for value in hot if value is not None]
     if not hot:
-        return lookup(facts, index, on, how)
+        return facts.join(index, on, how)
     keys = _as_list(on)
     width = _SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
     salts = F.when(F.col(keys[0]).isin(hot), width).otherwise(1)
@@ -112,7 +111,7 @@ def salted_lookup(
 
     hot = hot_keys(digested(facts if census is None else census), "_digest")
     if not hot:
-        return lookup(facts, index, on, how)
+        return facts.join(index, on, how)
     return salted_join(
         digested(facts), digested(index), ["_digest", *keys], how, spread_by=spread_by, hot=hot
     ).drop("_digest")

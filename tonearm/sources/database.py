@@ -61,8 +61,8 @@ class Database:
     def insert(self, table: str, rows: DataFrame) -> None:
         """Insert rows in batches, with one transaction for each connection's range of keys."""
         keys = schemas.PRIMARY_KEYS[table]
-        ranges = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-        writer = ranges.write.options(batchsize=INSERT_BATCH_ROWS, numPartitions=self.connections)
+        ranges = rows.repartitionByRange(self.connections, *keys).sortWithinPartitions(*keys)
+        writer = ranges.write.option("batchsize", INSERT_BATCH_ROWS)
         writer.jdbc(self.url, table, mode="append", properties=dict(self.properties))
 
     def table(self, table: str) -> DataFrame:
