@@ -6,6 +6,7 @@ from tests.support import catalog_of, frame, rows
 from tonearm import schemas
 from tonearm.artists import pages, search
 from tonearm.catalog import reports
+from tonearm.catalog.cleaning import clean_delivery
 from tonearm.catalog.duplicates import duplicate_groups
 from tonearm.catalog.integrity import check_constraints
 from tonearm.plans.loading import load_delivery
@@ -30,6 +31,12 @@ def catalog(spark):
     return store.read()
 
 
+def test_a_delivery_may_have_its_own_missing_markers(spark):
+    cells = {"track_name": "NA", "album_name": "?", "popularity": "-999", "tempo": "-999"}
+    cleaned = clean_delivery(frame(spark, schemas.RAW_CATALOG, [cells]), markers=["?", "-999"])
+    assert rows(cleaned, *cells) == [("NA", None, None, None)]
+
+
 def test_every_spelling_of_a_name_keeps_its_link(catalog):
     links = catalog.track_artists.join(catalog.artists, "artist_id")
     expected = [("Ana", 0), ("Ana", 1), ("Ana", 2), ("Ana", 3), ("Bo", 0), ("Bo", 4)]

@@ -1,5 +1,6 @@
 """Typing delivered cells and old export lines so that no bad value stops a load."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -47,6 +48,10 @@ _CEILINGS = {
 _VERDICTS = ("missing", "unreadable", "out_of_range", "accepted")
 
 
+def _present(cell: Column, markers: Sequence[str]) -> Column:
+    return F.when(~cell.isin(*markers), cell) if markers else cell
+
+
 def _is_word(cell: Column, words: str) -> Column:
     return cell.rlike(rf"(?i)^\p{{IsWhite_Space}}*+(?:{words})\p{{IsWhite_Space}}*+\z")
 
@@ -62,19 +67,20 @@ def clean_delivery(raw: DataFrame, markers: Sequence[str] = MISSING_MARKERS) ->
     Missing and unreadable cells become null. Integers are truncated toward zero, and ``explicit``
     is true only for the word "true". Ranges are not checked; `audit_delivery` does that.
     """
-    missing = F.lit(list(markers))
-
-    def present(cell: Column) -> Column:
-        return F.when(~F.array_contains(missing, cell), cell)
-
     cells = raw.select("line_no", "id", *schemas.DELIVERY_CELLS).withColumns(
         {
-            **{name: present(F.col(name)) for name in _TEXT_CELLS},
-            "explicit": _is_word(present(F.col("explicit")), "true"),
+            **{name: _present(F.col(name), markers) for name in _TEXT_CELLS},
+            "explicit": _is_word(_present(F.col("explicit"), markers), "true"),
         }
     )
-    cells = convert_columns(cells, schemas.INT_MEASURES, lambda cell: truncated_int(present(cell)))
-    return convert_columns(cells, schemas.FLOAT_MEASURES, lambda cell: finite_float(present(cell)))
+    # Most markers are unreadable as numbers anyway; only ones like -999 need to be looked for.
+    numeric = [marker for marker in markers if re.fullmatch(r"[\s\d.eE+-]+", marker)]
+    cells = convert_columns(
+        cells, schemas.INT_MEASURES, lambda cell: truncated_int(_present(cell, numeric))
+    )
+    return convert_columns(
+        cells, schemas.FLOAT_MEASURES, lambda cell: finite_float(_present(cell, numeric))
+    )
 
 
 def audit_delivery(raw: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
@@ -89,7 +95,7 @@ def audit_delivery(raw: DataFrame, markers: Sequence[str] = MISSING_MARKERS) ->
     )
     ceiling = F.map_from_arrays(F.lit(list(_CEILINGS)), F.lit(list(_CEILINGS.values())))[column]
     verdict = (
-        F.when(cell.isNull() | cell.isin(*markers), "missing")
+        F.when(_present(cell, markers).isNull(), "missing")
         .when(size.isNull(), "unreadable")
         .when(ceiling.isNotNull() & ~size.between(0, ceiling), "out_of_range")
         .otherwise("accepted")
