@@ -28,8 +28,13 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     The list is short enough to be a literal in a filter. A key that is not on it either stays
     within that setting or holds less than one in `MAX_HOT_KEYS` of the rows.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    crowded = rows.groupBy(key).count().where(F.col("count") > threshold)
+    return hot_among(rows.groupBy(key).count(), key)
+
+
+def hot_among(counts: DataFrame, key: str) -> list:
+    """The `hot_keys` of a table whose ``count`` of rows for each key is already known."""
+    threshold = int(counts.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    crowded = counts.where(F.col("count") > threshold)
     return [row[key] for row in crowded.orderBy(F.desc("count"), key).take(MAX_HOT_KEYS)]
 
 

@@ -1,7 +1,8 @@
 """The Spark session of the command line, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,6 +32,19 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+@contextmanager
+def unless_set(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a setting a value for a while, unless the session has its own."""
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for steps whose work far exceeds the size of their input."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

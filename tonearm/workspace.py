@@ -6,11 +6,13 @@ a local session may leave that setting out; it then gets a temporary folder.
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonearm.session import is_local
+from tonearm.session import is_local, unless_set
 from tonearm.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -18,6 +20,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RUN_NAME = f"tonearm-{uuid.uuid4().hex}"
 _used_run_folders: set[str] = set()
 _used_databases: set[str] = set()
+_passing_folders: ContextVar[list[str]] = ContextVar("passing_folders")
+
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @cache
@@ -60,14 +65,39 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
+    _passing_folders.get([]).append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def condense(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``build`` returns, and give back all other disk space that it took.
+
+    The tables that it materializes on the way are removed at the end, and each step's shuffle
+    files as soon as its table is written. A chain of jobs then needs the space of the largest.
+    """
+    passing: list[str] = []
+    outer = _passing_folders.set(passing)
+    try:
+        with unless_set(spark, _DROP_SHUFFLE_FILES, "true"):
+            try:
+                rows = build()
+            finally:
+                _passing_folders.reset(outer)
+            return materialize(rows, label)
+    finally:
+        for path in passing:
+            _remove(spark, path)
+
+
 def release(spark: SparkSession) -> None:
     """Remove the scratch space that this process made. No result may be read afterwards."""
     while _used_databases:
         spark.sql(f"DROP DATABASE IF EXISTS {_used_databases.pop()} CASCADE")
     while _used_run_folders:
-        scratch = Folder(spark, _used_run_folders.pop())
-        scratch.file_system.delete(scratch.location, True)
+        _remove(spark, _used_run_folders.pop())
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    scratch = Folder(spark, own_folder)
+    scratch.file_system.delete(scratch.location, True)
