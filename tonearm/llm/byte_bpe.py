@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.llm.batches import limit_batch_bytes, text_function
-from tonearm.llm.pieces import PIECE, Memo, chunks_of
+from tonearm.llm.pieces import Memo, chunks_of, pieces_of
 from tonearm.llm.prefix_table import PrefixEncoder
 from tonearm.llm.vocabulary import read_ranks
 from tonearm.llm.words import flat_bytes, offsets_of
@@ -102,7 +102,7 @@ class _Encoder:
         return PrefixEncoder(self._ranks.value)
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
-        pieces = PIECE.findall(chunk.decode())
+        pieces = pieces_of(chunk.decode())
         if len(pieces) == 1:
             return array("i", self._prefix_encoder.encode(chunk)).tobytes()
         # Taken alone, a piece is a chunk of one piece.

@@ -55,9 +55,9 @@ class Matching:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, how: Matching = Matching()) -> DataFrame:
     """The ``doc_id`` of each ``text`` that holds benchmark items, and its ``matches`` by ``item_id``.
 
-    Each comes with its highest ``similarity`` and the ``first_word`` (from 0) of the earliest
-    place that reaches it. Words are runs of letters and digits in any case. A shingle that ``n``
-    items have weighs ``1 / n`` in them, so that a shared instruction alone makes no match.
+    Each comes with the ``similarity`` and the ``first_word`` (from 0) of the best place that was
+    verified, or of the earliest among equals. Words are runs of letters and digits in any case. A
+    shingle that ``n`` items have weighs ``1 / n`` in them, so a shared instruction makes no match.
 
     A null or empty text has no matches, and texts of any length are searched whole. An item with
     a null text or fewer words than a shingle matches nothing. Repeated items and documents count

@@ -4,6 +4,7 @@ Most of a corpus is the same few words over and over. So a block of texts is fir
 operations, into chunks that no piece reaches across; only distinct chunks are looked at in Python.
 """
 
+import re
 from collections.abc import Callable, Hashable
 from typing import NamedTuple
 
@@ -13,8 +14,21 @@ import regex
 
 from tonearm.llm.words import WHITE_SPACE, flat_bytes, is_among
 
+# The letters and digits that came after Unicode 16. The tokenizer libraries don't know them yet.
+_NEWER_CHARACTERS = """
+558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = "".join(re.sub(r"\w+", lambda code: chr(int(code[0], 16)), _NEWER_CHARACTERS).split())
+
 # Contractions, letters, digits, other signs and white space, as the GPT-2 family splits text.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{0}]+| ?[{1}]+| ?[^\s{0}{1}]+|\s+(?!\S)|\s+"
+_ASCII_PIECE = re.compile(_PIECE.format("a-zA-Z", "0-9"), re.ASCII)
+_ANY_PIECE = regex.compile(_PIECE.format(*(rf"[\p{{{c}}}--[{_NEWER}]]" for c in "LN")), regex.V1)
 
 _LAST_BYTES_OF_SPACES = bytes({chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace()})
 
@@ -27,6 +41,10 @@ class Chunks(NamedTuple):
     bounds: np.ndarray
 
 
+def pieces_of(text: str) -> list[str]:
+    return (_ASCII_PIECE if text.isascii() else _ANY_PIECE).findall(text)
+
+
 def chunks_of(texts: pa.Array) -> Chunks:
     """Cut before white space that follows something else, where every piece ends. Null is empty."""
     data, offsets = flat_bytes(texts.fill_null(""))

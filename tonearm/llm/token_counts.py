@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.llm.batches import text_function
-from tonearm.llm.pieces import PIECE, Memo, chunks_of
+from tonearm.llm.pieces import Memo, chunks_of, pieces_of
 from tonearm.llm.vocabulary import read_merges
 from tonearm.llm.words import offsets_of
 
@@ -83,5 +83,5 @@ class _Counter:
 
     def _count_chunk(self, chunk: bytes) -> int:
         parts = self._special.split(chunk.decode())
-        counts = [self._pieces[piece] for part in parts for piece in PIECE.findall(part)]
+        counts = [self._pieces[piece] for part in parts for piece in pieces_of(part)]
         return sum(counts) + len(parts) - 1
