@@ -1,5 +1,6 @@
 """Listing, previewing and compacting the log archive. All log lines here are made up."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -7,7 +8,6 @@ import pytest
 from tests.files import write_files
 from tests.support import rows
 from tonearm.plans import logs
-from tonearm.sources import log_archive
 from tonearm.sources.log_archive import LogArchive
 from tonearm.traffic.archive import previews
 
@@ -42,7 +42,7 @@ def test_preview_ends_at_the_byte_limit_or_at_the_true_tail(spark, tmp_path):
     assert rows(previews(files, None, 2), "position", "line") == [(1, "4🌙"), (2, "5")]
 
 
-def test_compaction_keeps_every_byte_of_every_line_and_can_be_rerun(spark, tmp_path, monkeypatch):
+def test_compaction_keeps_every_byte_of_every_line_and_can_be_rerun(spark, tmp_path):
     def lines_in(root):
         texts = ((path.parent.name[-10:], path.read_bytes()) for path in root.glob("*/[!._]*"))
         return Counter(
@@ -52,11 +52,10 @@ def test_compaction_keeps_every_byte_of_every_line_and_can_be_rerun(spark, tmp_p
             for line in text.removesuffix(b"\n").split(b"\n")
         )
 
-    monkeypatch.setattr(log_archive, "_SPLIT_FROM_BYTES", 500)
     files = {f"2025-03-01/{number}.log": f"{LINE}\n" * number for number in range(25)}
     files["2025-03-02/a.tmp"] = b"\xef\xbb\xbfa\r\n\n\xff\xfe\nunfinished"
     files["2025-03-03/empty"] = ""
-    source = LogArchive(spark, write_files(tmp_path / "source", files))
+    source = LogArchive(spark, write_files(tmp_path / "source", files), split_bytes=500)
     target = LogArchive(spark, str(tmp_path / "target"), max_file_bytes=4000)
     logs.compact(source, target)
     assert rows(logs.compact(source, target, ["2025-03-02", "2025-03-03"])) == [
@@ -68,6 +67,21 @@ def test_compaction_keeps_every_byte_of_every_line_and_can_be_rerun(spark, tmp_p
     assert len(sizes) == 6 and max(sizes) <= 4000
 
 
+@pytest.mark.parametrize("split_bytes", [1, 7, 10_000])
+def test_lines_are_the_same_however_a_file_is_split(spark, tmp_path, split_bytes):
+    lines = [b"\xef\xbb\xbfmarked", b"", b"crlf\r", b"\xff", b"x" * 40, b"", b"unfinished"]
+    root = write_files(tmp_path, {"2025-03-01/a": b"\n".join(lines)})
+    found = LogArchive(spark, root, split_bytes=split_bytes).lines().selectExpr("binary(line)")
+    assert rows(found) == sorted(zip(lines))
+
+
+def test_a_preview_reads_only_the_start_of_a_huge_file(spark, tmp_path):
+    root = write_files(tmp_path, {"2025-03-01/a": "x\n" * 2048})
+    # The rest is a hole, which takes no space on disk but would not fit a binary value.
+    os.truncate(tmp_path / "2025-03-01/a", 3 * 1024**3)
+    assert rows(previews(LogArchive(spark, root).files()), "line") == [("x",)] * 20
+
+
 def test_compaction_never_writes_into_its_source(spark, tmp_path):
     with pytest.raises(ValueError, match="apart"):
         logs.compact(LogArchive(spark, str(tmp_path)), LogArchive(spark, f"file:{tmp_path}/"))

@@ -33,6 +33,11 @@ def log_time_utc(text: Column) -> Column:
     return F.when(text.rlike(_LOG_TIME), local - offset)
 
 
+def epoch() -> Column:
+    """The start of 1970."""
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
 def seconds(count: int) -> Column:
     """An interval that can be added to a time."""
     return F.make_dt_interval(secs=F.lit(count))
@@ -45,5 +50,4 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def time_slot(time: Column, width_seconds: int) -> Column:
     """The number of the fixed-width slot of time that holds the given moment."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.floor(F.floor(seconds_between(epoch, time)).cast("bigint") / width_seconds)
+    return F.floor(F.floor(seconds_between(epoch(), time)).cast("bigint") / width_seconds)

@@ -1,30 +1,26 @@
 """Uploaded history files, each of which should hold one JSON array of play events."""
 
-import re
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm import schemas
+from tonearm.functions.json_source import source_elements
 from tonearm.functions.strict_json import array_elements
 from tonearm.functions.text import file_name
 from tonearm.listening.messages import decode_messages
 from tonearm.operators.columns import with_computed
 from tonearm.operators.skew import salted_lookup
 from tonearm.sources.history import HISTORY_FILE_PATTERN
+from tonearm.sources.whole_files import name_fits
 from tonearm.workspace import materialize
 
-_HISTORY_FILE_NAME = "(?s)^" + ".*".join(map(re.escape, HISTORY_FILE_PATTERN.split("*"))) + r"\z"
 _INSPECTED = schemas.subset(schemas.PLAYS, ["ts", schemas.ARTIST_FIELD, "ms_played"])
 
 
-def _elements() -> Column:
-    return array_elements(F.try_validate_utf8(F.col("content").cast("string")))
-
-
 def file_counts(files: DataFrame) -> DataFrame:
     """Each file's number of ``events``, which is null unless the file is ``readable``."""
-    return with_computed(files, "events", F.array_size(_elements()).cast("bigint")).select(
+    events = F.array_size(source_elements("content")).cast("bigint")
+    return with_computed(files, "events", events).select(
         "file_path",
         file_name("file_path").alias("file_name"),
         F.col("events").isNotNull().alias("readable"),
@@ -33,11 +29,11 @@ def file_counts(files: DataFrame) -> DataFrame:
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """One row per element, in order, with its ``position`` and its JSON text as ``payload``.
+    """One row per element, in order, with its ``position`` and its own text as ``payload``.
 
     A file that has no elements, or that isn't ``readable``, gives one row without a position.
     """
-    return with_computed(files, "elements", _elements()).select(
+    return with_computed(files, "elements", source_elements("content")).select(
         "file_path",
         "size_bytes",
         F.col("elements").isNotNull().alias("readable"),
@@ -51,8 +47,9 @@ def repeated_uploads(files: DataFrame) -> DataFrame:
     ``files`` also needs ``modified_at``. Spacing and escapes don't matter, but order does. Only a
     digest of each file is shuffled, never its events.
     """
-    named = files.where(file_name("file_path").rlike(_HISTORY_FILE_NAME))
-    digests = with_computed(named, "elements", _elements()).select(
+    named = files.where(name_fits("file_path", HISTORY_FILE_PATTERN))
+    rewritten = array_elements(F.try_validate_utf8(F.col("content").cast("string")))
+    digests = with_computed(named, "elements", rewritten).select(
         "file_path",
         "modified_at",
         F.array_size("elements").cast("bigint").alias("events"),

@@ -8,6 +8,7 @@ from tonearm.sources.log_archive import LogArchive
 from tonearm.sources.tables import export_json
 from tonearm.traffic.access_log import parse_lines
 from tonearm.traffic.archive import file_listing, previews
+from tonearm.workspace import materialize
 
 LISTED_DAYS = 5
 
@@ -15,15 +16,15 @@ LISTED_DAYS = 5
 def export_listing(archive: LogArchive, out: str, days: int = LISTED_DAYS) -> DataFrame:
     """Export the files of the newest days as ``<out>/files``. Older folders aren't even listed."""
     newest = archive.days()[:days]
-    return export_json(file_listing(archive.files(newest), newest), out, "files")
+    listed = materialize(archive.files(newest).drop("location", "content"), "log_files")
+    return export_json(file_listing(listed, newest), out, "files")
 
 
 def export_monitor_feed(archive: LogArchive, out: str, days: int = LISTED_DAYS) -> DataFrame:
     """Export the parsed preview of the listing's first file as ``<out>/feed``."""
-    listed = archive.files(archive.days()[:days]).select("log_date", "file_name")
-    first = listed.orderBy(F.desc("log_date"), "file_name").first()
-    shown = archive.files([first.log_date], first.file_name) if first else archive.files([])
-    return export_json(parse_lines(previews(shown)), out, "feed")
+    listed = archive.files(archive.days()[:days]).drop("content")
+    first = listed.orderBy(F.desc("log_date"), "file_name").limit(1)
+    return export_json(parse_lines(previews(first)), out, "feed")
 
 
 def compact(source: LogArchive, target: LogArchive, days: list[str] | None = None) -> DataFrame:
@@ -36,11 +37,8 @@ def compact(source: LogArchive, target: LogArchive, days: list[str] | None = Non
     if roots[1].startswith(roots[0]):
         raise ValueError("The compacted archive must lie apart from the one that it is made from.")
 
-    before = (
-        source.files(days)
-        .groupBy("log_date")
-        .agg(F.count("*").alias("files_before"), F.sum("size_bytes").alias("bytes_before"))
-    )
+    sizes = F.count("*").alias("files_before"), F.sum("size_bytes").alias("bytes_before")
+    before = materialize(source.files(days).groupBy("log_date").agg(*sizes), "days")
     day_bytes = dict(before.select("log_date", "bytes_before").collect())
     target.replace_days(source.lines(days), day_bytes)
 

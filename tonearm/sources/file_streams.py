@@ -1,6 +1,6 @@
 """What all streams of files have in common."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 BATCH_BYTES_SETTING = "spark.tonearm.bytesPerBatch"
@@ -18,6 +18,16 @@ def limit_listing_tasks(spark: SparkSession) -> None:
         spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that a stream takes into one batch."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+
+
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one batch per trigger, for jobs that look for their new files themselves."""
+    return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+
+
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader that works off a backlog in batches of bounded size, and skips no file as too old.
 
@@ -25,5 +35,4 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     that are a week older than the newest.
     """
     limit_listing_tasks(spark)
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes(spark), maxFileAge="36500d")

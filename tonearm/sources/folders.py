@@ -49,21 +49,6 @@ class Folder:
 
     def subfolders(self) -> list[str]:
         """The sorted names of the folders directly inside, without those that Spark hides."""
-        return self._names(folders=True)
-
-    def files(self) -> list[str]:
-        """The sorted names of the files directly inside, without those that Spark hides."""
-        return self._names(folders=False)
-
-    def move(self, name: str, target: "Folder", new_name: str) -> None:
-        """Move a file to another folder, under a name that must still be free there."""
-        target.create()
-        origin = self._new_path(self.location, name)
-        destination = self._new_path(target.location, new_name)
-        if target.holds(new_name) or not self.file_system.rename(origin, destination):
-            raise OSError(f"Could not move {self}/{name} to {target}/{new_name}.")
-
-    def _names(self, folders: bool) -> list[str]:
         entries = self.file_system.listStatus(self.location) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries if entry.isDirectory() == folders)
+        names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
         return sorted(name for name in names if not name.startswith(("_", ".")))

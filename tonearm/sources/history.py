@@ -2,20 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonearm.sources.whole_files import FileSet, stream_files
+from tonearm.session import shuffle_partitions
+from tonearm.sources.whole_files import content, list_files, name_fits
+from tonearm.workspace import materialize
 
 # The name of an export's audio history files. Its video history and notes are not read.
 HISTORY_FILE_PATTERN = "Streaming_History_Audio_*.json"
 
 
-def find_history_files(spark: SparkSession, uploads: str) -> FileSet:
-    """The history files below a folder. Finding none is an error: the path is probably wrong."""
-    files = FileSet(spark, uploads, HISTORY_FILE_PATTERN)
-    if not files:
+def list_history_files(spark: SparkSession, uploads: str) -> DataFrame:
+    """The history files below a folder, whatever their own folders are called."""
+    return list_files(spark, uploads).where(name_fits("file_path", HISTORY_FILE_PATTERN))
+
+
+def require_any(listed: DataFrame, uploads: str) -> None:
+    """Finding no history file is an error: the path is probably wrong."""
+    if listed.isEmpty():
         raise FileNotFoundError(f"No file below {uploads} is named {HISTORY_FILE_PATTERN}.")
-    return files
 
 
-def stream_history_files(spark: SparkSession, uploads: str) -> DataFrame:
-    """One row for each non-empty history file that arrives. It must be complete when it appears."""
-    return stream_files(spark, uploads, HISTORY_FILE_PATTERN)
+def with_content(listed: DataFrame) -> DataFrame:
+    """Add each file's ``content``. The list is small beside the files, so it is spread out first."""
+    spread = listed.repartition(shuffle_partitions(listed.sparkSession), "location")
+    return spread.sortWithinPartitions("location").withColumn("content", content())
+
+
+def read_history_files(spark: SparkSession, uploads: str) -> DataFrame:
+    """The ``file_path``, ``size_bytes`` and ``content`` of the history files, of which one must exist."""
+    listed = materialize(list_history_files(spark, uploads), "history_files")
+    require_any(listed, uploads)
+    return with_content(listed)

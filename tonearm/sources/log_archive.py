@@ -10,16 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonearm.functions.text import file_name
+from tonearm.functions.times import epoch
 from tonearm.operators.packing import pack_lines
 from tonearm.sources.file_streams import file_stream
-from tonearm.sources.folders import Folder, escape_glob
+from tonearm.sources.folders import Folder
 from tonearm.sources.staging import stage_once
-from tonearm.sources.whole_files import FileSet, relative_path
+from tonearm.sources.whole_files import SPLIT_BYTES, content, list_files, move_all, with_lines
 
 MAX_FILE_BYTES = 5 * 1024 * 1024
 
 _DAY_PREFIX = "log_date="
-_SPLIT_FROM_BYTES = 32 * 1024 * 1024
 
 
 def stream_log_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,64 +27,49 @@ def stream_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     Spark reads a file only once, so files must be complete when they appear in the folder.
     """
-    now = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(
+    now = epoch() + F.make_dt_interval(
         secs=F.unix_micros(F.current_timestamp()).cast("decimal(18, 0)") / 1_000_000
     )
     lines = file_stream(spark).text(folder, lineSep="\n")
     return lines.select(now.alias("ingest_ts"), F.col("value").alias("line"))
 
 
-def _day_of(file_path: Column | str) -> Column:
-    return F.regexp_extract(file_path, f"^(?:{_DAY_PREFIX})?([^/]*)", 1)
-
-
-def _split_lines(files: DataFrame) -> DataFrame:
-    """Cut each ``value`` at line feeds. Going through Latin-1 preserves bytes that aren't UTF-8."""
-    text = F.regexp_replace(F.decode(F.col("value").cast("binary"), "ISO-8859-1"), r"\n\z", "")
-    pieces = files.select("log_date", F.explode(F.split(text, "\n")).alias("line"))
-    return pieces.withColumn("line", F.encode("line", "ISO-8859-1").cast("string"))
-
-
 @dataclass(frozen=True)
 class LogArchive:
-    """An archive at ``root`` whose new files hold at most ``max_file_bytes``."""
+    """An archive at ``root`` whose new files hold at most ``max_file_bytes``.
+
+    Its lines are read ``split_bytes`` at a time.
+    """
 
     spark: SparkSession
     root: str
     max_file_bytes: int = MAX_FILE_BYTES
+    split_bytes: int = SPLIT_BYTES
 
     def days(self) -> list[str]:
         """The days that have a folder, newest first."""
         names = Folder(self.spark, self.root).subfolders()
         return sorted({name.removeprefix(_DAY_PREFIX) for name in names}, reverse=True)
 
-    def files(self, days: list[str] | None = None, name: str | None = None) -> DataFrame:
-        """``log_date``, ``file_name``, ``size_bytes`` and binary ``content`` of each file.
+    def files(self, days: list[str] | None = None) -> DataFrame:
+        """``log_date``, ``file_name``, ``size_bytes``, ``location`` and ``content`` of each file.
 
-        Given ``days`` or a ``name``, no other folder is listed and no other file is touched.
+        Given ``days``, no other folder is listed. A file is opened only if its content is used.
+        Names that start with a dot or an underscore are Spark's own markers and checksums.
         """
-        pattern = "*" if name is None else escape_glob(name)
-        files = FileSet(self.spark, self.root, pattern, self._folders(days)).rows()
-        return files.select(
-            _day_of("file_path").alias("log_date"),
+        files = list_files(self.spark, self.root, self._folders(days))
+        return files.where(~F.col("file_path").rlike("/[._]")).select(
+            F.regexp_extract("file_path", f"^(?:{_DAY_PREFIX})?([^/]*)", 1).alias("log_date"),
             file_name("file_path").alias("file_name"),
             "size_bytes",
-            "content",
+            "location",
+            content().alias("content"),
         )
 
     def lines(self, days: list[str] | None = None) -> DataFrame:
-        """``log_date`` and ``line`` of each line.
-
-        Spark's line reader drops a U+FEFF that opens a file. So it is used only for files that are
-        large enough to be split between tasks; the others are cut up byte for byte.
-        """
-        folders = [escape_glob(f"{self.root}/{name}") for name in self._folders(days)]
-        read = partial(self.spark.read.text, folders, recursiveFileLookup=True, lineSep="\n")
-        day = _day_of(relative_path("_metadata.file_path", Folder(self.spark, self.root)))
-        is_large = F.col("_metadata.file_size") > _SPLIT_FROM_BYTES
-        large = read(wholetext=False).where(is_large).select(day, "value")
-        small = read(wholetext=True).where(~is_large).select(day.alias("log_date"), "value")
-        return _split_lines(small).union(large)
+        """``log_date`` and the exact bytes of each ``line``."""
+        files = self.files(days).drop("file_name", "content")
+        return with_lines(files, self.split_bytes).select("log_date", "line")
 
     def replace_days(self, lines: DataFrame, day_bytes: dict[str, int]) -> None:
         """Write lines in place of what their days held. Other days are left alone."""
@@ -93,16 +78,14 @@ class LogArchive:
     def add_batch(self, lines: DataFrame, day_bytes: dict[str, int], batch_name: str) -> None:
         """Add lines as new files, exactly once however often the latest batch is repeated.
 
-        The files are completed in a hidden folder and then moved to their days. A repeat finds
-        the completed batch and only moves the files that are still there.
+        The files are completed in a hidden folder and then moved to their days by the executors.
+        A repeat finds the completed batch and only moves the files that are still there.
         """
         write = partial(self._write, lines, day_bytes, "static")
-        staged = stage_once(self.spark, self.root, batch_name, write)
-        for day in Folder(self.spark, staged).subfolders():
-            source, target = (Folder(self.spark, f"{root}/{day}") for root in (staged, self.root))
-            for name in source.files():
-                part = name.removeprefix("part-").removesuffix(".txt")
-                source.move(name, target, f"access.{batch_name}.{part}.log")
+        staged = LogArchive(self.spark, stage_once(self.spark, self.root, batch_name, write))
+        day = F.concat(F.lit(f"{Folder(self.spark, self.root)}/{_DAY_PREFIX}"), "log_date")
+        name = F.regexp_replace("file_name", r"^part-(.*)\.txt$", f"access.{batch_name}.$1.log")
+        move_all(staged.files().withColumn("target", F.concat_ws("/", day, name)))
 
     def _write(self, lines: DataFrame, day_bytes: dict[str, int], scope: str, path: str) -> None:
         files = pack_lines(lines, "log_date", day_bytes, self.max_file_bytes)

@@ -1,9 +1,12 @@
-"""Reaching files from within a task, for what Spark's readers can't do: byte ranges and moves."""
+"""Reaching files from within a task, for what Spark can't do there: list, read ranges and move."""
 
 import sys
+from collections.abc import Iterator
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
 
 # Tasks carry these functions with them, so executors need not have the package installed.
@@ -11,9 +14,79 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Arrow's names for the file systems that Hadoop calls otherwise.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_ENTRY = pa.schema({"location": pa.string(), "size_bytes": pa.int64()})
+_BATCH_BYTES = 8 * 1024**2
+_LOOK_AHEAD_BYTES = 16 * 1024
 
 
 def locate(path: str) -> tuple[FileSystem, str]:
     """The file system and the place in it of a fully qualified, unescaped Hadoop path."""
     scheme, _, place = path.partition(":")
     return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(place, '/:@')}")
+
+
+def open_file(path: str) -> pa.NativeFile:
+    file_system, place = locate(path)
+    return file_system.open_input_file(place)
+
+
+def list_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Put the entries of each folder in its place. A folder is a ``location`` without a size."""
+    for batch in batches:
+        yield batch.filter(batch["size_bytes"].is_valid()).cast(_ENTRY)
+        for folder in batch["location"].filter(batch["size_bytes"].is_null()).to_pylist():
+            file_system, place = locate(folder)
+            selector = FileSelector(place, allow_not_found=True, recursive=recursive)
+            entries = [e for e in file_system.get_file_info(selector) if e.is_file or not recursive]
+            locations = [folder + entry.path.removeprefix(place) for entry in entries]
+            yield pa.record_batch([locations, [entry.size for entry in entries]], schema=_ENTRY)
+
+
+def read_starts(batches: Iterator[pa.Array], max_bytes: int | None) -> Iterator[pa.Array]:
+    """The first bytes of the file at each location, or all of them, in batches of bounded size."""
+    for locations in batches:
+        contents, held = [], 0
+        for location in locations.to_pylist():
+            if held > _BATCH_BYTES:
+                yield pa.array(contents, pa.binary())
+                contents, held = [], 0
+            with open_file(location) as file:
+                contents.append(file.read(max_bytes))
+            held += len(contents[-1])
+        yield pa.array(contents, pa.binary())
+
+
+def read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The exact bytes of the ``lines`` that begin from ``start`` to ``end`` of each ``location``."""
+    for batch in batches:
+        for row, split in enumerate(batch.select(["location", "start", "end"]).to_pylist()):
+            with open_file(split["location"]) as file:
+                start, end = (_next_line(file, split[side]) for side in ("start", "end"))
+                text = file.read_at(end - start, start) if start < end else None
+            if text:
+                lines = pc.split_pattern(pa.array([text.removesuffix(b"\n")]), b"\n")
+                yield batch.slice(row, 1).append_column("lines", lines)
+
+
+def move_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move each ``location`` to its ``target``, unless an earlier attempt of the task has."""
+    for batch in batches:
+        for location, target in zip(batch["location"].to_pylist(), batch["target"].to_pylist()):
+            (file_system, origin), (_, destination) = locate(location), locate(target)
+            is_there, has_arrived = (e.is_file for e in file_system.get_file_info([origin, destination]))
+            if is_there == has_arrived:
+                raise OSError(f"Could not move {location} to {target}.")
+            if is_there:
+                file_system.create_dir(destination.rpartition("/")[0])
+                file_system.move(origin, destination)
+        yield batch.select(["target"])
+
+
+def _next_line(file: pa.NativeFile, offset: int) -> int:
+    """The first offset from the given one on at which a line begins, or else the file's size."""
+    while 0 < offset < file.size():
+        ahead = file.read_at(_LOOK_AHEAD_BYTES, offset - 1)
+        if b"\n" in ahead:
+            return offset + ahead.index(b"\n")
+        offset += len(ahead)
+    return min(offset, file.size())

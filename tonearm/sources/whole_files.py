@@ -1,20 +1,25 @@
-"""Files as rows: ``file_path`` below a root folder, ``size_bytes`` and binary ``content``.
+"""Files as rows. Executors list and read them, so no list of files is ever held in one place.
 
-As everywhere in Spark, files and folders whose names start with a dot or an underscore are hidden.
+Spark's own file index would leave out empty files, and every folder whose name starts with a dot
+or an underscore.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonearm.sources.file_streams import file_stream, limit_listing_tasks
-from tonearm.sources.folders import Folder, escape_glob
+from tonearm.functions.text import file_name
+from tonearm.session import shuffle_partitions
+from tonearm.sources.folders import Folder
+from tonearm.sources.task_files import list_folders, move_files, read_lines, read_starts
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_SCHEME = "^[^/]*/+"
+SPLIT_BYTES = 32 * 1024**2
+
+_ENTRY = "location string, size_bytes long"
 
 
 def decode_uri(uri: Column | str) -> Column:
@@ -22,62 +27,55 @@ def decode_uri(uri: Column | str) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def relative_path(uri: Column | str, root: Folder) -> Column:
-    """The path of a file below a root folder, from the URI that Spark reports for it."""
-    prefix = re.sub(_SCHEME, "", str(root)).rstrip("/")
-    return F.substr(F.regexp_replace(decode_uri(uri), _SCHEME, ""), F.lit(len(prefix) + 2))
+def name_fits(path: Column | str, pattern: str) -> Column:
+    """Whether a path's last step fits a pattern in which ``*`` is any run of characters."""
+    return file_name(path).rlike("(?s)^" + ".*".join(map(re.escape, pattern.split("*"))) + r"\z")
+
+
+def list_files(
+    spark: SparkSession, root: str, subfolders: Sequence[str] | None = None
+) -> DataFrame:
+    """The ``file_path`` below a root, ``size_bytes`` and ``location`` of the files at any depth.
+
+    The entries of the root, or of the given subfolders, are dealt over the tasks, which list the
+    rest. The folders are listed anew for every action.
+    """
+    root = str(Folder(spark, root))
+    folders = [root] if subfolders is None else [f"{root}/{name}" for name in subfolders]
+    tasks = shuffle_partitions(spark)
+    folder = F.get(F.lit(folders).cast("array<string>"), F.col("id").cast("int"))
+    entries = (
+        spark.range(len(folders), numPartitions=min(len(folders), tasks) or 1)
+        .select(folder.alias("location"), F.lit(None).cast("long").alias("size_bytes"))
+        .mapInArrow(partial(list_folders, recursive=False), _ENTRY)
+        .repartition(tasks, "location")
+        .mapInArrow(partial(list_folders, recursive=True), _ENTRY)
+    )
+    below_root = F.substr("location", F.lit(len(root) + 2))
+    return entries.select(below_root.alias("file_path"), "size_bytes", "location")
+
 
+def content(max_bytes: int | None = None) -> Column:
+    """The bytes of the file at ``location``. With a limit, no more than those are read."""
 
-def _as_rows(scan: DataFrame, root: Folder) -> DataFrame:
-    return scan.select(
-        relative_path("_metadata.file_path", root).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        "content",
-    )
+    def read(locations: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return read_starts(locations, max_bytes)
+
+    return F.arrow_udf(read, "binary")("location")
+
+
+def with_lines(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Each file once for every ``line`` in it, byte for byte. A large file is read by many tasks."""
+    starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(split_bytes)))
+    splits = files.where(F.col("size_bytes") > 0).withColumn("start", starts)
+    splits = splits.withColumn("end", F.col("start") + split_bytes)
+    spread = splits.repartition(shuffle_partitions(files.sparkSession), "location", "start")
+    schema = splits.withColumn("lines", F.lit(None).cast("array<binary>")).schema
+    lines = F.explode(F.col("lines").cast("array<string>")).alias("line")
+    return spread.mapInArrow(read_lines, schema).select(*files.columns, lines)
 
 
-class FileSet:
-    """The files at any depth below a root, or below some of its subfolders, that fit a pattern."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        name_pattern: str = "*",
-        subfolders: Sequence[str] | None = None,
-    ):
-        limit_listing_tasks(spark)
-        self._spark = spark
-        self._root = Folder(spark, root)
-        folders = [root] if subfolders is None else [f"{root}/{name}" for name in subfolders]
-        self._scan = (
-            spark.read.format("binaryFile")
-            .options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
-            .load([escape_glob(folder) for folder in folders])
-        )
-        # One call for the whole list; inputFiles() in Python would fetch the names one by one.
-        join = spark._jvm.org.apache.hadoop.util.StringUtils.join
-        self._uris = join("\r\n", self._scan._jdf.inputFiles()).split()
-
-    def __len__(self) -> int:
-        return len(self._uris)
-
-    def rows(self) -> DataFrame:
-        """One row per file. A file is opened only if its ``content`` is used."""
-        return _as_rows(self._scan, self._root).unionByName(self.empty_files())
-
-    def empty_files(self) -> DataFrame:
-        """The files of no bytes, which Spark lists but leaves out of every scan."""
-        listed = self._spark.createDataFrame(pa.table({"uri": pa.array(self._uris, pa.string())}))
-        return (
-            listed.select(relative_path("uri", self._root).alias("file_path"))
-            .join(_as_rows(self._scan, self._root), "file_path", "left_anti")
-            .withColumns({"size_bytes": F.lit(0).cast("bigint"), "content": F.lit(b"")})
-        )
-
-
-def stream_files(spark: SparkSession, root: str, name_pattern: str) -> DataFrame:
-    """Follow a root folder: one row for each non-empty file that arrives at any depth."""
-    reader = file_stream(spark).format("binaryFile").schema(_BINARY_FILE)
-    scan = reader.load(root, recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    return _as_rows(scan, Folder(spark, root))
+def move_all(files: DataFrame) -> None:
+    """Have the executors move the file at each ``location`` to its ``target``, which must be free."""
+    moved = files.select("location", "target").mapInArrow(move_files, "target string")
+    moved.write.format("noop").mode("append").save()

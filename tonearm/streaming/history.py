@@ -9,8 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tonearm.listening.history import split_files
 from tonearm.session import in_parallel
-from tonearm.sources.history import find_history_files, stream_history_files
-from tonearm.sources.tables import read_batches, store_table, write_batch
+from tonearm.sources.file_streams import batch_bytes, ticks
+from tonearm.sources.history import list_history_files, require_any, with_content
+from tonearm.sources.staging import stage_once
+from tonearm.sources.tables import read_batches, write_batch
 from tonearm.sources.topics import Topic
 from tonearm.streaming.batches import cached, run_batches
 
@@ -26,11 +28,24 @@ def ingest_history(
 ) -> StreamingQuery:
     """Publish every element of every history file unchanged and in order, each file once.
 
-    A file that isn't one valid JSON array publishes nothing and is noted in `rejected_files`. Spark
-    doesn't pass files of no bytes to a stream, so those are noted whenever the job starts.
+    A file must be complete when it appears. If it isn't one valid JSON array, it publishes nothing
+    and is noted in `rejected_files`. With every trigger the executors list the uploads and take
+    away those that are noted already. Spark's file source would keep all their names in one
+    process, and would skip empty files and folders like ``_dj_bob``.
     """
-    empty = find_history_files(spark, uploads).empty_files()
-    store_table(empty.select(*_REJECTED.names), f"{out}/rejected_files", "empty")
+    require_any(list_history_files(spark, uploads), uploads)
+
+    def note_arrivals(target: str) -> None:
+        handled = ingested_files(spark, out).drop("events").union(rejected_files(spark, out))
+        with cached(list_history_files(spark, uploads).join(handled, "file_path", "anti")) as new:
+            lots = (new.agg(F.sum("size_bytes")).first()[0] or 0) // batch_bytes(spark) + 1
+            dealt = new.withColumn("lot", F.pmod(F.xxhash64("file_path"), F.lit(lots)))
+            dealt.write.parquet(target, mode="overwrite")
+
+    def take_arrivals(tick: DataFrame, batch_name: str) -> None:
+        arrivals = spark.read.parquet(stage_once(spark, out, batch_name, note_arrivals))
+        for (lot,) in sorted(arrivals.select("lot").distinct().collect()):
+            publish(with_content(arrivals.where(F.col("lot") == lot)), f"{batch_name}-{lot}")
 
     def publish(files: DataFrame, batch_name: str) -> None:
         with cached(split_files(files)) as elements:
@@ -45,7 +60,7 @@ def ingest_history(
                 partial(write_batch, rejected, f"{out}/rejected_files", batch_name),
             )
 
-    return run_batches(stream_history_files(spark, uploads), out, publish, interval)
+    return run_batches(ticks(spark), out, take_arrivals, interval)
 
 
 def ingested_files(spark: SparkSession, out: str) -> DataFrame:

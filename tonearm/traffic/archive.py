@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tonearm.functions.display import size_label
 from tonearm.functions.text import strip
 from tonearm.operators.ranking import rank_all
+from tonearm.sources.whole_files import content
 
 # A preview shows the last lines within the opening bytes of a file.
 PREVIEW_BYTES = 4096
@@ -26,16 +27,21 @@ def file_listing(files: DataFrame, days: list[str]) -> DataFrame:
     )
 
 
+def stored_lines(files: DataFrame) -> DataFrame:
+    """Each ``line`` of files that are kept as text in a table. A final line feed starts no line."""
+    lines = F.split(F.regexp_replace("content", r"\n\z", ""), "\n")
+    return files.where(F.col("content") != "").select(F.explode(lines).alias("line"))
+
+
 def previews(
     files: DataFrame, max_bytes: int | None = PREVIEW_BYTES, lines: int = PREVIEW_LINES
 ) -> DataFrame:
     """The last lines within each file's first ``max_bytes``; without that limit, its true tail.
 
     The last line may be cut short, and a character cut in two becomes U+FFFD. A blank file gives
-    one empty line.
+    one empty line. Only the bytes within the limit are read.
     """
-    shown = F.col("content") if max_bytes is None else F.substring("content", 1, max_bytes)
-    text = strip(F.make_valid_utf8(shown.cast("string")))
+    text = strip(F.make_valid_utf8(content(max_bytes).cast("string")))
     closing = F.split(F.substring_index(text, "\n", -lines), "\n")
     kept = files.select("log_date", "file_name", F.posexplode(closing).alias("position", "line"))
     return kept.withColumn("position", F.col("position") + 1)
