@@ -27,7 +27,7 @@ from tonearm.llm.warc_records import BLANK_LINE, GZIP_WINDOW, ArchiveRange
 from tonearm.operators.skew import salted_lookup
 from tonearm.session import shuffle_partitions
 from tonearm.sources.folders import Folder, escape_glob
-from tonearm.sources.task_files import locate
+from tonearm.sources.task_files import locate, open_file
 from tonearm.workspace import materialize
 
 SPLIT_BYTES = 8 * 1024**2
@@ -202,8 +202,7 @@ def _write_archive(
 
 def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, ArchiveRange]]:
     for row in (row for batch in batches for row in batch.to_pylist()):
-        file_system, place = locate(row["file"])
-        with file_system.open_input_file(place) as file:
+        with open_file(row["file"]) as file:
             yield row["file"], ArchiveRange(file, row["start"], row["end"])
 
 
