@@ -14,9 +14,9 @@ def write_files(root: Path, contents: dict[str, str | bytes]) -> str:
     return str(root)
 
 
-def delivery_text(records: list[dict]) -> str:
+def delivery_text(records: list[dict], ending: str = "\n") -> str:
     """A track CSV with an unnamed id column, and the other columns in an order of its own."""
     names, text = sorted(DELIVERY_CELLS), io.StringIO()
     cells = ([record.get(name) for name in ("id", *names)] for record in records)
-    csv.writer(text, lineterminator="\n").writerows([["", *names], *cells])
+    csv.writer(text, lineterminator=ending).writerows([["", *names], *cells])
     return text.getvalue()

@@ -92,6 +92,23 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession):
+    """Gather the final physical plan of every action that runs within, those of scratch tables too."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList()
+
+    spark.range(1).collect()
+    before = executions().last().executionId()
+    yield plans
+    for number in range(before + 1, executions().last().executionId() + 1):
+        plan = store.execution(number).get().physicalPlanDescription()
+        plans.append(plan.split("== Initial Plan ==")[0])
+
+
 def evaluate(spark: SparkSession, function, values: list, kind: str = "string") -> list:
     """What a column function makes of each value."""
     given = frame(spark, f"place int, value {kind}", enumerate(values))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, rows
 from tonearm import schemas
 from tonearm.sources.tables import read_table
-from tonearm.traffic.access_log import parse_lines
+from tonearm.traffic.access_log import parse_lines, route_traffic
 from tonearm.traffic.crawlers import flag_crawlers, without_crawlers
 
 BROWSER = "Browser/1.0"
@@ -29,6 +29,7 @@ def parsed(spark):
         *visit("honest", 1, agent="Gatherer/2 (+http://crawl.example/)"),
         *visit("disguised", 20, referer="-"),
         *visit("scanner", 10, target="/admin/login", status=404),
+        *visit("curious", 1, target="/admin", status=404),
         *visit("hammer", 200, 0.1),
         (datetime(2025, 3, 1), "garbled"),
     ]
@@ -38,6 +39,7 @@ def parsed(spark):
 def test_each_kind_of_automation_is_flagged_with_its_reasons(parsed):
     assert rows(flag_crawlers(parsed), "ip", "is_crawler", "reasons") == [
         ("bookmark", False, ""),
+        ("curious", False, ""),
         ("disguised", True, "no_referer"),
         ("hammer", True, "bursts"),
         ("honest", True, "declared_agent"),
@@ -49,7 +51,25 @@ def test_each_kind_of_automation_is_flagged_with_its_reasons(parsed):
 
 def test_people_keep_all_their_lines(parsed):
     kept = without_crawlers(parsed).groupBy("ip").count()
-    assert rows(kept) == [("bookmark", 2), ("office", 250), ("reader", 20)]
+    assert rows(kept) == [("bookmark", 2), ("curious", 1), ("office", 250), ("reader", 20)]
+
+
+def test_human_traffic_counts_only_those_lines(parsed):
+    assert [row[1:] for row in rows(route_traffic(without_crawlers(parsed)))] == [
+        ("/", 272, 3, 272, 0, 0),
+        ("/admin", 1, 1, 0, 1, 0),
+    ]
+
+
+def test_flags_agree_with_the_latest_verdicts_of_the_operators(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    reviews = spark.read.parquet(f"{data_dir}/client_reviews.parquet").dropna()
+    verdicts = reviews.groupBy("client_ip").agg(F.max_by("automated", "review_id"))
+    clients = flag_crawlers(parse_lines(read_table(spark, data_dir, "access_log")))
+    pairs = rows(clients.join(verdicts.toDF("ip", "automated"), "ip"), "is_crawler", "automated")
+    flagged, automated = map(sum, zip(*pairs))
+    assert pairs.count((True, True)) >= 0.85 * flagged
+    assert pairs.count((True, True)) >= 0.7 * automated > 0
 
 
 def test_sample_crawlers_are_still_found_when_they_pose_as_browsers(spark, data_root):

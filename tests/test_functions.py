@@ -10,6 +10,7 @@ import pytest
 from tests.support import evaluate, frame, rows
 from tonearm import schemas
 from tonearm.functions import display, numbers, text, times
+from tonearm.functions.json_source import source_elements
 from tonearm.functions.strict_json import array_elements
 from tonearm.listening.messages import decode_messages
 
@@ -50,6 +51,13 @@ def test_integers_truncate_and_must_fit(spark):
     check(spark, numbers.truncated_int, readable | dict.fromkeys(broken))
 
 
+def test_integers_are_not_rounded_before_they_are_truncated(spark):
+    nines = "9" * 20
+    cases = {f"0.{nines}": 0, f"2147483647.{nines}": 2**31 - 1, f"-2147483648.{nines}": -(2**31)}
+    cases |= {f"{nines}e-19": 9, "0.0012E+4": 12, f"0e{nines}": 0, f"5e-{nines}": 0, "007.": 7}
+    check(spark, numbers.truncated_int, cases | {"-2147483649.0": None, "1e10": None})
+
+
 def test_floats_must_be_finite(spark):
     cases = {" 0.5": 0.5, "25E-2": 0.25, "1e-60": 0.0, "1e39": None, "Infinity": None, "1f": None}
     check(spark, numbers.finite_float, cases)
@@ -128,6 +136,8 @@ def strict_load(source: str, kind: type):
 def test_objects_decode_exactly_when_a_strict_parser_accepts_them(spark):
     original = '{"ts":"12","platform":7,"ms_played":15,"x":{"y":["a\\n",1]},"skipped":true}'
     payloads = [*damaged(original, 1500), '{"ts":1,"ts":"last"}', '{"_seal":1,"_error":"x"}']
+    payloads += [f'{{"ts":"x","skipped":true,"ms_played":{odd}}}' for odd in ('{"a":1,"a":2}', "1e999")]
+    payloads.append('{"ts":{"a":1,"a":2},"skipped":[{"a":1,"a":2}],"ms_played":5}')
     kinds = {"string": str, "long": int, "boolean": bool}
 
     def expected(payload):
@@ -140,9 +150,10 @@ def test_objects_decode_exactly_when_a_strict_parser_accepts_them(spark):
     assert rows(decoded) == [expected(payload) for payload in sorted(payloads)]
 
 
-def test_array_elements_equal_those_of_a_strict_parser(spark):
+@pytest.mark.parametrize("elements_of", [array_elements, source_elements])
+def test_array_elements_equal_those_of_a_strict_parser(spark, elements_of):
     sources = damaged('[{"a":null,"b":["c"]},"\\"{}",1.5,null,[],""]', 1000)
     sources += damaged("[{},{}]", 300)
-    for source, elements in zip(sources, evaluate(spark, array_elements, sources)):
+    for source, elements in zip(sources, evaluate(spark, elements_of, sources)):
         found = elements and [json.loads(element) for element in elements]
         assert found == strict_load(source, list), source

@@ -12,6 +12,7 @@ MS_PER_HOUR = 3_600_000
 
 _INTEGER = r"[+-]?\d++"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_PARTS = r"([+-]?)(\d*)\.?(\d*)[eE]?(.*)"
 _ANY_SPACE = r"\p{IsWhite_Space}"
 
 
@@ -27,8 +28,25 @@ def finite_float(text: Column | str, padding: str = _ANY_SPACE) -> Column:
 
 
 def truncated_int(text: Column | str) -> Column:
-    """A decimal truncated toward zero; null if it is unreadable or doesn't fit 32 bits."""
-    return _number(text, _DECIMAL, _ANY_SPACE).try_cast("double").try_cast("int")
+    """A decimal truncated toward zero; null if it is unreadable or doesn't fit 32 bits.
+
+    The digits are cut as text, since a double would round 0.99999999999999999999 up first.
+    """
+
+    def truncated(number: Column) -> Column:
+        is_whole = F.btrim(number, F.lit("+-0123456789")) == ""
+        return F.when(is_whole, number).otherwise(_whole_part(number)).try_cast("int")
+
+    return let(_number(text, _DECIMAL, _ANY_SPACE), truncated)
+
+
+def _whole_part(number: Column) -> Column:
+    """The sign and the digits before the point, once the exponent has moved it. Eleven at most."""
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _PARTS, n) for n in (1, 2, 3, 4))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    places = F.length(digits) - F.length(fraction) + F.zeroifnull(exponent.try_cast("double"))
+    kept = F.greatest(F.least(places, F.lit(11)), F.lit(0)).cast("int")
+    return F.concat(sign, F.lit("0"), F.rpad(digits, kept, "0"))
 
 
 def whole_number(text: Column | str, padding: str = _ANY_SPACE) -> Column:

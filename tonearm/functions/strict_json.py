@@ -48,13 +48,25 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
 
     Read the fields of the result with `typed_field`.
     """
-    untyped = T.StructType().add(_SEAL, T.StringType())
-    for field in schema:
-        is_text = isinstance(field.dataType, T.StringType)
-        untyped.add(field.name, T.StringType() if is_text else T.VariantType())
     digest = F.xxhash64(text).cast("string")
     seal = F.concat(F.lit(f'{{"{_SEAL}":"'), digest, F.lit('"}'))
-    return _unsealed(_sealed(text, seal, untyped), digest, lambda found: found[_SEAL])
+    not_text = [field.name for field in schema if not isinstance(field.dataType, T.StringType)]
+
+    def parse(variants: list[str]) -> Column:
+        untyped = T.StructType()
+        for name in (_SEAL, *schema.names):
+            untyped.add(name, T.VariantType() if name in variants else T.StringType())
+        return _unsealed(_sealed(text, seal, untyped), digest, lambda found: found[_SEAL])
+
+    # A variant refuses some valid JSON, such as repeated keys. That must cost only its own field.
+    field_by_field = parse([])
+    for name in not_text:
+        field_by_field = field_by_field.withField(name, _variant(text, name))
+    return F.coalesce(parse(not_text), field_by_field)
+
+
+def _variant(text: Column, name: str) -> Column:
+    return F.from_json(text, T.StructType().add(name, T.VariantType()))[name]
 
 
 def typed_field(parsed: Column, text: Column, field: T.StructField) -> Column:
@@ -64,13 +76,13 @@ def typed_field(parsed: Column, text: Column, field: T.StructField) -> Column:
     if not isinstance(field.dataType, T.StringType):
         return F.when(F.schema_of_variant(value) == expected, value.try_cast(field.dataType))
     # Variants are slow to build, so text is read as one only where its type is in doubt.
-    exact = F.from_json(text, T.StructType().add(field.name, T.VariantType()))[field.name]
+    exact = _variant(text, field.name)
     doubtful = value.rlike(_NO_STRING)
     return F.when(doubtful, F.when(F.schema_of_variant(exact) == expected, value)).otherwise(value)
 
 
 def array_elements(text: Column) -> Column:
-    """The JSON text of each element, or null unless the text is one valid JSON array."""
+    """Each element in a uniform spelling, or null unless the text is one valid JSON array."""
     digest = F.xxhash64(text).cast("string")
     seal = F.concat(F.lit('["'), digest, F.lit('"]'))
     parsed = _sealed(text, seal, T.ArrayType(T.StringType()))

@@ -4,7 +4,7 @@ Rankings compare raw milliseconds and round afterwards. To get all results from
 events, use `tonearm.listening.report`.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonearm.functions.numbers import hours
@@ -20,8 +20,13 @@ TOP_PLATFORMS = 8
 _CHART_LABEL_LENGTH = 30
 
 
+def _milliseconds() -> Column:
+    """A decimal, because uploads can claim play times that would overflow a bigint sum."""
+    return F.col("ms_played").cast("decimal(28, 0)")
+
+
 def _by_time(plays: DataFrame, label: str, k: int) -> DataFrame:
-    times = plays.groupBy(label).agg(F.sum("ms_played").alias("ms"))
+    times = plays.groupBy(label).agg(F.sum(_milliseconds()).alias("ms"))
     top = top_k(times, [F.desc("ms"), label], k)
     return top.select("rank", label, hours(F.col("ms")).alias("hours"))
 
@@ -32,7 +37,7 @@ def _by_count(plays: DataFrame, label: str, measure: str, k: int) -> DataFrame:
 
 def totals(events: DataFrame) -> DataFrame:
     """The number of all events, and the hours of those that are music."""
-    music_ms = F.zeroifnull(F.sum(F.when(is_music(), F.col("ms_played"))))
+    music_ms = F.zeroifnull(F.sum(F.when(is_music(), _milliseconds())))
     return events.select(F.count("*").alias("total_events"), hours(music_ms).alias("total_hours"))
 
 
@@ -51,8 +56,8 @@ def top_tracks(events: DataFrame, k: int = TOP_TRACKS) -> DataFrame:
 
 def hours_by_year(events: DataFrame) -> DataFrame:
     """The hours of music in each year that has any, oldest first."""
-    years = timed_plays(events).groupBy("play_year").agg(hours(F.sum("ms_played")).alias("hours"))
-    return years.orderBy("play_year")
+    years = timed_plays(events).groupBy("play_year")
+    return years.agg(hours(F.sum(_milliseconds())).alias("hours")).orderBy("play_year")
 
 
 def plays_by_hour(events: DataFrame) -> DataFrame:

@@ -26,9 +26,10 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     and stay text. ``line_no`` gives the order of delivery. It is taken from a column of that name
     if there is one, and otherwise counts the records through the parts in name order.
 
-    Since cells may span lines, one task reads each file. Deliver a large catalog in parts.
+    Since cells may span lines, one task reads each file. Deliver a large catalog in parts,
+    which must all end their records in the same way.
     """
-    reader = spark.read.options(**CSV_DIALECT)
+    reader = spark.read.options(**CSV_DIALECT, lineSep=_record_ending(spark, path))
     first, *named = reader.csv(path).columns
     absent = [name for name in schemas.DELIVERY_CELLS if name not in named]
     if absent:
@@ -44,6 +45,14 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("line_no", whole_number("_key").alias("id"), *schemas.DELIVERY_CELLS)
 
 
+def _record_ending(spark: SparkSession, path: str) -> str:
+    """What ends the header. Left to find that out, Spark would also rewrite it within cells."""
+    for (line,) in spark.read.text(path, lineSep="\n").take(1):
+        if "\r" in line:
+            return "\r" if "\r" in line[:-1] else "\r\n"
+    return "\n"
+
+
 def _number_records(cells: DataFrame, named: list[str]) -> DataFrame:
     located = cells.select("*", "_metadata.file_path", F.monotonically_increasing_id())
     ranked = rank_large_groups(located.toDF("_key", *named, "_file", "_row"), ["_file", "_row"])

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.functions.text import decode_form_value, non_empty, strip
+from tonearm.functions.text import decode_form_value, strip
 from tonearm.functions.times import log_time_utc, seconds_between
 from tonearm.operators.columns import with_computed
 
@@ -11,8 +11,21 @@ from tonearm.operators.columns import with_computed
 LINE_PATTERN = r'^(\S+).*\[(.+?)\]\s+"(\S+ \S+).*?" (\d+)'
 _FIELDS = ("ip", "time_text", "request", "status")
 
-# Matches every line in full, with empty groups if it doesn't fit. (?d) lets only \n stop a dot.
-_WHOLE_LINE = rf"(?d)^(?:{LINE_PATTERN})?(?s:.*)"
+# That pattern can backtrack cubically, so its match is found in steps of linear time. These cut a
+# line back to before its last status, its last request, and the bracket that then opens the time.
+# (?d) lets only \n stop a dot.
+_CUTS = (r'(?d)^(.*)" \d', r'(?d)^(.*).\]\s++"\S++ \S', r"(?d)^(\S.*)\[")
+# With a line feed in place of that bracket, nothing is left to backtrack over.
+_MARKED_LINE = r'(?d)^(\S++).*+\n(.+?)\]\s++"(\S++ \S+).*?" (\d++)(?s:.*)'
+
+# A whole, undamaged line. Every group ends at a character that it can't hold, so none backtracks.
+REQUEST_PATTERN = (
+    r'(\S+) - (\S+) \[([^\]]+)\] "([^\s"]+) ([^\s"]+) ([^\s"]+)" '
+    r'(\d{3}) (\d{1,18}) "([^"]*)" "([^"]*)"'
+)
+REQUEST_FIELDS = (
+    "client_ip remote_user time_text method target protocol status body_bytes referer agent".split()
+)
 
 _SEARCH_REQUEST = "GET /search?"
 
@@ -20,15 +33,17 @@ _SEARCH_REQUEST = "GET /search?"
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``parsed``, ``ip``, ``time_text``, ``request``, ``status`` and ``is_ok`` to each line.
 
-    Lines that don't fit stay, with null fields. Only a 2xx status is OK, so 304 is not. All four
-    fields come from a single match.
+    The fields are the groups of `LINE_PATTERN`. Lines that don't fit stay, with null fields. Only
+    a 2xx status is OK, so 304 is not.
     """
-    # Foreign lines are turned away before the pattern can backtrack through them.
-    plausible = F.col("line").contains("]") & F.col("line").contains('" ')
-    matched = F.regexp_replace("line", _WHOLE_LINE, "$1\n$2\n$3\n$4")
-    groups = F.when(plausible, F.split(matched, "\n"))
-    fields = {name: non_empty(F.col("_groups")[place]) for place, name in enumerate(_FIELDS)}
-    return with_computed(lines, "_groups", groups).select(
+    opening = F.col("line")
+    for cut in _CUTS:
+        opening = F.regexp_extract(opening, cut, 1)
+    marked = F.overlay("line", F.lit("\n"), F.length("_opening") + 1)
+    matched = F.regexp_replace(marked, _MARKED_LINE, "$1\n$2\n$3\n$4")
+    groups = F.when(F.col("_opening") != "", F.split(matched, "\n"))
+    fields = {name: F.col("_groups")[place] for place, name in enumerate(_FIELDS)}
+    return with_computed(with_computed(lines, "_opening", opening), "_groups", groups).select(
         *lines.columns,
         fields["ip"].isNotNull().alias("parsed"),
         *(value.alias(name) for name, value in fields.items()),
@@ -41,6 +56,23 @@ def with_request_time(parsed: DataFrame) -> DataFrame:
     return with_computed(parsed, "requested_at", log_time_utc(F.col("time_text")))
 
 
+def typed_requests(lines: DataFrame) -> DataFrame:
+    """Add all fields of each ``line``, typed. ``requested_at`` is null unless the line is whole.
+
+    A user, referer or agent of ``-`` is null. Other text is neither changed nor decoded.
+    """
+    listed = "\n".join(f"${place + 1}" for place in range(len(REQUEST_FIELDS)))
+    matched = F.regexp_replace("line", rf"^{REQUEST_PATTERN}\z", listed)
+    groups = F.when(~F.col("line").contains("\n"), F.split(matched, "\n"))
+    fields = {name: F.get("_groups", place) for place, name in enumerate(REQUEST_FIELDS)}
+    for name in ("remote_user", "referer", "agent"):
+        fields[name] = F.nullif(fields[name], F.lit("-"))
+    for name, kind in (("status", "int"), ("body_bytes", "bigint")):
+        fields[name] = fields[name].cast(kind)
+    typed = with_computed(lines, "_groups", groups).withColumns(fields)
+    return with_request_time(typed).drop("_groups", "time_text")
+
+
 def log_date() -> Column:
     """The day on which the collector read a line, which may be after the day written in it."""
     return F.col("ingest_ts").cast("date").alias("log_date")

@@ -27,7 +27,7 @@ def _signs() -> dict[str, tuple[Column, float]]:
         "declared_agent": (F.col("declared_share") >= 0.5, 0.95),
         "no_agent": (F.col("no_agent_share") >= 0.9, 0.3),
         "no_referer": (enough & (F.col("no_referer_share") >= 0.95), 0.6),
-        "probing": (F.col("probe_share") >= 0.02, 0.6),
+        "probing": (enough & (F.col("probe_share") >= 0.02), 0.6),
         "mostly_errors": (enough & (F.col("client_error_share") >= 0.5), 0.4),
         "bursts": (F.col("peak_per_minute") >= 120, 0.5),
     }
