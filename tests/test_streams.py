@@ -6,6 +6,8 @@ The odd tables are in random order of time, so every later batch is full of late
 import json
 import os
 from datetime import datetime
+from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,8 +15,10 @@ from pyspark.sql import functions as F
 
 from tests.files import write_files
 from tests.odd_tables import write_table
-from tests.support import assert_matches_sql, rows, settings, stopping_after
+from tests.support import assert_matches_sql, recorded_plans, rows, settings, stopping_after
 from tonearm.plans.listening import uploads_to_report
+from tonearm.schemas import ARTIST_FIELD
+from tonearm.sources import log_archive, whole_files
 from tonearm.sources.file_streams import BATCH_BYTES_SETTING
 from tonearm.sources.folders import Folder
 from tonearm.sources.log_archive import LogArchive, stream_log_lines
@@ -60,7 +64,7 @@ def test_listening_results(spark, odd_dir, out, feed_with_a_stop):
 
 
 def test_distinct_plays(spark, odd_dir, out, feed_with_a_stop):
-    feed_with_a_stop("plays", lambda s: plays.follow_distinct_plays(s, out), (plays, "append_rows"))
+    feed_with_a_stop("plays", lambda s: plays.follow_distinct_plays(s, out), (plays, "write_batch"))
     assert_matches_sql(plays.distinct_plays(spark, out), duckdb_sql.PLAY_DEDUP_STREAM, odd_dir)
 
 
@@ -141,14 +145,20 @@ def test_error_rates(spark, odd_dir, out, feed_with_a_stop):
 
 
 def test_log_archive_is_complete_after_a_stop_between_two_files(
-    spark, odd_dir, out, feed_with_a_stop
+    spark, odd_dir, out, feed_with_a_stop, monkeypatch
 ):
     archive = LogArchive(spark, f"{out}/archive", max_file_bytes=2000)
 
+    def move_three_first(files):
+        for some in (files.limit(3), files):
+            whole_files.move_all(some)
+
+    monkeypatch.setattr(log_archive, "move_all", move_three_first)
+
     def start(stream):
         return logs.archive_lines(stream, archive, out, interval=None)
 
-    feed_with_a_stop("access_log", start, (Folder, "move"))
+    feed_with_a_stop("access_log", start, (whole_files, "move_all"))
     lines = archive.lines().withColumn("log_date", F.to_date("log_date"))
     assert_matches_sql(lines, duckdb_sql.LOG_ARCHIVE_STREAM, odd_dir)
     assert max(rows(archive.files(), "size_bytes")) <= (2000,)
@@ -198,3 +208,43 @@ def test_uploads_are_published_once_and_in_order_and_reach_the_reports(spark, tm
 
     plays.follow_listening(topic.stream(spark), f"{out}/live").awaitTermination()
     assert ("top_artists", "Ana", 1, 1.1) in rows(plays.listening_results(spark, f"{out}/live"))
+
+
+def test_a_backlog_of_uploads_in_any_folder_keeps_every_digit(spark, tmp_path, out):
+    content = '[{"exact": 1700000000000.123456789, "huge": 1e999}]'
+    paths = [f"{folder}/Streaming_History_Audio_0.json" for folder in (".cy", "_dj_bob", "ann")]
+    uploads = write_files(tmp_path / "uploads", dict.fromkeys(paths, content))
+    topic = FolderTopic(f"{out}/topic")
+    with settings(spark, {BATCH_BYTES_SETTING: "10"}):
+        history.ingest_history(spark, uploads, topic, out).awaitTermination()
+    published = rows(topic.read(spark, history.HEADERS), "file_path", "payload")
+    element = {"exact": Decimal("1700000000000.123456789"), "huge": Decimal("1e999")}
+    found = {path: json.loads(payload, parse_float=Decimal) for path, payload in published}
+    assert found == dict.fromkeys(paths, element)
+    assert len(Folder(spark, topic.path).subfolders()) > 1
+
+
+def test_a_small_batch_leaves_most_tallies_alone(spark, tmp_path, out):
+    def deliver(part, numbers):
+        payloads = [{"payload": json.dumps({ARTIST_FIELD: f"{n}", "ms_played": n})} for n in numbers]
+        write_table(tmp_path, "play_messages", payloads, f"{part}.parquet")
+        arriving = stream_table(spark, str(tmp_path), "play_messages")
+        plays.follow_listening(arriving, out).awaitTermination()
+        return set(Path(out).glob("tallies/bucket=*/*.parquet"))
+
+    before, after = deliver(0, range(2_000)), deliver(1, range(1_500, 1_510))
+    # One bucket for each artist, one for their platform and one for the totals.
+    assert 0 < len(before - after) <= 12 and len(before) > 100
+    results = plays.listening_results(spark, out)
+    assert not any("/tallies/" in path for path in results.inputFiles())
+    assert results.where("section = 'top_artists' AND rank = 1").first().label == "1509"
+
+
+def test_repeated_plays_are_recognised_without_reading_the_stored_ones(spark, tmp_path, out):
+    with recorded_plans(spark) as plans:
+        for part in range(2):
+            write_table(tmp_path, "plays", [{"ts": ""}, {}, {"ms_played": part}], f"{part}.parquet")
+            arriving = stream_table(spark, str(tmp_path), "plays")
+            plays.follow_distinct_plays(arriving, out).awaitTermination()
+    assert sum(plan.count("FileScan") for plan in plans) == 2
+    assert plays.distinct_plays(spark, out).count() == 4

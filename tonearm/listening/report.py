@@ -65,6 +65,19 @@ def tally(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def bucket(count: int) -> Column:
+    """A fixed place for a tally: by its label in the rankings, and -1 for the few others."""
+    return F.when(F.col("section").isin(*_RANKED), F.pmod(F.hash("label"), count)).otherwise(-1)
+
+
+def contenders(tallies: DataFrame) -> DataFrame:
+    """Of each ``bucket`` of tallies, the few that `results` could show."""
+    keys, ranked = ["bucket", "section"], F.col("bucket") >= 0
+    order = [F.desc("amount"), "label"]
+    leaders = top_k_per_group(tallies.where(ranked), keys, order, max(_RANKED.values()))
+    return leaders.drop("rank").union(tallies.where(~ranked))
+
+
 def results(tallies: DataFrame) -> DataFrame:
     """The eight results as ``section``, ``label``, ``rank`` and ``value``, from stored tallies."""
     section, amount = F.col("section"), F.col("amount")

@@ -1,9 +1,8 @@
 """Tables that follow the stream of plays: the listening report, distinct plays and genre days."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tonearm.catalog.views import recordings, with_genre
 from tonearm.listening import report
@@ -11,31 +10,42 @@ from tonearm.listening.enrichment import genre_days
 from tonearm.listening.messages import rejected_messages, triage_messages
 from tonearm.listening.plays import timed_plays
 from tonearm.schemas import PLAY_EVENT
-from tonearm.sources.folders import Folder
-from tonearm.sources.tables import append_rows, export_json, read_if_present, write_batch
+from tonearm.session import unless_set
+from tonearm.sources.tables import export_json, read_batches, replace_partitions, write_batch
 from tonearm.streaming.batches import cached, run_batches
 from tonearm.streaming.totals import RunningTotals
 from tonearm.workspace import materialize
 
-_TALLIES = RunningTotals("tallies", "section string, label string", "amount decimal(38, 0)")
+TALLY_BUCKETS = 128
+
+_TALLY = "bucket int, section string, label string", "amount decimal(38, 0)"
+_TALLIES, _CONTENDERS = RunningTotals("tallies", *_TALLY), RunningTotals("contenders", *_TALLY)
 _GENRE_DAYS = RunningTotals(
     "genre_days",
     "play_year int, play_date date, genre_name string",
     "plays bigint, skips bigint, ms_played bigint",
 )
-_STORED_PLAY = StructType([*PLAY_EVENT]).add("month", "string")
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def follow_listening(messages: DataFrame, out: str, interval: str | None = None) -> StreamingQuery:
+def follow_listening(
+    messages: DataFrame, out: str, interval: str | None = None, buckets: int = TALLY_BUCKETS
+) -> StreamingQuery:
     """Keep the eight listening results in ``<out>/report`` current without rereading the topic.
 
+    The tallies lie in ``buckets``, whose number must stay the same for one ``out``. A batch reads
+    and replaces only the buckets that it touches, and the report needs only each one's leaders.
     Messages that can't be decoded go to ``<out>/rejects``.
     """
+    bucket = report.bucket(buckets)
 
     def update(batch: DataFrame, batch_name: str) -> None:
         with cached(batch) as triaged:
             write_batch(rejected_messages(triaged), f"{out}/rejects", batch_name)
-            _TALLIES.add(report.tally(triaged.where("decoded")), out, batch_name)
+            deltas = report.tally(triaged.where("decoded"))
+            touched = _TALLIES.add(deltas.withColumn("bucket", bucket), out, batch_name)
+        replace_partitions(report.contenders(touched), f"{out}/{_CONTENDERS.name}", "bucket")
         export_json(listening_results(batch.sparkSession, out), out, "report")
 
     return run_batches(triage_messages(messages), out, update, interval)
@@ -43,7 +53,7 @@ def follow_listening(messages: DataFrame, out: str, interval: str | None = None)
 
 def listening_results(spark: SparkSession, out: str) -> DataFrame:
     """The results of `follow_listening` so far."""
-    return report.results(_TALLIES.read(spark, out))
+    return report.results(_CONTENDERS.read(spark, out))
 
 
 def follow_genre_days(
@@ -74,31 +84,22 @@ def follow_distinct_plays(
 ) -> StreamingQuery:
     """Append each event to ``<out>/plays`` the first time it comes, however late its copies are.
 
-    Copies share their ``ts``, so a batch is compared only with the stored months that it names.
-    A replayed batch finds its own rows stored and adds nothing.
+    Spark's state store keeps a 256-bit digest of every event. It is RocksDB unless the session
+    names another, so a batch costs one lookup per row and never reads the stored plays.
     """
-    path = f"{out}/plays"
-    month = F.coalesce(F.regexp_substr("ts", F.lit(r"^20\d\d-(0[1-9]|1[0-2])")), F.lit("other"))
 
-    def append_unseen(batch: DataFrame, batch_name: str) -> None:
-        events = batch.distinct().alias("new")
-        if Folder(batch.sparkSession, path).subfolders():
-            months = [row.month for row in batch.select("month").distinct().collect()]
-            stored = read_if_present(batch.sparkSession, path, _STORED_PLAY)
-            stored = stored.where(F.col("month").isin(months)).alias("stored")
-            # Narrowing the stored rows first lets a small batch be the side that is broadcast.
-            seen = stored.join(events, _same_event(), "left_semi")
-            events = events.join(seen, _same_event(), "left_anti")
-        append_rows(events.hint("rebalance", "month"), path, "month")
+    def append(batch: DataFrame, batch_name: str) -> None:
+        # A replayed batch that is stored already must still be run, to bring the state up to date.
+        with cached(batch) as unseen:
+            if unseen.count():
+                write_batch(unseen, f"{out}/plays", batch_name)
 
-    events = plays.select(*PLAY_EVENT.names, month.alias("month"))
-    return run_batches(events, out, append_unseen, interval)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*PLAY_EVENT.names)), 256)).alias("digest")
+    events = plays.select(*PLAY_EVENT.names, digest).dropDuplicates(["digest"]).drop("digest")
+    with unless_set(plays.sparkSession, _STATE_STORE, _ROCKS_DB):
+        return run_batches(events, out, append, interval)
 
 
 def distinct_plays(spark: SparkSession, out: str) -> DataFrame:
     """The results of `follow_distinct_plays` so far."""
-    return read_if_present(spark, f"{out}/plays", _STORED_PLAY).drop("month")
-
-
-def _same_event() -> list[Column]:
-    return [F.col(f"stored.{name}").eqNullSafe(F.col(f"new.{name}")) for name in PLAY_EVENT.names]
+    return read_batches(spark, f"{out}/plays", PLAY_EVENT)
