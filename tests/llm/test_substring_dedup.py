@@ -15,7 +15,8 @@ def removed_by_hand(texts, window):
     seen = set()
     for words in map(words_of, texts):
         windows = [tuple(words[at : at + window]) for at in range(len(words) - window + 1)]
-        yield sorted({at + n for at, own in enumerate(windows) if own in seen for n in range(window)})
+        repeated = [at for at, own in enumerate(windows) if own in seen]
+        yield sorted({at + step for at in repeated for step in range(window)})
         seen.update(windows)
 
 
@@ -38,7 +39,7 @@ def test_automaton_finds_the_maximal_spans(window):
     "window, sharding, session",
     [
         (50, Sharding(), {}),
-        (12, Sharding(16, shard_bytes=400, broadcast_bytes=1_500, words_per_task=60), AS_IF_LARGE),
+        (12, Sharding(16, shard_bytes=4_000, broadcast_bytes=1_500, lane_bytes=400), AS_IF_LARGE),
     ],
     ids=["all broadcast", "broadcast and shuffled"],
 )
@@ -75,7 +76,8 @@ def test_odd_rows_keep_their_other_bytes_and_columns(spark):
         (5, long, long),
         (6, f"first {long} last", "first last"),
     ]
-    docs = with_clashing(frame(spark, f"{DOCS}, expected string", cases), "removed", "spans", "version")
+    docs = frame(spark, f"{DOCS}, expected string", cases)
+    docs = with_clashing(docs, "removed", "spans", "version")
     cut = without_repeats(docs, window=3)
     assert cut.columns == docs.columns
     assert rows(cut) == rows(docs.withColumn("text", docs.expected))

@@ -113,3 +113,11 @@ def join_by_row_key(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame
     key = free_name(docs, "key")
     findings = findings.withColumnRenamed("key", key)
     return docs.join(findings, row_key() == F.col(key), how).drop(key)
+
+
+def by_shuffle(findings: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join when it grows with the corpus, and so must not be broadcast.
+
+    Each task then builds a hash table of its share, and the wide side needs no sorting.
+    """
+    return findings.hint("shuffle_hash")

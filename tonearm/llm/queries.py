@@ -1,5 +1,7 @@
 """Each text operator, with its production settings, on a whole table of a corpus folder."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tonearm.llm import (
     token_counts,
     warc,
 )
+from tonearm.llm.batches import row_function
 from tonearm.llm.tables import read_table
 from tonearm.llm.vocabulary import tokenizer_file
 from tonearm.workspace import materialize, new_folder
@@ -63,19 +66,22 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 50-word repeats, and a digest of those it keeps."""
     cut = substring_dedup.with_repeats(read_table(spark, data_dir, "documents"), window=50)
-    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
     lost = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
-    rest = cut.select("doc_id", F.trim(spaced).alias("kept"), lost.alias("n_removed"))
-    spaces = F.octet_length("kept") - F.octet_length(F.replace("kept", F.lit(" ")))
-    n_kept = spaces + (F.col("kept") != "").cast("int")
-    return rest.select(
+    summary = row_function(_count_and_digest, "words long, digest string")
+    kept = summary(F.col("text").cast("binary"))
+    return cut.select("doc_id", kept.alias("kept"), lost.alias("n_removed")).select(
         "doc_id",
-        (n_kept + F.col("n_removed")).alias("n_words"),
+        (F.col("kept.words") + F.col("n_removed")).alias("n_words"),
         "n_removed",
-        F.sha2("kept", 256).alias("kept_sha256"),
+        F.col("kept.digest").alias("kept_sha256"),
     )
 
 
+def _count_and_digest(text: bytes | None) -> tuple[int, str]:
+    words = (text or b"").split()
+    return len(words), hashlib.sha256(b" ".join(words)).hexdigest()
+
+
 def document_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds one context."""
     docs = read_table(spark, data_dir, "documents")
@@ -103,11 +109,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, by weights learnt from the pages that mark their article."""
     pages = read_table(spark, data_dir, "pages")
     extracted = html_extraction.extract(pages, html_extraction.learn_weights(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of each document, where two link if they share nine tenths of their word triples."""
+    """Each document's group, where two link if they share nine tenths of their word triples."""
     how = jaccard_join.Join(shingle_words=3, threshold=0.9)
     return jaccard_join.components(read_table(spark, data_dir, "documents"), how)
 

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tonearm.llm.batches import (
     Columns,
+    by_shuffle,
     free_name,
     join_by_row_key,
     map_texts,
@@ -37,13 +38,13 @@ from tonearm.llm.batches import (
     row_key,
 )
 from tonearm.llm.suffix_automaton import Automaton
-from tonearm.llm.words import WORD_PATTERN, Words
-from tonearm.operators.columns import with_computed
-from tonearm.operators.skew import hot_among, salted_join, salted_lookup
+from tonearm.llm.words import WHITE_SPACE, Words, is_among
+from tonearm.operators.skew import hot_among, salted_join, salted_lookup, split_by_heat
 from tonearm.session import shuffle_partitions
 from tonearm.workspace import condense, materialize
 
 _SPANS = "doc_id long, version int, first long, end long"
+_RANGES = "array<struct<first: long, end: long>>"
 _MAX_BROADCAST_SHARDS = 1_000
 
 
@@ -52,9 +53,9 @@ class Sharding:
     """Sizes that shape the work and leave the result alone. Bytes are those of the passages."""
 
     excerpt_windows: int = 2_048
-    shard_bytes: int = 64 * 1024
+    shard_bytes: int = 128 * 1024
     broadcast_bytes: int = 1024**2
-    words_per_task: int = 1_000_000
+    lane_bytes: int = 4 * 1024**2
 
 
 def with_repeats(docs: DataFrame, window: int = 50, sharding: Sharding = Sharding()) -> DataFrame:
@@ -72,7 +73,9 @@ def with_repeats(docs: DataFrame, window: int = 50, sharding: Sharding = Shardin
     return _cut(docs.drop("removed"), "removed", window, sharding)
 
 
-def without_repeats(docs: DataFrame, window: int = 50, sharding: Sharding = Sharding()) -> DataFrame:
+def without_repeats(
+    docs: DataFrame, window: int = 50, sharding: Sharding = Sharding()
+) -> DataFrame:
     """The texts of `with_repeats`, with all other columns unchanged."""
     removed = free_name(docs, "removed")
     return _cut(docs, removed, window, sharding).drop(removed)
@@ -80,116 +83,113 @@ def without_repeats(docs: DataFrame, window: int = 50, sharding: Sharding = Shar
 
 def _cut(docs: DataFrame, removed: str, window: int, sharding: Sharding) -> DataFrame:
     texts = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long"), row_key()["version"].alias("version"), "text"
+        F.col("doc_id").cast("long"),
+        row_key()["version"].alias("version"),
+        F.make_valid_utf8("text").alias("text"),
     )
     spans = condense(docs.sparkSession, partial(_spans_by_row, texts, window, sharding), "repeats")
-    marked = join_by_row_key(docs, spans.withColumnRenamed("spans", removed), "left")
+    marked = join_by_row_key(docs, by_shuffle(spans.withColumnRenamed("spans", removed)), "left")
     # Only texts that lose something travel to Python.
     affected = F.when(F.col(removed).isNotNull(), F.col("text").cast("binary"))
     rest = row_function(_without_spans, "binary")(affected, removed).cast("string")
-    none = F.array().cast(spans.schema["spans"].dataType)
-    return marked.withColumns({"text": F.coalesce(rest, "text"), removed: F.coalesce(removed, none)})
+    ranges = F.coalesce(removed, F.array().cast(_RANGES))
+    return marked.withColumns({"text": F.coalesce(rest, "text"), removed: ranges})
 
 
 def _spans_by_row(texts: DataFrame, window: int, sharding: Sharding) -> DataFrame:
-    excerpts = _excerpts(texts, window, sharding)
-    sources = _sources(excerpts, window)
-    spans = _merged(_stream(excerpts, sources, window, sharding))
-    listed = F.sort_array(F.collect_list(F.struct("first", "end"))).alias("spans")
-    by_row = spans.groupBy("doc_id", "version").agg(listed)
-    return by_row.select(F.struct("doc_id", "version").alias("key"), "spans")
-
-
-def _merged(ranges: DataFrame) -> DataFrame:
-    """Unite each row's ranges from ``first`` to ``end`` where they overlap or touch."""
-    in_order = Window.partitionBy("doc_id", "version").orderBy("first", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    gaps = ranges.withColumn("after_gap", F.col("first") > reached)
-    runs = gaps.withColumn("run", F.count_if("after_gap").over(in_order))
-    ends = F.min("first").alias("first"), F.max("end").alias("end")
-    return runs.groupBy("doc_id", "version", "run").agg(*ends).drop("run")
-
-
-def _excerpts(texts: DataFrame, window: int, sharding: Sharding) -> DataFrame:
-    """Bounded runs of the windows with a shared anchor, numbered in the order of ``doc_id``."""
-    anchor_block = partial(_anchor_block, window=window)
-    anchors = materialize(map_texts(texts, anchor_block, "anchor long, first int, end int"), "anchors")
-    shared = _held_by_several(anchors, "anchor", "doc_id")
-    hot = hot_among(shared, "anchor")
-    suspect = salted_join(anchors, shared.select("anchor"), "anchor", spread_by="doc_id", hot=hot)
-
-    step = sharding.excerpt_windows
-    firsts = F.explode(F.sequence("first", F.col("end") - 1, F.lit(step)))
-    ranges = _merged(suspect.drop("anchor").distinct()).withColumn("first", firsts)
-    ordered = materialize(ranges, "ranges").orderBy("doc_id", "version", "first")
-    numbered = materialize(ordered.withColumn("excerpt", F.monotonically_increasing_id()), "ranges")
-
-    n_words = (F.least(F.col("end") - F.col("first"), F.lit(step)) + window - 1).alias("n_words")
-    wanted = numbered.groupBy("doc_id", "version").agg(
-        F.collect_list(F.struct("excerpt", "first", n_words)).alias("wanted")
-    )
-    words = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(WORD_PATTERN), 0)
-    split = with_computed(texts.join(wanted, ["doc_id", "version"]), "words", words)
+    excerpts, hot_anchors = _excerpts(texts, window, sharding)
+    sources = _sources(excerpts, window, hot_anchors)
+    spans = _stream(_parts(excerpts, sources, sharding.shard_bytes), window, sharding)
+    united = row_function(_united, _RANGES)("ranges").alias("spans")
+    return _ranges_by_row(spans).select(F.struct("doc_id", "version").alias("key"), united)
+
 
-    def cut_out(part: Column) -> Column:
-        text = F.array_join(F.slice("words", part["first"] + 1, part["n_words"]), " ")
-        return part.dropFields("n_words").withField("text", text.cast("binary"))
+def _ranges_by_row(ranges: DataFrame) -> DataFrame:
+    """One list for each text, and so no longer than that."""
+    listed = F.collect_set(F.array("first", "end")).alias("ranges")
+    return ranges.groupBy("doc_id", "version").agg(listed)
 
-    excerpts = split.select("doc_id", "version", F.inline(F.transform("wanted", cut_out)))
-    return materialize(excerpts.distinct(), "excerpts")
 
+def _excerpts(texts: DataFrame, window: int, sharding: Sharding) -> tuple[DataFrame, list[int]]:
+    """Numbered, bounded runs of the windows with a shared anchor, and the most frequent anchors."""
+    anchor_block = partial(_anchor_block, window=window)
+    anchors = map_texts(texts, anchor_block, "anchor long, first int, end int")
+    anchors = materialize(anchors, "anchors")
+    shared = anchors.groupBy("anchor").agg(
+        (F.min("doc_id") < F.max("doc_id")).alias("is_shared"),
+        F.sum(F.col("end") - F.col("first")).alias("count"),
+    )
+    shared = materialize(shared.where("is_shared"), "shared_anchors")
+    hot, index = hot_among(shared, "anchor"), by_shuffle(shared.select("anchor"))
+    suspect = _ranges_by_row(salted_join(anchors, index, "anchor", spread_by="doc_id", hot=hot))
 
-def _held_by_several(rows: DataFrame, key: str, holder: str) -> DataFrame:
-    """The keys that occur with more than one holder, their ``count`` and their ``earliest``."""
-    summary = rows.groupBy(key).agg(
-        F.min(holder).alias("earliest"), F.max(holder).alias("latest"), F.count("*").alias("count")
+    cut_out = row_function(
+        partial(_cut_out, window=window, most_windows=sharding.excerpt_windows),
+        "array<struct<first: long, text: binary>>",
+    )
+    excerpts = texts.join(by_shuffle(suspect), ["doc_id", "version"]).select(
+        "doc_id", "version", F.inline(cut_out(F.col("text").cast("binary"), "ranges"))
     )
-    return materialize(summary.where(F.col("earliest") < F.col("latest")).drop("latest"), "shared")
+    numbered = excerpts.withColumn("excerpt", F.monotonically_increasing_id())
+    return materialize(numbered.withColumn("bytes", F.octet_length("text")), "excerpts"), hot
 
 
-def _sources(excerpts: DataFrame, window: int) -> DataFrame:
+def _sources(excerpts: DataFrame, window: int, hot_anchors: list[int]) -> DataFrame:
     """For each excerpt, every ``source`` that first has some of its windows, and their range."""
-    hash_block = partial(_window_block, window=window)
-    windows = map_texts(excerpts.select("excerpt", "text"), hash_block, "hash long, place int")
-    shared = _held_by_several(windows, "hash", "excerpt")
-    hot = hot_among(shared, "hash")
-    traced = salted_join(windows, shared.drop("count"), "hash", spread_by="excerpt", hot=hot)
-    later = traced.where(F.col("earliest") < F.col("excerpt"))
-    sources = later.groupBy("excerpt", F.col("earliest").alias("source")).agg(
+    windows = map_texts(
+        excerpts.select("doc_id", "excerpt", "text"),
+        partial(_window_block, window=window, hot_anchors=hot_anchors),
+        "hash long, place int, is_hot boolean",
+    )
+    earliest = F.min(F.struct("doc_id", "excerpt"))
+
+    def in_one_shuffle(part: DataFrame) -> DataFrame:
+        return part.withColumn("earliest", earliest.over(Window.partitionBy("hash")))
+
+    def aggregated_first(part: DataFrame) -> DataFrame:
+        part = materialize(part, "hot_windows")
+        firsts = part.groupBy("hash").agg(earliest.alias("earliest"))
+        return salted_lookup(part, firsts, "hash", spread_by="excerpt")
+
+    hot = [True] if hot_anchors else []
+    traced = split_by_heat(windows, "is_hot", hot, in_one_shuffle, aggregated_first)
+    later = traced.where(F.col("earliest.doc_id") < F.col("doc_id"))
+    sources = later.groupBy("excerpt", F.col("earliest.excerpt").alias("source")).agg(
         F.min("place").alias("begin"), (F.max("place") + window).alias("end")
     )
     return materialize(sources, "sources")
 
 
-def _stream(excerpts: DataFrame, sources: DataFrame, window: int, sharding: Sharding) -> DataFrame:
-    """Stream the excerpts through the automata of their sources' shards, for the spans to cut."""
-    spark = excerpts.sparkSession
-    reference = excerpts.join(sources.select(F.col("source").alias("excerpt")).distinct(), "excerpt")
-    reference = materialize(reference.withColumn("bytes", F.octet_length("text")), "reference")
-    n_shards = (reference.agg(F.sum("bytes")).first()[0] or 0) // sharding.shard_bytes + 1
+def _parts(excerpts: DataFrame, sources: DataFrame, shard_bytes: int) -> DataFrame:
+    """What goes to each ``shard``: its sources whole, and its visits with their ``first`` word."""
+    n_shards = (excerpts.agg(F.sum("bytes")).first()[0] or 0) // shard_bytes + 1
+    routed = sources.withColumn("shard", F.pmod(F.xxhash64("source"), F.lit(n_shards)))
+    reference = routed.select(F.col("source").alias("excerpt"), "shard").distinct()
+    wanted = routed.drop("source").unionByName(reference, allowMissingColumns=True)
+    begin = F.col("begin")
+    words = F.slice(F.split(F.col("text").cast("string"), " "), begin + 1, F.col("end") - begin)
+    text = F.nvl2(begin, F.array_join(words, " ").cast("binary"), "text").alias("text")
+    parts = excerpts.join(by_shuffle(wanted), "excerpt").select(
+        "doc_id", "version", "shard", (F.col("first") + begin).alias("first"), text
+    )
+    return materialize(parts.withColumn("bytes", F.octet_length("text")), "parts")
 
-    def shard_of(excerpt: str) -> Column:
-        return F.pmod(F.xxhash64(excerpt), F.lit(n_shards)).alias("shard")
 
-    length = F.col("end") - F.col("begin")
-    loads = sources.groupBy(shard_of("source")).agg(F.sum(length).alias("load"))
-    shards = reference.groupBy(shard_of("excerpt")).agg(
-        F.collect_list(F.struct("doc_id", "text")).alias("passages"), F.sum("bytes").alias("bytes")
-    )
-    lanes = F.ceil(F.col("load") / sharding.words_per_task)
-    shards = materialize(shards.join(loads, "shard").withColumn("lanes", lanes), "shards")
-
-    words = F.slice(F.split(F.col("text").cast("string"), " "), F.col("begin") + 1, length)
-    visits = excerpts.join(sources, "excerpt").select(
-        "doc_id",
-        "version",
-        shard_of("source"),
-        (F.col("first") + F.col("begin")).alias("first"),
-        F.array_join(words, " ").cast("binary").alias("text"),
+def _stream(parts: DataFrame, window: int, sharding: Sharding) -> DataFrame:
+    """Stream the visits through the automata of their shards, for the spans to cut."""
+    is_visit = F.col("first").isNotNull()
+    shards = parts.groupBy("shard").agg(
+        F.collect_list(F.when(~is_visit, F.struct("doc_id", "text"))).alias("passages"),
+        F.sum(F.when(~is_visit, F.col("bytes"))).alias("bytes"),
+        F.sum(F.when(is_visit, F.col("bytes"))).alias("load"),
     )
+    lanes = F.ceil(F.col("load") / sharding.lane_bytes)
+    shards, visits = materialize(shards.withColumn("lanes", lanes), "shards"), parts.where(is_visit)
+
     automata = _popular_automata(shards, sharding.broadcast_bytes)
     is_popular = F.col("shard").isin(list(automata))
-    match = partial(_match_broadcast, automata=spark.sparkContext.broadcast(automata), window=window)
+    everywhere = parts.sparkSession.sparkContext.broadcast(automata)
+    match = partial(_match_broadcast, automata=everywhere, window=window)
     in_place = visits.where(is_popular).mapInArrow(match, _SPANS)
     return in_place.union(_meet(visits.where(~is_popular), shards.where(~is_popular), window))
 
@@ -221,7 +221,8 @@ def _meet(visits: DataFrame, shards: DataFrame, window: int) -> DataFrame:
         tasks = shuffle_partitions(rows.sparkSession)
         return rows.repartition(tasks, "shard", "lane").groupBy("shard", "lane")
 
-    return by_lane(dealt.withColumn("lane", lane)).cogroup(by_lane(copies)).applyInArrow(match, _SPANS)
+    lanes = by_lane(dealt.withColumn("lane", lane)).cogroup(by_lane(copies))
+    return lanes.applyInArrow(match, _SPANS)
 
 
 def _automaton(passages: list[dict]) -> Automaton:
@@ -253,33 +254,68 @@ def _match(
     )
 
 
-def _anchor_block(texts: pa.Array, window: int) -> tuple[np.ndarray, Columns]:
-    """The ranges of consecutive windows that name the same anchor."""
-    words, run = Words(texts), max(window // 3, 1)
+def _anchors(words: Words, starts: np.ndarray, window: int) -> np.ndarray:
+    """For each window, the lowest hash of its runs of a third of its length."""
+    run = max(window // 3, 1)
     lowest, covered = words.run_hashes(np.arange(len(words) - run + 1), run), run
     while covered < window:
         step = min(covered - run + 1, window - covered)
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+    return lowest[starts].view(np.int64)
+
+
+def _anchor_block(texts: pa.Array, window: int) -> tuple[np.ndarray, Columns]:
+    """The ranges of consecutive windows that name the same anchor."""
+    words = Words(texts)
     starts = words.window_starts(window)
-    anchors, owners = lowest[starts], words.owners[starts]
+    anchors, owners = _anchors(words, starts, window), words.owners[starts]
     places = (starts - words.bounds[owners]).astype(np.int32)
     begins = np.flatnonzero((places == 0) | (anchors != np.roll(anchors, 1)))
     lengths = np.diff(begins, append=len(starts)).astype(np.int32)
     ranges = {"first": places[begins], "end": places[begins] + lengths}
-    return owners[begins], {"anchor": anchors[begins].view(np.int64), **ranges}
+    return owners[begins], {"anchor": anchors[begins], **ranges}
 
 
-def _window_block(texts: pa.Array, window: int) -> tuple[np.ndarray, Columns]:
+def _window_block(
+    texts: pa.Array, window: int, hot_anchors: list[int]
+) -> tuple[np.ndarray, Columns]:
     words = Words(texts)
     starts = words.window_starts(window)
     owners = words.owners[starts]
-    places = (starts - words.bounds[owners]).astype(np.int32)
-    return owners, {"hash": words.run_hashes(starts, window).view(np.int64), "place": places}
+    return owners, {
+        "hash": words.run_hashes(starts, window).view(np.int64),
+        "place": (starts - words.bounds[owners]).astype(np.int32),
+        "is_hot": np.isin(_anchors(words, starts, window), hot_anchors),
+    }
+
+
+def _united(ranges: list[list[int]]) -> list[tuple[int, int]]:
+    """Ranges in order, joined where they overlap or touch."""
+    united: list[tuple[int, int]] = []
+    for first, end in sorted(ranges):
+        if united and first <= united[-1][1]:
+            united[-1] = (united[-1][0], max(end, united[-1][1]))
+        else:
+            united.append((first, end))
+    return united
+
+
+def _cut_out(
+    text: bytes, ranges: list[list[int]], window: int, most_windows: int
+) -> list[tuple[int, bytes]]:
+    """The words of some ranges of windows, in overlapping pieces if a range is long."""
+    words = text.split()
+    return [
+        (first, b" ".join(words[first : min(first + most_windows, end) + window - 1]))
+        for start, end in _united(ranges)
+        for first in range(start, end, most_windows)
+    ]
 
 
 def _without_spans(text: bytes | None, spans: list[dict] | None) -> bytes | None:
     if text is None:
         return None
-    starts = np.append(Words(pa.array([text])).starts, len(text))
+    edges = np.flatnonzero(np.diff(is_among(text, WHITE_SPACE), prepend=True))
+    starts = np.append(edges[0::2], len(text))
     cuts = [0, *(starts[span[side]] for span in spans for side in ("first", "end")), len(text)]
     return b"".join(text[begin:end] for begin, end in zip(cuts[0::2], cuts[1::2]))

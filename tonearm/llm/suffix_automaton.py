@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 
 class Automaton(NamedTuple):
-    """For each state: its moves, suffix link, longest word count, and first document to reach it."""
+    """For each state: its moves, suffix link, longest word count and first document."""
 
     moves: list[dict[bytes, int]]
     links: list[int]
@@ -62,7 +62,7 @@ class Automaton(NamedTuple):
         return spans
 
     def _state_after(self, state: int, word: bytes) -> int:
-        """The state whose longest string is that of ``state`` plus the word, split off if need be."""
+        """Find or split off the state whose longest string is that of ``state`` plus the word."""
         moves, links, lengths, first_docs = self
         target = moves[state][word]
         if lengths[target] == lengths[state] + 1:
