@@ -15,7 +15,7 @@ ODD_TEXTS = [
     "",
     " \t\r\n\v\f ",
     "one",
-    "﻿nul\0 inside\x1c and\xa0no break\x85 ",
+    "\ufeffnul\0 inside\x1c and\xa0no\u2003break\x85 ",
     "  Zoë ÉTÉ 北京 🎵🎵  it's  they'll\r\n\r\nwe've 12345 <|endoftext|>  <|endoftext|>x",
     "x" * 70_000,
     "ab " * 30_000,

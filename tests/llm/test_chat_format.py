@@ -45,7 +45,7 @@ def least_cost_by_hand(letters):
     return min(c + 3 * len(end) for (r, c), end in endings if re.fullmatch("s?(ua)+", r + end))
 
 
-@pytest.mark.parametrize("part_turns, session", [(256, {}), (3, AS_IF_LARGE)], ids=["whole", "parts"])
+@pytest.mark.parametrize("part_turns, session", [(256, {}), (3, AS_IF_LARGE)])
 def test_repairs_are_legal_complete_and_cheapest(spark, part_turns, session):
     dice = random.Random(1)
     conversations = [own for n in range(1, 5) for own in product(ROLES, repeat=n)]

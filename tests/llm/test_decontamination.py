@@ -71,7 +71,8 @@ def test_recall_and_precision_against_brute_force_at_any_shard_size(spark):
     texts = [prose(dice, 300) for _ in range(20)] + [instruction * 3]
     for n in range(240):
         passage = edited(dice, items[n % 30], n // 30 % 4)
-        texts.append(prose(dice, dice.choice([0, 40])) + passage + prose(dice, dice.choice([0, 40])))
+        before, after = (prose(dice, dice.choice([0, 40])) for _ in range(2))
+        texts.append(before + passage + after)
     docs, expected = documents(spark, texts), matches_by_hand(texts, items)
     benchmark = frame(spark, ITEMS, enumerate(map(" ".join, items)))
 
@@ -97,8 +98,9 @@ def test_odd_rows(spark):
     texts += [item[:25], item[25:]]
     docs = frame(spark, DOCS, [*enumerate(texts), (None, item), (None, item)]).coalesce(1)
     items = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "one")]
-    docs, benchmark = with_clashing(docs, "matches"), with_clashing(frame(spark, ITEMS, items), "bytes")
-    found = {row.doc_id: [*map(tuple, row.matches)] for row in find_leaks(docs, benchmark).collect()}
+    docs = with_clashing(docs, "matches")
+    benchmark = with_clashing(frame(spark, ITEMS, items), "bytes")
+    found = dict(find_leaks(docs, benchmark).collect())
     assert found == {0: [(None, 1, 16_380), (1, 1, 16_380)], None: [(None, 1, 0), (1, 1, 0)]}
     assert rows(keep_clean(docs, benchmark)) == rows(docs.where("doc_id > 0"))
     assert rows(keep_clean(docs, benchmark.limit(0))) == rows(docs)

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing
 from tests.support import frame, rows
 from tonearm.llm import queries
-from tonearm.llm.quality_classifier import FourierMap, fit, isotonic_curve, with_score, with_statistics
+from tonearm.llm.quality_classifier import (
+    FourierMap,
+    fit,
+    isotonic_curve,
+    with_score,
+    with_statistics,
+)
 from tonearm.llm.tables import read_table
 
 EXAMPLES = "n int, statistics array<float>, label int"
@@ -60,7 +66,7 @@ def test_odd_texts_with_no_labels_or_one_kind(spark, label, score):
     assert with_score(docs.limit(0), model).collect() == []
 
 
-def test_query_is_accurate_on_held_out_rows_and_never_reads_their_labels(spark, sample_dir, tmp_path):
+def test_query_is_accurate_on_held_out_rows_without_their_labels(spark, sample_dir, tmp_path):
     labels = read_table(spark, sample_dir, "labels")
     scored = rows(queries.quality_scores(spark, sample_dir))
     truth = dict(rows(labels, "doc_id", "quality"))

@@ -20,7 +20,7 @@ def counts_by_hand(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     seen = Counter(windows)
-    repeats = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeats = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)}
     return (
         len(words),
         sum(map(len, words)),
@@ -68,7 +68,8 @@ def test_limits_depend_on_length(spark):
 
 
 def test_fitted_bands_accept_their_own_kind_of_text(spark):
-    lists = documents(spark, [[f"entry-in-a-list-{n}" for n in range(k, 3 * k)] for k in range(50, 90)])
+    texts = [[f"entry-in-a-list-{n}" for n in range(k, 3 * k)] for k in range(50, 90)]
+    lists = documents(spark, texts)
     assert keep_passing(lists).count() == 0
     assert keep_passing(lists, Rules(bands=fit_bands(lists, slack=0.4))).count() == 40
     assert fit_bands(lists.limit(0)) == PROSE_BANDS
@@ -76,7 +77,7 @@ def test_fitted_bands_accept_their_own_kind_of_text(spark):
 
 def test_repeated_rows_clashing_columns_and_no_rows(spark):
     good = " ".join(prose(random.Random(4), 30))
-    docs = with_clashing(frame(spark, DOCS, [(None, good), (None, good), (2, "")]), "KEPT", "reason")
+    docs = with_clashing(frame(spark, DOCS, [*[(None, good)] * 2, (2, "")]), "KEPT", "reason")
     assert rows(judge(docs), "kept", "key") == [(False, "key"), (True, "key"), (True, "key")]
     assert rows(keep_passing(docs)) == rows(docs.where("doc_id IS NULL"))
     assert judge(docs.limit(0)).collect() == []

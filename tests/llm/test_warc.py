@@ -1,4 +1,4 @@
-"""Archives written and read back. The pages and the damage to the files are made up for the test."""
+"""Archives written and read back. The pages and the damaged files are made up for the test."""
 
 import gzip
 import hashlib
@@ -28,7 +28,8 @@ def test_round_trip_with_revisits_and_odd_pages(spark, tmp_path, gzip_level):
     large, small, decoys = "é" * 500, "x" * 999, record(b"decoy").decode() * 2_000
     pages = [(n, f"http://example.com/{n}", large) for n in range(20)]
     pages += [(19, "http://example.com/19", large), (3, None, large), (None, None, large)]
-    pages += [(20, "a\r\nWARC-Type: revisit", small), (21, "", small), (22, None, None), (23, "b", decoys)]
+    pages += [(20, "a\r\nWARC-Type: revisit", small), (21, "", small)]
+    pages += [(22, None, None), (23, "b", decoys)]
     folder = f"{tmp_path}/a folder [1] 100%"
     with settings(spark, AS_IF_LARGE):
         given = with_clashing(frame(spark, PAGES, pages), "text", "original", "digest")

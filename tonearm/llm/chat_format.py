@@ -49,7 +49,7 @@ def format_chats(
     repairs: Repairs = Repairs(),
     part_turns: int = 256,
 ) -> DataFrame:
-    """From ``conv_id``, ``turn``, ``role`` and ``text``, one row for each ``part`` of a conversation.
+    """From ``conv_id``, ``turn``, ``role`` and ``text``, one row per conversation and ``part``.
 
     A part holds ``part_turns`` given turns, so most conversations have only part 0. Their ``text``
     in order of ``part`` is the whole conversation. ``assistant_spans`` are the ranges of code
@@ -75,7 +75,8 @@ def format_chats(
     parts = ranked.groupBy("conv_id", part).agg(in_order).select(conversation, "part", "turns")
 
     if longest := long_ones.agg(F.max("count")).first()[0]:
-        split = salted_lookup(parts, long_ones.select(conversation), "conversation", spread_by="part")
+        wanted = long_ones.select(conversation)
+        split = salted_lookup(parts, wanted, "conversation", spread_by="part")
         costs = row_function(partial(_part_costs, repairs=repairs), "array<double>")("turns.role")
         matrices = split.select("conversation", "part", costs.alias("costs"))
         ends = _end_states(matrices, -(-longest // part_turns), part_turns, repairs)
@@ -85,7 +86,7 @@ def format_chats(
 
     render = row_function(partial(_render, template=template, repairs=repairs), _RENDERED)
     rendered = with_fields(parts, render("turns.role", "turns.text", "entry", "final"))
-    return rendered.select("conversation.conv_id", "*").drop("conversation", "turns", "entry", "final")
+    return rendered.select("conversation.conv_id", "part", *rendered.drop(*parts.columns).columns)
 
 
 def _with_open_ends(parts: DataFrame) -> DataFrame:
@@ -112,7 +113,8 @@ def _end_states(matrices: DataFrame, most_parts: int, fan_in: int, repairs: Repa
 
     ends = row_function(between, "array<struct<entry: int, final: int>>")("steps", "entry", "final")
     placed = groups.select("conversation", "part", F.posexplode(ends))
-    return placed.select("conversation", (F.col("part") * fan_in + F.col("pos")).alias("part"), "col.*")
+    part = (F.col("part") * fan_in + F.col("pos")).alias("part")
+    return placed.select("conversation", part, "col.*")
 
 
 def _square(flat_matrices: list[list[float]]) -> np.ndarray:
@@ -143,7 +145,8 @@ def _render(
 
     pieces, spans, length = [], [], 0
     for (before, state), inserted, text in zip(pairwise(path), bridges, texts):
-        lead = template.between_merged if inserted is None else new_turns(before, (*inserted, state))
+        is_merged = inserted is None
+        lead = template.between_merged if is_merged else new_turns(before, (*inserted, state))
         content = template.defused(text or "")
         pieces += [lead, content]
         length += len(lead) + len(content)

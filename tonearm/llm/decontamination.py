@@ -53,7 +53,7 @@ class Matching:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, how: Matching = Matching()) -> DataFrame:
-    """The ``doc_id`` of each ``text`` that holds benchmark items, and its ``matches`` by ``item_id``.
+    """The ``doc_id`` of each ``text`` with benchmark items, and its ``matches`` by ``item_id``.
 
     Each comes with the ``similarity`` and the ``first_word`` (from 0) of the best place that was
     verified, or of the earliest among equals. Words are runs of letters and digits in any case. A
@@ -187,7 +187,7 @@ class _Searcher:
         return windows
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """For each close pair of windows, the text, the item and the word where that would start."""
+        """For each close pair of windows, the text, the item and where that would start."""
         widest = max((windows.size for windows in self._item_windows), default=0)
         for begin in range(0, len(words) if widest else 0, _PROBES_AT_ONCE):
             end = min(begin + _PROBES_AT_ONCE + widest, len(words) - 1)
@@ -197,8 +197,8 @@ class _Searcher:
                 first = begin + probes
                 in_one_text = words.owners[first] == words.owners[first + size - 1]
                 first, found = first[in_one_text], found[in_one_text]
-                triples = np.column_stack([words.owners[first], items[found], first - places[found]])
-                yield from map(tuple, triples.tolist())
+                columns = words.owners[first], items[found], first - places[found]
+                yield from zip(*(column.tolist() for column in columns))
 
     def _shingles(self, words: Words, first: int, end: int) -> set[int]:
         size = self._how.shingle_words

@@ -51,7 +51,8 @@ links AS (
 reached(doc_id, other_id) AS (
     SELECT doc_id, doc_id FROM documents
     UNION
-    SELECT reached.doc_id, links.other_id FROM reached JOIN links ON reached.other_id = links.doc_id)
+    SELECT reached.doc_id, links.other_id
+    FROM reached JOIN links ON reached.other_id = links.doc_id)
 SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = reached.doc_id) AS n_shingles,
        min(other_id) AS component_id
 FROM reached GROUP BY doc_id

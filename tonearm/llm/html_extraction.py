@@ -40,7 +40,7 @@ Weights = dict[str, dict[str, float]]
 _INSIDE, _OUTSIDE, _UNMARKED = "inside", "outside", "unmarked"
 _OTHER_TAG = "#box"
 
-# The share of each kind that is expected inside an article, and how many tokens that guess is worth.
+# The share of each kind that is expected inside an article, and that guess's worth in tokens.
 _EXPECTED_SHARES = {
     **dict.fromkeys(INLINE | PARAGRAPHS, 0.97),
     **dict.fromkeys([*LISTS, "a", INSET], 0.9),

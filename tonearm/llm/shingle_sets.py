@@ -39,7 +39,9 @@ def signature(shingles: np.ndarray, threshold: Fraction) -> bytes:
     return np.packbits(counts & 1).tobytes()
 
 
-def similarity_bounds(sizes: np.ndarray, signatures: list[bytes], threshold: Fraction) -> np.ndarray:
+def similarity_bounds(
+    sizes: np.ndarray, signatures: list[bytes], threshold: Fraction
+) -> np.ndarray:
     """An upper bound on the similarity of every two sets, or 0 where it is below the threshold.
 
     The sets come in ascending size. A longer signature is folded to the length of the shorter.

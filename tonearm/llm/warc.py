@@ -13,7 +13,7 @@ reading verifies the chain of boundaries:
 import zlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -140,11 +140,12 @@ def page_index(records: DataFrame) -> DataFrame:
 
 
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """The ``original`` of each page that repeats a payload. Only digests are shuffled to find it."""
+    """The ``original`` of each page that repeats a payload. Only digests are shuffled."""
     large = pages.where((F.octet_length("text") >= min_bytes) & F.col("doc_id").isNotNull())
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     digests = materialize(large.select("doc_id", row_key().alias("key"), digest), "digests")
-    groups = digests.groupBy("digest").agg(F.max("doc_id").alias("original"), F.count("*").alias("n"))
+    original = F.max("doc_id").alias("original")
+    groups = digests.groupBy("digest").agg(original, F.count("*").alias("n"))
     repeated = materialize(groups.where(F.col("n") > 1), "repeated")
     paired = salted_lookup(digests, repeated, "digest", spread_by="doc_id")
     revisits = paired.where(F.col("doc_id") < F.col("original")).select("key", "original")
@@ -158,7 +159,8 @@ def _record(date: str) -> Column:
     def record_id(page: str) -> Column:
         """A name-based UUID, so that a revisit can derive that of its response."""
         digits = F.md5(F.concat_ws(" ", page, "digest"))
-        return F.regexp_replace(digits, "(.{8})(.{4}).(...).(...)(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+        groups = "(.{8})(.{4}).(...).(...)(.+)"
+        return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
     revisit, blank_line = F.col("original").isNotNull(), F.lit(BLANK_LINE.decode())
     payload = F.when(revisit, "").otherwise(F.col("text"))
@@ -186,16 +188,16 @@ def _write_archive(
 ) -> Iterator[pa.RecordBatch]:
     """Write under a hidden name of this attempt; a repeated task ends with the same file."""
     records = (record for batch in batches for record in batch["record"].to_pylist())
-    if (record := next(records, None)) is None:
+    if (first := next(records, None)) is None:
         return
-    task, count = TaskContext.get(), 0
+    task = TaskContext.get()
     file_system, place = locate(folder)
     name = f"pages-{task.partitionId():06}.warc" + ("" if gzip_level is None else ".gz")
     unfinished = f"{place}/.{name}.{task.taskAttemptId()}.open"
     with file_system.open_output_stream(unfinished, compression=None, buffer_size=2**20) as file:
-        while record is not None:
-            file.write(record if gzip_level is None else zlib.compress(record, gzip_level, GZIP_WINDOW))
-            record, count = next(records, None), count + 1
+        for count, record in enumerate(chain([first], records), start=1):
+            is_plain = gzip_level is None
+            file.write(record if is_plain else zlib.compress(record, gzip_level, GZIP_WINDOW))
     file_system.move(unfinished, f"{place}/{name}")
     yield pa.record_batch({"records": [count]})
 

@@ -93,5 +93,6 @@ def _parse(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         unfolded = re.sub(r"\r\n[ \t]+", " ", content[at:block_start].decode(errors="replace"))
         lines = (line.partition(":") for line in unfolded.split("\r\n")[1:-2])
         block_end = block_start + int(length[1])
-        yield {name.lower(): value.strip() for name, _, value in lines}, content[block_start:block_end]
+        fields = {name.lower(): value.strip() for name, _, value in lines}
+        yield fields, content[block_start:block_end]
         at = block_end + len(BLANK_LINE)
