@@ -86,11 +86,27 @@ def test_communities_recover_circles_that_single_ties_connect(spark):
     circles = [range(10 * number, 10 * number + 6) for number in range(6)]
     circles.append(range(100, 110 + SMALL_GROUP))
     bridges = [(circle[1], following[0]) for circle, following in zip(circles, circles[1:])]
-    found = communities(members_of(spark, [*circles, *circles, *bridges]))
+    found = communities(members_of(spark, [*circles * 3, *bridges]))
     assert parts(rows(found, "node", "community")) == set(map(frozenset, circles))
 
 
-def test_scenes_of_the_sample_have_high_modularity(spark, sample_dir):
+def test_inside_shares_are_exact_for_groups_of_any_size(spark):
+    groups = []
+    for start, size in ((0, 32), (100, 33), (1_000, 500), (2_000, 500)):
+        groups += [range(start, start + size), *[(start + 5, start - 1, start - 2)] * 3]
+    groups.append((1_007, 2_007, 2_008))
+    found = rows(communities(members_of(spark, groups)))
+    community, ties = {node: label for node, label, _ in found}, defaultdict(list)
+    for node, other in (pair for group in groups for pair in permutations(group, 2)):
+        ties[node].append(community[node] == community[other])
+    expected = {node: np.mean(inside) for node, inside in ties.items()}
+    assert {node: share for node, _, share in found} == pytest.approx(expected)
+    assert expected[1_007] == 499 / 501
+
+
+@pytest.mark.parametrize(("size", "floor"), [("sf0.01", 0.85), ("sf0.1", 0.84)])
+def test_scenes_of_the_sample_have_high_modularity(spark, data_root, size, floor):
+    sample_dir = str(data_root / size)
     found = rows(queries.artist_scenes(spark, sample_dir), "artist_id", "scene_id", "scene_size")
     scene = {artist: label for artist, label, _ in found}
     described = {(min(part), len(part)) for part in parts(scene.items())}
@@ -102,4 +118,4 @@ def test_scenes_of_the_sample_have_high_modularity(spark, sample_dir):
         volume[scene[artist]] += weight
         inside += weight * (scene[artist] == scene[other])
     total = sum(volume.values())
-    assert inside / total - sum((part / total) ** 2 for part in volume.values()) > 0.85
+    assert inside / total - sum((part / total) ** 2 for part in volume.values()) > floor

@@ -3,96 +3,114 @@
 This is the Louvain method (Blondel et al., 2008): nodes move to the neighbouring community that
 raises modularity most, then communities become the nodes of the next level. All nodes move at once,
 so each sweep allows moves in one direction only; otherwise neighbours would just swap places.
+
+Two nodes have one tie for every group that they share, but no pairs are formed. A node's ties to a
+community are the members that the community has in the node's groups, which is exact for groups of
+any size. Each node starts in the community of its largest group, so a large group has few.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.operators.pairs import SMALL_GROUP, both_ways, shared_groups, small_group_edges
-from tonearm.operators.skew import hot_keys, salted_join, salted_lookup
+from tonearm.operators.pairs import shared_groups
+from tonearm.operators.skew import hot_among, hot_keys, salted_join, salted_lookup
+from tonearm.session import fits_broadcast
 from tonearm.workspace import materialize
 
 
-class _Graph:
-    """Stored edges, both ways, with ``node``, ``other`` and ``weight``."""
-
-    def __init__(self, ties: DataFrame):
-        summed = ties.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
-        self.edges = materialize(summed, "edges")
-        self._hubs = hot_keys(self.edges, "node")
-
-    def attach(self, edges: DataFrame, values: DataFrame, end: str, spread_by: str) -> DataFrame:
-        """Join values per node to one end of some edges, spreading the edges of hubs."""
-        return salted_join(edges, values, end, spread_by=spread_by, hot=self._hubs)
-
-    def with_communities(self, assigned: DataFrame) -> DataFrame:
-        """The edges with the ``community`` and the ``other_community`` at their ends."""
-        near = self.attach(self.edges, assigned, "node", "other")
-        return self.attach(near, assigned.toDF("other", "other_community"), "other", "node")
-
-
-def communities(members: DataFrame, levels: int = 2, sweeps: int = 3) -> DataFrame:
+class _Level:
+    """Memberships whose ``weight`` counts the original nodes, and the nodes with their ties."""
+
+    def __init__(self, members: DataFrame, large_groups: list):
+        self.members, self._large_groups = members, large_groups
+        nodes = members.groupBy("node").agg(
+            F.sum(F.col("weight") * (F.col("size") - 1.0)).alias("strength"),
+            F.max(F.struct("size", F.xxhash64("group"), "group"))["group"].alias("home"),
+            F.count("*").alias("count"),
+        )
+        self.nodes = materialize(nodes, "nodes")
+        self._hubs = hot_among(self.nodes, "node")
+
+    def with_nodes(self, rows: DataFrame, values: DataFrame, spread_by: str) -> DataFrame:
+        return salted_join(rows, values, "node", spread_by=spread_by, hot=self._hubs)
+
+    def ties(self, assigned: DataFrame) -> DataFrame:
+        """Each node's ``ties`` to its own and to every neighbouring ``target`` community."""
+        placed = self.with_nodes(self.members, assigned, "group")
+        present = placed.groupBy("group", F.col("community").alias("target")).agg(
+            F.sum("weight").cast("double").alias("present")
+        )
+        met = salted_join(placed, present, "group", spread_by="node", hot=self._large_groups)
+        others = F.col("present") - F.when(_stays(), F.col("weight")).otherwise(0)
+        ties = met.groupBy(*assigned.columns, "target").agg(
+            F.sum(F.col("weight") * others).alias("ties")
+        )
+        return materialize(ties, "ties")
+
+
+def communities(members: DataFrame, tolerance: float = 0.004) -> DataFrame:
     """Each ``node`` that shares a group, with its ``community`` and its ``inside_share``.
 
-    ``members`` holds the distinct ``group`` and ``node`` pairs. The share is the part of the
-    node's ties that stays inside its community.
+    ``members`` holds the distinct ``group`` and ``node`` pairs, both integers. The share is the
+    part of the node's ties that stays inside its community. Sweeps and levels go on until they
+    raise modularity by less than the ``tolerance``.
     """
-    graph = _Graph(_ties(shared_groups(members)))
-    total = graph.edges.select(F.sum("weight")).first()[0] or 1
-    assigned = _sweep_level(graph, total, range(sweeps))
-    for level in range(1, levels):
-        between = graph.with_communities(assigned).select("community", "other_community", "weight")
-        merged = _Graph(between.toDF("node", "other", "weight"))
-        moved = _sweep_level(merged, total, range(level * sweeps, (level + 1) * sweeps))
+    shared = shared_groups(members).select("group", "size", "node", F.lit(1).alias("weight"))
+    large_groups = hot_keys(shared, "group")
+    level = first = _Level(shared, large_groups)
+    total = first.nodes.agg(F.sum("strength")).first()[0] or 1.0
+    assigned = moved = _settle(first, "home", total, tolerance)[0]
+    gain = tolerance
+    while gain >= tolerance:
+        regrouped = level.with_nodes(level.members, moved, "group")
+        merged = regrouped.groupBy("group", "size", F.col("community").alias("node"))
+        merged = materialize(merged.agg(F.sum("weight").alias("weight")), "members")
+        level = _Level(merged, large_groups)
+        moved, gain = _settle(level, "node", total, tolerance)
         moves = moved.toDF("community", "moved")
         followed = salted_lookup(assigned, moves, "community", spread_by="node")
-        assigned = followed.select("node", F.col("moved").alias("community"))
-    inside = F.when(F.col("community") == F.col("other_community"), F.col("weight")).otherwise(0)
-    return (
-        graph.with_communities(assigned)
-        .groupBy("node", "community")
-        .agg((F.sum(inside) / F.sum("weight")).alias("inside_share"))
-    )
-
-
-def _ties(shared: DataFrame) -> DataFrame:
-    """One edge each way per tie. A large group ties each of its nodes to its first node only."""
-    large = shared.where((F.col("size") > SMALL_GROUP) & (F.col("node") != F.col("first")))
-    spokes = both_ways(large.select("node", F.col("first").alias("other")))
-    ties = small_group_edges(shared).select("node", "other").union(spokes)
-    return ties.withColumn("weight", F.lit(1))
-
-
-def _sweep_level(graph: _Graph, total: int, seeds: range) -> DataFrame:
-    """Start with each node alone. Move first toward heavier communities, then in random orders."""
-    state = graph.edges.groupBy("node").agg(
-        F.sum("weight").alias("strength"), F.col("node").alias("community")
-    )
-    for seed in seeds:
-        lot = F.xxhash64("community", F.lit(seed))
-        pull = F.struct("volume", lot) if seed == seeds[0] else lot
-        state = materialize(_sweep(graph, state, total, pull), "communities")
-    return state.select("node", "community")
-
-
-def _sweep(graph: _Graph, state: DataFrame, total: int, pull: Column) -> DataFrame:
-    """Move each node to the best community that has more pull than its own, if that gains."""
-    volumes = state.groupBy("community").agg(F.sum("strength").cast("double").alias("volume"))
-    placed = salted_lookup(state, volumes, "community", spread_by="node").withColumn("pull", pull)
-    target = F.struct("community", "volume", "pull").alias("target")
-    stay = state.select("node", F.col("node").alias("other"), F.lit(0).alias("weight"))
-    choices = graph.edges.where(F.col("node") != F.col("other")).unionByName(stay)
-    offers = (
-        graph.attach(choices, placed.select(F.col("node").alias("other"), target), "other", "node")
-        .groupBy("node", "target")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    stays = F.col("target.community") == F.col("community")
-    rivals = F.col("target.volume") - F.when(stays, F.col("strength")).otherwise(0)
-    gain = F.col("weight") - F.col("strength") * rivals / total
-    return (
-        graph.attach(offers, placed, "node", "target")
-        .where(F.col("target.pull") >= F.col("pull"))
-        .groupBy("node", "strength")
-        .agg(F.max(F.struct(gain, stays, "target.community"))["community"].alias("community"))
-    )
+        assigned = materialize(followed.select("node", "moved").toDF(*assigned.columns), "assigned")
+    inside = F.sum(F.when(_stays(), F.col("ties"))) / F.sum("ties")
+    return first.ties(assigned).groupBy("node", "community").agg(inside.alias("inside_share"))
+
+
+def _stays() -> Column:
+    return F.col("target") == F.col("community")
+
+
+def _settle(level: _Level, start: str, total: float, tolerance: float) -> tuple[DataFrame, float]:
+    """Sweep while that pays. Returns the best assignment and the modularity that it has gained."""
+    assigned = level.nodes.select("node", "strength", F.col(start).alias("community"))
+    tried: list[tuple[float, DataFrame]] = []
+    for sweep in count():
+        ties = level.ties(assigned)
+        targets = ties.groupBy("target").agg(
+            F.sum(F.when(_stays(), F.col("strength"))).alias("volume"),
+            F.sum(F.when(_stays(), F.col("ties"))).alias("inside"),
+            F.count("*").alias("count"),
+        )
+        targets = materialize(targets, "volumes")
+        # Ties within one node are left out. They add the same amount to every assignment.
+        share = F.col("inside") / total - (F.col("volume") / total) ** 2
+        tried.append((targets.agg(F.sum(share)).first()[0] or 0.0, ties.where(_stays())))
+        if sweep and tried[-1][0] - tried[-2][0] < tolerance:
+            modularity, best = max(tried, key=lambda attempt: attempt[0])
+            return best.select("node", "community"), modularity - tried[0][0]
+        assigned = materialize(_moves(ties, targets, total, sweep), "communities")
+
+
+def _moves(ties: DataFrame, targets: DataFrame, total: float, sweep: int) -> DataFrame:
+    """Each node's best community: first among the heavier ones, later among a random half."""
+    hot = [] if fits_broadcast(targets) else hot_among(targets, "target")
+    volumes = targets.select("target", "volume")
+    offers = salted_join(ties, volumes, "target", spread_by="node", hot=hot)
+    rivals = F.col("volume") - F.when(_stays(), F.col("strength")).otherwise(0)
+    gain = F.col("ties") - F.col("strength") * rivals / total
+    allowed = F.xxhash64("target", F.lit(sweep)) >= F.xxhash64("community", F.lit(sweep))
+    if not sweep:
+        surplus = F.col("volume") - F.col("strength")
+        allowed = (surplus > 0) | ((surplus == 0) & allowed)
+    best = F.max(F.struct(gain, _stays(), "target"))["target"]
+    return offers.where(allowed).groupBy("node", "strength").agg(best.alias("community"))
