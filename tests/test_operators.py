@@ -190,13 +190,17 @@ def test_near_matches_miss_no_pair_within_two_edits(spark, chance, crowded_key):
     assert set(rows(found.distinct())) == expected
 
 
-@pytest.mark.parametrize("large_group", [1000, 20, 1], ids=["no mask", "some masked", "mask full"])
-def test_top_overlaps_are_exact_whichever_groups_are_masked(spark, chance, large_group):
-    sizes = [120, 110, 100, 90, 40] + [6] * 70
+@pytest.mark.parametrize(
+    "masking",
+    [(1000, 63), (20, 63), (1, 63), (1, 500)],
+    ids=["no mask", "some masked", "mask full", "hundreds masked"],
+)
+def test_top_overlaps_are_exact_whichever_groups_are_masked(spark, chance, masking):
+    sizes = [120, 110, 100, 90, 40] + [6] * 70 + [15] * 200
     members = [
         (group, node)
         for group, size in enumerate(sizes)
-        for node in chance.sample(range(size + 10), size)
+        for node in chance.sample(range(130 if size == 15 else size + 10), size)
     ]
     groups = defaultdict(set)
     for group, node in members:
@@ -210,7 +214,7 @@ def test_top_overlaps_are_exact_whichever_groups_are_masked(spark, chance, large
         )
         expected += [(node, o, n, -s, rank) for rank, (s, o, n) in enumerate(scored[:4], start=1)]
     table = frame(spark, "group int, node int", members + members[:50])
-    assert rows(top_overlaps(table, 4, 3, large_group)) == sorted(expected)
+    assert rows(top_overlaps(table, 4, 3, *masking)) == sorted(expected)
 
 
 def test_packed_files_keep_every_line_within_the_size_limit(spark, chance):

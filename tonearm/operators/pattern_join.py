@@ -10,11 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.operators.ranking import Order, top_k_per_group
+from tonearm.operators.skew import hot_among, salted_join
 from tonearm.session import fits_broadcast, shuffle_partitions
 from tonearm.workspace import materialize
 
 GRAM_LENGTHS = (1, 2, 3, 5, 8)
 
+# Grams are sifted by this many low bits of their hash, which bounds the sieve's broadcast.
+_SIEVE_BITS = 23
+
 _TOKEN = r"(?s)(\\?.)"
 _LITERAL_RUN = r"(?:\\.|[^%_\\])++"
 
@@ -40,19 +44,28 @@ def first_matches(
     """For each distinct pattern, its first ``k`` matching texts, with their ``rank``."""
     index = _index(texts, text, order, k)
     anchors = materialize(_anchors(patterns.select(pattern).distinct(), pattern, index), "anchors")
-    first_occurrence = F.position("_gram", text) == F.col("_start")
-    matches = F.coalesce(F.contains(text, "_infix"), F.rlike(text, "_regex"))
-    # Spark's size estimate ignores that grams multiply the texts, so it might broadcast the index.
-    anchors = anchors.hint("broadcast" if fits_broadcast(anchors) else "merge")
-    hits = index.join(anchors, "_digest").where(first_occurrence & matches)
+    if fits_broadcast(anchors):
+        tried = index.join(F.broadcast(anchors), "_digest")
+    else:
+        tried = _join_by_shuffle(index, anchors, text)
+    hits = tried.where(F.coalesce(F.contains(text, "_infix"), F.rlike(text, "_regex")))
     return top_k_per_group(hits.select(pattern, *texts.columns), [pattern], order, k)
 
 
-def _with_grams(rows: DataFrame, text: str) -> DataFrame:
-    """Each row once per ``_start`` of a substring of ``_length``, with its hash as ``_digest``."""
+def _join_by_shuffle(index: DataFrame, anchors: DataFrame, text: str) -> DataFrame:
+    """Shuffle only the grams that are asked for, and spread those that make many comparisons."""
+    mesh = F.pmod("_digest", 1 << _SIEVE_BITS)
+    sieve = F.broadcast(anchors.select(mesh.alias("_mesh")).distinct())
+    used = materialize(index.join(sieve, mesh == F.col("_mesh"), "left_semi"), "used_grams")
+    hot = hot_among(anchors.groupBy("_digest").agg(F.sum("_texts").alias("count")), "_digest")
+    return salted_join(used, anchors, "_digest", spread_by=text, hot=hot)
+
+
+def _grams(text: str) -> Column:
+    """A row for each distinct substring of ``_length``, with its hash as ``_digest``."""
     starts = F.sequence(F.lit(1), F.length(text) - F.col("_length") + 1)
-    placed = rows.withColumn("_start", F.explode(starts))
-    return placed.withColumn("_digest", F.xxhash64(F.substr(text, "_start", "_length")))
+    digests = F.transform(starts, lambda start: F.xxhash64(F.substr(text, start, "_length")))
+    return F.explode(F.array_distinct(digests)).alias("_digest")
 
 
 def _index(texts: DataFrame, text: str, order: Order, k: int) -> DataFrame:
@@ -67,8 +80,8 @@ def _index(texts: DataFrame, text: str, order: Order, k: int) -> DataFrame:
         .where(F.col("_length") <= F.length(text))
     )
     by_length = top_k_per_group(texts.withColumn("_length", F.length(text)), ["_length"], order, k)
-    empty_gram = {"_start": F.lit(1), "_digest": F.xxhash64(F.lit(""))}
-    return _with_grams(lengths, text).unionByName(by_length.drop("rank").withColumns(empty_gram))
+    empty_gram = by_length.select(*texts.columns, F.xxhash64(F.lit("")))
+    return lengths.select(*texts.columns, _grams(text)).union(empty_gram)
 
 
 def _unescaped(run: Column) -> Column:
@@ -76,18 +89,18 @@ def _unescaped(run: Column) -> Column:
 
 
 def _anchors(patterns: DataFrame, pattern: str, index: DataFrame) -> DataFrame:
-    """Each pattern with its rarest gram and the test that decides a match."""
+    """Each pattern with its rarest gram, how many texts have that, and the test for a match."""
     runs = F.transform(F.regexp_extract_all(pattern, F.lit(f"(?s)({_LITERAL_RUN})")), _unescaped)
     fitting = F.filter(F.lit([0, *GRAM_LENGTHS]), lambda length: length <= F.length("_run"))
     literal = patterns.withColumn("_run", F.explode_outer(runs)).fillna({"_run": ""})
-    rarity = F.struct(F.zeroifnull("count"), "_digest", "_gram")
+    rarity = F.struct(F.zeroifnull("count").alias("_texts"), "_digest")
     rarest = (
-        _with_grams(literal.withColumn("_length", F.array_max(fitting)), "_run")
-        .select(pattern, "_digest", F.substr("_run", "_start", "_length").alias("_gram"))
+        literal.withColumn("_length", F.array_max(fitting))
+        .select(pattern, _grams("_run"))
         .join(index.groupBy("_digest").count().hint("merge"), "_digest", "left")
         .groupBy(pattern)
         .agg(F.min(rarity).alias("anchor"))
-        .select(pattern, "anchor._digest", "anchor._gram")
+        .select(pattern, "anchor.*")
     )
     infix = F.regexp_extract(pattern, rf"(?s)^%({_LITERAL_RUN})%\z", 1)
     return rarest.withColumns(
