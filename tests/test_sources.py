@@ -1,8 +1,10 @@
 """Reading and writing files, topics and scratch space. All file contents here are made up."""
 
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
 from tests.files import delivery_text, write_files
 from tests.support import catalog_of, frame, rows, settings
@@ -13,7 +15,7 @@ from tonearm.plans.reporting import refresh_warehouse
 from tonearm.plans.scratch import new_topic, new_warehouse
 from tonearm.sources import topics
 from tonearm.sources.delivery import read_delivery
-from tonearm.sources.history import find_history_files
+from tonearm.sources.history import read_history_files
 from tonearm.sources.log_archive import stream_log_lines
 from tonearm.sources.tables import append_rows
 from tonearm.sources.warehouse import LAYOUTS, read_tsv
@@ -37,6 +39,35 @@ def test_delivery_is_read_by_name_and_numbered_through_its_parts(spark, tmp_path
     ]
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_line_breaks_in_cells_stay_whatever_ends_the_records(spark, tmp_path, ending):
+    titles = ["a\r\nb", "a\nb", "a\rb"]
+    records = [{"id": n, "track_name": title, "valence": "1"} for n, title in enumerate(titles)]
+    raw = read_delivery(spark, write_files(tmp_path, {"a.csv": delivery_text(records, ending)}))
+    assert rows(raw, "id", "track_name", "valence") == [tuple(r.values()) for r in records]
+
+
+@pytest.mark.parametrize("split_bytes", [3, 50, 10_000])
+def test_one_delivered_file_is_shared_between_tasks(spark, tmp_path, split_bytes):
+    looks_like_records = delivery_text([{"id": 1, "track_name": "inner"}] * 3)
+    titles = [text for text in AWKWARD_TEXT if text] + [looks_like_records, "\n\n", "12 inch"]
+    records = [{"id": n, "track_name": title} for n, title in enumerate(titles)]
+    text = delivery_text(records, "\r\n")
+    write_files(tmp_path, {"a.csv": "\ufeff" + text.replace("12 inch", '12"') + "\n"})
+    raw = read_delivery(spark, str(tmp_path / "a.csv"), split_bytes)
+    expected = [(n + 1, n, title) for n, title in enumerate([*titles[:-1], '12"'])]
+    assert rows(raw, "line_no", "id", "track_name") == expected
+    tasks = set(rows(raw.selectExpr("spark_partition_id()")))
+    assert (len(tasks) > 1) == (split_bytes < len(text))
+
+
+@pytest.mark.parametrize(("second", "message"), [("x,y\n", "another header"), ('"x', "quoted")])
+def test_a_foreign_or_cut_off_part_is_refused(spark, tmp_path, second, message):
+    write_files(tmp_path, {"a.csv": delivery_text([]), "b.csv": second})
+    with pytest.raises(PythonException, match=message):
+        read_delivery(spark, str(tmp_path)).collect()
+
+
 def test_delivery_without_a_column_is_refused(spark, tmp_path):
     write_files(tmp_path, {"a.csv": delivery_text([]).replace("tempo", "speed")})
     with pytest.raises(ValueError, match="tempo"):
@@ -89,13 +120,19 @@ def test_history_files_are_found_by_name_also_when_empty(spark, tmp_path):
     contents = ['[{"ts": null}, 1, "two"]', "[]", "", '[{"ts": "cut', "{}", b'["\xff"]']
     named = {f"a b/Streaming_History_Audio_{n}.json": text for n, text in enumerate(contents)}
     uploads = write_files(tmp_path / "up [1]+%41", {**named, "a b/Video.json": "[1]"})
-    counts = file_counts(find_history_files(spark, uploads).rows())
+    counts = file_counts(read_history_files(spark, uploads))
     assert rows(counts, "file_path", "events") == list(zip(named, [3, 0, None, None, None, None]))
 
 
+def test_no_upload_folder_is_hidden(spark, tmp_path):
+    paths = [f"{folder}/Streaming_History_Audio_0.json" for folder in (".cy", "_dj_bob", "a/_x/.y")]
+    uploads = write_files(tmp_path, dict.fromkeys(paths, "[1]"))
+    assert rows(file_counts(read_history_files(spark, uploads)), "file_path") == list(zip(paths))
+
+
 def test_a_folder_without_history_files_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        find_history_files(spark, write_files(tmp_path, {"streaming_history_audio_0.json": "[]"}))
+        read_history_files(spark, write_files(tmp_path, {"streaming_history_audio_0.json": "[]"}))
 
 
 def test_folder_topic_keeps_order_and_takes_each_batch_once(spark):
@@ -106,6 +143,21 @@ def test_folder_topic_keeps_order_and_takes_each_batch_once(spark):
     assert [payload for _, payload in in_order] == list("xyz")
 
 
+def test_the_tail_of_a_topic_is_fetched_from_explicit_offsets_across_gaps(spark):
+    topic = new_topic(spark)
+    assert topics.read_tail(spark, topic, 3).collect() == []
+    for name, payloads in (("a", "abcdefgh"), ("b", "xy")):
+        topic.publish(frame(spark, "payload string", zip(payloads)).coalesce(1), name)
+    assert rows(topics.read_tail(spark, topic, 2), "payload") == list(zip("xy"))
+    assert set(rows(topics.read_tail(spark, topic, 4), "payload")) >= set(zip("ghxy"))
+    assert topics.KafkaTopic("a:1", "plays").assignment({3: range(90, 100)}) == {
+        "kafka.bootstrap.servers": "a:1",
+        "assign": '{"plays": [3]}',
+        "startingOffsets": '{"plays": {"3": 90}}',
+        "endingOffsets": '{"plays": {"3": 100}}',
+    }
+
+
 def test_kafka_records_carry_payload_and_headers_both_ways(spark):
     messages = frame(spark, "payload string, seq bigint", [('{"é": 1}', 5), (None, None)])
     records = topics.to_kafka_records(messages)
@@ -158,6 +210,19 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_released(
     assert [path.name for path in tmp_path.rglob("*")] == ["theirs", "keep.txt"]
 
 
+def test_condensing_leaves_only_the_result_and_earlier_tables(spark):
+    earlier, passing = workspace.materialize(spark.range(3), "earlier"), []
+
+    def build():
+        doubled = workspace.materialize(earlier.selectExpr("2 * id AS id"), "doubled")
+        passing.extend(Path.from_uri(uri) for uri in doubled.inputFiles())
+        return doubled
+
+    assert rows(workspace.condense(spark, build, "result")) == [(0,), (2,), (4,)]
+    assert passing and not any(path.exists() for path in passing)
+    assert earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(workspace, "is_local", lambda session: False)
     monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "spark.unset")

@@ -1,6 +1,6 @@
 """Play events as topic messages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,6 +10,8 @@ from tonearm.operators.columns import with_computed
 from tonearm.operators.ranking import top_k, top_k_per_group
 from tonearm.schemas import PLAY_EVENT, REPORTED_EVENT
 
+FEED_LENGTH = 10
+
 # Partitions beyond this many are read in full rather than lengthening the filter further.
 _MAX_SEEKS = 500
 
@@ -45,21 +47,19 @@ def rejected_messages(triaged: DataFrame) -> DataFrame:
     return triaged.where(~F.col("decoded")).select("partition_id", "msg_offset", "payload")
 
 
-def latest_feed(messages: DataFrame, n: int = 10) -> DataFrame:
+def latest_feed(messages: DataFrame, n: int = FEED_LENGTH) -> DataFrame:
     """Of the last ``n`` messages of each partition, the first ``n`` readable ones as feed lines."""
     place = ["partition_id", "msg_offset"]
-    tails = top_k_per_group(_near_the_end(messages, n), ["partition_id"], [F.desc("msg_offset")], n)
+    recent = _near_the_end(messages, n).select(*place, "payload").distinct()
+    tails = top_k_per_group(recent, ["partition_id"], [F.desc("msg_offset")], n)
     readable = decode_messages(tails.drop("rank")).where("decoded")
     return feed(top_k(readable, place, n), "rank", *place)
 
 
 def _near_the_end(messages: DataFrame, n: int) -> DataFrame:
-    """Skip what can't be among a partition's last ``n``, so that its payloads are never read.
-
-    A partition's offsets are distinct, so whatever gaps they have, its last ``n`` messages start
-    no earlier than its first offset plus the number of the others.
-    """
-    start = F.min("msg_offset") + F.greatest(F.count("*") - n, F.lit(0))
-    starts = messages.groupBy("partition_id").agg(start).take(_MAX_SEEKS)
+    """Skip all but each partition's last ``n`` offsets, so that other payloads are never read."""
+    from_end = F.dense_rank().over(Window.partitionBy("partition_id").orderBy(F.desc("msg_offset")))
+    last = messages.withColumn("from_end", from_end).where(F.col("from_end") <= n)
+    starts = last.groupBy("partition_id").agg(F.min("msg_offset")).take(_MAX_SEEKS)
     seeks = [f"(partition_id != {number} OR msg_offset >= {offset})" for number, offset in starts]
     return messages.where(" AND ".join(seeks)) if seeks else messages

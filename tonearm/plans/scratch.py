@@ -47,7 +47,7 @@ def configured_database(spark: SparkSession) -> Database:
     own process can see such a database, so it is of no use on a cluster.
     """
     if url := spark.conf.get(DATABASE_URL_SETTING, None):
-        return Database(spark, url)
+        return Database.configured(spark, url)
     folder = Folder(spark, new_folder(spark, "database"))
     one_process = spark.sparkContext.master.partition("[")[0] == "local"
     if not one_process or not str(folder).startswith("file:"):
@@ -55,4 +55,4 @@ def configured_database(spark: SparkSession) -> Database:
     folder.create()
     path = str(folder).removeprefix("file:")
     spark._jvm.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
-    return Database(spark, f"jdbc:derby:{path}/catalog;create=true")
+    return Database.configured(spark, f"jdbc:derby:{path}/catalog;create=true")

@@ -5,12 +5,18 @@ from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tonearm import schemas
+from tonearm.operators.ranking import rank_large_groups
 from tonearm.sources.tables import Catalog, empty_table
+from tonearm.workspace import materialize
 
 INSERT_BATCH_ROWS = 5_000
+CONNECTIONS_SETTING = "spark.tonearm.database.connections"
+TRANSACTION_ROWS_SETTING = "spark.tonearm.database.transactionRows"
+UNIQUE_NAMES_SETTING = "spark.tonearm.database.uniqueNames"
 
 _SQL_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "boolean": "BOOLEAN", "float": "FLOAT(23)"}
 
@@ -20,13 +26,28 @@ class Database:
     """A database that is read and written over at most ``connections`` connections per table.
 
     ``properties`` holds connection settings such as ``user`` and ``password``. The vendor's JDBC
-    jar must be on the class path of the application and of its executors.
+    jar must be on the class path of the application and of its executors. With ``unique_names``,
+    new tables refuse a genre or artist whose name the database takes for one that it has.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    transaction_rows: int = INSERT_BATCH_ROWS
+    unique_names: bool = False
+
+    @classmethod
+    def configured(cls, spark: SparkSession, url: str, **properties: str) -> "Database":
+        """With whatever the session's ``spark.tonearm.database`` settings say."""
+        return cls(
+            spark,
+            url,
+            properties,
+            int(spark.conf.get(CONNECTIONS_SETTING, str(cls.connections))),
+            int(spark.conf.get(TRANSACTION_ROWS_SETTING, str(cls.transaction_rows))),
+            spark.conf.get(UNIQUE_NAMES_SETTING, "false").lower() == "true",
+        )
 
     def create_tables(self) -> None:
         """Create whichever of the four tables are absent, with their primary and foreign keys."""
@@ -53,17 +74,27 @@ class Database:
             for column in schemas.TABLES[table]
         ]
         parts.append(f"PRIMARY KEY ({listed(schemas.PRIMARY_KEYS[table])})")
+        if self.unique_names:
+            parts += [f"UNIQUE ({listed([name])})" for name in required if name.endswith("_name")]
         for column, parent in schemas.FOREIGN_KEYS[table].items():
             target = f"{parent} ({listed(schemas.PRIMARY_KEYS[parent])})"
             parts.append(f"FOREIGN KEY ({listed([column])}) REFERENCES {target}")
         return f"CREATE TABLE {table} ({', '.join(parts)})"
 
     def insert(self, table: str, rows: DataFrame) -> None:
-        """Insert rows in batches, with one transaction for each connection's range of keys."""
-        keys = schemas.PRIMARY_KEYS[table]
-        ranges = rows.repartitionByRange(self.connections, *keys).sortWithinPartitions(*keys)
-        writer = ranges.write.option("batchsize", INSERT_BATCH_ROWS)
-        writer.jdbc(self.url, table, mode="append", properties=dict(self.properties))
+        """Insert rows in the order of their keys, committing after at most ``transaction_rows``.
+
+        Spark commits once per task, so the rows go in waves of one such task per connection.
+        """
+        ranked = materialize(rank_large_groups(rows, schemas.PRIMARY_KEYS[table]), table)
+        wave_rows = self.connections * self.transaction_rows
+        for done in range(0, total := ranked.count(), wave_rows):
+            size = min(wave_rows, total - done)
+            wave = ranked.where(F.col("rank").between(done + 1, done + size))
+            connection = F.expr(f"int((rank - {done + 1}) * {self.connections} div {size})")
+            dealt = wave.repartitionById(self.connections, connection).sortWithinPartitions("rank")
+            writer = dealt.drop("rank").write.option("batchsize", INSERT_BATCH_ROWS)
+            writer.jdbc(self.url, table, mode="append", properties=dict(self.properties))
 
     def table(self, table: str) -> DataFrame:
         """Read a table, with one range of its leading key column per connection."""

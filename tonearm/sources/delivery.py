@@ -1,59 +1,66 @@
 """Deliveries of the flat track CSV."""
 
+import csv
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tonearm import schemas
 from tonearm.functions.numbers import whole_number
-from tonearm.operators.ranking import rank_large_groups
+from tonearm.operators.columns import with_computed
+from tonearm.session import shuffle_partitions
+from tonearm.sources.csv_splits import header_of, read_ranges, report_splits, settle_ranges
+from tonearm.sources.whole_files import SPLIT_BYTES, content, in_splits, is_visible, list_files
 
 # RFC 4180: quotes are doubled, and a quoted cell may span lines. White space is content.
 CSV_DIALECT = {
-    "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "multiLine": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
+_HEADER_BYTES = 1024**2
+_RANGE = "location string, start long, end long"
+
 
-def read_delivery(spark: SparkSession, path: str) -> DataFrame:
+def read_delivery(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Read a CSV file, or a folder of parts with one header, into `schemas.RAW_CATALOG`.
 
     The first column is the row key ``id``, whatever its header says; the others are found by name
     and stay text. ``line_no`` gives the order of delivery. It is taken from a column of that name
     if there is one, and otherwise counts the records through the parts in name order.
 
-    Since cells may span lines, one task reads each file. Deliver a large catalog in parts,
-    which must all end their records in the same way.
+    Records end in LF or CRLF. A large file is shared between tasks, and no record is shuffled.
     """
-    reader = spark.read.options(**CSV_DIALECT, lineSep=_record_ending(spark, path))
-    first, *named = reader.csv(path).columns
+    files = list_files(spark, path).where(is_visible() & (F.col("size_bytes") > 0))
+    first = files.orderBy("location").limit(1).select(content(_HEADER_BYTES)).collect()
+    if not first:
+        raise FileNotFoundError(f"There is no delivery at {path}.")
+    header = header_of(bytes(first[0][0]))
+    named = next(csv.reader([header.decode(errors="replace")]))[1:]
     absent = [name for name in schemas.DELIVERY_CELLS if name not in named]
     if absent:
         raise ValueError(f"The delivery at {path} lacks the columns {', '.join(absent)}.")
 
-    header = ["" if first == "_c0" else first, *named]
-    declared = T.StructType([T.StructField(name, T.StringType()) for name in header])
-    cells = reader.schema(declared).csv(path, enforceSchema=False)
-    if "line_no" in named:
-        numbered = cells.toDF("_key", *named).withColumn("line_no", F.col("line_no").cast("bigint"))
-    else:
-        numbered = _number_records(cells, named)
-    return numbered.select("line_no", whole_number("_key").alias("id"), *schemas.DELIVERY_CELLS)
-
-
-def _record_ending(spark: SparkSession, path: str) -> str:
-    """What ends the header. Left to find that out, Spark would also rewrite it within cells."""
-    for (line,) in spark.read.text(path, lineSep="\n").take(1):
-        if "\r" in line:
-            return "\r" if "\r" in line[:-1] else "\r\n"
-    return "\n"
+    declared = ", ".join(f"_{place} string" for place in range(len(named) + 1))
+    parsed = F.from_csv(F.col("record").cast("string"), declared, CSV_DIALECT)
+    cells = {name: F.col(f"cells._{place}") for place, name in enumerate(named, start=1)}
+    return with_computed(_records(files, header, split_bytes), "cells", parsed).select(
+        cells.get("line_no", F.col("position")).cast("bigint").alias("line_no"),
+        whole_number("cells._0").alias("id"),
+        *(cells[name].alias(name) for name in schemas.DELIVERY_CELLS),
+    )
 
 
-def _number_records(cells: DataFrame, named: list[str]) -> DataFrame:
-    located = cells.select("*", "_metadata.file_path", F.monotonically_increasing_id())
-    ranked = rank_large_groups(located.toDF("_key", *named, "_file", "_row"), ["_file", "_row"])
-    return ranked.withColumnRenamed("rank", "line_no")
+def _records(files: DataFrame, header: bytes, split_bytes: int) -> DataFrame:
+    splits = in_splits(files, split_bytes).select("location", "start", "end", "size_bytes")
+    reports = splits.mapInArrow(
+        report_splits, f"{_RANGE}, size_bytes long, inside boolean, records long, last_end long"
+    )
+    # There are two short reports for each split, so one task can go through them all.
+    in_order = reports.repartition(1).sortWithinPartitions("location", "start", "inside")
+    ranges = in_order.mapInArrow(settle_ranges, f"{_RANGE}, has_header boolean, before long")
+    spread = ranges.repartition(shuffle_partitions(files.sparkSession))
+    return spread.mapInArrow(partial(read_ranges, header=header), "position long, record binary")

@@ -22,13 +22,13 @@ def require_any(listed: DataFrame, uploads: str) -> None:
 
 
 def with_content(listed: DataFrame) -> DataFrame:
-    """Add each file's ``content``. The list is small beside the files, so it is spread out first."""
+    """Add each file's ``content``. The list is spread out first, since it looks small."""
     spread = listed.repartition(shuffle_partitions(listed.sparkSession), "location")
     return spread.sortWithinPartitions("location").withColumn("content", content())
 
 
 def read_history_files(spark: SparkSession, uploads: str) -> DataFrame:
-    """The ``file_path``, ``size_bytes`` and ``content`` of the history files, of which one must exist."""
+    """The ``file_path``, ``size_bytes`` and ``content`` of each history file. One must exist."""
     listed = materialize(list_history_files(spark, uploads), "history_files")
     require_any(listed, uploads)
     return with_content(listed)

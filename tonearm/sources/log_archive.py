@@ -15,7 +15,14 @@ from tonearm.operators.packing import pack_lines
 from tonearm.sources.file_streams import file_stream
 from tonearm.sources.folders import Folder
 from tonearm.sources.staging import stage_once
-from tonearm.sources.whole_files import SPLIT_BYTES, content, list_files, move_all, with_lines
+from tonearm.sources.whole_files import (
+    SPLIT_BYTES,
+    content,
+    is_visible,
+    list_files,
+    move_all,
+    with_lines,
+)
 
 MAX_FILE_BYTES = 5 * 1024 * 1024
 
@@ -55,10 +62,9 @@ class LogArchive:
         """``log_date``, ``file_name``, ``size_bytes``, ``location`` and ``content`` of each file.
 
         Given ``days``, no other folder is listed. A file is opened only if its content is used.
-        Names that start with a dot or an underscore are Spark's own markers and checksums.
         """
         files = list_files(self.spark, self.root, self._folders(days))
-        return files.where(~F.col("file_path").rlike("/[._]")).select(
+        return files.where(is_visible()).select(
             F.regexp_extract("file_path", f"^(?:{_DAY_PREFIX})?([^/]*)", 1).alias("log_date"),
             file_name("file_path").alias("file_name"),
             "size_bytes",
@@ -78,7 +84,7 @@ class LogArchive:
     def add_batch(self, lines: DataFrame, day_bytes: dict[str, int], batch_name: str) -> None:
         """Add lines as new files, exactly once however often the latest batch is repeated.
 
-        The files are completed in a hidden folder and then moved to their days by the executors.
+        The files are completed in a hidden folder, and the executors then move them to their days.
         A repeat finds the completed batch and only moves the files that are still there.
         """
         write = partial(self._write, lines, day_bytes, "static")

@@ -56,14 +56,14 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType, **option
     return spark.read.schema(schema).parquet(path, **options).select(*schema.names)
 
 
-def append_rows(rows: DataFrame, path: str, *partition_by: str) -> None:
+def append_rows(rows: DataFrame, path: str) -> None:
     """Add rows to a Parquet folder.
 
     The write gets an attempt number of its own. Under the default one it would also commit the
     finished tasks that a killed earlier write left behind, and so repeat their rows.
     """
     writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1)
-    writer.partitionBy(*partition_by).parquet(path, mode="append")
+    writer.parquet(path, mode="append")
 
 
 def store_table(rows: DataFrame, out: str, name: str) -> DataFrame:
@@ -73,10 +73,10 @@ def store_table(rows: DataFrame, out: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
+def replace_partitions(rows: DataFrame, path: str, *partition: str) -> None:
     """Write rows in place of the partitions that they fall into, leaving the others alone."""
-    writer = rows.hint("rebalance", partition).write.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(partition).parquet(path, mode="overwrite")
+    writer = rows.hint("rebalance", *partition).write.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition).parquet(path, mode="overwrite")
 
 
 def write_batch(rows: DataFrame, path: str, batch_name: str) -> None:

@@ -37,7 +37,9 @@ def list_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator
         for folder in batch["location"].filter(batch["size_bytes"].is_null()).to_pylist():
             file_system, place = locate(folder)
             selector = FileSelector(place, allow_not_found=True, recursive=recursive)
-            entries = [e for e in file_system.get_file_info(selector) if e.is_file or not recursive]
+            itself = file_system.get_file_info(place)
+            found = [itself] if itself.is_file else file_system.get_file_info(selector)
+            entries = [entry for entry in found if entry.is_file or not recursive]
             locations = [folder + entry.path.removeprefix(place) for entry in entries]
             yield pa.record_batch([locations, [entry.size for entry in entries]], schema=_ENTRY)
 
@@ -57,11 +59,11 @@ def read_starts(batches: Iterator[pa.Array], max_bytes: int | None) -> Iterator[
 
 
 def read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The exact bytes of the ``lines`` that begin from ``start`` to ``end`` of each ``location``."""
+    """The exact ``lines`` that begin from ``start`` to ``end`` of each ``location``."""
     for batch in batches:
         for row, split in enumerate(batch.select(["location", "start", "end"]).to_pylist()):
             with open_file(split["location"]) as file:
-                start, end = (_next_line(file, split[side]) for side in ("start", "end"))
+                start, end = (next_line(file, split[side]) for side in ("start", "end"))
                 text = file.read_at(end - start, start) if start < end else None
             if text:
                 lines = pc.split_pattern(pa.array([text.removesuffix(b"\n")]), b"\n")
@@ -73,7 +75,8 @@ def move_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for location, target in zip(batch["location"].to_pylist(), batch["target"].to_pylist()):
             (file_system, origin), (_, destination) = locate(location), locate(target)
-            is_there, has_arrived = (e.is_file for e in file_system.get_file_info([origin, destination]))
+            found = file_system.get_file_info([origin, destination])
+            is_there, has_arrived = (entry.is_file for entry in found)
             if is_there == has_arrived:
                 raise OSError(f"Could not move {location} to {target}.")
             if is_there:
@@ -82,7 +85,7 @@ def move_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["target"])
 
 
-def _next_line(file: pa.NativeFile, offset: int) -> int:
+def next_line(file: pa.NativeFile, offset: int) -> int:
     """The first offset from the given one on at which a line begins, or else the file's size."""
     while 0 < offset < file.size():
         ahead = file.read_at(_LOOK_AHEAD_BYTES, offset - 1)

@@ -5,7 +5,9 @@ travel beside it as headers. Reading gives ``partition_id``, ``msg_offset``, ``p
 headers that the reader asks for.
 """
 
+import json
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -16,12 +18,14 @@ from pyspark.sql.types import StructType
 from tonearm import schemas
 from tonearm.sources.file_streams import file_stream
 from tonearm.sources.folders import Folder
-from tonearm.sources.tables import read_batches, write_batch
+from tonearm.sources.tables import empty_table, read_batches, write_batch
 
 NO_HEADERS = StructType()
 
 # monotonically_increasing_id keeps a row's position within its partition in this many low bits.
 _POSITION_BITS = 33
+# Where offsets have gaps, each further try looks back this many times as far.
+_LOOK_BACK_FACTOR = 64
 
 
 class Topic(Protocol):
@@ -36,6 +40,12 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession, headers: StructType = NO_HEADERS) -> DataFrame:
         """Every partition as a stream, starting at its earliest message."""
 
+    def offset_ranges(self, spark: SparkSession) -> dict[int, range]:
+        """For each partition with messages, the offsets from its earliest to its latest."""
+
+    def read_ranges(self, spark: SparkSession, ranges: Mapping[int, range]) -> DataFrame:
+        """Only the given offsets of at least one partition."""
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -66,6 +76,21 @@ class FolderTopic:
         reader = file_stream(spark).schema(_layout(headers))
         return reader.parquet(self.path, recursiveFileLookup=True)
 
+    def offset_ranges(self, spark: SparkSession) -> dict[int, range]:
+        partitions = self.read(spark).groupBy("partition_id")
+        ends = partitions.agg(F.min("msg_offset"), F.max("msg_offset"))
+        return {partition: range(first, last + 1) for partition, first, last in ends.collect()}
+
+    def read_ranges(self, spark: SparkSession, ranges: Mapping[int, range]) -> DataFrame:
+        def any_of(listed: list[tuple[int, range]]) -> Column:
+            if half := len(listed) // 2:
+                return any_of(listed[:half]) | any_of(listed[half:])
+            [(partition, offsets)] = listed
+            within = F.col("msg_offset").between(offsets.start, offsets.stop - 1)
+            return (F.col("partition_id") == partition) & within
+
+        return self.read(spark).where(any_of(list(ranges.items())))
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -90,6 +115,32 @@ class KafkaTopic:
         records = spark.readStream.load(format="kafka", **self._subscription())
         return from_kafka_records(records, headers)
 
+    def offset_ranges(self, spark: SparkSession) -> dict[int, range]:
+        """Asks the brokers through the Java client that comes with Spark's connector."""
+        kafka, settings = spark._jvm.org.apache.kafka, spark._jvm.java.util.Properties()
+        for option, value in self._connection().items():
+            if option.startswith("kafka."):
+                settings.put(option.removeprefix("kafka."), value)
+        raw = kafka.common.serialization.ByteArrayDeserializer()
+        with closing(kafka.clients.consumer.KafkaConsumer(settings, raw, raw)) as consumer:
+            numbers = [entry.partition() for entry in consumer.partitionsFor(self.name)]
+            partitions = [kafka.common.TopicPartition(self.name, number) for number in numbers]
+            starts, ends = consumer.beginningOffsets(partitions), consumer.endOffsets(partitions)
+            ranges = {p.partition(): range(starts[p], ends[p]) for p in partitions}
+        return {partition: offsets for partition, offsets in ranges.items() if offsets}
+
+    def read_ranges(self, spark: SparkSession, ranges: Mapping[int, range]) -> DataFrame:
+        return from_kafka_records(spark.read.load(format="kafka", **self.assignment(ranges)))
+
+    def assignment(self, ranges: Mapping[int, range]) -> dict[str, str]:
+        """The options with which Spark's connector fetches just these offsets."""
+        options = {
+            "assign": list(ranges),
+            "startingOffsets": {partition: offsets.start for partition, offsets in ranges.items()},
+            "endingOffsets": {partition: offsets.stop for partition, offsets in ranges.items()},
+        }
+        return self._connection() | {key: json.dumps({self.name: v}) for key, v in options.items()}
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
@@ -108,6 +159,21 @@ def open_topic(address: str) -> Topic:
     return KafkaTopic(servers, name)
 
 
+def read_tail(spark: SparkSession, topic: Topic, n: int) -> DataFrame:
+    """At least the last ``n`` messages of each partition, fetched from near its end."""
+    whole = topic.offset_ranges(spark)
+    reach = dict.fromkeys(whole, n)
+    while whole:
+        wanted = {partition: whole[partition][-reach[partition] :] for partition in whole}
+        tail = topic.read_ranges(spark, wanted)
+        found = dict(tail.groupBy("partition_id").agg(F.count_distinct("msg_offset")).collect())
+        short = [p for p in whole if found.get(p, 0) < n and wanted[p] != whole[p]]
+        if not short:
+            return tail
+        reach |= {partition: reach[partition] * _LOOK_BACK_FACTOR for partition in short}
+    return empty_table(spark, schemas.MESSAGES)
+
+
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages in the shape that Spark's Kafka sink takes."""
     headers = [

@@ -32,6 +32,11 @@ def name_fits(path: Column | str, pattern: str) -> Column:
     return file_name(path).rlike("(?s)^" + ".*".join(map(re.escape, pattern.split("*"))) + r"\z")
 
 
+def is_visible() -> Column:
+    """False for a ``file_path`` like those of Spark's own markers, checksums and staged files."""
+    return ~F.col("file_path").rlike("(?:^|/)[._]")
+
+
 def list_files(
     spark: SparkSession, root: str, subfolders: Sequence[str] | None = None
 ) -> DataFrame:
@@ -64,18 +69,23 @@ def content(max_bytes: int | None = None) -> Column:
     return F.arrow_udf(read, "binary")("location")
 
 
-def with_lines(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """Each file once for every ``line`` in it, byte for byte. A large file is read by many tasks."""
+def in_splits(files: DataFrame, split_bytes: int) -> DataFrame:
+    """Each file once for every range of it from ``start`` to ``end``, dealt over the tasks."""
     starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(split_bytes)))
     splits = files.where(F.col("size_bytes") > 0).withColumn("start", starts)
     splits = splits.withColumn("end", F.col("start") + split_bytes)
-    spread = splits.repartition(shuffle_partitions(files.sparkSession), "location", "start")
+    return splits.repartition(shuffle_partitions(files.sparkSession), "location", "start")
+
+
+def with_lines(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Each file once for every ``line`` in it, byte for byte. Many tasks share a large file."""
+    splits = in_splits(files, split_bytes)
     schema = splits.withColumn("lines", F.lit(None).cast("array<binary>")).schema
     lines = F.explode(F.col("lines").cast("array<string>")).alias("line")
-    return spread.mapInArrow(read_lines, schema).select(*files.columns, lines)
+    return splits.mapInArrow(read_lines, schema).select(*files.columns, lines)
 
 
 def move_all(files: DataFrame) -> None:
-    """Have the executors move the file at each ``location`` to its ``target``, which must be free."""
+    """Have the executors move each ``location`` to its ``target``, which must be free."""
     moved = files.select("location", "target").mapInArrow(move_files, "target string")
     moved.write.format("noop").mode("append").save()
