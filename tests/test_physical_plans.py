@@ -4,11 +4,14 @@ import re
 
 import pytest
 
-from tests.support import AS_IF_LARGE, final_plan, settings
+from tests.support import AS_IF_LARGE, final_plan, recorded_plans, settings
+from tonearm.artists import pages
 from tonearm.artists import queries as artists
 from tonearm.catalog import queries as catalog
 from tonearm.listening import queries as listening
+from tonearm.models import queries as models
 from tonearm.schemas import ARTIST_FIELD
+from tonearm.sources.tables import read_catalog
 from tonearm.traffic import queries as traffic
 
 
@@ -48,3 +51,29 @@ def test_each_row_is_parsed_once_although_it_is_filtered_on(spark, odd_dir, quer
 def test_large_tables_are_neither_broadcast_nor_cross_joined(spark, odd_dir, query):
     with settings(spark, AS_IF_LARGE):
         assert not re.search("Broadcast|Cartesian", final_plan(query(spark, odd_dir)))
+
+
+@pytest.mark.parametrize(
+    ("query", "most"), [(models.skip_prediction, 2), (listening.plays_catalog_match, 1)]
+)
+def test_plays_are_not_read_over_and_over(spark, odd_dir, query, most):
+    with settings(spark, AS_IF_LARGE), recorded_plans(spark) as plans:
+        query(spark, odd_dir).collect()
+    scans = re.findall(rf"FileScan parquet \[seq#[^\]]*{ARTIST_FIELD}", "".join(plans))
+    assert 1 <= len(scans) <= most
+
+
+def test_one_page_filters_the_links_in_their_scan(spark, sample_dir):
+    whole = read_catalog(spark, sample_dir)
+    artist = whole.artists.join(whole.track_artists, "artist_id").first()
+    with recorded_plans(spark) as plans:
+        narrowed = pages.of_artist(whole, artist.artist_name)
+    assert f"EqualTo(artist_id,{artist.artist_id})" in plans[-1] and "Exchange" not in plans[-1]
+    all_links = set(whole.track_artists.inputFiles())
+    assert all_links.isdisjoint(pages.discographies(narrowed).inputFiles())
+
+
+def test_common_pieces_of_names_are_searched_by_several_tasks(spark, odd_dir):
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(artists.artist_search(spark, odd_dir))
+    assert re.search(r"hashpartitioning\(_digest#\w+, _salt#", plan)

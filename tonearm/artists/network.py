@@ -49,7 +49,9 @@ def collaborations(catalog: Catalog) -> DataFrame:
         )
     )
     others = catalog.artists.toDF("other_artist_id", "other_artist_name")
-    named = pairs.join(catalog.artists, "artist_id").join(others, "other_artist_id")
+    pairs = materialize(pairs, "collaborations")
+    named = salted_lookup(pairs, catalog.artists, "artist_id", spread_by="other_artist_id")
+    named = salted_lookup(named, others, "other_artist_id", spread_by="artist_id", census=pairs)
     return named.select(
         "artist_id",
         "other_artist_id",

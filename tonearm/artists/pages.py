@@ -14,6 +14,7 @@ from tonearm.operators.skew import hot_keys
 from tonearm.schemas import AUDIO_FEATURES
 from tonearm.sources.tables import Catalog
 from tonearm.traffic.usage import requested_pages
+from tonearm.workspace import materialize
 
 # Decimal places of each average in a profile.
 _PLACES = {"popularity": 1, "tempo": 1, **dict.fromkeys(AUDIO_FEATURES, 3)}
@@ -32,8 +33,15 @@ _LISTED_SOUND = (
 
 
 def of_artist(catalog: Catalog, name: str) -> Catalog:
-    """The catalog with no artist but the one of that name."""
-    return catalog._replace(artists=find_artist(catalog.artists, name))
+    """The catalog with nothing but the artist of that name, their links and their tracks.
+
+    The id goes into the scan of the links, so only the artist's own rows are ever shuffled.
+    """
+    found = find_artist(catalog.artists, name).take(1)
+    is_theirs = F.col("artist_id").isin([artist.artist_id for artist in found])
+    links = materialize(catalog.track_artists.where(is_theirs), "links")
+    tracks = catalog.tracks.join(links.select(F.col("track_id").alias("id")), "id", "left_semi")
+    return Catalog(catalog.genres, catalog.artists.where(is_theirs), tracks, links)
 
 
 def artist_tracks(catalog: Catalog) -> DataFrame:

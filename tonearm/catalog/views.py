@@ -35,7 +35,7 @@ def credited_tracks(catalog: Catalog) -> DataFrame:
     """
     links, artists = catalog.track_artists.withColumnRenamed("track_id", "id"), catalog.artists
     named = salted_lookup(links.distinct(), artists, "artist_id", spread_by="id", census=links)
-    return named.join(catalog.tracks, "id")
+    return salted_lookup(named, catalog.tracks, "id", spread_by="artist_id", census=links)
 
 
 def flat_tracks(catalog: Catalog) -> DataFrame:

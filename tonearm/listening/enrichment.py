@@ -6,7 +6,7 @@ A recording may be listed once per genre, so the catalog is first reduced to one
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonearm.catalog.views import credited_tracks, recordings, with_genre
@@ -33,16 +33,18 @@ def match_catalog(events: DataFrame, catalog: Catalog, *kept: str) -> DataFrame:
         events.sparkSession, partial(_index_by_id, catalog), partial(_index_by_name, catalog)
     )
     looked_up = salted_lookup(music_plays(events), by_id, "track_id", "left", spread_by="seq")
-    unknown = _with_name_keys(looked_up.where("catalog_id IS NULL"), "artist", "track")
-    unknown = materialize(unknown.select("seq", *kept, *_NAME_KEYS), "unidentified")
-    named = salted_lookup(unknown, by_name, _NAME_KEYS, "left", spread_by="seq")
-
     columns = ["seq", *kept, "match_kind", "catalog_id", "candidates"]
-    matched = looked_up.where("catalog_id IS NOT NULL").select(columns).union(named.select(columns))
+    unknown = F.col("catalog_id").isNull()
+    keyed = _with_name_keys(looked_up, *(F.when(unknown, F.col(c)) for c in ("artist", "track")))
+    keyed = materialize(keyed.select(*columns, *_NAME_KEYS), "looked_up")
+
+    unidentified = keyed.where(unknown).select("seq", *kept, *_NAME_KEYS)
+    named = salted_lookup(unidentified, by_name, _NAME_KEYS, "left", spread_by="seq")
+    matched = keyed.where(~unknown).select(columns).union(named.select(columns))
     return matched.fillna({"match_kind": "none", "candidates": 0})
 
 
-def _with_name_keys(rows: DataFrame, artist: str, title: str) -> DataFrame:
+def _with_name_keys(rows: DataFrame, artist: Column | str, title: Column | str) -> DataFrame:
     keys = (name_key(strip(artist)), name_key(strip(title)))
     return rows.withColumns(dict(zip(_NAME_KEYS, keys)))
 
@@ -75,7 +77,7 @@ def catalog_gaps(events: DataFrame, catalog: Catalog) -> DataFrame:
         .agg(
             F.count("*").alias("plays"),
             F.count_distinct(non_empty("username")).alias("listeners"),
-            hours(F.sum("ms_played")).alias("hours"),
+            hours(F.sum(F.col("ms_played").cast("decimal(28, 0)"))).alias("hours"),
         )
     )
 

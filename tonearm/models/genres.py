@@ -1,59 +1,67 @@
 """Proposing a genre from how a track sounds, by linear discriminant analysis.
 
 The model needs nothing but each genre's mean and the covariance of the inputs. Both are plain
-aggregates, so training takes a fixed number of scans however large the catalog is.
+aggregates, so training takes a fixed number of scans however large the catalog is. Genres are
+scored one block at a time, so there may be any number of them.
 """
 
-from itertools import combinations_with_replacement
+from itertools import batched, combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tonearm.catalog.views import with_genre
 from tonearm.models.features import SOUND_INPUTS, track_examples
+from tonearm.workspace import materialize
 
-MAX_GENRES = 5_000
+GENRES_PER_BLOCK = 2_000
 
 # Keeps the covariance invertible when an input is constant or there are few rows.
 _RIDGE = 0.01
+_BEST = "struct<misfit: double, name: string>"
 
 
-def predict_genres(tracks: DataFrame, genres: DataFrame) -> DataFrame:
+def predict_genres(
+    tracks: DataFrame, genres: DataFrame, genres_per_block: int = GENRES_PER_BLOCK
+) -> DataFrame:
     """Each track's own and predicted genre. Nothing is predicted if no row can be learnt from."""
     examples = track_examples(with_genre(tracks, genres, "left"), "genre_name")
-    predicted = _fit(examples.where("trains"))
-    return examples.select("id", "held_out", "genre_name", predicted.alias("predicted_genre"))
-
-
-def _fit(training: DataFrame) -> Column:
-    """The expression that names the likeliest genre for a row's inputs."""
-    centre = F.array(*(F.avg(name) for name in SOUND_INPUTS))
-    per_genre = training.groupBy("genre_name").agg(F.count("*"), centre)
-    classes = per_genre.orderBy("genre_name").take(MAX_GENRES + 1)
-    if len(classes) > MAX_GENRES:
-        raise ValueError(f"The model can tell at most {MAX_GENRES} genres apart.")
-    if not classes:
-        return F.lit(None).cast("string")
-
-    names, counts, means = zip(*classes)
-    names, counts, means = np.array(names, dtype=object), np.array(counts), np.array(means)
-    within = _second_moments(training) - (means.T * counts) @ means / counts.sum()
-    weights = np.linalg.solve(within + _RIDGE * np.eye(len(within)), means.T)
-    biases = np.log(counts) - (means.T * weights).sum(axis=0) / 2
-
-    @F.pandas_udf("string")
-    def likeliest(inputs: pd.DataFrame) -> pd.Series:
-        return pd.Series(names[(inputs.to_numpy() @ weights + biases).argmax(axis=1)])
+    training = examples.where("trains")
+    means = (F.avg(name).alias(name) for name in SOUND_INPUTS)
+    centres = training.groupBy("genre_name").agg(F.count("*").alias("n"), *means)
+    centres = materialize(centres, "centres")
+    within = _second_moments(training, "1") - _second_moments(centres, "n")
+    precision = np.linalg.inv(within + _RIDGE * np.eye(len(within)))
+
+    scored = examples.withColumn("best", F.lit(None).cast(_BEST))
+    for number, block in enumerate(batched(centres.toLocalIterator(), genres_per_block)):
+        if number:
+            scored = materialize(scored, "scored")
+        scored = scored.withColumn("best", F.least("best", _likeliest(sorted(block), precision)))
+    predicted = F.col("best.name").alias("predicted_genre")
+    return scored.select("id", "held_out", "genre_name", predicted)
+
+
+def _likeliest(centres: list[Row], precision: np.ndarray) -> Column:
+    """The least ``misfit`` of a row's inputs among some genres, and that genre's ``name``."""
+    names, counts, *means = zip(*centres)
+    names, weights = np.array(names, dtype=object), precision @ np.array(means)
+    offsets = (np.array(means) * weights).sum(axis=0) / 2 - np.log(counts)
+
+    @F.pandas_udf(_BEST)
+    def likeliest(inputs: pd.DataFrame) -> pd.DataFrame:
+        misfits = offsets - inputs.to_numpy() @ weights
+        return pd.DataFrame({"misfit": misfits.min(axis=1), "name": names[misfits.argmin(axis=1)]})
 
     return likeliest(F.struct(*SOUND_INPUTS))
 
 
-def _second_moments(training: DataFrame) -> np.ndarray:
-    """The mean product of every two inputs."""
+def _second_moments(rows: DataFrame, weight: str) -> np.ndarray:
+    """The weighted mean product of every two inputs, which is 0 if there are no rows."""
     pairs = combinations_with_replacement(SOUND_INPUTS, 2)
-    count, *sums = training.selectExpr("count(*)", *(f"sum({a} * {b})" for a, b in pairs)).first()
+    means = (f"coalesce(sum({weight} * {a} * {b}) / sum({weight}), 0)" for a, b in pairs)
     upper = np.zeros((len(SOUND_INPUTS),) * 2)
-    upper[np.triu_indices_from(upper)] = sums
-    return (upper + np.triu(upper, 1).T) / count
+    upper[np.triu_indices_from(upper)] = rows.selectExpr(*means).first()
+    return upper + np.triu(upper, 1).T

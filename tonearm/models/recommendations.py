@@ -1,10 +1,13 @@
-"""Recommending artists: people whose favourites are yours also listen to these.
+"""Recommending artists by taste, learnt from every listener's every artist.
 
-Only a listener's few favourites are paired with their other artists, so the work grows linearly
-with the listening, and an account that plays everything adds no more than its own rows.
+Implicit ALS (Hu, Koren and Volinsky, ICDM 2008) describes listeners and artists as mixtures of a
+few non-negative tastes. Scoring all artists for all listeners would be quadratic, so each taste is
+a bucket with a chart of its artists. A listener reads each chart as far as that taste matters to
+them, and only those artists are scored.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.models.features import is_held_out
@@ -13,10 +16,10 @@ from tonearm.operators.skew import lookup, salted_lookup
 from tonearm.schemas import ARTIST_FIELD
 from tonearm.workspace import materialize
 
-_FAVOURITES = 6
-_RELATED_PER_RECOMMENDATION = 4
-# Damps the affinities of a favourite with very few fans.
-_PRIOR_FANS = 2
+_TASTES = 24
+_LEARNING = {"maxIter": 8, "regParam": 0.7, "alpha": 2.0, "seed": 0}
+_PAIRS_PER_BLOCK = 2_000_000
+_CANDIDATES_PER_RECOMMENDATION = 2
 _CHART_PAGE = 16
 
 _PAIR = ["username", "artist"]
@@ -37,7 +40,7 @@ def recommend(pairs: DataFrame, k: int = 10) -> DataFrame:
     a list is short only if there are no more artists.
     """
     pairs = materialize(pairs.select(*_PAIR, "plays"), "pairs")
-    unheard = _by_taste(pairs, k * _RELATED_PER_RECOMMENDATION).join(pairs, _PAIR, "left_anti")
+    unheard = _by_taste(pairs, k * _CANDIDATES_PER_RECOMMENDATION).join(pairs, _PAIR, "left_anti")
     best = top_k_per_group(unheard, ["username"], [F.desc("score"), "artist"], k)
     best = materialize(best.drop("rank"), "recommended")
     candidates = best.unionByName(_fill_ins(pairs, best, k), allowMissingColumns=True)
@@ -45,25 +48,49 @@ def recommend(pairs: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("username", "rank", "artist", "score")
 
 
-def _by_taste(pairs: DataFrame, related_count: int) -> DataFrame:
-    """Score artists by the share of fans who hear them, summed over a listener's favourites."""
-    favourites = top_k_per_group(pairs, ["username"], [F.desc("plays"), "artist"], _FAVOURITES)
-    favourites = favourites.select("username", F.col("artist").alias("favourite"))
-    favourites = materialize(favourites, "favourites")
-    fans = favourites.groupBy("favourite").agg(F.count("*").alias("fans"))
-    together = (
-        salted_lookup(pairs, favourites, "username", spread_by="artist")
-        .where(F.col("artist") != F.col("favourite"))
-        .groupBy("favourite", "artist")
-        .count()
+def _by_taste(pairs: DataFrame, wanted: int) -> DataFrame:
+    """Scored candidates. A listener's strongest taste offers ``wanted`` beyond all they know."""
+    if pairs.isEmpty():
+        return pairs.select(*_PAIR, F.lit(0.0).alias("score"))
+    listeners, artists = _learn_tastes(pairs)
+    loadings = artists.select("*", F.posexplode("tastes").alias("taste", "loading"))
+    sums = dict(loadings.groupBy("taste").agg(F.round(F.sum("loading"), 6)).collect())
+    # An artist with a single listener merely mirrors that listener, and is left to the fill-ins.
+    charted = loadings.where((F.col("loading") > 0) & (F.col("count") > 1))
+    charts = rank_large_groups(charted, [F.desc("loading"), "artist"], ["taste"])
+    page = F.floor((F.col("rank") - 1) / _CHART_PAGE).alias("page")
+    sound = F.col("tastes").alias("sound")
+    charts = materialize(charts.select("taste", page, "artist", sound), "charts")
+
+    pulls = F.zip_with("tastes", F.lit([sums[n] for n in range(_TASTES)]), lambda a, b: a * b)
+    depth = (F.col("count") + wanted) * F.try_divide("pull", "strongest")
+    read = (
+        listeners.withColumn("strongest", F.array_max(pulls))
+        .select("*", F.posexplode(pulls).alias("taste", "pull"))
+        .where(F.col("pull") > 0)
+        .withColumn("page", F.explode(F.sequence(F.lit(0), F.floor(depth / _CHART_PAGE))))
+        .select("username", "tastes", "taste", "page")
     )
-    related = top_k_per_group(together, ["favourite"], [F.desc("count"), "artist"], related_count)
-    related = related.join(fans, "favourite")
-    affinity = F.col("count") / (F.col("fans") + _PRIOR_FANS)
-    return (
-        salted_lookup(favourites, related, "favourite", spread_by="username")
-        .groupBy(*_PAIR)
-        .agg(F.round(F.sum(affinity), 9).alias("score"))
+    products = F.zip_with("tastes", "sound", lambda a, b: a * b)
+    score = F.round(F.max(F.aggregate(products, F.lit(0.0), lambda a, b: a + b)), 6)
+    met = salted_lookup(read, charts, ["taste", "page"], spread_by="username")
+    return met.groupBy(*_PAIR).agg(score.alias("score")).where(F.col("score") > 0)
+
+
+def _learn_tastes(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listeners and the artists, each with their ``count`` of pairs and their ``tastes``."""
+    numbered, ratings = {}, pairs.withColumn("rating", F.log1p("plays"))
+    for name, other, number in (("username", "artist", "user"), ("artist", "username", "item")):
+        ranked = rank_large_groups(pairs.groupBy(name).count(), [name])
+        numbered[number] = materialize(ranked.withColumnRenamed("rank", number), number)
+        index = numbered[number].drop("count")
+        ratings = salted_lookup(ratings, index, name, spread_by=other, census=pairs)
+    ratings = materialize(ratings.select("user", "item", "rating"), "ratings")
+    learner = ALS(rank=_TASTES, implicitPrefs=True, nonnegative=True, **_LEARNING)
+    model = learner.setNumBlocks(ratings.count() // _PAIRS_PER_BLOCK + 4).fit(ratings)
+    return tuple(
+        materialize(numbered[number].join(factors.toDF(number, "tastes"), number), "tastes")
+        for number, factors in (("user", model.userFactors), ("item", model.itemFactors))
     )
 
 

@@ -5,8 +5,6 @@ the smoothed log-odds of a skip among the training plays that share it. Those ta
 Spark, and a logistic regression only has to weigh one number per trait.
 """
 
-from functools import partial
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -15,9 +13,9 @@ from pyspark.sql import functions as F
 from tonearm.listening.plays import is_music
 from tonearm.models.features import is_held_out
 from tonearm.models.linear import linear_score
-from tonearm.operators.skew import salted_lookup
+from tonearm.operators.skew import hot_among, salted_join
 from tonearm.schemas import ARTIST_FIELD, TRACK_FIELD
-from tonearm.session import in_parallel
+from tonearm.session import fits_broadcast
 from tonearm.workspace import materialize
 
 _TRAITS = {
@@ -39,13 +37,19 @@ def predict_skips(events: DataFrame) -> DataFrame:
         held_out.alias("held_out"),
         "skipped",
         F.when(~held_out, F.col("skipped").cast("int")).alias("label"),
-        *(F.xxhash64(*columns).alias(trait) for trait, columns in _TRAITS.items()),
+        *(F.xxhash64(F.lit(trait), *columns).alias(trait) for trait, columns in _TRAITS.items()),
+    )
+    labelled = plays.dropna(subset="label").unpivot("label", list(_TRAITS), "trait", "value")
+    counts = labelled.groupBy("trait", "value").agg(
+        F.sum("label").alias("skips"), F.count("*").alias("count")
     )
-    skips, known = plays.select(F.zeroifnull(F.sum("label")), F.count("label")).first()
+    counts = materialize(counts, "trait_counts")
+    one_trait = counts.where(F.col("trait") == "start")
+    skips, known = one_trait.select(F.sum("skips"), F.sum("count")).fillna(0).first()
     overall = (skips + 1) / (known + 2)
     probability = F.lit(overall)
     if 0 < skips < known:
-        plays = materialize(_as_log_odds(plays, overall), "skip_odds")
+        plays = materialize(_as_log_odds(plays, counts, overall), "skip_odds")
         features = array_to_vector(F.array(*_TRAITS))
         training = plays.dropna(subset="label").withColumn("features", features)
         model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training)
@@ -53,19 +57,14 @@ def predict_skips(events: DataFrame) -> DataFrame:
     return plays.select("seq", "held_out", "skipped", probability.alias("skip_probability"))
 
 
-def _as_log_odds(plays: DataFrame, overall: float) -> DataFrame:
+def _as_log_odds(plays: DataFrame, counts: DataFrame, overall: float) -> DataFrame:
     """Replace each trait by its log-odds. A training play is left out of its own statistics."""
-
-    def count(trait: str) -> DataFrame:
-        totals = (F.sum("label").alias("skips"), F.count("*").alias("plays"))
-        return materialize(plays.dropna(subset="label").groupBy(trait).agg(*totals), trait)
-
-    counts = in_parallel(plays.sparkSession, *(partial(count, trait) for trait in _TRAITS))
+    hot = [] if fits_broadcast(counts) else hot_among(counts, "value")
     skips = F.zeroifnull("skips") - F.zeroifnull("label")
-    others = F.zeroifnull("plays") - F.col("label").isNotNull().cast("int")
+    others = F.zeroifnull("count") - F.col("label").isNotNull().cast("int")
     odds = (skips + _PRIOR_PLAYS * overall) / (others - skips + _PRIOR_PLAYS * (1 - overall))
-    encoded = plays
-    for trait, counted in zip(_TRAITS, counts):
-        joined = salted_lookup(encoded, counted, trait, "left", spread_by="seq", census=plays)
-        encoded = joined.withColumn(trait, F.log(odds)).drop("skips", "plays")
-    return encoded
+    for trait in _TRAITS:
+        own = counts.where(F.col("trait") == trait).drop("trait").withColumnRenamed("value", trait)
+        joined = salted_join(plays, own, trait, "left", spread_by="seq", hot=hot)
+        plays = joined.withColumn(trait, F.log(odds)).drop("skips", "count")
+    return plays
