@@ -94,7 +94,7 @@ def final_plan(result: DataFrame) -> str:
 
 @contextmanager
 def recorded_plans(spark: SparkSession):
-    """Gather the final physical plan of every action that runs within, those of scratch tables too."""
+    """Gather the final physical plan of every action within, also those of scratch tables."""
     store, plans = spark._jsparkSession.sharedState().statusStore(), []
 
     def executions():

@@ -1,4 +1,4 @@
-"""The log parser against the plain pattern. All lines, hostile ones too, are made up for the test."""
+"""The log parser against the plain pattern. All lines are made up for the test."""
 
 import random
 import re
@@ -20,10 +20,11 @@ def fields_of(spark, lines):
 def test_all_four_groups_equal_those_of_the_pattern(spark):
     chance = random.Random(0)
     pieces = [*'[[]]""  \t\r1a🌙', '] "', '" 2', "a b", '[t] "', '[t] "a b" 3']
-    lines = [LINE, *("".join(chance.choices(pieces, k=chance.randrange(18))) for _ in range(40_000))]
+    lines = ["".join(chance.choices(pieces, k=chance.randrange(18))) for _ in range(40_000)]
     matches = [re.match(LINE_PATTERN, line, re.ASCII) for line in lines]
     assert 0.2 < sum(map(bool, matches)) / len(lines) < 0.8
-    assert fields_of(spark, lines) == [match.groups() if match else (None,) * 4 for match in matches]
+    expected = [match.groups() if match else (None,) * 4 for match in matches]
+    assert fields_of(spark, lines) == expected
 
 
 def test_hostile_lines_take_linear_time(spark):
@@ -39,4 +40,5 @@ def test_hostile_lines_take_linear_time(spark):
 def test_ingest_lag_counts_lines_that_were_read_on_a_later_day(spark):
     read_at = [datetime(2025, 3, 1, 23, 59, 10), datetime(2025, 3, 2, 0, 0, 50)]
     lines = frame(spark, schemas.ACCESS_LOG, [*((at, LINE) for at in read_at), (read_at[0], "?")])
-    assert rows(ingest_lag(parse_lines(lines))) == [(date(2025, 3, 1), 2, 1, date(2025, 3, 2), 60, 110)]
+    found = rows(ingest_lag(parse_lines(lines)))
+    assert found == [(date(2025, 3, 1), 2, 1, date(2025, 3, 2), 60, 110)]

@@ -1,15 +1,21 @@
 """The multi-step batch jobs: what they leave behind, and that stops and reruns do no harm."""
 
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.support import assert_matches_sql, catalog_of, frame, rows, stopping_after
+from tests.support import assert_matches_sql, catalog_of, frame, rows, settings, stopping_after
 from tonearm import schemas
-from tonearm.plans import duckdb_sql, listening, loading, queries, reporting, scratch
-from tonearm.sources.database import Database
+from tonearm.plans import duckdb_sql, listening, loading, queries, reporting, requests, scratch
+from tonearm.sources.database import (
+    CONNECTIONS_SETTING,
+    TRANSACTION_ROWS_SETTING,
+    UNIQUE_NAMES_SETTING,
+    Database,
+)
 from tonearm.sources.tables import Catalog, read_catalog, read_table, read_tables
 
 
@@ -106,6 +112,65 @@ def test_database_load_recovers_when_a_committed_insert_is_repeated(spark, monke
     assert rows(stored.artists) == [(5, "Ana")]
 
 
+def test_a_late_failure_loses_only_its_own_small_transaction(spark):
+    chosen = {CONNECTIONS_SETTING: "2", TRANSACTION_ROWS_SETTING: "3", UNIQUE_NAMES_SETTING: "true"}
+    with settings(spark, chosen):
+        database = scratch.configured_database(spark)
+    database.create_tables()
+    artists = [(key, f"name {key % 12}") for key in range(13)]
+    with pytest.raises(Py4JJavaError, match="unique"):
+        database.insert("artists", frame(spark, schemas.ARTISTS, artists))
+    assert rows(database.table("artists")) == artists[:12]
+
+
+def test_legacy_lines_are_repaired_or_set_aside_and_added_once(spark):
+    def line(**cells):
+        given = dict.fromkeys(sorted(schemas.TRACKS.names), "null") | {"track_id": "x"} | cells
+        return "old.tsv", "\t".join(given.values())
+
+    # The damage to these lines is made up for the test.
+    lines = [
+        line(id="1", album_name="a\tb", track_name="\tc\td", explicit="TRUE", genre_id="9"),
+        line(id="2", track_name="second", explicit="1"),
+        line(id="+2", track_name="\\N", explicit="0", genre_id="7"),
+        line(id="3", track_name="stored already"),
+        line(id="4", popularity="1.0"),
+        line(id="5", tempo=" 1"),
+        line(),
+        ("old.tsv", "\t".join("1" * 21)),
+    ]
+    store = scratch.new_store(spark)
+    store.create()
+    store.append("genres", frame(spark, schemas.GENRES, [(7, "pop")]))
+    store.append("tracks", frame(spark, schemas.TRACKS, [{"id": 3}]))
+    given = frame(spark, schemas.TABLES["legacy_track_lines"], lines)
+    assert rows(loading.migrate_legacy_export(given, store)) == [(1, True), (2, False)]
+    report = spark.read.json(f"{store.location}/loads/legacy/report").first().asDict()
+    assert report == {"lines_read": 8, "lines_set_aside": 4, "tracks_added": 2}
+    assert rows(loading.migrate_legacy_export(given, store)) == []
+    shown = "id", "album_name", "track_name", "explicit", "genre_id"
+    assert rows(store.table("tracks"), *shown) == [
+        (1, "a\tb", "\tc\td", True, None),
+        (2, None, None, False, 7),
+        (3, None, None, None, None),
+    ]
+
+
+def test_requests_are_filed_by_their_own_day_and_reloading_doubles_nothing(spark, tmp_path):
+    # The log lines are made up for the test.
+    line = '192.0.2.1 - - [02/Mar/2025:00:30:00 +0100] "GET /%20 HTTP/1.1" 200 12 "-" "A"'
+    lines, out = frame(spark, "line string", zip([line, line, f"{line} ", ""])), str(tmp_path)
+    requests.load_requests(lines, "archive", out)
+    with stopping_after(requests, "replace_partitions"):
+        requests.load_requests(lines, "live", out)
+    requests.load_requests(lines, "live", out)
+    at, rest = datetime(2025, 3, 1, 23, 30), ("192.0.2.1", None, "GET", "/%20", "HTTP/1.1", 200, 12)
+    sources = ["archive", "archive", "live", "live"]
+    expected = [(at.date(), at, source, *rest, None, "A") for source in sources]
+    assert rows(requests.stored_requests(spark, out)) == expected
+    assert rows(spark.read.parquet(f"{out}/rejects/*"), "source") == list(zip(sources))
+
+
 def test_other_databases_get_plain_text_columns(spark):
     definition = Database(spark, "jdbc:mysql://database.example/music").definition("tracks", "`")
     assert "`track_id` VARCHAR(62) NOT NULL, `track_name` VARCHAR(500)," in definition

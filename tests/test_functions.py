@@ -136,7 +136,8 @@ def strict_load(source: str, kind: type):
 def test_objects_decode_exactly_when_a_strict_parser_accepts_them(spark):
     original = '{"ts":"12","platform":7,"ms_played":15,"x":{"y":["a\\n",1]},"skipped":true}'
     payloads = [*damaged(original, 1500), '{"ts":1,"ts":"last"}', '{"_seal":1,"_error":"x"}']
-    payloads += [f'{{"ts":"x","skipped":true,"ms_played":{odd}}}' for odd in ('{"a":1,"a":2}', "1e999")]
+    for odd in ('{"a":1,"a":2}', "1e999"):
+        payloads.append(f'{{"ts":"x","skipped":true,"ms_played":{odd}}}')
     payloads.append('{"ts":{"a":1,"a":2},"skipped":[{"a":1,"a":2}],"ms_played":5}')
     kinds = {"string": str, "long": int, "boolean": bool}
 

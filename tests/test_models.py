@@ -1,14 +1,17 @@
 """The models beat simple baselines on held-out rows, never learn from them, and score odd rows."""
 
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, frame, rows, run_sql, settings
 from tonearm import schemas
-from tonearm.models import genres, popularity, queries, recommendations, skips, sound
+from tonearm.listening.plays import timed_plays
+from tonearm.models import churn, genres, popularity, queries, recommendations, skips, sound
 from tonearm.sources.tables import read_table, read_tables
 
 FEATURES = list(schemas.AUDIO_FEATURES)
@@ -36,6 +39,53 @@ def test_genres_are_predicted_far_better_than_by_the_most_frequent(spark, sample
     changed = with_held_out_changed(tracks, scored, "id", "genre_id", 1)
     again = table(genres.predict_genres(changed, names))
     assert again.predicted_genre.equals(scored.predicted_genre)
+    in_blocks = table(genres.predict_genres(tracks, names, genres_per_block=40))
+    assert in_blocks.predicted_genre.equals(scored.predicted_genre)
+
+
+def test_thousands_of_genres_are_told_apart(spark):
+    sounds = np.random.default_rng(0).random((6_000, len(FEATURES))).tolist()
+    given = [
+        {"id": 5 * n + 1, "track_id": str(n), "genre_id": n, **dict(zip(FEATURES, sound))}
+        for n, sound in enumerate(sounds)
+    ]
+    names = frame(spark, schemas.GENRES, [(n, str(n)) for n in range(len(given))])
+    scored = table(genres.predict_genres(frame(spark, schemas.TRACKS, given), names))
+    assert scored.predicted_genre.equals(scored.genre_name)
+
+
+def test_churn_is_foreseen_for_held_out_listeners_without_their_later_plays(spark, data_root):
+    plays = read_table(spark, str(data_root / "sf0.1"), "plays")
+    scored = table(churn.predict_churn(plays))
+    unseen = scored[scored.held_out].dropna()
+    churned, ranks = unseen.churned.astype(bool), unseen.churn_probability.rank()
+    assert (ranks[churned].mean() - (churned.sum() + 1) / 2) / (~churned).sum() > 0.68
+    assert unseen.churn_probability.mean() == pytest.approx(churned.mean(), abs=0.03)
+
+    later = F.col("username").isin(list(unseen.username.unique())) & (F.col("ts") >= "2023")
+    first_seq = F.min("seq").over(Window.partitionBy("username"))
+    is_kept = ~later | (F.col("seq") == first_seq)
+    cut = timed_plays(plays).withColumn("is_kept", is_kept).where("is_kept").select(*plays.columns)
+    both = scored.merge(table(churn.predict_churn(cut)), on=["username", "play_month"])
+    earlier = both[both.play_month < date(2023, 1, 1)]
+    assert np.allclose(earlier.churn_probability_x, earlier.churn_probability_y, atol=2e-6)
+
+
+def test_churn_labels_need_three_whole_months(spark):
+    months = {"ann": (1, 1, 4, 8), "bob": (5, 6)}
+    heard = [(name, f"2021-0{month}-15") for name, own in months.items() for month in own]
+    given = [
+        {"seq": seq, "username": name, "ts": ts, schemas.TRACK_FIELD: "x"}
+        for seq, (name, ts) in enumerate(heard)
+    ]
+    found = churn.predict_churn(frame(spark, schemas.PLAYS, given))
+    assert [(name, month.month, *rest) for name, month, *rest, _ in rows(found)] == [
+        ("ann", 1, 2, True, False),
+        ("ann", 4, 1, True, True),
+        ("ann", 8, 1, True, None),
+        ("bob", 5, 1, False, False),
+        ("bob", 6, 1, False, None),
+    ]
 
 
 def test_popularity_is_predicted_better_than_by_the_mean(spark, sample_dir):
@@ -117,6 +167,16 @@ def test_recommendations_find_more_held_out_artists_than_the_chart(spark, sample
     assert len(recommended & held_out) > 1.5 * len(obvious & held_out)
 
 
+def test_seldom_played_artists_shape_recommendations_too(spark):
+    fans = [(kind, f"{kind} fan {n}") for kind in "xy" for n in range(20)]
+    circles = [(fan, f"{kind} {m}", 3) for kind, fan in fans for m in range(9)]
+    favourites = [(name, f"favourite {n}", 50) for name in "xy" for n in range(7)]
+    seldom = [(kind, f"{kind} {m}", 1) for kind in "xy" for m in range(8)]
+    pairs = frame(spark, "username string, artist string, plays int", circles + favourites + seldom)
+    lists = recommendations.recommend(pairs, k=1).where("username IN ('x', 'y')")
+    assert rows(lists, "username", "artist") == [("x", "x 8"), ("y", "y 8")]
+
+
 def test_recommendations_are_short_only_when_artists_run_out(spark, odd_dir):
     assert checked_recommendations(spark, odd_dir)[0]
 

@@ -226,7 +226,8 @@ def test_a_backlog_of_uploads_in_any_folder_keeps_every_digit(spark, tmp_path, o
 
 def test_a_small_batch_leaves_most_tallies_alone(spark, tmp_path, out):
     def deliver(part, numbers):
-        payloads = [{"payload": json.dumps({ARTIST_FIELD: f"{n}", "ms_played": n})} for n in numbers]
+        events = [{ARTIST_FIELD: str(number), "ms_played": number} for number in numbers]
+        payloads = [{"payload": json.dumps(event)} for event in events]
         write_table(tmp_path, "play_messages", payloads, f"{part}.parquet")
         arriving = stream_table(spark, str(tmp_path), "play_messages")
         plays.follow_listening(arriving, out).awaitTermination()

@@ -16,12 +16,13 @@ from tonearm.artists import pages
 from tonearm.artists.search import search_artists
 from tonearm.catalog import cleaning
 from tonearm.listening.history import file_counts
-from tonearm.plans import listening, loading, logs, reporting
+from tonearm.listening.messages import FEED_LENGTH
+from tonearm.plans import listening, loading, logs, reporting, requests
 from tonearm.session import build_session
 from tonearm.sources.catalog_store import CatalogStore
 from tonearm.sources.database import Database
 from tonearm.sources.delivery import read_delivery
-from tonearm.sources.history import find_history_files
+from tonearm.sources.history import read_history_files
 from tonearm.sources.log_archive import LogArchive, stream_log_lines
 from tonearm.sources.tables import (
     Catalog,
@@ -31,8 +32,9 @@ from tonearm.sources.tables import (
     store_table,
     stream_table,
 )
-from tonearm.sources.topics import open_topic
+from tonearm.sources.topics import open_topic, read_tail
 from tonearm.sources.warehouse import Warehouse
+from tonearm.sources.whole_files import decode_uri
 from tonearm.streaming import history as history_stream
 from tonearm.streaming import logs as log_streams
 from tonearm.streaming import plays as play_streams
@@ -54,7 +56,7 @@ _HELP = {
     "data": "folder with the tables, each as <name>.parquet",
     "days": "comma-separated days; by default, all",
     "interval": "keep running, with a batch as often as this, such as '120 seconds'",
-    "load_name": "where below <catalog>/loads the report and the rejected rows go",
+    "load_name": "the name under which this load is recorded; a rerun replaces that record",
     "names": "comma-separated reports out of Q1 to Q10; by default, all",
     "out": "folder for the job's results",
     "topic": "kafka://host:port/name, or a folder that stands for the topic",
@@ -73,7 +75,7 @@ def _command(function: Callable) -> Callable:
 
 def _database(spark: SparkSession, url: str) -> Database:
     given = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
-    return Database(spark, url, given)
+    return Database.configured(spark, url, **given)
 
 
 def _catalog(spark: SparkSession, address: str) -> Catalog:
@@ -143,6 +145,15 @@ def scan_legacy_export(spark, export, warehouse, out, warehouse_name=_WAREHOUSE_
     return store_table(tracks, out, "legacy_tracks")
 
 
+@_command
+def migrate_legacy_export(spark, export, catalog, load_name="legacy", catalog_name=_CATALOG_NAME):
+    """Add the tracks that can be recovered from an old tab-separated export to a catalog."""
+    text = spark.read.text(export, lineSep="\n", recursiveFileLookup=True)
+    lines = text.select(decode_uri("_metadata.file_name"), "value").toDF("file_name", "line")
+    store = CatalogStore(spark, catalog_name, catalog)
+    return loading.migrate_legacy_export(lines, store, load_name).groupBy("repaired").count()
+
+
 @_command
 def run_reports(spark, catalog, out, names=None):
     """Store the catalog reports as result tables."""
@@ -184,7 +195,7 @@ def artist(spark, catalog, name):
 @_command
 def count_history(spark, uploads, out):
     """Count the events in each uploaded history file."""
-    return store_table(file_counts(find_history_files(spark, uploads).rows()), out, "file_counts")
+    return store_table(file_counts(read_history_files(spark, uploads)), out, "file_counts")
 
 
 @_command
@@ -222,7 +233,7 @@ def listening_report(spark, topic, out):
 @_command
 def latest_plays(spark, topic, out):
     """Export the play topic's latest messages as a feed."""
-    return listening.export_latest_feed(open_topic(topic).read(spark), out)
+    return listening.export_latest_feed(read_tail(spark, open_topic(topic), FEED_LENGTH), out)
 
 
 @_command
@@ -305,6 +316,14 @@ def compact_logs(spark, archive, compacted, days=None):
     return logs.compact(source, target, days.split(",") if days else None)
 
 
+@_command
+def load_requests(spark, archive, out, days=None):
+    """Load days of the log archive into the typed table <out>/requests, or load them again."""
+    source = LogArchive(spark, archive)
+    for day in days.split(",") if days else source.days():
+        requests.load_requests(source.lines([day]), "archive", out, day)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tonearm")
     subparsers = parser.add_subparsers(required=True, metavar="command")

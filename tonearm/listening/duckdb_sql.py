@@ -33,7 +33,7 @@ coalesce({ARTIST_FIELD}, '') AS artist, round(coalesce(ms_played, 0) / 1000)::BI
 coalesce(skipped, false) AS skipped
 """
 
-MUSIC_PLAYS = rf"""
+ALL_PLAYS = rf"""
 SELECT * REPLACE (coalesce(nullif(platform, ''), 'unknown') AS platform,
                   coalesce(ms_played, 0) AS ms_played, coalesce(skipped, false) AS skipped),
        coalesce({ARTIST_FIELD}, '') AS artist, coalesce({TRACK_FIELD}, '') AS track,
@@ -41,9 +41,11 @@ SELECT * REPLACE (coalesce(nullif(platform, ''), 'unknown') AS platform,
        if(regexp_full_match(ts, '{_ISO_TIME}') AND ts NOT LIKE '0000%',
           try_cast(regexp_replace(ts, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP), NULL) AS played_at,
        year(played_at)::INTEGER AS play_year, hour(played_at)::INTEGER AS play_hour
-FROM plays WHERE artist <> '' OR track <> ''
+FROM plays
 """
 
+MUSIC_PLAYS = f"{ALL_PLAYS} WHERE artist <> '' OR track <> ''"
+
 _OWN_PLAYS = f"SELECT * FROM ({MUSIC_PLAYS}) WHERE played_at IS NOT NULL AND username <> ''"
 
 RECORDINGS = """
@@ -260,3 +262,45 @@ SELECT track_id, track_name, duration_ms, count(*) AS plays, count(*) FILTER (sk
            / if(duration_ms > 0, duration_ms, NULL)) AS avg_completion
 FROM plays JOIN ({RECORDINGS}) USING (track_id) GROUP BY track_id, track_name, duration_ms
 """
+
+CONCURRENT_LISTENING = f"""
+WITH spans AS (
+    SELECT username, platform, played_at - to_microseconds(microsecond(played_at) % 1000) AS ends,
+           ends - to_milliseconds(ms_played) AS starts
+    FROM ({ALL_PLAYS})
+    WHERE username <> '' AND played_at IS NOT NULL AND ms_played BETWEEN 1 AND 86400000),
+stretches AS (
+    SELECT *, date_diff('millisecond', instant,
+                        lead(instant) OVER (PARTITION BY username ORDER BY instant)) AS ms
+    FROM (SELECT DISTINCT username, unnest([starts, ends]) AS instant FROM spans)),
+playing AS (
+    SELECT username, instant, ms, count(DISTINCT platform) AS platforms
+    FROM stretches JOIN spans USING (username) WHERE starts <= instant AND instant < ends
+    GROUP BY ALL)
+SELECT username, sum(ms)::BIGINT AS active_ms, sum(if(platforms > 1, ms, 0))::BIGINT AS shared_ms,
+       max(platforms)::INTEGER AS peak_platforms,
+       min(instant) FILTER (platforms > 1) AS first_shared_at
+FROM playing GROUP BY username
+"""
+
+NEXT_TRACK_TRANSITIONS = f"""
+WITH heard AS (
+    SELECT username, played_at, artist, track, min(seq) AS seq FROM ({ALL_PLAYS})
+    WHERE username <> '' AND artist <> '' AND track <> '' AND played_at IS NOT NULL GROUP BY ALL),
+paired AS (
+    SELECT *, lead(artist) OVER own AS next_artist, lead(track) OVER own AS next_track,
+           lead(played_at) OVER own AS next_at
+    FROM heard WINDOW own AS (PARTITION BY username ORDER BY played_at, seq)),
+counted AS (
+    SELECT artist, track, next_artist, next_track, count(*) AS transitions,
+           count(DISTINCT username) AS listeners
+    FROM paired
+    WHERE (artist <> next_artist OR track <> next_track)
+      AND next_at <= played_at + INTERVAL 30 MINUTE
+    GROUP BY ALL)
+SELECT artist, track,
+       (row_number() OVER (song ORDER BY transitions DESC, next_artist, next_track))::INT AS rank,
+       next_artist, next_track, transitions, listeners,
+       transitions / sum(transitions) OVER song AS share
+FROM counted WINDOW song AS (PARTITION BY artist, track) QUALIFY rank <= 10
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonearm.listening import audiences, enrichment, history, listeners, plays, summaries
+from tonearm.listening import audiences, enrichment, history, listeners, plays, sequences, summaries
 from tonearm.sources.tables import read_catalog, read_table, read_tables
 
 
@@ -116,3 +116,13 @@ def track_completion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_history_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which history files repeat an earlier upload, and so would double its figures."""
     return history.repeated_uploads(read_table(spark, data_dir, "history_files"))
+
+
+def concurrent_listening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each account really played, and how long on several platforms at once."""
+    return sequences.concurrency(read_table(spark, data_dir, "plays"))
+
+
+def next_track_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The autoplay table: the ten tracks that most often follow each track."""
+    return sequences.next_tracks(read_table(spark, data_dir, "plays"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonearm.models import genres, popularity, recommendations, skips, sound
+from tonearm.models import churn, genres, popularity, recommendations, skips, sound
 from tonearm.sources.tables import read_table, read_tables
 
 
@@ -35,3 +35,8 @@ def artist_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new artists for each listener. Held-out pairs stay unseen, to measure the lists by."""
     pairs = recommendations.listening_pairs(read_table(spark, data_dir, "plays"))
     return recommendations.recommend(pairs.where("NOT held_out"))
+
+
+def listener_churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each listener and active month, the chance that three silent months follow."""
+    return churn.predict_churn(read_table(spark, data_dir, "plays"))

@@ -1,9 +1,10 @@
 """What the batch jobs must return, in DuckDB's SQL."""
 
 from tonearm.catalog import duckdb_sql as catalog
-from tonearm.functions.duckdb_sql import name_key, ranked, strip
+from tonearm.functions.duckdb_sql import finite_float, name_key, ranked, strip
 from tonearm.listening import duckdb_sql as listening
-from tonearm.schemas import TRACK_MEASURES
+from tonearm.schemas import TRACK_MEASURES, TRACKS
+from tonearm.traffic.access_log import REQUEST_FIELDS, REQUEST_PATTERN
 from tonearm.traffic.duckdb_sql import ARTIST_KEYS
 
 MEASURE_COLUMNS = ", ".join(f'"{name}"' for name in TRACK_MEASURES)
@@ -161,3 +162,55 @@ LATEST_PLAY_FEED = ranked(
     "partition_id, msg_offset",
     10,
 )
+
+REQUEST_WAREHOUSE_LOAD = rf"""
+WITH lines AS (
+    SELECT 'archive' AS source, unnest(string_split(content, chr(10))) AS line FROM log_files
+    UNION ALL SELECT 'live', line FROM access_log),
+fields AS (
+    SELECT source, unnest(regexp_extract(line, '^{REQUEST_PATTERN}$', {REQUEST_FIELDS}))
+    FROM lines),
+timed AS (
+    SELECT *, try_strptime(time_text[:20], '%d/%b/%Y:%H:%M:%S')
+              - to_minutes(try((time_text[22] || '1')::INTEGER
+                               * (time_text[23:24]::INTEGER * 60 + time_text[25:]::INTEGER)))
+              AS requested_at
+    FROM fields
+    WHERE regexp_full_match(time_text,
+        '\d\d/[A-Z][a-z][a-z]/\d\d\d\d:\d\d:\d\d:\d\d [+-]([01]\d|2[0-3])[0-5]\d'))
+SELECT requested_at::DATE AS request_date, requested_at, source, client_ip,
+       nullif(remote_user, '-') AS remote_user, method, target, protocol, status::INTEGER AS status,
+       body_bytes::BIGINT AS body_bytes, nullif(referer, '-') AS referer,
+       nullif(agent, '-') AS agent
+FROM timed WHERE requested_at IS NOT NULL
+"""
+
+
+def _legacy_cell(name: str) -> str:
+    text = f"cells[{sorted(TRACKS.names).index(name) + 1}]"
+    kind = TRACKS[name].dataType.simpleString()
+    if kind in ("string", "float"):
+        return text if kind == "string" else finite_float(text)
+    grammar = "(?i)true|false|1|0" if kind == "boolean" else r"[+-]?\d+"
+    return f"if(regexp_full_match({text}, '{grammar}'), try_cast({text} AS {kind}), NULL)"
+
+
+LEGACY_EXPORT_MIGRATION = rf"""
+WITH split AS (SELECT DISTINCT line, string_split(line, chr(9)) AS p FROM legacy_track_lines),
+divided AS (SELECT *, unnest(range(len(p) - 19)) AS shift FROM split),
+cut AS (
+    SELECT line, len(p) > 20 AS repaired, list_transform(
+        [p[1], array_to_string(p[2:2 + shift], chr(9))] || p[3 + shift:18 + shift]
+            || [array_to_string(p[19 + shift:-2], chr(9)), p[-1]],
+        lambda cell: if(cell IN ('null', '\N'), NULL, cell)) AS cells
+    FROM divided),
+recovered AS (
+    SELECT line, {", ".join(f'{_legacy_cell(name)} AS "{name}"' for name in TRACKS.names)}, repaired
+    FROM cut
+    WHERE id IS NOT NULL AND track_id IS NOT NULL AND list_count(cells) =
+          {" + ".join(f'("{name}" IS NOT NULL)::INTEGER' for name in TRACKS.names)}
+    QUALIFY count(*) OVER (PARTITION BY line) = 1)
+SELECT r.* EXCLUDE (line) REPLACE (g.genre_id AS genre_id)
+FROM recovered r LEFT JOIN genres g ON r.genre_id = g.genre_id
+WHERE id NOT IN (SELECT id FROM tracks) QUALIFY line = min(line) OVER (PARTITION BY id)
+"""

@@ -7,9 +7,10 @@ from tonearm import schemas
 from tonearm.catalog import views
 from tonearm.catalog.cleaning import clean_delivery
 from tonearm.catalog.normalise import merge_summary
-from tonearm.plans import listening, loading, reporting, scratch
+from tonearm.plans import listening, loading, reporting, requests, scratch
 from tonearm.sources.catalog_store import CatalogStore
 from tonearm.sources.tables import Catalog, read_catalog, read_table, read_tables
+from tonearm.traffic.archive import stored_lines
 from tonearm.workspace import new_folder
 
 
@@ -115,3 +116,18 @@ def latest_play_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten of the play topic's most recent messages, in readable form."""
     messages = read_table(spark, data_dir, "play_messages")
     return listening.export_latest_feed(messages, new_folder(spark, "feed"))
+
+
+def legacy_export_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracks that a copy of the catalog gains from the old export; the repaired are marked."""
+    store = scratch.working_copy(spark, data_dir, "tracks", "genres")
+    added = loading.migrate_legacy_export(read_table(spark, data_dir, "legacy_track_lines"), store)
+    return store.table("tracks").join(added, "id")
+
+
+def request_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of requests after a backfill from the archive and a top-up from the live log."""
+    out = new_folder(spark, "request_table")
+    requests.load_requests(stored_lines(read_table(spark, data_dir, "log_files")), "archive", out)
+    requests.load_requests(read_table(spark, data_dir, "access_log"), "live", out)
+    return requests.stored_requests(spark, out)
