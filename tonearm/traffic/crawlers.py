@@ -33,12 +33,17 @@ def _signs() -> dict[str, tuple[Column, float]]:
     }
 
 
+def _closing_fields() -> Column:
+    """The end of a line from its referer on."""
+    return F.substring_index("line", '"', -4)
+
+
 def client_behaviour(parsed: DataFrame) -> DataFrame:
     """Per address, its requests, the shares of them with each trait, and its fastest minute.
 
     The pace is measured per agent, so that people who share an address don't add up to a burst.
     """
-    quoted = F.split(F.substring_index("line", '"', -4), '"')
+    quoted = F.split(_closing_fields(), '"')
     referer, agent = F.get(quoted, 0), F.get(quoted, 2)
     minute = F.substring_index("time_text", ":", 3)
     minutes = (
@@ -78,6 +83,7 @@ def flag_crawlers(parsed: DataFrame) -> DataFrame:
 
 
 def without_crawlers(parsed: DataFrame) -> DataFrame:
-    """The parsed lines of all addresses that `flag_crawlers` lets pass."""
+    """The parsed fields of all addresses that `flag_crawlers` lets pass. Lines are parsed once."""
+    parsed = materialize(parsed.where("parsed").withColumn("line", _closing_fields()), "parsed")
     crawlers = materialize(flag_crawlers(parsed).where("is_crawler").select("ip"), "crawlers")
-    return salted_lookup(parsed.where("parsed"), crawlers, "ip", "left_anti", spread_by="ingest_ts")
+    return salted_lookup(parsed.drop("line"), crawlers, "ip", "left_anti", spread_by="ingest_ts")
