@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonearm.llm.batches import Columns, free_name, map_texts
+from tonearm.llm.batches import Columns, by_shuffle, free_name, map_texts
 from tonearm.llm.shingle_sets import shingle_sets, signature, similarity_bounds, strongest_forest
 from tonearm.llm.words import offsets_of
 from tonearm.operators.components import connected_components
@@ -40,6 +40,7 @@ from tonearm.workspace import condense, materialize
 
 # The first filter reads this many times the share of a set that a link may leave unshared.
 _LEADING_FACTOR = 2
+_EDGES_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,7 @@ def keep_one_per_component(docs: DataFrame, how: Join = Join()) -> DataFrame:
     leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
     copies = components(docs, how).groupBy("doc_id").agg(leads).where(~F.col("leads"))
     copy_id = free_name(docs, "copy_id")
-    copies = materialize(copies.select(F.col("doc_id").alias(copy_id)), "copies")
+    copies = by_shuffle(copies.select(F.col("doc_id").alias(copy_id)))
     return docs.join(copies, F.col("doc_id") == F.col(copy_id), "left_anti")
 
 
@@ -110,23 +111,27 @@ def links(docs: DataFrame, how: Join = Join()) -> tuple[DataFrame, DataFrame]:
 def _components(docs: DataFrame, how: Join) -> DataFrame:
     profiles, classes, sets = _prepare(docs, how)
     members = _bucket_members(sets, how)
-    edges = _verified(_screened(_chunk_tiles(members, how), how, forest=True), sets, how)
-    roots = materialize(connected_components(edges), "roots")
+    roots = _roots(_verified(_screened(_chunk_tiles(members, how), how, forest=True), sets, how))
 
     rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     missed = _verified(_screened(_crossing_tiles(rooted, how), how, forest=False), sets, how)
     if not missed.isEmpty():
-        edges = missed.select("node", "other").union(roots.select("node", "root"))
-        roots = materialize(connected_components(edges), "roots")
+        roots = _roots(missed.select("node", "other").union(roots.select("node", "root")))
 
     linked = roots.join(sets.select("node", "doc_id", "digest"), "node")
-    least = materialize(linked.groupBy("root").agg(F.min("doc_id").alias("least")), "least")
+    least = linked.groupBy("root").agg(F.min("doc_id").alias("least"))
     named = salted_lookup(linked, least, "root", spread_by="node", census=roots)
     names = named.select("digest", "least").union(classes.select("digest", "least"))
-    names = materialize(names.groupBy("digest").agg(F.min("least").alias("least")), "names")
+    names = names.groupBy("digest").agg(F.min("least").alias("least"))
     return _named(profiles, names, "component_id")
 
 
+def _roots(edges: DataFrame) -> DataFrame:
+    """Edges are tiny, and the more of them a task merges, the fewer passes the components take."""
+    shares = edges.coalesce(edges.count() // _EDGES_PER_TASK + 1)
+    return materialize(connected_components(shares), "roots")
+
+
 def _named(profiles: DataFrame, names: DataFrame, column: str) -> DataFrame:
     """Give each row the ``least`` id of its digest, or else its own id."""
     joined = salted_lookup(profiles, names, "digest", "left", spread_by="doc_id")
@@ -160,16 +165,14 @@ def _prepare(docs: DataFrame, how: Join) -> tuple[DataFrame, DataFrame, DataFram
     # The count of own shingles is by id, so it says nothing about an id with several rows.
     may_link = F.col("repeated") | how.reaches(F.col("size") - F.zeroifnull("own"), F.col("size"))
     wanted = by_id.join(own, "doc_id", "left").where(F.col("leads") & may_link)
-    wanted = materialize(wanted.select("doc_id"), "wanted")
 
     sets = map_texts(
-        texts.join(wanted, "doc_id", "left_semi"),
+        texts.join(by_shuffle(wanted), "doc_id", "left_semi"),
         partial(_set_block, how=how),
         "n_shingles long, digest binary, signature binary, segments array<array<long>>",
     )
-    # Numbered after they are stored, so that a repeated task gives the same numbers.
-    sets = materialize(sets, "sets").withColumn("node", F.monotonically_increasing_id())
-    return described.drop("leading"), classes, materialize(sets, "sets")
+    sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
+    return described.drop("leading"), classes, sets
 
 
 def _bucket_members(sets: DataFrame, how: Join) -> DataFrame:
@@ -184,7 +187,7 @@ def _bucket_members(sets: DataFrame, how: Join) -> DataFrame:
     )
     shared = materialize(shared.where(F.col("count") > 1), "shared_shingles")
     hot = hot_among(shared, "shingle")
-    ranked = salted_join(postings, shared, "shingle", spread_by="node", hot=hot)
+    ranked = salted_join(postings, by_shuffle(shared), "shingle", spread_by="node", hot=hot)
     runs = ranked.groupBy("node", "count", "bucket").agg(F.count("*").alias("shingles"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("bucket"))
     runs = runs.withColumn("from_here", F.sum("shingles").over(commonest_first))
@@ -197,7 +200,7 @@ def _bucket_members(sets: DataFrame, how: Join) -> DataFrame:
 def _chunk_tiles(members: DataFrame, how: Join) -> DataFrame:
     """A tile for each chunk of a bucket. A large one is dealt twice, so that its chunks connect."""
     sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
-    sized = salted_lookup(members, materialize(sizes, "buckets"), "bucket", spread_by="node")
+    sized = salted_lookup(members, sizes, "bucket", spread_by="node")
     chunks = F.ceil(F.col("count") / how.chunk_sets)
     dealt = sized.withColumn("row", F.explode(F.sequence(F.lit(1), F.least(chunks, F.lit(2)))))
     place = {"column": F.pmod(F.xxhash64("node", "row"), chunks), "side": F.col("node")}
@@ -257,23 +260,22 @@ def _verified(pairs: DataFrame, sets: DataFrame, how: Join) -> DataFrame:
     hot = hot_keys(both_ways(pairs), "node")
     met = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(how.fragments - 1))))
     for end, far_end in (("node", "other"), ("other", "node")):
-        involved = sets.join(pairs.select(F.col(end).alias("node")).distinct(), "node", "left_semi")
-        segments = involved.select(
+        segments = sets.select(
             F.col("node").alias(end), F.posexplode("segments").alias("fragment", f"of_{end}")
-        )
+        ).hint("merge")
         met = salted_join(met, segments, [end, "fragment"], spread_by=far_end, hot=hot)
     summed = met.groupBy("node", "other").agg(
         F.sum(F.size(F.array_intersect("of_node", "of_other"))).alias("shared"),
         F.sum(F.size("of_node") + F.size("of_other")).alias("total"),
     )
     shared, union = F.col("shared"), F.col("total") - F.col("shared")
-    linked = summed.where(how.reaches(shared, union))
-    return materialize(linked.select("node", "other", (shared / union).alias("similarity")), "links")
+    linked = summed.where(how.reaches(shared, union)).withColumn("similarity", shared / union)
+    return materialize(linked.select("node", "other", "similarity"), "links")
 
 
 def _identities(sets: list[np.ndarray]) -> Columns:
     digests = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
-    return {"n_shingles": np.array([len(shingles) for shingles in sets]), "digest": pa.array(digests)}
+    return {"n_shingles": np.array([*map(len, sets)]), "digest": pa.array(digests)}
 
 
 def _profile_block(texts: pa.Array, how: Join) -> tuple[np.ndarray, Columns]:
