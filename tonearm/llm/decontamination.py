@@ -31,8 +31,6 @@ from tonearm.workspace import materialize
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7F\p{L}\p{N}\p{M}]"
-# An item's window size is at least this share of its length.
-_WINDOW_SHARE = 0.75
 _PROBES_AT_ONCE = 16_384
 _MATCH = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64()})
 _MATCHES = "array<struct<item_id: long, similarity: double, first_word: long>>"
@@ -137,6 +135,12 @@ def _shingle_block(texts: pa.Array, size: int) -> tuple[np.ndarray, Columns]:
     return words.owners[first], {"shingle": words.run_hashes(first, size).view(np.int64)}
 
 
+def _window_size(item_words: int) -> int:
+    """An item's length, rounded down to one of 2, 3, 4, 6, 8, 12, 16, 24 and so on."""
+    low_bits = item_words.bit_length() - 2
+    return item_words >> low_bits << low_bits
+
+
 class _Windows(NamedTuple):
     """The items' windows of one size: the item of each, its first word there, and their index."""
 
@@ -170,13 +174,11 @@ class _Searcher:
 
     @cached_property
     def _item_windows(self) -> list[_Windows]:
-        words, by_size, size = self._item_words, defaultdict(list), 0
-        for item in np.argsort(words.counts):
-            if words.counts[item] >= self._how.shingle_words:
-                if size < _WINDOW_SHARE * words.counts[item]:
-                    size = int(words.counts[item])
-                by_size[size].append(item)
-        bits = BitCounts(words.run_hashes(np.arange(len(words) - 1), 2), size)
+        words, by_size = self._item_words, defaultdict(list)
+        for item, length in enumerate(words.counts.tolist()):
+            if length >= self._how.shingle_words:
+                by_size[_window_size(length)].append(item)
+        bits = BitCounts(words.run_hashes(np.arange(len(words) - 1), 2), max(by_size, default=0))
         windows = []
         for size, items in by_size.items():
             runs, places = expand(words.counts[items] - size + 1)
