@@ -25,7 +25,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 
 def library_encoding(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +42,7 @@ def count():
 @pytest.fixture(scope="module")
 def texts():
     dice = random.Random(1)
-    bits = [*"aeinst  \n\t\r\xa0 \x1c\x85'.-=0179éàß北🎵́", "'ll", "the", "<|endoftext|>"]
+    bits = [*"aeinst  \n\t\r\xa0\u2003\x1c\x85'.-=0179éàß北🎵\u0301", "'ll", "the", "<|endoftext|>"]
     mixed = ["".join(dice.choices(bits, k=dice.randrange(60))) for _ in range(2_000)]
     return [*ODD_TEXTS, " " * 5_000, "".join(dice.choices("acgt", k=20_000)), *mixed]
 
@@ -57,7 +57,8 @@ def test_pieces_are_cut_at_the_same_characters_as_in_the_libraries():
 def test_ids_equal_tiktoken_and_decode_to_the_text(spark, texts, encoding):
     found = byte_bpe.decode(byte_bpe.encode(documents(spark, texts), RANKS_FILE), RANKS_FILE)
     assert rows(found, "doc_id", "token_ids", "decoded") == [
-        (n, encoding.encode_ordinary(text or ""), (text or "").encode()) for n, text in enumerate(texts)
+        (n, encoding.encode_ordinary(text or ""), (text or "").encode())
+        for n, text in enumerate(texts)
     ]
 
 
@@ -89,8 +90,8 @@ def test_appends_and_edits_are_exact_under_any_ranks(tokens, parts):
 def test_an_edit_keeps_the_entries_far_behind_it():
     encoder = PrefixEncoder(read_ranks(RANKS_FILE))
     piece = "".join(random.Random(2).choices("aeinrst", k=3_000)).encode()
-    table = [*encoder.table(piece)[:-1], b"not computed again"]
-    assert encoder.edit(table, b"xy" + piece, 0, 2)[-1] == b"not computed again"
+    table = [*encoder.table(piece)[:-1], "not computed again"]
+    assert encoder.edit(table, b"xy" + piece, 0, 2)[-1] == "not computed again"
 
 
 def test_decoding_unknown_ids_gives_null(spark, encoding):
@@ -101,7 +102,8 @@ def test_decoding_unknown_ids_gives_null(spark, encoding):
 
 
 def test_repeated_rows_clashing_columns_and_no_rows(spark):
-    docs = with_clashing(frame(spark, DOCS, [(None, "a b")] * 2), "token_ids", "decoded", "n_tokens")
+    docs = frame(spark, DOCS, [(None, "a b")] * 2)
+    docs = with_clashing(docs, "token_ids", "decoded", "n_tokens")
     for given_docs, copies in ((docs, 2), (docs.limit(0), 0)):
         coded = byte_bpe.decode(byte_bpe.encode(given_docs, RANKS_FILE), RANKS_FILE)
         found = rows(with_token_counts(coded, JSON_FILE), "decoded", "n_tokens", "key")
@@ -114,8 +116,8 @@ def test_other_kinds_of_tokenizer_are_refused():
 
 
 def test_memo_stays_bounded():
-    memo = Memo(len, max_bytes=10_000)
-    assert [memo[b"x" * size] for size in range(500)] == list(range(500))
+    memo = Memo(max_bytes=10_000)
+    assert memo.results([b"x" * size for size in range(1, 500)], len) == list(range(1, 500))
     assert len(memo) < 10
 
 

@@ -11,18 +11,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.llm.batches import limit_batch_bytes, text_function
+from tonearm.llm.batches import as_struct, limit_batch_bytes, text_function, with_fields
 from tonearm.llm.pieces import Memo, chunks_of, pieces_of
 from tonearm.llm.prefix_table import PrefixEncoder
 from tonearm.llm.vocabulary import read_ranks
 from tonearm.llm.words import flat_bytes, offsets_of
 from tonearm.operators.columns import with_computed
 
-_BLOCK_BYTES = 4 * 1024**2
+_BLOCK_BYTES = 2 * 1024**2
 
 
 def encode(docs: DataFrame, ranks_file: str | Path) -> DataFrame:
@@ -31,29 +32,27 @@ def encode(docs: DataFrame, ranks_file: str | Path) -> DataFrame:
     There are no special tokens. A null counts as empty and gets no ids, nothing is cut off, and
     repeated rows stay repeated. Bytes that aren't UTF-8 count as U+FFFD.
     """
-    encoder = _Encoder(docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file)))
-    encoded = text_function(encoder.encode_block, "array<int>", _BLOCK_BYTES)
+    encoded = text_function(_codec(docs, ranks_file).encode_block, "array<int>", _BLOCK_BYTES)
     return with_computed(docs.drop("token_ids"), "token_ids", encoded(F.make_valid_utf8("text")))
 
 
+def encode_checked(docs: DataFrame, ranks_file: str | Path) -> DataFrame:
+    """`encode`, and in the same pass find whether the ids decode to the text: ``round_trips``."""
+    returns = "token_ids array<int>, round_trips boolean"
+    checked = text_function(_codec(docs, ranks_file).check_block, returns, _BLOCK_BYTES)
+    return with_fields(docs, checked(F.make_valid_utf8("text")))
+
+
 def decode(rows: DataFrame, ranks_file: str | Path) -> DataFrame:
     """Add or replace ``decoded``: the bytes that ``token_ids`` stand for.
 
     They are binary, since a part of an encoding may end within a character. The result is null
     if the list is null or holds a null or an unknown id.
     """
-    ranks = rows.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
+    codec = _codec(rows, ranks_file)
 
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        by_id = {rank: token for token, rank in ranks.value.items()}
-        unknown = max(by_id) + 1
-        tokens = pa.array(map(by_id.get, range(unknown + 1)), pa.large_binary())
-        for lists in batches:
-            ids, bounds = _flat_ids(lists)
-            found = tokens.take(np.minimum(ids, unknown))
-            data, offsets = flat_bytes(found.fill_null(b""))
-            gaps = offsets_of(found.is_null().to_numpy(zero_copy_only=False))[bounds]
-            yield _byte_strings(data, offsets[bounds], lists, np.diff(gaps) == 0)
+        return map(codec.decode_block, batches)
 
     limit_batch_bytes(rows.sparkSession)
     decoded = F.arrow_udf(decode_batches, "binary")(F.col("token_ids").try_cast("array<int>"))
@@ -71,6 +70,10 @@ def packed(token_ids: Column | str) -> Column:
     return F.arrow_udf(pack, "binary")(token_ids)
 
 
+def _codec(rows: DataFrame, ranks_file: str | Path) -> "_Codec":
+    return _Codec(rows.sparkSession.sparkContext.broadcast(read_ranks(ranks_file)))
+
+
 def _flat_ids(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ids = lists.flatten().fill_null(-1).to_numpy().astype("<u4")
     return ids, offsets_of(lists.value_lengths().fill_null(0).to_numpy())
@@ -84,26 +87,43 @@ def _byte_strings(
     return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
 
 
-class _Encoder:
-    """Encodes blocks of texts, remembering the chunks that its task has met."""
+class _Codec:
+    """Encodes and decodes blocks of texts, remembering the chunks that its task has met."""
 
     def __init__(self, ranks: Broadcast):
-        self._ranks = ranks
-        self._chunks = Memo(self._encode_chunk, max_bytes=128 * 1024**2)
+        self._ranks, self._known = ranks, Memo()
 
     def encode_block(self, texts: pa.Array) -> pa.Array:
         distinct, order, bounds = chunks_of(texts)
-        encoded = pa.array(list(map(self._chunks.__getitem__, distinct)), pa.large_binary())
+        encoded = pa.array(self._known.results(distinct, self._encode_chunk), pa.large_binary())
         ids, offsets = flat_bytes(encoded.take(order))
         return pa.ListArray.from_arrays(offsets[bounds] // 4, np.frombuffer(ids, np.int32))
 
+    def decode_block(self, lists: pa.Array) -> pa.Array:
+        ids, bounds = _flat_ids(lists)
+        found = self._tokens.take(np.minimum(ids, len(self._tokens) - 1))
+        data, offsets = flat_bytes(found.fill_null(b""))
+        gaps = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False))
+        return _byte_strings(data, offsets[bounds], lists, np.diff(gaps.searchsorted(bounds)) == 0)
+
+    def check_block(self, texts: pa.Array) -> pa.Array:
+        lists = self.encode_block(texts)
+        same = pc.equal(self.decode_block(lists), texts.fill_null("").cast(pa.binary()))
+        return as_struct({"token_ids": lists, "round_trips": same})
+
     @cached_property
     def _prefix_encoder(self) -> PrefixEncoder:
         return PrefixEncoder(self._ranks.value)
 
+    @cached_property
+    def _tokens(self) -> pa.Array:
+        """The bytes of each id, and after the last of them a null for all unknown ones."""
+        by_id = {rank: token for token, rank in self._ranks.value.items()}
+        return pa.array(map(by_id.get, range(max(by_id) + 2)), pa.large_binary())
+
     def _encode_chunk(self, chunk: bytes) -> bytes:
         pieces = pieces_of(chunk.decode())
         if len(pieces) == 1:
             return array("i", self._prefix_encoder.encode(chunk)).tobytes()
         # Taken alone, a piece is a chunk of one piece.
-        return b"".join([self._chunks[piece.encode()] for piece in pieces])
+        return b"".join(self._known.results([p.encode() for p in pieces], self._encode_chunk))

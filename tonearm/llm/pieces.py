@@ -5,7 +5,7 @@ operations, into chunks that no piece reaches across; only distinct chunks are l
 """
 
 import re
-from collections.abc import Callable, Hashable
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +34,7 @@ _LAST_BYTES_OF_SPACES = bytes({chr(c).encode()[-1] for c in range(0x3001) if chr
 
 
 class Chunks(NamedTuple):
-    """Text ``t`` consists of the ``distinct`` chunks numbered ``order[bounds[t]:bounds[t + 1]]``."""
+    """Text ``t`` is the ``distinct`` chunks numbered ``order[bounds[t]:bounds[t + 1]]``."""
 
     distinct: list[bytes]
     order: np.ndarray
@@ -59,18 +59,23 @@ def chunks_of(texts: pa.Array) -> Chunks:
 
 
 class Memo(dict):
-    """The results of a function of a sequence, in about ``max_bytes``; when full it starts anew."""
+    """Results for chunks or pieces, in about ``max_bytes``. When it is full it starts anew."""
 
     _ENTRY_BYTES = 160
 
-    def __init__(self, function: Callable, max_bytes: int = 64 * 1024**2):
+    def __init__(self, max_bytes: int = 64 * 1024**2):
         super().__init__()
-        self._function, self._max_bytes, self._bytes = function, max_bytes, 0
+        self._max_bytes, self._bytes = max_bytes, 0
 
-    def __missing__(self, key: Hashable):
+    def results(self, keys: list[bytes], compute: Callable) -> list:
+        """The result for each key. None of them is zero or empty, since no key is."""
+        known = self.get
+        return [known(key) or self._add(key, compute(key)) for key in keys]
+
+    def _add(self, key: bytes, result):
         if self._bytes > self._max_bytes:
             self.clear()
             self._bytes = 0
         self._bytes += self._ENTRY_BYTES + 4 * len(key)
-        value = self[key] = self._function(key)
-        return value
+        self[key] = result
+        return result

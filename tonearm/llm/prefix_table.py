@@ -7,12 +7,16 @@ those last tokens only grows when bytes are appended, and is read backwards to g
 See Berglund and van der Merwe, "Formalizing BPE tokenization" (2023).
 """
 
+from itertools import pairwise
 from math import inf
 
-from tonearm.llm.pieces import Memo
+import ahocorasick
 
-# Entry ``i`` is the last token of the first ``i`` bytes.
-Table = list[bytes]
+# Entry ``i`` is the id of the last token of the first ``i`` bytes.
+Table = list[int]
+
+_NO_TOKEN = -1
+_REMEMBERED_PAIRS = 300_000
 
 
 class PrefixEncoder:
@@ -20,31 +24,31 @@ class PrefixEncoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
-        self._longest = max(map(len, ranks))
-        # For every tail of a token, the tokens that end it, longest first.
-        self._endings: dict[bytes, tuple[bytes, ...]] = {b"": ()}
-        for tail in sorted({t[cut:] for t in ranks for cut in range(len(t))}, key=len):
-            self._endings[tail] = (tail,) * (tail in ranks) + self._endings[tail[1:]]
-        self._histories = Memo(self._history)
-        self._fits = Memo(self._stay_apart)
+        self._tokens = {rank: token for token, rank in ranks.items()}
+        self._longest, self._id_count = max(map(len, ranks)), max(self._tokens) + 1
+        self._finder = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            self._finder.add_word(token.decode("latin-1"), (rank, len(token)))
+        self._finder.make_automaton()
+        self._histories: dict[int, list[tuple[bytes, bytes, float]]] = {}
+        self._fits: dict[int, bool] = {}
 
     def encode(self, piece: bytes) -> list[int]:
-        return [self._ranks[piece]] if piece in self._ranks else self.ids(piece, self.table(piece))
+        return self.ids(piece, self.table(piece))
 
     def table(self, piece: bytes) -> Table:
-        return self.extend([b""], piece)
+        return self.extend([_NO_TOKEN], piece)
 
     def extend(self, table: Table, piece: bytes, stop: int | None = None) -> Table:
-        """Grow the table of a prefix, in place, into that of the piece or its first ``stop`` bytes."""
-        endings, fits = self._endings, self._fits
-        for end in range(len(table), (len(piece) if stop is None else stop) + 1):
-            start = end - 1
-            while start and piece[start - 1 : end] in endings:
-                start -= 1
-            for token in endings[piece[start:end]]:
-                if fits[table[end - len(token)], token]:
+        """Grow a prefix's table, in place, into that of the piece or its first ``stop`` bytes."""
+        fits, id_count, start = self._fits, self._id_count, max(len(table) - self._longest, 0)
+        wanted = len(table) - 1 - start
+        for last_byte, (token, size) in self._finder.iter(piece[start:stop].decode("latin-1")):
+            if last_byte == wanted:
+                pair = table[-size] * id_count + token
+                if (fit := fits.get(pair)) or (fit is None and self._learn(pair)):
                     table.append(token)
-                    break
+                    wanted += 1
         return table
 
     def edit(self, table: Table, edited: bytes, start: int, end: int) -> Table:
@@ -66,28 +70,37 @@ class PrefixEncoder:
             return [self._ranks[piece]]
         ids, end = [], len(piece)
         while end:
-            ids.append(self._ranks[table[end]])
-            end -= len(table[end])
+            ids.append(table[end])
+            end -= len(self._tokens[table[end]])
         return ids[::-1]
 
-    def _history(self, token: bytes) -> list[tuple[bytes, bytes, float]]:
+    def _learn(self, pair: int) -> bool:
+        if len(self._fits) > _REMEMBERED_PAIRS:
+            self._fits.clear()
+        self._fits[pair] = self._stay_apart(*divmod(pair, self._id_count))
+        return self._fits[pair]
+
+    def _history(self, token: int) -> list[tuple[bytes, bytes, float]]:
         """For each step of merging a token's bytes: the first part, the last, and the next rank."""
-        parts, steps = [token[at : at + 1] for at in range(len(token))], []
+        if token in self._histories:
+            return self._histories[token]
+        parts, steps = [bytes([byte]) for byte in self._tokens[token]], []
         while True:
-            ranks = [self._ranks.get(left + right, inf) for left, right in zip(parts, parts[1:])]
+            ranks = [self._ranks.get(left + right, inf) for left, right in pairwise(parts)]
             lowest = min(ranks, default=inf)
             steps.append((parts[0], parts[-1], lowest))
             if lowest == inf:
-                return steps
+                return self._histories.setdefault(token, steps)
             at = ranks.index(lowest)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-
-    def _stay_apart(self, pair: tuple[bytes, bytes]) -> bool:
-        """Replay both histories side by side, and see that no merge across them ever comes first."""
-        right = self._histories[pair[1]]
-        if right[-1][0] != pair[1] or not pair[0]:
-            return right[-1][0] == pair[1]
-        left, at_left, at_right = self._histories[pair[0]], 0, 0
+            parts[at : at + 2] = [self._tokens[lowest]]
+
+    def _stay_apart(self, first: int, second: int) -> bool:
+        """Replay both histories side by side, to see that no merge across them comes first."""
+        right = self._history(second)
+        is_reachable = right[-1][0] == self._tokens[second]
+        if first == _NO_TOKEN or not is_reachable:
+            return is_reachable
+        left, at_left, at_right = self._history(first), 0, 0
         while True:
             _, left_edge, left_rank = left[at_left]
             right_edge, _, right_rank = right[at_right]

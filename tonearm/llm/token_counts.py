@@ -5,13 +5,13 @@ pair of lowest rank is merged until none is left, and the count is the bytes les
 takes O(n log n) even for one enormous word. Nothing is shuffled.
 """
 
+import re
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,16 +72,18 @@ class _Counter:
 
     def __init__(self, ranks: Broadcast, special_tokens: list[str]):
         longest_first = sorted(special_tokens, key=len, reverse=True)
-        self._special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
-        self._pieces = Memo(lambda piece: count_tokens(piece.encode(), ranks.value))
-        self._chunks = Memo(self._count_chunk)
+        self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+        self._ranks, self._known = ranks, Memo()
 
     def count_block(self, texts: pa.Array) -> pa.Array:
         distinct, order, bounds = chunks_of(texts)
-        counts = np.fromiter(map(self._chunks.__getitem__, distinct), np.int64, len(distinct))
+        counts = np.array(self._known.results(distinct, self._count_chunk), np.int64)
         return pa.array(np.diff(offsets_of(counts[order])[bounds]))
 
     def _count_chunk(self, chunk: bytes) -> int:
         parts = self._special.split(chunk.decode())
-        counts = [self._pieces[piece] for part in parts for piece in pieces_of(part)]
-        return sum(counts) + len(parts) - 1
+        pieces = [piece.encode() for part in parts for piece in pieces_of(part)]
+        if pieces == [chunk]:
+            return count_tokens(chunk, self._ranks.value)
+        # Taken alone, a piece is a chunk of one piece.
+        return sum(self._known.results(pieces, self._count_chunk)) + len(parts) - 1
