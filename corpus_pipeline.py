@@ -47,13 +47,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text has no tokens. Every row stays, and columns named like the results are replaced.
     """
-    ranks_file = tokenizer_file(ENCODING_VOCABULARY)
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks_file), ranks_file)
-    results = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "round_trips": F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary"),
-    }
-    return decoded.drop(*results).withColumns(results).drop("text", "decoded")
+    encoded = byte_bpe.encode_checked(docs, tokenizer_file(ENCODING_VOCABULARY))
+    return encoded.drop("text", "n_tokens").withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
