@@ -47,8 +47,12 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text has no tokens. Every row stays, and columns named like the results are replaced.
     """
-    encoded = byte_bpe.encode_checked(docs, tokenizer_file(ENCODING_VOCABULARY))
-    return encoded.drop("text", "n_tokens").withColumn("n_tokens", F.size("token_ids").cast("long"))
+    encoded = byte_bpe.round_trip(docs, tokenizer_file(ENCODING_VOCABULARY))
+    results = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "round_trips": F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary"),
+    }
+    return encoded.drop(*results).withColumns(results).drop("text", "decoded")
 
 
 STAGES = [

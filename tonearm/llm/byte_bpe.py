@@ -6,14 +6,14 @@ of texts at once. The vocabulary is broadcast and nothing is shuffled.
 
 from array import array
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.llm.batches import as_struct, limit_batch_bytes, text_function, with_fields
@@ -36,11 +36,16 @@ def encode(docs: DataFrame, ranks_file: str | Path) -> DataFrame:
     return with_computed(docs.drop("token_ids"), "token_ids", encoded(F.make_valid_utf8("text")))
 
 
-def encode_checked(docs: DataFrame, ranks_file: str | Path) -> DataFrame:
-    """`encode`, and in the same pass find whether the ids decode to the text: ``round_trips``."""
-    returns = "token_ids array<int>, round_trips boolean"
-    checked = text_function(_codec(docs, ranks_file).check_block, returns, _BLOCK_BYTES)
-    return with_fields(docs, checked(F.make_valid_utf8("text")))
+def round_trip(docs: DataFrame, ranks_file: str | Path, packed: bool = False) -> DataFrame:
+    """`encode` and `decode` in one pass, which needs half the Python workers.
+
+    ``packed`` ids are one binary value of little-endian unsigned 32-bit integers, the form that
+    training programs read.
+    """
+    kernel = partial(_codec(docs, ranks_file).round_trip_block, packed=packed)
+    returns = f"token_ids {'binary' if packed else 'array<int>'}, decoded binary"
+    both = text_function(kernel, returns, _BLOCK_BYTES)
+    return with_fields(docs, both(F.make_valid_utf8("text")))
 
 
 def decode(rows: DataFrame, ranks_file: str | Path) -> DataFrame:
@@ -59,34 +64,10 @@ def decode(rows: DataFrame, ranks_file: str | Path) -> DataFrame:
     return rows.drop("decoded").withColumn("decoded", decoded)
 
 
-def packed(token_ids: Column | str) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, the form that training programs read."""
-
-    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            ids, bounds = _flat_ids(lists)
-            yield _byte_strings(ids.tobytes(), 4 * bounds, lists)
-
-    return F.arrow_udf(pack, "binary")(token_ids)
-
-
 def _codec(rows: DataFrame, ranks_file: str | Path) -> "_Codec":
     return _Codec(rows.sparkSession.sparkContext.broadcast(read_ranks(ranks_file)))
 
 
-def _flat_ids(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    ids = lists.flatten().fill_null(-1).to_numpy().astype("<u4")
-    return ids, offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-
-
-def _byte_strings(
-    data: bytes, offsets: np.ndarray, lists: pa.Array, sound: np.ndarray | bool = True
-) -> pa.Array:
-    valid = np.packbits(lists.is_valid().to_numpy(zero_copy_only=False) & sound, bitorder="little")
-    buffers = [pa.py_buffer(part) for part in (valid, offsets, data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
-
-
 class _Codec:
     """Encodes and decodes blocks of texts, remembering the chunks that its task has met."""
 
@@ -100,16 +81,16 @@ class _Codec:
         return pa.ListArray.from_arrays(offsets[bounds] // 4, np.frombuffer(ids, np.int32))
 
     def decode_block(self, lists: pa.Array) -> pa.Array:
-        ids, bounds = _flat_ids(lists)
-        found = self._tokens.take(np.minimum(ids, len(self._tokens) - 1))
-        data, offsets = flat_bytes(found.fill_null(b""))
-        gaps = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False))
-        return _byte_strings(data, offsets[bounds], lists, np.diff(gaps.searchsorted(bounds)) == 0)
+        ids = lists.flatten().fill_null(-1).to_numpy().view(np.uint32)
+        tokens = self._tokens.take(np.minimum(ids, len(self._tokens) - 1))
+        bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens, mask=lists.is_null()), b"")
 
-    def check_block(self, texts: pa.Array) -> pa.Array:
-        lists = self.encode_block(texts)
-        same = pc.equal(self.decode_block(lists), texts.fill_null("").cast(pa.binary()))
-        return as_struct({"token_ids": lists, "round_trips": same})
+    def round_trip_block(self, texts: pa.Array, packed: bool) -> pa.Array:
+        ids = lists = self.encode_block(texts)
+        if packed:
+            ids = pa.array([own.values.to_numpy().astype("<u4").tobytes() for own in lists])
+        return as_struct({"token_ids": ids, "decoded": self.decode_block(lists)})
 
     @cached_property
     def _prefix_encoder(self) -> PrefixEncoder:
@@ -119,7 +100,7 @@ class _Codec:
     def _tokens(self) -> pa.Array:
         """The bytes of each id, and after the last of them a null for all unknown ones."""
         by_id = {rank: token for token, rank in self._ranks.value.items()}
-        return pa.array(map(by_id.get, range(max(by_id) + 2)), pa.large_binary())
+        return pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
         pieces = pieces_of(chunk.decode())

@@ -32,8 +32,6 @@ from tonearm.llm.batches import Columns, by_shuffle, free_name, map_texts
 from tonearm.llm.shingle_sets import shingle_sets, signature, similarity_bounds, strongest_forest
 from tonearm.llm.words import offsets_of
 from tonearm.operators.components import connected_components
-from tonearm.operators.pairs import both_ways
-from tonearm.operators.ranking import first_per_group
 from tonearm.operators.skew import hot_among, hot_keys, salted_join, salted_lookup
 from tonearm.session import shuffle_partitions
 from tonearm.workspace import condense, materialize
@@ -257,16 +255,24 @@ def _verified(pairs: DataFrame, sets: DataFrame, how: Join) -> DataFrame:
     """The pairs that link: their overlaps are counted fragment by fragment, and then summed."""
     if pairs.isEmpty():
         return pairs.withColumn("similarity", F.lit(0.0))
-    hot = hot_keys(both_ways(pairs), "node")
-    met = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(how.fragments - 1))))
-    for end, far_end in (("node", "other"), ("other", "node")):
-        segments = sets.select(
-            F.col("node").alias(end), F.posexplode("segments").alias("fragment", f"of_{end}")
-        ).hint("merge")
-        met = salted_join(met, segments, [end, "fragment"], spread_by=far_end, hot=hot)
-    summed = met.groupBy("node", "other").agg(
-        F.sum(F.size(F.array_intersect("of_node", "of_other"))).alias("shared"),
-        F.sum(F.size("of_node") + F.size("of_other")).alias("total"),
+    owner = F.explode(F.array("node", "other")).alias("owner")
+    ends = pairs.select(F.struct("node", "other").alias("pair"), owner)
+    fragments = F.explode(F.sequence(F.lit(0), F.lit(how.fragments - 1)))
+    segments = sets.select(
+        F.col("node").alias("owner"), F.posexplode("segments").alias("fragment", "segment")
+    )
+    met = salted_join(
+        ends.withColumn("fragment", fragments),
+        segments.hint("merge"),
+        ["owner", "fragment"],
+        spread_by="pair",
+        hot=hot_keys(ends, "owner"),
+    )
+    both = met.groupBy("pair", "fragment").agg(F.collect_list("segment").alias("both"))
+    one, other = F.col("both")[0], F.col("both")[1]
+    summed = both.groupBy("pair.node", "pair.other").agg(
+        F.sum(F.size(F.array_intersect(one, other))).alias("shared"),
+        F.sum(F.size(one) + F.size(other)).alias("total"),
     )
     shared, union = F.col("shared"), F.col("total") - F.col("shared")
     linked = summed.where(how.reaches(shared, union)).withColumn("similarity", shared / union)

@@ -53,12 +53,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to."""
-    ranks_file = tokenizer_file(ENCODING_VOCABULARY)
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks_file)
-    return byte_bpe.decode(encoded, ranks_file).select(
+    docs = read_table(spark, data_dir, "documents")
+    return byte_bpe.round_trip(docs, tokenizer_file(ENCODING_VOCABULARY), packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.packed("token_ids"), 256).alias("ids_sha256"),
+        F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
