@@ -3,8 +3,11 @@
 import hashlib
 import random
 import struct
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 import tokenizers
 from hypothesis import given, settings
@@ -13,10 +16,11 @@ from hypothesis import strategies as st
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, with_clashing
 from tests.support import frame, rows
 from tonearm.llm import byte_bpe, queries
-from tonearm.llm.pieces import Memo, pieces_of
+from tonearm.llm.pieces import pieces_of
+from tonearm.llm.prefix_arrays import PrefixArrays
 from tonearm.llm.prefix_table import PrefixEncoder
 from tonearm.llm.tables import read_table
-from tonearm.llm.token_counts import with_token_counts
+from tonearm.llm.token_counts import MergeArrays, count_tokens, with_token_counts
 from tonearm.llm.vocabulary import read_merges, read_ranks, tokenizer_file
 
 RANKS_FILE = tokenizer_file(queries.ENCODING_VOCABULARY)
@@ -24,6 +28,12 @@ JSON_FILE = tokenizer_file(queries.COUNTING_VOCABULARY)
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+def cut(texts):
+    distinct, order, bounds = pieces_of(pa.array(texts, pa.string()))
+    pieces = distinct.cast(pa.string()).take(order).to_pylist()
+    return [pieces[start:end] for start, end in pairwise(bounds)]
+
+
 def library_encoding(ranks):
     return tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
@@ -51,7 +61,13 @@ def test_pieces_are_cut_at_the_same_characters_as_in_the_libraries():
     splitter = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False)
     characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
     text = "".join(f"a{character}1{character}!" for character in characters)
-    assert pieces_of(text) == [text[a:b] for _, (a, b) in splitter.pre_tokenize_str(text)]
+    assert cut([text]) == [[text[a:b] for _, (a, b) in splitter.pre_tokenize_str(text)]]
+
+
+@settings(max_examples=1_000, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.text("'slrevé1! \n\xa0\u2003", max_size=12), max_size=5))
+def test_pieces_follow_the_split_pattern_and_stay_within_their_text(texts):
+    assert cut(texts) == [regex.findall(SPLIT_PATTERN, text) for text in texts]
 
 
 def test_ids_equal_tiktoken_and_decode_to_the_text(spark, texts, encoding):
@@ -86,6 +102,29 @@ def test_appends_and_edits_are_exact_under_any_ranks(tokens, parts):
     assert patched == encoder.table(after)
     assert encoder.ids(after, patched) == expected(after.decode())
 
+    pieces = [*filter(None, parts)]
+    side_by_side = PrefixArrays(ranks).encode(pa.array(pieces, pa.binary()))
+    assert side_by_side.to_pylist() == [*map(expected, pieces)]
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(
+    merges=st.lists(st.tuples(*[st.text("ab", min_size=1, max_size=2)] * 2), unique=True),
+    pieces=st.lists(st.text("ab", min_size=1, max_size=40), max_size=5),
+)
+def test_both_heaps_count_like_a_plain_search_for_the_lowest_rank(merges, pieces):
+    def by_hand(piece):
+        symbols = list(piece)
+        while pair := next((pair for pair in merges if pair in pairwise(symbols)), None):
+            at = [*pairwise(symbols)].index(pair)
+            symbols[at : at + 2] = ["".join(pair)]
+        return len(symbols)
+
+    ranks = {(first.encode(), second.encode()): n for n, (first, second) in enumerate(merges)}
+    one_by_one = [count_tokens(piece.encode(), ranks) for piece in pieces]
+    side_by_side = MergeArrays(ranks).count(pa.array(pieces, pa.binary())).tolist()
+    assert one_by_one == side_by_side == [*map(by_hand, pieces)]
+
 
 def test_an_edit_keeps_the_entries_far_behind_it():
     encoder = PrefixEncoder(read_ranks(RANKS_FILE))
@@ -115,10 +154,11 @@ def test_other_kinds_of_tokenizer_are_refused():
         read_merges(tokenizer_file("word_bpe_49k.json"))
 
 
-def test_memo_stays_bounded():
-    memo = Memo(max_bytes=10_000)
-    assert memo.results([b"x" * size for size in range(1, 500)], len) == list(range(1, 500))
-    assert len(memo) < 10
+@pytest.mark.parametrize("text", [None, "", "x" * 100, "<|endoftext|>"])
+def test_a_block_without_short_pieces(spark, encoding, count, text):
+    counted = with_token_counts(documents(spark, [text]), JSON_FILE)
+    found = rows(byte_bpe.encode(counted, RANKS_FILE), "token_ids", "n_tokens")
+    assert found == [(encoding.encode_ordinary(text or ""), count(text))]
 
 
 def test_queries_agree_with_the_libraries(spark, sample_dir, encoding, count):

@@ -4,7 +4,6 @@ Each distinct piece is encoded by its `prefix_table`, and Arrow lays the ids out
 of texts at once. The vocabulary is broadcast and nothing is shuffled.
 """
 
-from array import array
 from collections.abc import Iterator
 from functools import cached_property, partial
 from pathlib import Path
@@ -17,13 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.llm.batches import as_struct, limit_batch_bytes, text_function, with_fields
-from tonearm.llm.pieces import Memo, chunks_of, pieces_of
+from tonearm.llm.pieces import SHORT_PIECE_BYTES, pieces_of
+from tonearm.llm.prefix_arrays import PrefixArrays
 from tonearm.llm.prefix_table import PrefixEncoder
 from tonearm.llm.vocabulary import read_ranks
-from tonearm.llm.words import flat_bytes, offsets_of
+from tonearm.llm.words import offsets_of
 from tonearm.operators.columns import with_computed
 
-_BLOCK_BYTES = 2 * 1024**2
+_BLOCK_BYTES = 8 * 1024**2
 
 
 def encode(docs: DataFrame, ranks_file: str | Path) -> DataFrame:
@@ -65,20 +65,20 @@ def decode(rows: DataFrame, ranks_file: str | Path) -> DataFrame:
 
 
 def _codec(rows: DataFrame, ranks_file: str | Path) -> "_Codec":
-    return _Codec(rows.sparkSession.sparkContext.broadcast(read_ranks(ranks_file)))
+    ranks, broadcast = read_ranks(ranks_file), rows.sparkSession.sparkContext.broadcast
+    return _Codec(broadcast(ranks), broadcast(PrefixArrays(ranks)))
 
 
 class _Codec:
-    """Encodes and decodes blocks of texts, remembering the chunks that its task has met."""
+    """Encodes and decodes blocks of texts."""
 
-    def __init__(self, ranks: Broadcast):
-        self._ranks, self._known = ranks, Memo()
+    def __init__(self, ranks: Broadcast, arrays: Broadcast):
+        self._ranks, self._arrays = ranks, arrays
 
     def encode_block(self, texts: pa.Array) -> pa.Array:
-        distinct, order, bounds = chunks_of(texts)
-        encoded = pa.array(self._known.results(distinct, self._encode_chunk), pa.large_binary())
-        ids, offsets = flat_bytes(encoded.take(order))
-        return pa.ListArray.from_arrays(offsets[bounds] // 4, np.frombuffer(ids, np.int32))
+        distinct, order, bounds = pieces_of(texts)
+        encoded = self._encode_pieces(distinct).take(order)
+        return pa.ListArray.from_arrays(encoded.offsets.take(bounds), encoded.values)
 
     def decode_block(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy().view(np.uint32)
@@ -102,9 +102,9 @@ class _Codec:
         by_id = {rank: token for token, rank in self._ranks.value.items()}
         return pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
 
-    def _encode_chunk(self, chunk: bytes) -> bytes:
-        pieces = pieces_of(chunk.decode())
-        if len(pieces) == 1:
-            return array("i", self._prefix_encoder.encode(chunk)).tobytes()
-        # Taken alone, a piece is a chunk of one piece.
-        return b"".join(self._known.results([p.encode() for p in pieces], self._encode_chunk))
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        is_long = pc.binary_length(pieces).to_numpy() > SHORT_PIECE_BYTES
+        short = self._arrays.value.encode(pieces.filter(~is_long))
+        long = [self._prefix_encoder.encode(piece) for piece in pieces.filter(is_long).to_pylist()]
+        places = np.where(is_long, len(short) + np.cumsum(is_long), np.cumsum(~is_long)) - 1
+        return pa.concat_arrays([short, pa.array(long, short.type)]).take(places)

@@ -1,18 +1,23 @@
 """Cutting texts into the pieces that byte-level BPE encodes separately.
 
-Most of a corpus is the same few words over and over. So a block of texts is first cut, with array
-operations, into chunks that no piece reaches across; only distinct chunks are looked at in Python.
+As in the GPT-2 family, a piece is a contraction, or a run of letters, of digits or of other signs
+with the space before it, or white space. Most of a corpus is the same few pieces over and over, so
+a block of texts is cut with array operations and each distinct piece is encoded once.
 """
 
 import re
-from collections.abc import Callable
+import sys
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import regex
 
-from tonearm.llm.words import WHITE_SPACE, flat_bytes, is_among
+from tonearm.llm.words import flat_bytes
+
+# Pieces up to this size are worked on side by side, as arrays. The rare longer ones go one by one.
+SHORT_PIECE_BYTES = 32
 
 # The letters and digits that came after Unicode 16. The tokenizer libraries don't know them yet.
 _NEWER_CHARACTERS = """
@@ -25,57 +30,71 @@ _NEWER_CHARACTERS = """
 """
 _NEWER = "".join(re.sub(r"\w+", lambda code: chr(int(code[0], 16)), _NEWER_CHARACTERS).split())
 
-# Contractions, letters, digits, other signs and white space, as the GPT-2 family splits text.
-_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{0}]+| ?[{1}]+| ?[^\s{0}{1}]+|\s+(?!\S)|\s+"
-_ASCII_PIECE = re.compile(_PIECE.format("a-zA-Z", "0-9"), re.ASCII)
-_ANY_PIECE = regex.compile(_PIECE.format(*(rf"[\p{{{c}}}--[{_NEWER}]]" for c in "LN")), regex.V1)
-
-_LAST_BYTES_OF_SPACES = bytes({chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace()})
+_CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
+_SIGN, _LETTER, _DIGIT, _SPACE = range(4)
 
 
-class Chunks(NamedTuple):
-    """Text ``t`` is the ``distinct`` chunks numbered ``order[bounds[t]:bounds[t + 1]]``."""
+class Pieces(NamedTuple):
+    """Text ``t`` is the ``distinct`` pieces numbered ``order[bounds[t]:bounds[t + 1]]``."""
 
-    distinct: list[bytes]
+    distinct: pa.Array
     order: np.ndarray
     bounds: np.ndarray
 
 
-def pieces_of(text: str) -> list[str]:
-    return (_ASCII_PIECE if text.isascii() else _ANY_PIECE).findall(text)
-
-
-def chunks_of(texts: pa.Array) -> Chunks:
-    """Cut before white space that follows something else, where every piece ends. Null is empty."""
+def pieces_of(texts: pa.Array) -> Pieces:
+    """Cut texts of valid UTF-8. A null is empty."""
     data, offsets = flat_bytes(texts.fill_null(""))
-    begins = np.zeros(len(data) + 1, bool)
-    begins[1:-1] = is_among(data, WHITE_SPACE)[1:] & ~is_among(data, _LAST_BYTES_OF_SPACES)[:-1]
-    begins[offsets] = True
-    cuts = np.flatnonzero(begins)
+    cuts = np.flatnonzero(_piece_starts(data, offsets))
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-    distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return Chunks(distinct, chunks.indices.to_numpy(), np.searchsorted(cuts, offsets))
-
-
-class Memo(dict):
-    """Results for chunks or pieces, in about ``max_bytes``. When it is full it starts anew."""
-
-    _ENTRY_BYTES = 160
-
-    def __init__(self, max_bytes: int = 64 * 1024**2):
-        super().__init__()
-        self._max_bytes, self._bytes = max_bytes, 0
-
-    def results(self, keys: list[bytes], compute: Callable) -> list:
-        """The result for each key. None of them is zero or empty, since no key is."""
-        known = self.get
-        return [known(key) or self._add(key, compute(key)) for key in keys]
-
-    def _add(self, key: bytes, result):
-        if self._bytes > self._max_bytes:
-            self.clear()
-            self._bytes = 0
-        self._bytes += self._ENTRY_BYTES + 4 * len(key)
-        self[key] = result
-        return result
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+    return Pieces(pieces.dictionary, pieces.indices.to_numpy(), np.searchsorted(cuts, offsets))
+
+
+def _piece_starts(data: bytes, offsets: np.ndarray) -> np.ndarray:
+    """For each byte, and for the end of the data, whether a piece starts there."""
+    codes, kinds = np.frombuffer(data + b"\0", np.uint8), _byte_kinds(data)
+    new_text = np.zeros(len(codes), bool)
+    new_text[offsets] = True
+    starts = new_text.copy()
+    starts[1:-1] |= kinds[1:] != kinds[:-1]
+
+    # The last white space before something else leaves its run, and a plain space joins that.
+    after_space = np.flatnonzero((kinds == _SPACE) & starts[1:] & ~new_text[1:]) + 1
+    last_space = after_space - 1
+    starts[after_space] = codes[last_space] != ord(" ")
+    while (in_character := codes[last_space] >> 6 == 0b10).any():
+        last_space -= in_character
+    starts[last_space] = True
+
+    apostrophes = np.flatnonzero(starts & (codes == ord("'")))
+    for contraction in _CONTRACTIONS:
+        found = apostrophes
+        for step, code in enumerate(contraction[1:], start=1):
+            found = found[(codes[found + step] == code) & ~new_text[found + step]]
+        starts[found + 1], starts[found + len(contraction)] = False, True
+    return starts
+
+
+def _byte_kinds(data: bytes) -> np.ndarray:
+    """For each byte, the kind of the character that it is part of."""
+    table, codes = _character_kinds(), np.frombuffer(data, np.uint8)
+    kinds = np.frombuffer(data.translate(table[:256].tobytes()), np.uint8).copy()
+    wide = np.flatnonzero(codes >= 0x80)
+    characters = np.frombuffer(codes[wide].tobytes().decode().encode("utf-32-le"), "<u4")
+    kinds[wide] = table[characters][np.cumsum(codes[wide] >= 0xC0) - 1]
+    return kinds
+
+
+@cache
+def _character_kinds() -> np.ndarray:
+    codes = np.arange(sys.maxunicode + 1, dtype="<u4")
+    characters = codes.tobytes().decode("utf-32-le", "surrogatepass")
+    kinds = np.full(len(codes), _SIGN, np.uint8)
+    classes = {_LETTER: r"\p{L}", _DIGIT: r"\p{N}", _SPACE: r"\p{White_Space}"}
+    for kind, members in classes.items():
+        for run in regex.finditer(f"{members}+", characters):
+            kinds[run.start() : run.end()] = kind
+    for run in re.finditer(f"[{_NEWER}]+", characters):
+        kinds[run.start() : run.end()] = _SIGN
+    return kinds

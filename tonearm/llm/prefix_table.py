@@ -14,11 +14,25 @@ import ahocorasick
 
 # Entry ``i`` is the id of the last token of the first ``i`` bytes.
 Table = list[int]
+History = list[tuple[bytes, bytes, float]]
 
 _NO_TOKEN = -1
 _REMEMBERED_PAIRS = 300_000
 
 
+def merge_history(token: bytes, ranks: dict[bytes, int]) -> History:
+    """For each step of merging a token's bytes: the first part, the last, and the next rank."""
+    parts, steps = [bytes([byte]) for byte in token], []
+    while True:
+        joined = [ranks.get(left + right, inf) for left, right in pairwise(parts)]
+        lowest = min(joined, default=inf)
+        steps.append((parts[0], parts[-1], lowest))
+        if lowest == inf:
+            return steps
+        at = joined.index(lowest)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+
+
 class PrefixEncoder:
     """Encodes as if the neighbours whose joined bytes have the lowest rank were merged in turn."""
 
@@ -30,7 +44,7 @@ class PrefixEncoder:
         for token, rank in ranks.items():
             self._finder.add_word(token.decode("latin-1"), (rank, len(token)))
         self._finder.make_automaton()
-        self._histories: dict[int, list[tuple[bytes, bytes, float]]] = {}
+        self._histories: dict[int, History] = {}
         self._fits: dict[int, bool] = {}
 
     def encode(self, piece: bytes) -> list[int]:
@@ -80,19 +94,10 @@ class PrefixEncoder:
         self._fits[pair] = self._stay_apart(*divmod(pair, self._id_count))
         return self._fits[pair]
 
-    def _history(self, token: int) -> list[tuple[bytes, bytes, float]]:
-        """For each step of merging a token's bytes: the first part, the last, and the next rank."""
-        if token in self._histories:
-            return self._histories[token]
-        parts, steps = [bytes([byte]) for byte in self._tokens[token]], []
-        while True:
-            ranks = [self._ranks.get(left + right, inf) for left, right in pairwise(parts)]
-            lowest = min(ranks, default=inf)
-            steps.append((parts[0], parts[-1], lowest))
-            if lowest == inf:
-                return self._histories.setdefault(token, steps)
-            at = ranks.index(lowest)
-            parts[at : at + 2] = [self._tokens[lowest]]
+    def _history(self, token: int) -> History:
+        if token not in self._histories:
+            self._histories[token] = merge_history(self._tokens[token], self._ranks)
+        return self._histories[token]
 
     def _stay_apart(self, first: int, second: int) -> bool:
         """Replay both histories side by side, to see that no merge across them comes first."""

@@ -2,7 +2,8 @@
 
 The bytes of a piece form a linked list, and the neighbours that may merge wait in a heap. The
 pair of lowest rank is merged until none is left, and the count is the bytes less the merges. That
-takes O(n log n) even for one enormous word. Nothing is shuffled.
+takes O(n log n) even for one enormous word. Short pieces, each with a heap and a list of its own,
+are merged side by side in arrays. Nothing is shuffled.
 """
 
 import re
@@ -12,16 +13,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.llm.batches import text_function
-from tonearm.llm.pieces import Memo, chunks_of, pieces_of
-from tonearm.llm.vocabulary import read_merges
-from tonearm.llm.words import offsets_of
+from tonearm.llm.pieces import SHORT_PIECE_BYTES, pieces_of
+from tonearm.llm.vocabulary import NEVER, PairTable, read_merges
+from tonearm.llm.words import expand, flat_bytes, offsets_of
 
-_BLOCK_BYTES = 4 * 1024**2
+_BLOCK_BYTES = 8 * 1024**2
+_PIECES_AT_ONCE = 4_096
 _SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 
 
@@ -33,7 +36,8 @@ def with_token_counts(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
     Bytes that aren't UTF-8 count as U+FFFD.
     """
     ranks, special_tokens = read_merges(tokenizer)
-    counter = _Counter(docs.sparkSession.sparkContext.broadcast(ranks), special_tokens)
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    counter = _Counter(broadcast(ranks), broadcast(MergeArrays(ranks)), special_tokens)
     counted = text_function(counter.count_block, "long", _BLOCK_BYTES)(F.make_valid_utf8("text"))
     return docs.drop("n_tokens").withColumn("n_tokens", counted)
 
@@ -67,23 +71,96 @@ def count_tokens(piece: bytes, ranks: dict[tuple[bytes, bytes], int]) -> int:
     return size - merges
 
 
+class MergeArrays:
+    """`count_tokens` for many pieces at once: each step makes one merge in every piece."""
+
+    def __init__(self, ranks: dict[tuple[bytes, bytes], int]):
+        symbols = [symbol for first, second in ranks for symbol in (first, second, first + second)]
+        ids = {symbol: n for n, symbol in enumerate(dict.fromkeys([*_SINGLE_BYTES, *symbols]))}
+        self._ranks = PairTable({(ids[a], ids[b]): rank for (a, b), rank in ranks.items()})
+        self._merged = np.zeros(max(ranks.values(), default=0) + 1, np.int32)
+        self._merged[[*ranks.values()]] = [ids[first + second] for first, second in ranks]
+
+    def count(self, pieces: pa.Array) -> np.ndarray:
+        data, offsets = flat_bytes(pieces)
+        counts = np.diff(offsets)
+        # Each piece has a row of slots, with an empty one at either end as its missing neighbour.
+        width = 1 << int(counts.max(initial=0) + 1).bit_length()
+        owners, places = expand(counts)
+        slots, size = owners * width + places + 1, len(counts) * width
+        symbols, ranks = np.full(size, NEVER, np.int32), np.full(size, NEVER)
+        symbols[slots] = np.frombuffer(data, np.uint8)
+        ranks[slots] = self._ranks.get(symbols[slots], symbols[slots + 1])
+        before, after = np.arange(-1, size - 1), np.arange(1, size + 1)
+
+        heaps = _Heaps(ranks, width)
+        while len(left := heaps.lowest_slots()):
+            counts[left // width] -= 1
+            merged, previous, right = self._merged[heaps.ranks(left)], before[left], after[left]
+            following = after[right]
+            symbols[left], after[left], before[following] = merged, following, left
+            heaps.update(right, NEVER)
+            heaps.update(previous, self._ranks.get(symbols[previous], merged))
+            heaps.update(left, self._ranks.get(merged, symbols[following]))
+        return counts
+
+
+class _Heaps:
+    """A tournament heap per ``width`` slots: node ``n`` is the lesser of ``2n`` and ``2n + 1``.
+
+    An entry has the rank in its high bits and the slot in its low ones, so the left wins a tie.
+    """
+
+    _SLOT_BITS = 32
+
+    def __init__(self, ranks: np.ndarray, width: int):
+        self._leaves, self._roots = len(ranks), len(ranks) // width
+        self._height = width.bit_length() - 1
+        levels = [ranks << self._SLOT_BITS | np.arange(len(ranks))]
+        for _ in range(self._height):
+            levels.append(np.minimum(levels[-1][0::2], levels[-1][1::2]))
+        self._nodes = np.concatenate([np.zeros(self._roots, np.int64), *reversed(levels)])
+
+    def lowest_slots(self) -> np.ndarray:
+        """The slot at the top of each heap that still has a pair to merge."""
+        tops = self._nodes[self._roots : 2 * self._roots]
+        return tops[tops >> self._SLOT_BITS != NEVER] & (1 << self._SLOT_BITS) - 1
+
+    def ranks(self, slots: np.ndarray) -> np.ndarray:
+        return self._nodes[self._leaves + slots] >> self._SLOT_BITS
+
+    def update(self, slots: np.ndarray, ranks: np.ndarray | int) -> None:
+        """Give at most one slot of each heap a new rank."""
+        at = self._leaves + slots
+        self._nodes[at] = entries = ranks << self._SLOT_BITS | slots
+        for _ in range(self._height):
+            entries = np.minimum(entries, self._nodes[at ^ 1])
+            at >>= 1
+            self._nodes[at] = entries
+
+
 class _Counter:
-    """Counts blocks of texts, remembering the chunks that its task has met."""
+    """Counts blocks of texts."""
 
-    def __init__(self, ranks: Broadcast, special_tokens: list[str]):
-        longest_first = sorted(special_tokens, key=len, reverse=True)
-        self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
-        self._ranks, self._known = ranks, Memo()
+    def __init__(self, ranks: Broadcast, arrays: Broadcast, special_tokens: list[str]):
+        self._special = "|".join(map(re.escape, sorted(special_tokens, key=len, reverse=True)))
+        self._ranks, self._arrays = ranks, arrays
 
     def count_block(self, texts: pa.Array) -> pa.Array:
-        distinct, order, bounds = chunks_of(texts)
-        counts = np.array(self._known.results(distinct, self._count_chunk), np.int64)
-        return pa.array(np.diff(offsets_of(counts[order])[bounds]))
-
-    def _count_chunk(self, chunk: bytes) -> int:
-        parts = self._special.split(chunk.decode())
-        pieces = [piece.encode() for part in parts for piece in pieces_of(part)]
-        if pieces == [chunk]:
-            return count_tokens(chunk, self._ranks.value)
-        # Taken alone, a piece is a chunk of one piece.
-        return sum(self._known.results(pieces, self._count_chunk)) + len(parts) - 1
+        if not self._special:
+            return pa.array(self._count_plain(texts))
+        parts = pc.split_pattern_regex(texts.fill_null(""), self._special)
+        # A special token follows every part of a text but the last.
+        tokens_before = offsets_of(self._count_plain(parts.values) + 1)
+        return pa.array(np.diff(tokens_before[parts.offsets.to_numpy()]) - 1)
+
+    def _count_plain(self, texts: pa.Array) -> np.ndarray:
+        distinct, order, bounds = pieces_of(texts)
+        sizes, counts = pc.binary_length(distinct).to_numpy(), np.zeros(len(distinct), np.int64)
+        short, long = np.split(np.argsort(sizes), [np.count_nonzero(sizes <= SHORT_PIECE_BYTES)])
+        for start in range(0, len(short), _PIECES_AT_ONCE):
+            alike = short[start : start + _PIECES_AT_ONCE]
+            counts[alike] = self._arrays.value.count(distinct.take(alike))
+        for place in long:
+            counts[place] = count_tokens(distinct[place].as_py(), self._ranks.value)
+        return np.diff(offsets_of(counts[order])[bounds])

@@ -9,9 +9,31 @@ import os
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 # This bounds the broadcast. Vocabularies of a million tokens stay below it.
 MAX_FILE_BYTES = 64 * 1024**2
+# The rank of a pair that doesn't merge, above all real ones.
+NEVER = 2**31 - 1
+
+
+class PairTable:
+    """Values by pairs of ids, looked up for whole arrays at once."""
+
+    _ODD_FACTOR = 2**31 + 0x3C6EF35F
+
+    def __init__(self, values: dict[tuple[int, int], int]):
+        self._keys = pd.Index(self._key(*np.array([*values], np.int64).reshape(-1, 2).T))
+        self._values = np.array([*values.values(), NEVER])
+
+    def get(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        """The value of each pair, or `NEVER`."""
+        return self._values[self._keys.get_indexer(self._key(firsts, seconds))]
+
+    def _key(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        return firsts * np.int64(self._ODD_FACTOR) + seconds
 
 
 class MergeList(NamedTuple):
