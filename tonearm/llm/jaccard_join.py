@@ -163,6 +163,8 @@ def _prepare(docs: DataFrame, how: Join) -> tuple[DataFrame, DataFrame, DataFram
     # The count of own shingles is by id, so it says nothing about an id with several rows.
     may_link = F.col("repeated") | how.reaches(F.col("size") - F.zeroifnull("own"), F.col("size"))
     wanted = by_id.join(own, "doc_id", "left").where(F.col("leads") & may_link)
+    # Storing these ids frees the disk of the shuffled shingles before the texts are shuffled.
+    wanted = materialize(wanted.select("doc_id"), "wanted")
 
     sets = map_texts(
         texts.join(by_shuffle(wanted), "doc_id", "left_semi"),
