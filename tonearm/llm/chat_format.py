@@ -13,7 +13,7 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.llm.batches import row_function, with_fields
@@ -64,19 +64,15 @@ def format_chats(
         raise ValueError("A part must hold at least two turns.")
     counts = turns.groupBy("conv_id").count().where(F.col("count") > part_turns)
     long_ones = materialize(counts, "long_conversations")
-    order = [F.asc_nulls_last("turn"), "role", "text"]
-    turns = turns.select("conv_id", "turn", *(F.make_valid_utf8(c).alias(c) for c in order[1:]))
-    ranked = rank_all(turns, "conv_id", order, hot=hot_among(long_ones, "conv_id"))
-
-    # Inside a struct, a null id is equal to itself in joins.
-    conversation = F.struct("conv_id").alias("conversation")
-    part = F.floor((F.col("rank") - 1) / part_turns).alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "role", "text"))).alias("turns")
-    parts = ranked.groupBy("conv_id", part).agg(in_order).select(conversation, "part", "turns")
+    hot = hot_among(long_ones, "conv_id")
+    valid = (F.make_valid_utf8(name).alias(name) for name in ("role", "text"))
+    turns = turns.select("conv_id", "turn", *valid)
+    parts = _parts(turns, part_turns, hot)
 
     if longest := long_ones.agg(F.max("count")).first()[0]:
-        wanted = long_ones.select(conversation)
-        split = salted_lookup(parts, wanted, "conversation", spread_by="part")
+        keyed, wanted = turns.select("*", _conversation()), long_ones.select(_conversation())
+        long_turns = salted_lookup(keyed, wanted, "conversation", spread_by="turn")
+        split = _parts(long_turns.drop("conversation"), part_turns, hot)
         costs = row_function(partial(_part_costs, repairs=repairs), "array<double>")("turns.role")
         matrices = split.select("conversation", "part", costs.alias("costs"))
         ends = _end_states(matrices, -(-longest // part_turns), part_turns, repairs)
@@ -89,6 +85,19 @@ def format_chats(
     return rendered.select("conversation.conv_id", "part", *rendered.drop(*parts.columns).columns)
 
 
+def _conversation() -> Column:
+    """Inside a struct, a null id is equal to itself in joins."""
+    return F.struct("conv_id").alias("conversation")
+
+
+def _parts(turns: DataFrame, part_turns: int, hot: list) -> DataFrame:
+    """The ``turns`` of each ``conversation`` in order, with one row for each ``part``."""
+    ranked = rank_all(turns, "conv_id", [F.asc_nulls_last("turn"), "role", "text"], hot=hot)
+    part = F.floor((F.col("rank") - 1) / part_turns).alias("part")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "role", "text"))).alias("turns")
+    return ranked.groupBy("conv_id", part).agg(in_order).select(_conversation(), "part", "turns")
+
+
 def _with_open_ends(parts: DataFrame) -> DataFrame:
     return parts.withColumns(dict.fromkeys(("entry", "final"), F.lit(None).cast("int")))
 
