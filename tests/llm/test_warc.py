@@ -2,13 +2,18 @@
 
 import gzip
 import hashlib
+import random
+import re
+import time
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import with_clashing
 from tests.support import AS_IF_LARGE, assert_matches_sql, frame, rows, settings
 from tonearm.llm import duckdb_sql, queries
 from tonearm.llm.warc import page_index, read_records, write_pages
+from tonearm.llm.warc_records import ArchiveRange
 
 PAGES = "page_id long, url string, html string"
 
@@ -61,6 +66,36 @@ def test_whole_archives_inside_payloads_are_no_records(spark, tmp_path, wrap):
     assert {row.fields["note"] for row in found} == {"folded line"}
 
 
+def candidates(archive: bytes) -> dict[int, int]:
+    return dict(ArchiveRange(pa.BufferReader(archive), 0, len(archive)).candidates())
+
+
+def candidates_by_hand(archive: bytes):
+    for version in re.finditer(rb"WARC/1\.0\r\n", archive):
+        head, _, rest = archive[version.start() :].partition(b"\r\n\r\n")
+        length = re.search(rb"\r\nContent-Length: (\d+)\r\n", head + b"\r\n")
+        if length and rest[int(length[1]) :].startswith(b"\r\n\r\n"):
+            yield version.start(), len(archive) - len(rest) + int(length[1]) + 4
+
+
+def test_overlapping_candidates_equal_brute_force():
+    dice, total = random.Random(1), 0
+    lengths = [b"Content-Length: %d\r\n" % n for n in (0, 1, 2)]
+    bits = [*[b"WARC/1.0\r\n"] * 2, *[b"\r\n"] * 4, b"x", *lengths]
+    for _ in range(3_000):
+        archive = b"".join(dice.choices(bits, k=40))
+        assert candidates(archive) == (expected := dict(candidates_by_hand(archive)))
+        total += len(expected)
+    assert total > 500
+
+
+@pytest.mark.parametrize("unit", [b"WARC/1.0\r\na: ", b"WARC/1.0\r\nContent-Length: 1\r\n"])
+def test_a_payload_full_of_magic_takes_linear_time(unit):
+    archive, started = record(unit * 100_000), time.process_time()
+    assert candidates(archive) == {0: len(archive)}
+    assert time.process_time() - started < 3
+
+
 def test_a_cut_archive_is_reported(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record(b"whole") + record(b"cut off")[:-6])
     with pytest.raises(ValueError, match=f"cut.warc .* byte {len(record(b'whole'))}"):

@@ -2,7 +2,9 @@
 
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 
@@ -11,10 +13,18 @@ PLAIN_MAGIC, GZIP_MAGIC = b"WARC/", b"\x1f\x8b\x08"
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 
 _VERSION = re.compile(rb"WARC/\d\.\d{1,2}\r\n")
+_VERSION_BYTES = len(b"WARC/0.18\r\n")
 _LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
 _STEP_BYTES = 4_096
 
 
+class _Lines(NamedTuple):
+    """The offsets up to the end of a blank line, and the offset and value of each length field."""
+
+    offsets: range
+    lengths: list[tuple[int, int]]
+
+
 class ArchiveRange:
     """One range of an archive in memory. What a record needs beyond it is read from the file."""
 
@@ -22,6 +32,7 @@ class ArchiveRange:
         self._file, self._start, self._end, self._size = file, start, end, file.size()
         self._data = file.read_at(end - start + len(PLAIN_MAGIC), start)
         self._magic = GZIP_MAGIC if file.read_at(len(GZIP_MAGIC), 0) == GZIP_MAGIC else PLAIN_MAGIC
+        self._lines = _Lines(range(0), [])
 
     def candidates(self) -> Iterator[tuple[int, int]]:
         """The offset and the successor of all that starts here and looks like a whole record."""
@@ -54,18 +65,27 @@ class ArchiveRange:
         return self._file.read_at(size, offset) if offset < self._size else b""
 
     def _plain_end(self, offset: int) -> int | None:
-        head = self._read(offset, _STEP_BYTES)
-        if not _VERSION.match(head):
+        """Candidates before one blank line share its search, so much magic takes linear time."""
+        if not _VERSION.match(self._read(offset, _VERSION_BYTES)):
             return None
-        while BLANK_LINE not in head and offset + len(head) < self._size:
-            head = self._read(offset, 2 * len(head))
-        block_start = head.find(BLANK_LINE) + len(BLANK_LINE)
-        if not (length := _LENGTH.search(head, 0, block_start)):
+        if offset not in self._lines.offsets:
+            self._lines = self._lines_from(offset)
+        offsets, lengths = self._lines
+        if (own := bisect_left(lengths, (offset, 0))) == len(lengths):
             return None
-        block_end = offset + block_start + int(length[1])
+        block_end = offsets.stop + lengths[own][1]
         is_closed = self._read(block_end, len(BLANK_LINE)) == BLANK_LINE
         return block_end + len(BLANK_LINE) if is_closed else None
 
+    def _lines_from(self, offset: int) -> _Lines:
+        data = self._read(offset, _STEP_BYTES)
+        while BLANK_LINE not in data and offset + len(data) < self._size:
+            data = self._read(offset, 2 * len(data))
+        size = len(data.partition(BLANK_LINE)[0]) + len(BLANK_LINE)
+        fields = _LENGTH.finditer(data, 0, size)
+        lengths = [(offset + field.start(), int(field[1])) for field in fields]
+        return _Lines(range(offset, offset + size), lengths)
+
     def _member_end(self, offset: int, inflated: list[bytes] | None = None) -> int | None:
         inflater, beginning = zlib.decompressobj(GZIP_WINDOW), b""
         while not inflater.eof:
