@@ -75,6 +75,16 @@ def test_fitted_bands_accept_their_own_kind_of_text(spark):
     assert fit_bands(lists.limit(0)) == PROSE_BANDS
 
 
+def test_narrow_fitted_bands_reject_junk_and_keep_held_out_prose(spark, data_root):
+    docs, labels = (read_table(spark, f"{data_root}/sf0.1", n) for n in ("documents", "labels"))
+    labelled, trusted = docs.join(labels, "doc_id"), "quality = 1 AND doc_id % 4 > 0"
+    rules = Rules(bands=fit_bands(labelled.where(trusted), slack=0.04, steps=3))
+    held_out = judge(labelled.where(f"NOT ({trusted})"), rules).where("NOT base_failed")
+    verdicts = Counter(rows(held_out, "quality", "kept"))
+    assert verdicts[1, False] <= 0.01 * verdicts[1, True]
+    assert verdicts[0, False] >= verdicts[0, True] > 0
+
+
 def test_repeated_rows_clashing_columns_and_no_rows(spark):
     good = " ".join(prose(random.Random(4), 30))
     docs = with_clashing(frame(spark, DOCS, [*[(None, good)] * 2, (2, "")]), "KEPT", "reason")

@@ -79,16 +79,18 @@ def keep_passing(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 
 def fit_bands(
-    trusted: DataFrame, tail: float = 0.001, slack: float = 0.15
+    trusted: DataFrame, tail: float = 0.001, slack: float = 0.15, steps: int = 1
 ) -> tuple[tuple[int, float, float], ...]:
     """Bands for another language or kind of text, from all texts of a corpus known to be good.
 
-    Around each power of two, they span the ratios between the two ``tail`` quantiles, widened by
-    the share ``slack``. A corpus without a text that is long enough gives `PROSE_BANDS`.
+    Each doubling of the length gets ``steps`` bands. One spans the ratios between the two ``tail``
+    quantiles, widened by the share ``slack``. Menus and symbol-ridden texts compress only a little
+    better than prose, so it takes several steps and a small slack to reject them. A corpus without
+    a text that is long enough gives `PROSE_BANDS`.
     """
     size = F.octet_length("text")
     ratios = judge(trusted.select("text").where(size >= PROSE_BANDS[0][0]))
-    length = F.pow(2, F.round(F.log2(size))).cast("long")
+    length = F.pow(2, F.round(F.log2(size) * steps) / steps).cast("long")
     spans = ratios.groupBy(length).agg(F.percentile_approx("compression_ratio", [tail, 1 - tail]))
     fitted = [(n, low * (1 - slack), high * (1 + slack)) for n, (low, high) in spans.collect()]
     return tuple(sorted(fitted)) or PROSE_BANDS
