@@ -39,6 +39,12 @@ def test_delivery_is_read_by_name_and_numbered_through_its_parts(spark, tmp_path
     ]
 
 
+def test_a_part_that_arrives_later_does_not_renumber_a_delivery(spark, tmp_path):
+    raw = read_delivery(spark, write_files(tmp_path, {"b.csv": delivery_text([{"id": 7}])}))
+    write_files(tmp_path, {"a.csv": delivery_text([{"id": 8}])})
+    assert rows(raw, "line_no", "id") == [(1, 7)]
+
+
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_line_breaks_in_cells_stay_whatever_ends_the_records(spark, tmp_path, ending):
     titles = ["a\r\nb", "a\nb", "a\rb"]

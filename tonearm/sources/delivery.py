@@ -12,6 +12,7 @@ from tonearm.operators.columns import with_computed
 from tonearm.session import shuffle_partitions
 from tonearm.sources.csv_splits import header_of, read_ranges, report_splits, settle_ranges
 from tonearm.sources.whole_files import SPLIT_BYTES, content, in_splits, is_visible, list_files
+from tonearm.workspace import materialize
 
 # RFC 4180: quotes are doubled, and a quoted cell may span lines. White space is content.
 CSV_DIALECT = {
@@ -33,8 +34,10 @@ def read_delivery(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
     if there is one, and otherwise counts the records through the parts in name order.
 
     Records end in LF or CRLF. A large file is shared between tasks, and no record is shuffled.
+    The parts are listed once, so one that arrives later can't renumber those of a repeated task.
     """
     files = list_files(spark, path).where(is_visible() & (F.col("size_bytes") > 0))
+    files = materialize(files, "delivery_parts")
     first = files.orderBy("location").limit(1).select(content(_HEADER_BYTES)).collect()
     if not first:
         raise FileNotFoundError(f"There is no delivery at {path}.")

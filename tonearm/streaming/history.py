@@ -15,6 +15,7 @@ from tonearm.sources.staging import stage_once
 from tonearm.sources.tables import read_batches, write_batch
 from tonearm.sources.topics import Topic
 from tonearm.streaming.batches import cached, run_batches
+from tonearm.workspace import materialize
 
 # Each message says which element of which file it is.
 HEADERS = T.StructType().add("file_path", "string").add("position", "integer")
@@ -33,11 +34,14 @@ def ingest_history(
     away those that are noted already. Spark's file source would keep all their names in one
     process, and would skip empty files and folders like ``_dj_bob``.
     """
-    require_any(list_history_files(spark, uploads), uploads)
+    # The first trigger takes over the listing that is checked here.
+    unused_listings = [materialize(list_history_files(spark, uploads), "uploads")]
+    require_any(unused_listings[0], uploads)
 
     def note_arrivals(target: str) -> None:
         handled = ingested_files(spark, out).drop("events").union(rejected_files(spark, out))
-        with cached(list_history_files(spark, uploads).join(handled, "file_path", "anti")) as new:
+        listed = unused_listings.pop() if unused_listings else list_history_files(spark, uploads)
+        with cached(listed.join(handled, "file_path", "anti")) as new:
             lots = (new.agg(F.sum("size_bytes")).first()[0] or 0) // batch_bytes(spark) + 1
             dealt = new.withColumn("lot", F.pmod(F.xxhash64("file_path"), F.lit(lots)))
             dealt.write.parquet(target, mode="overwrite")
