@@ -107,6 +107,17 @@ def test_odd_rows(spark):
     assert find_leaks(docs.limit(0), benchmark).collect() == []
 
 
+def test_a_long_text_that_repeats_an_item_gives_its_earliest_best_place(spark):
+    dice = random.Random(3)
+    item = prose(dice, 60)
+    near = [*item[:-1], "other"]
+    docs = documents(spark, ["x " + "0 " * 100_000, near * 3 + item * 5_000, ["x"] + near * 300])
+    benchmark = frame(spark, ITEMS, [(1, "0 " * 190), (2, " ".join(item))])
+    found = dict(find_leaks(docs, benchmark).collect())
+    # In the last text, a stray word before the copy ties with the changed word at its end.
+    assert found == {0: [(1, 1, 1)], 1: [(2, 1, 180)], 2: [(2, 55 / 57, 0)]}
+
+
 def test_query_finds_every_verbatim_item(spark, sample_dir):
     def normal(table, key):
         texts = rows(read_table(spark, sample_dir, table), key, "text")

@@ -141,6 +141,12 @@ def _window_size(item_words: int) -> int:
     return item_words >> low_bits << low_bits
 
 
+def _distinct_rows(*columns: np.ndarray) -> Iterator[tuple]:
+    table = np.array(columns)[:, np.lexsort(columns[::-1])]
+    is_new = np.diff(table, prepend=table[:, :1] - 1).any(axis=0)
+    return zip(*table[:, is_new].tolist())
+
+
 class _Windows(NamedTuple):
     """The items' windows of one size: the item of each, its first word there, and their index."""
 
@@ -158,12 +164,15 @@ class _Searcher:
 
     def search(self, texts: pa.Array) -> pa.Array:
         words, best = _words(texts), [{} for _ in range(len(texts))]
-        for text, item, start in sorted(set(self._candidates(words))):
+        for text, item, start in self._candidates(words):
             low, high = words.bounds[text : text + 2]
             first, end = max(start, low), min(start + self._item_words.counts[item], high)
+            place, (highest, earliest) = first - low, best[text].get(item, (0, 0))
+            if highest == 1 and earliest <= place:
+                continue
             similarity = self._similarity(item, self._shingles(words, first, end))
-            if similarity >= self._how.threshold and similarity > best[text].get(item, [0])[0]:
-                best[text][item] = (similarity, first - low)
+            if similarity >= self._how.threshold and (similarity, -place) > (highest, -earliest):
+                best[text][item] = (similarity, place)
         items = self._shard.value
         found = [[(items[item][0], *match) for item, match in own.items()] for own in best]
         return pa.array(found, pa.list_(_MATCH))
@@ -189,7 +198,7 @@ class _Searcher:
         return windows
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """For each close pair of windows, the text, the item and where that would start."""
+        """From the close pairs of windows, each text and item, and where that would start."""
         widest = max((windows.size for windows in self._item_windows), default=0)
         for begin in range(0, len(words) if widest else 0, _PROBES_AT_ONCE):
             end = min(begin + _PROBES_AT_ONCE + widest, len(words) - 1)
@@ -199,8 +208,7 @@ class _Searcher:
                 first = begin + probes
                 in_one_text = words.owners[first] == words.owners[first + size - 1]
                 first, found = first[in_one_text], found[in_one_text]
-                columns = words.owners[first], items[found], first - places[found]
-                yield from zip(*(column.tolist() for column in columns))
+                yield from _distinct_rows(words.owners[first], items[found], first - places[found])
 
     def _shingles(self, words: Words, first: int, end: int) -> set[int]:
         size = self._how.shingle_words

@@ -39,14 +39,18 @@ class HammingIndex:
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
-        self._fingerprints, self._radius = fingerprints, radius
+        # Equal fingerprints are filed once, and stand for a run of the places.
+        self._places, self._radius = np.argsort(fingerprints), radius
+        self._distinct, self._run_starts, self._copies = np.unique(
+            fingerprints[self._places], return_index=True, return_counts=True
+        )
         flips = [
             sum(1 << bit for bit in bits)
             for count in range(radius // _BLOCKS + 1)
             for bits in combinations(range(_BLOCK_BITS), count)
         ]
         self._tables = []
-        for block in _blocks(fingerprints):
+        for block in _blocks(self._distinct):
             keys = (block[:, None] ^ np.array(flips, np.uint16)).ravel()
             sizes = np.bincount(keys, minlength=2**_BLOCK_BITS)
             entries = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
@@ -60,9 +64,12 @@ class HammingIndex:
             keys = block[asking].astype(np.intp)
             lists, places = expand(offsets[keys + 1] - offsets[keys])
             asking, found = asking[lists], entries[offsets[keys][lists] + places]
-            close = np.bitwise_count(probes[asking] ^ self._fingerprints[found]) <= self._radius
-            pairs.append(asking[close] * len(self._fingerprints) + found[close])
-        return np.divmod(np.unique(np.concatenate(pairs)), len(self._fingerprints))
+            close = np.bitwise_count(probes[asking] ^ self._distinct[found]) <= self._radius
+            pairs.append(asking[close] * len(self._distinct) + found[close])
+        asking, found = np.divmod(np.unique(np.concatenate(pairs)), len(self._distinct))
+        pair, copy = expand(self._copies[found])
+        stored = self._places[self._run_starts[found[pair]] + copy]
+        return np.divmod(np.sort(asking[pair] * len(self._places) + stored), len(self._places))
 
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
