@@ -52,6 +52,30 @@ def test_layouts(page):
     assert main_text(page, weights_from({})) == EXPECTED
 
 
+@pytest.mark.parametrize("mark", ["article", "main"])
+def test_a_marked_teaser_loses_to_a_longer_unmarked_story(mark):
+    teaser, story = f"<{mark}><h2>Next</h2><p>Another tale</p></{mark}>", f"<div>{STORY}</div>"
+    for page in (teaser + story, story + teaser):
+        assert main_text(page, weights_from({})) == EXPECTED
+
+
+def test_a_story_in_two_articles_stays_whole():
+    page = f"<nav>{LINKS}</nav><article><p>{FIRST}</article><article><p>{SECOND}</article>"
+    assert main_text(page, weights_from({})).splitlines() == [FIRST, SECOND]
+
+
+def test_tallies_decide_on_marked_pages_too():
+    page = f"<article><p>{FIRST}</p><div><div><p>Two words</div></div></article>"
+    for boxes, lines in [((0, 9_000), [FIRST]), ((9_000, 0), [FIRST, "Two words"])]:
+        assert main_text(page, weights_from({"#box": boxes})).splitlines() == lines
+
+
+def test_bare_text_beside_a_mark_weighs_what_the_labelled_pages_say(spark):
+    labelled = frame(spark, PAGES, [(1, None, f"<main>{FIRST}</main>" + "<hr>" * 20)] * 50)
+    page = f"<article><p>Another tale</article><div>{SECOND}</div>"
+    assert main_text(page, learn_weights(labelled)) == SECOND
+
+
 @pytest.mark.parametrize(
     "inner, text",
     [

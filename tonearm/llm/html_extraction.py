@@ -5,15 +5,18 @@ markup, and one linear scan finds it. See Pasternack and Roth, "Extracting artic
 web with maximum subsequence segmentation" (WWW 2009).
 
 The weights come from labelled pages, and a crawl has plenty: those that mark their article with
-``<article>`` or ``<main>``. Spark counts how often each kind of token lies inside. Every such
-page is counted a second time as if it had no mark, which gives the weights for pages without one.
+``<article>`` or ``<main>``. Spark counts how often each kind of token lies inside. These weights
+score every page, marked or not. A mark adds only a small bonus, so the main text may lie beside it
+or span several.
 """
 
 import html as entities
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 from math import log
 
 import pyarrow as pa
@@ -30,15 +33,16 @@ from tonearm.llm.page_tokens import (
     PARAGRAPHS,
     TEXT,
     Page,
-    Token,
+    bare_texts,
     read_page,
 )
 
-# By zone and kind of token. Their number is fixed, since all other tags share one kind.
+# By setting and kind of token. Their number is fixed, since all other tags share one kind.
 Weights = dict[str, dict[str, float]]
 
-_INSIDE, _OUTSIDE, _UNMARKED = "inside", "outside", "unmarked"
-_OTHER_TAG = "#box"
+_INSIDE, _OUTSIDE = "inside", "outside"
+_ANYWHERE, _BARE = "anywhere", "bare"
+_OTHER_TAG, _BARE_TEXT = "#box", "#bare"
 
 # The share of each kind that is expected inside an article, and that guess's worth in tokens.
 _EXPECTED_SHARES = {
@@ -48,12 +52,15 @@ _EXPECTED_SHARES = {
     TEXT: 0.9,
     LINK_TEXT: 0.1,
 }
+_EXPECTED_BARE_SHARE = 0.1
 _EXPECTATION_TOKENS = 200
 # No evidence makes a word worthless, or a tag free or impassable.
 _WORD_SHARE_RANGE, _TAG_SHARE_RANGE = (0.001, 1.0), (0.1, 0.999)
 _TAG_SCALE = 4.0
 # A page on which nothing scores half as much as one word of an article has no main text.
 _MIN_SCORE = 0.5
+# A stretch from the start of a mark to the end of one gains about as much as ten words.
+_MARK_BONUS = 10.0
 
 _OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{0,8}+)\d*+(?<=\d{9})")
 
@@ -70,13 +77,12 @@ def learn_weights(pages: DataFrame) -> Weights:
 
 def weights_from(tallies: dict[str, tuple[int, int]]) -> Weights:
     """From how many tokens of each kind were seen inside and outside of articles."""
-    weights: Weights = {_INSIDE: {}, _OUTSIDE: {}, _UNMARKED: {}}
-    for kind, expected in _EXPECTED_SHARES.items():
-        inside, outside = tallies.get(kind, (0, 0))
-        weights[_INSIDE][kind] = _weight(kind, inside, 0, expected=1)
-        weights[_OUTSIDE][kind] = _weight(kind, 0, outside, expected=0)
-        weights[_UNMARKED][kind] = _weight(kind, inside, outside, expected)
-    return weights
+    anywhere = {
+        kind: _weight(kind, *tallies.get(kind, (0, 0)), expected)
+        for kind, expected in _EXPECTED_SHARES.items()
+    }
+    bare = _weight(TEXT, *tallies.get(_BARE_TEXT, (0, 0)), _EXPECTED_BARE_SHARE)
+    return {_ANYWHERE: anywhere, _BARE: {TEXT: bare}}
 
 
 def extract(pages: DataFrame, weights: Weights) -> DataFrame:
@@ -93,7 +99,7 @@ def extract(pages: DataFrame, weights: Weights) -> DataFrame:
 
 def main_text(html: str | None, weights: Weights) -> str:
     page = read_page(html or "")
-    start, end = best_stretch(_scores(page, weights), _MIN_SCORE)
+    start, end = _main_stretch(page, _scores(page, weights))
     blocks: list[list[str]] = [[]]
     for token in page.tokens[start:end]:
         if token.ends_block:
@@ -124,28 +130,49 @@ def _weight(kind: str, inside: int, outside: int, expected: float) -> float:
     return share if is_word else _TAG_SCALE * log(share)
 
 
-def _zones(page: Page) -> list[tuple[str, list[Token]]]:
-    tokens, article = page
-    if article is None:
-        return [(_UNMARKED, tokens)]
-    before, after = tokens[: article.start], tokens[article.stop :]
-    return [(_OUTSIDE, before), (_INSIDE, tokens[article.start : article.stop]), (_OUTSIDE, after)]
-
-
 def _scores(page: Page, weights: Weights) -> list[float]:
-    scores = []
-    for zone, tokens in _zones(page):
-        weight_of, other = weights[zone].get, weights[zone][_OTHER_TAG]
-        scores += [weight_of(token.kind, other) * token.count for token in tokens]
+    """Each token's score. Bare text beside a mark is often chatter, and has a weight of its own."""
+    weight_of, other = weights[_ANYWHERE].get, weights[_ANYWHERE][_OTHER_TAG]
+    scores = [weight_of(token.kind, other) * token.count for token in page.tokens]
+    if page.marks:
+        starts = [mark.start for mark in page.marks]
+        marked_until = list(accumulate((mark.stop for mark in page.marks), max, initial=0))
+        for at in bare_texts(page.tokens):
+            if at >= marked_until[bisect_left(starts, at)]:
+                scores[at] = weights[_BARE][TEXT] * page.tokens[at].count
     return scores
 
 
+def _main_stretch(page: Page, scores: list[float]) -> tuple[int, int]:
+    """The best stretch, with a bonus for those from a mark's first word to a mark's last one."""
+    best = best_stretch(scores, _MIN_SCORE)
+    texts = [at for at, token in enumerate(page.tokens) if token.text and token.count]
+    edges = []
+    for mark in page.marks:
+        first, end = bisect_left(texts, mark.start), bisect_left(texts, mark.stop)
+        if first < end:
+            edges += [(texts[first], True), (texts[end - 1] + 1, False)]
+    sums, start = [0.0, *accumulate(scores)], None
+    best_sum = max(sums[best[1]] - sums[best[0]], _MIN_SCORE)
+    for at, opens in sorted(edges):
+        if opens:
+            start = at if start is None or sums[at] < sums[start] else start
+        elif (total := sums[at] - sums[start] + _MARK_BONUS) > best_sum:
+            best, best_sum = (start, at), total
+    return best
+
+
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: Counter[tuple[str, str]] = Counter()
     for html in (html for batch in batches for html in batch["html"].to_pylist() if html):
-        for zone, tokens in _zones(read_page(html)):
-            for kind, count, _, _ in tokens:
-                seen[zone, kind if kind in _EXPECTED_SHARES else _OTHER_TAG] += count
+        tokens, _, article = read_page(html)
+        if article is None:
+            continue
+        for at, (kind, count, _, _) in enumerate(tokens):
+            zone = _INSIDE if at in article else _OUTSIDE
+            seen[zone, kind if kind in _EXPECTED_SHARES else _OTHER_TAG] += count
+        for at in bare_texts(tokens):
+            seen[_INSIDE if at in article else _OUTSIDE, _BARE_TEXT] += tokens[at].count
     if kinds := sorted({kind for _, kind in seen}):
         counts = {zone: [seen[zone, kind] for kind in kinds] for zone in (_INSIDE, _OUTSIDE)}
         yield pa.record_batch({"kind": kinds} | counts)

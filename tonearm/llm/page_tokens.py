@@ -5,6 +5,7 @@ Broken markup is the rule, so nothing here fails on it, and the time is linear i
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 # Kinds of tokens besides the names of tags.
@@ -67,9 +68,10 @@ class Token(NamedTuple):
 
 
 class Page(NamedTuple):
-    """The tokens, and the range of those in the page's ``article`` if it marks one."""
+    """The tokens, the ranges that are marked as content, and the chief one of those ``marks``."""
 
     tokens: list[Token]
+    marks: list[range]
     article: range | None
 
 
@@ -162,6 +164,20 @@ def read_page(html: str) -> Page:
     return _fold_furniture(reader.tokens, reader.declared)
 
 
+def bare_texts(tokens: list[Token]) -> Iterator[int]:
+    """The places of the texts whose block borders on no paragraph, line break or list."""
+    block, in_prose = [], False
+    for at, (kind, count, _, ends_block) in enumerate(tokens):
+        if ends_block:
+            in_prose = kind in PARAGRAPHS or kind in LISTS
+            if not in_prose:
+                yield from block
+            block = []
+        elif kind == TEXT and count and not in_prose:
+            block.append(at)
+    yield from block
+
+
 def _fold_furniture(tokens: list[Token], declared: list[_Element]) -> Page:
     containers, folded_until = [], 0
     for element in declared:
@@ -175,7 +191,8 @@ def _fold_furniture(tokens: list[Token], declared: list[_Element]) -> Page:
             tokens[start : element.end] = [whole, *[Token(TEXT, 0)] * (element.end - start - 1)]
         elif element.is_article or element.is_main:
             containers.append(element)
-    return Page(tokens, _article(tokens, containers))
+    marks = [range(element.start, element.end) for element in containers]
+    return Page(tokens, marks, _article(tokens, containers))
 
 
 def _borders_text(tokens: list[Token], at: int, step: int) -> bool:
