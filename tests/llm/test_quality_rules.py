@@ -3,6 +3,7 @@
 import base64
 import random
 from collections import Counter
+from string import ascii_letters, ascii_lowercase, digits
 
 import pytest
 
@@ -59,6 +60,34 @@ def test_each_rule_gives_its_reason(spark):
     assert found == [(n, reason, reason is None) for n, (_, reason) in enumerate(cases)]
 
 
+def random_words(dice, alphabet, size):
+    """Noise that is made up for the test."""
+    words = ("".join(dice.choices(alphabet, k=dice.randint(3, 9))) for _ in range(size // 4))
+    return " ".join(words)[:size]
+
+
+def test_random_characters_are_incompressible_in_short_and_long_texts(spark):
+    dice, sizes = random.Random(5), (256, 512, 800, 1_024, 4_096, 65_536)
+    alphabets = [ascii_lowercase, ascii_lowercase + digits, ascii_letters + digits + "+/"]
+    texts = [random_words(dice, alphabet, size) for alphabet in alphabets for size in sizes]
+    assert rows(judge(documents(spark, texts)), "reason") == [("incompressible",)] * len(texts)
+    assert keep_passing(documents(spark, texts)).count() == 0
+
+
+def test_random_letters_are_told_from_prose_that_shrinks_about_as_little(spark):
+    dice = random.Random(6)
+    english = (
+        "The band met in a cold garage behind the bakery, where they wrote most of their first "
+        "record during one wet spring. Nobody expected much from it, yet by October every station "
+        "in town was playing the opening song, and the drummer had quit the day job."
+    )
+    half = " ".join([*prose(dice, 1_500), random_words(dice, ascii_lowercase, 8_000)])
+    texts = [english, random_words(dice, ascii_lowercase, len(english)), half]
+    found = rows(judge(documents(spark, texts)), "doc_id", "reason", "compression_ratio")
+    assert [reason for _, reason, _ in found] == [None, "incompressible", "odd chunks"]
+    assert found[0][2] >= found[1][2] - 0.03
+
+
 def test_limits_depend_on_length(spark):
     dice = random.Random(3)
     texts = [prose(dice, n_words) for n_words in (12, 40, 200, 2_000, 40_000)]

@@ -4,6 +4,9 @@ Repetitive text shrinks to almost nothing under zstandard, and encoded or random
 shrinks. How far prose shrinks depends on its length, so the limits do too. Chunks of a fixed size
 are judged as well, since half a text of each kind has an ordinary ratio as a whole.
 
+Random letters shrink as far as a short piece of prose, because they use few of the byte values. No
+band can part the two, but prose prefers some letters, so evenly spread ones are incompressible too.
+
 Each text is judged on its own, in the task that reads it. Nothing is shuffled.
 """
 
@@ -40,6 +43,10 @@ PROSE_BANDS = (
     (131_072, 0.12, 0.60),
 )
 
+# A number of letters, and how many times as often as by chance two of them must be the same. Prose
+# has about 1.7. Among few letters both it and noise vary widely, and the doubt favours prose.
+_LEAST_COINCIDENCE = ((64, 1.05), (100, 1.18), (160, 1.25), (1_024, 1.06))
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -64,7 +71,7 @@ def judge(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     Words are separated by ASCII white space. ``n_dup_lines`` counts lines with a word that equal
     an earlier line, and ``n_repeat_words`` the words in five-word windows that occur twice. Too
-    few words or too many such repeats make ``base_failed``; otherwise the bands decide.
+    few words or too many such repeats make ``base_failed``; otherwise the bands and letters decide.
 
     A null or empty text has counts of 0 and no ratio, and fails for too few words. Texts of any
     length are read whole. A value on a limit passes. Repeated rows stay repeated, and columns
@@ -102,7 +109,8 @@ def _verdict(rules: Rules) -> Column:
 
 def _judge_block(texts: pa.Array, rules: Rules) -> pa.Array:
     words = Words(texts)
-    counts = base_counts(words, byte_histograms(words))
+    histograms = byte_histograms(words)
+    counts = base_counts(words, histograms)
     too_short = counts["n_words"] < rules.min_words
     repeating = 100 * counts["n_repeat_words"] > rules.max_repeat_percent * counts["n_words"]
 
@@ -116,7 +124,7 @@ def _judge_block(texts: pa.Array, rules: Rules) -> pa.Array:
         "too few words": too_short,
         "repeated phrases": repeating,
         "repetitive": repetitive,
-        "incompressible": incompressible,
+        "incompressible": incompressible | _has_random_letters(histograms),
         "odd chunks": odd_chunks > rules.max_odd_chunk_share * chunks,
     }
     reasons = np.select(list(faults.values()), list(faults), "")
@@ -132,7 +140,7 @@ def _judge_block(texts: pa.Array, rules: Rules) -> pa.Array:
 
 
 def _odd_chunks(words: Words, sizes: np.ndarray, rules: Rules) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's chunks, and how many are outside their band.
+    """Each text's chunks, and how many are outside their band or have random letters.
 
     The last chunk is moved back to have the full size. A text that fits one chunk needs none.
     """
@@ -142,7 +150,19 @@ def _odd_chunks(words: Words, sizes: np.ndarray, rules: Rules) -> tuple[np.ndarr
     starts = words.offsets[owners] + np.minimum(places * width, sizes[owners] - width)
     ratios = _compressed_sizes(words.data, ((at, at + width) for at in starts.tolist())) / width
     below, above = rules.outside_band(np.full(len(starts), width), ratios)
-    return chunks, np.bincount(owners[below | above], minlength=len(sizes))
+    data = np.frombuffer(words.data, np.uint8)
+    histograms = [np.bincount(data[at : at + width], minlength=256) for at in starts.tolist()]
+    odd = below | above | _has_random_letters(np.reshape(histograms, (-1, 256)))
+    return chunks, np.bincount(owners[odd], minlength=len(sizes))
+
+
+def _has_random_letters(histograms: np.ndarray) -> np.ndarray:
+    """Which texts consist mostly of the letters a to z, in either case, and prefer none of them."""
+    letters = sum(histograms[:, first : first + 26] for first in b"Aa").astype(float)
+    total, (totals, least) = letters.sum(axis=1), np.array(_LEAST_COINCIDENCE).T
+    judged = (total >= totals[0]) & (2 * total > histograms[:, ord("!") :].sum(axis=1))
+    coincidence = 26 * (letters * (letters - 1)).sum(axis=1) / np.maximum(total * (total - 1), 1)
+    return judged & (coincidence < np.interp(np.log(np.maximum(total, 1)), np.log(totals), least))
 
 
 def _compressed_sizes(data: bytes, ranges) -> np.ndarray:
