@@ -89,6 +89,22 @@ def test_recall_and_precision_against_brute_force_at_any_shard_size(spark):
     assert rows(keep_clean(with_clashing(docs, "matches"), benchmark, sharded), "doc_id") == clean
 
 
+def test_a_text_shorter_than_the_item_matches_if_it_reaches_the_threshold(spark):
+    dice = random.Random(4)
+    instruction = prose(dice, 40)
+    items = [prose(dice, length) for length in (9, 16, 24, 32, 48)]
+    # The shared instruction weighs so little that half of such an item is enough.
+    items += [instruction + prose(dice, 24) for _ in range(10)]
+    cuts = [(item, cut) for item in items[:6] for cut in range(1, len(item))]
+    texts = [part for item, cut in cuts for part in (item[:cut], item[cut:])]
+    docs, expected = documents(spark, texts), matches_by_hand(texts, items)
+    benchmark = frame(spark, ITEMS, enumerate(map(" ".join, items)))
+    found = similarities(find_leaks(docs, benchmark))
+    assert len(found) == len(expected) > 0
+    assert found == pytest.approx(expected)
+    assert keep_clean(docs, benchmark).count() == len(texts) - len(expected)
+
+
 def test_odd_rows(spark):
     dice = random.Random(2)
     item = "Wie groß ist die längste Straße, die nach Rom führt?"

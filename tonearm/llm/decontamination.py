@@ -4,10 +4,11 @@ Every item-sized window of every document gets a SimHash of its word pairs. A mu
 all item fingerprints within a Hamming radius of it, and each such candidate is verified by the
 exact weighted Jaccard similarity of the item's shingles and those of the words at that place.
 
-Items of nearly equal length share a window size, so a benchmark costs a handful of sizes. An item
-is filed under each of its own windows of that size, so an unchanged copy is always found; an
-edited one is found if one of its windows stays within the radius. The benchmark is broadcast in
-shards of bounded size, with one pass over the documents for each.
+An item's windows are no longer than the shortest passage that can match it, rounded down so that a
+benchmark costs a handful of sizes. It is filed under each of its own windows, so an unchanged copy
+of it, or of enough of it, is always found; an edited one is found if one of its windows stays
+within the radius. The benchmark is broadcast in shards of bounded size, with one pass over the
+documents for each.
 """
 
 from collections import defaultdict
@@ -135,10 +136,10 @@ def _shingle_block(texts: pa.Array, size: int) -> tuple[np.ndarray, Columns]:
     return words.owners[first], {"shingle": words.run_hashes(first, size).view(np.int64)}
 
 
-def _window_size(item_words: int) -> int:
-    """An item's length, rounded down to one of 2, 3, 4, 6, 8, 12, 16, 24 and so on."""
-    low_bits = item_words.bit_length() - 2
-    return item_words >> low_bits << low_bits
+def _window_size(passage_words: int) -> int:
+    """A passage's length, rounded down to one of 2, 3, 4, 6, 8, 12, 16, 24 and so on."""
+    low_bits = passage_words.bit_length() - 2
+    return passage_words >> low_bits << low_bits
 
 
 def _distinct_rows(*columns: np.ndarray) -> Iterator[tuple]:
@@ -186,7 +187,7 @@ class _Searcher:
         words, by_size = self._item_words, defaultdict(list)
         for item, length in enumerate(words.counts.tolist()):
             if length >= self._how.shingle_words:
-                by_size[_window_size(length)].append(item)
+                by_size[_window_size(self._shortest_match(item))].append(item)
         bits = BitCounts(words.run_hashes(np.arange(len(words) - 1), 2), max(by_size, default=0))
         windows = []
         for size, items in by_size.items():
@@ -197,6 +198,14 @@ class _Searcher:
             windows.append(_Windows(size, owners, places, index))
         return windows
 
+    def _shortest_match(self, item: int) -> int:
+        """No fewer words can reach the threshold, even with the item's heaviest shingles."""
+        own = self._shingles(self._item_words, *self._item_words.bounds[item : item + 2])
+        in_common = self._shard.value[item][2]
+        reached = np.cumsum(sorted((in_common.get(shingle, 1.0) for shingle in own), reverse=True))
+        too_few = np.count_nonzero(reached[:-1] / reached[-1] < self._how.threshold - 1e-9)
+        return int(too_few) + self._how.shingle_words
+
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """From the close pairs of windows, each text and item, and where that would start."""
         widest = max((windows.size for windows in self._item_windows), default=0)
