@@ -177,6 +177,29 @@ def test_seldom_played_artists_shape_recommendations_too(spark):
     assert rows(lists, "username", "artist") == [("x", "x 8"), ("y", "y 8")]
 
 
+def test_recommendations_equal_scoring_every_artist(spark, monkeypatch):
+    dice = np.random.default_rng(0)
+    # All-rounders are far down in every chart, yet best for a listener of mixed taste.
+    sounds, tastes = np.zeros((330, 24)), np.zeros((12, 24))
+    sounds[np.arange(300), np.arange(300) % 3] = dice.integers(40, 64, 300) / 64
+    sounds[300:, :3] = dice.integers(24, 40, (30, 3)) / 64
+    tastes[1:, :3] = dice.integers(0, 4, (11, 3))
+
+    def learnt(name, vectors):
+        values = [(f"{n:03}", 2, vector) for n, vector in enumerate(vectors.tolist())]
+        return frame(spark, f"{name} string, count long, tastes array<float>", values)
+
+    model = learnt("username", tastes), learnt("artist", sounds)
+    monkeypatch.setattr(recommendations, "_learn_tastes", lambda _: model)
+    heard = [(f"{n:03}", f"{m:03}", 1) for n in range(12) for m in (n, 300 + n)]
+    expected = []
+    for n, scores in enumerate(tastes @ sounds.T):
+        best = [m for m in np.argsort(-scores, stable=True) if scores[m] and m not in (n, 300 + n)]
+        expected += [(f"{n:03}", rank, f"{m:03}", scores[m]) for rank, m in enumerate(best[:10], 1)]
+    pairs = frame(spark, "username string, artist string, plays int", heard)
+    assert rows(recommendations.recommend(pairs).where("score > 0")) == expected
+
+
 def test_recommendations_are_short_only_when_artists_run_out(spark, odd_dir):
     assert checked_recommendations(spark, odd_dir)[0]
 

@@ -2,18 +2,22 @@
 
 Implicit ALS (Hu, Koren and Volinsky, ICDM 2008) describes listeners and artists as mixtures of a
 few non-negative tastes. Scoring all artists for all listeners would be quadratic, so each taste is
-a bucket with a chart of its artists. A listener reads each chart as far as that taste matters to
-them, and only those artists are scored.
+a bucket with a chart of its artists. A listener first reads each chart as far as that taste matters
+to them, and then on until no unread artist can enter their list. The lists are thus the same as if
+every charted artist had been scored.
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.models.features import is_held_out
 from tonearm.operators.ranking import rank_large_groups, top_k_per_group
 from tonearm.operators.skew import lookup, salted_lookup
 from tonearm.schemas import ARTIST_FIELD
+from tonearm.session import shuffle_partitions
 from tonearm.workspace import materialize
 
 _TASTES = 24
@@ -21,6 +25,8 @@ _LEARNING = {"maxIter": 8, "regParam": 0.7, "alpha": 2.0, "seed": 0}
 _PAIRS_PER_BLOCK = 2_000_000
 _CANDIDATES_PER_RECOMMENDATION = 2
 _CHART_PAGE = 16
+_STOPS_PER_CHART = 48
+_SCORE_DIGITS = 6
 
 _PAIR = ["username", "artist"]
 
@@ -40,16 +46,14 @@ def recommend(pairs: DataFrame, k: int = 10) -> DataFrame:
     a list is short only if there are no more artists.
     """
     pairs = materialize(pairs.select(*_PAIR, "plays"), "pairs")
-    unheard = _by_taste(pairs, k * _CANDIDATES_PER_RECOMMENDATION).join(pairs, _PAIR, "left_anti")
-    best = top_k_per_group(unheard, ["username"], [F.desc("score"), "artist"], k)
-    best = materialize(best.drop("rank"), "recommended")
+    best = _by_taste(pairs, k)
     candidates = best.unionByName(_fill_ins(pairs, best, k), allowMissingColumns=True)
     ranked = top_k_per_group(candidates, ["username"], [F.desc("score"), "place", "artist"], k)
     return ranked.select("username", "rank", "artist", "score")
 
 
-def _by_taste(pairs: DataFrame, wanted: int) -> DataFrame:
-    """Scored candidates. A listener's strongest taste offers ``wanted`` beyond all they know."""
+def _by_taste(pairs: DataFrame, k: int) -> DataFrame:
+    """Each listener's ``k`` unheard artists with the highest scores above 0, ties by name."""
     if pairs.isEmpty():
         return pairs.select(*_PAIR, F.lit(0.0).alias("score"))
     listeners, artists = _learn_tastes(pairs)
@@ -60,21 +64,76 @@ def _by_taste(pairs: DataFrame, wanted: int) -> DataFrame:
     charts = rank_large_groups(charted, [F.desc("loading"), "artist"], ["taste"])
     page = F.floor((F.col("rank") - 1) / _CHART_PAGE).alias("page")
     sound = F.col("tastes").alias("sound")
-    charts = materialize(charts.select("taste", page, "artist", sound), "charts")
+    charts = materialize(charts.select("taste", page, "artist", "loading", sound), "charts")
 
     pulls = F.zip_with("tastes", F.lit([sums[n] for n in range(_TASTES)]), lambda a, b: a * b)
-    depth = (F.col("count") + wanted) * F.try_divide("pull", "strongest")
+    depth = (F.col("count") + k * _CANDIDATES_PER_RECOMMENDATION) / _CHART_PAGE
+    pages = F.transform(
+        pulls, lambda pull: F.when(pull > 0, F.ceil(depth * pull / F.col("strongest"))).otherwise(0)
+    )
+    readers = listeners.withColumn("strongest", F.array_max(pulls)).select(
+        "username", "tastes", F.lit([0] * _TASTES).alias("start"), pages.alias("end")
+    )
+    found = _best_unheard(_scored(readers.withColumn("to_beat", F.lit(0.0)), charts), pairs, k)
+
+    last = F.when(F.count("*") == k, F.min("score")).alias("to_beat")
+    readers = readers.join(found.groupBy("username").agg(last), "username", "left").fillna(0.0)
+    readers = readers.withColumn("start", F.col("end")).withColumn("end", _pages_needed(charts))
+    further = _scored(materialize(readers, "readers"), charts)
+    return _best_unheard(found.unionByName(further), pairs, k)
+
+
+def _scored(readers: DataFrame, charts: DataFrame) -> DataFrame:
+    """The artists from page ``start`` up to ``end`` of each chart who reach ``to_beat``."""
+    start, end = F.col("start")[F.col("taste")], F.col("stop")
     read = (
-        listeners.withColumn("strongest", F.array_max(pulls))
-        .select("*", F.posexplode(pulls).alias("taste", "pull"))
-        .where(F.col("pull") > 0)
-        .withColumn("page", F.explode(F.sequence(F.lit(0), F.floor(depth / _CHART_PAGE))))
-        .select("username", "tastes", "taste", "page")
+        readers.repartition(shuffle_partitions(readers.sparkSession), "username")
+        .select("*", F.posexplode("end").alias("taste", "stop"))
+        .where(start < end)
+        .withColumn("page", F.explode(F.sequence(start, end - 1)))
+        .select("username", "tastes", "to_beat", "taste", "page")
     )
-    products = F.zip_with("tastes", "sound", lambda a, b: a * b)
-    score = F.round(F.max(F.aggregate(products, F.lit(0.0), lambda a, b: a + b)), 6)
+    products = ((F.col("tastes")[n] * F.col("sound")[n]).cast("double") for n in range(_TASTES))
     met = salted_lookup(read, charts, ["taste", "page"], spread_by="username")
-    return met.groupBy(*_PAIR).agg(score.alias("score")).where(F.col("score") > 0)
+    met = met.withColumn("score", F.round(sum(products), _SCORE_DIGITS))
+    least = F.greatest("to_beat", F.lit(10**-_SCORE_DIGITS / 2))
+    return met.where(F.col("score") >= least).select(*_PAIR, "score")
+
+
+def _best_unheard(scored: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
+    unheard = scored.groupBy(*_PAIR).agg(F.max("score").alias("score"))
+    unheard = unheard.join(pairs, _PAIR, "left_anti")
+    best = top_k_per_group(unheard, ["username"], [F.desc("score"), "artist"], k)
+    return materialize(best.drop("rank"), "recommended")
+
+
+def _pages_needed(charts: DataFrame) -> Column:
+    """For each chart a page, such that no artist who is only behind them reaches ``to_beat``.
+
+    Such an artist scores at most as much as one with the highest unread loading of every taste.
+    See Fagin, Lotem and Naor, "Optimal aggregation algorithms for middleware" (PODS 2001).
+    """
+    n_pages = (charts.agg(F.max("page")).first()[0] or 0) + 1
+    stops = np.unique([0, *np.geomspace(1, n_pages, _STOPS_PER_CHART).round()]).astype(np.int64)
+    heads = charts.where(F.col("page").isin(stops.tolist())).groupBy("taste", "page").max("loading")
+    ceilings = np.zeros((_TASTES, len(stops)))
+    for taste, page, loading in heads.collect():
+        ceilings[taste, stops.searchsorted(page)] = loading
+
+    @F.pandas_udf("array<long>")
+    def needed(tastes: pd.Series, start: pd.Series, to_beat: pd.Series) -> pd.Series:
+        weights, steps = np.stack(tastes), stops.searchsorted(np.stack(start), "right") - 1
+        # The margins allow for products in single precision and for scores that round up to a tie.
+        least = np.maximum(to_beat.to_numpy(), 10**-_SCORE_DIGITS) - 10**-_SCORE_DIGITS / 2
+        least, unsure = least * (1 - 1e-6), np.arange(len(least))
+        while len(unsure):
+            unread = weights[unsure] * ceilings[np.arange(_TASTES), steps[unsure]]
+            reaches = unread.sum(axis=1) >= least[unsure]
+            unsure = unsure[reaches]
+            steps[unsure, (unread[reaches] / (stops[steps[unsure]] + 1)).argmax(axis=1)] += 1
+        return pd.Series(list(stops[steps]))
+
+    return needed("tastes", "start", "to_beat")
 
 
 def _learn_tastes(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
