@@ -1,5 +1,6 @@
 """The models beat simple baselines on held-out rows, never learn from them, and score odd rows."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, frame, rows, run_sql, settings
+from tests.support import AS_IF_LARGE, frame, recorded_plans, rows, run_sql, settings
 from tonearm import schemas
 from tonearm.listening.plays import timed_plays
 from tonearm.models import churn, genres, popularity, queries, recommendations, skips, sound
@@ -113,6 +114,27 @@ def test_skips_are_ranked_and_calibrated(spark, sample_dir):
     assert table(skips.predict_skips(flipped)).skip_probability.equals(scored.skip_probability)
 
 
+def test_plays_are_shuffled_only_by_listener_and_by_track(spark):
+    given = [
+        {
+            "seq": seq,
+            "username": f"listener {seq % 301}",
+            schemas.ARTIST_FIELD: "skipped" if seq % 2 else "heard",
+            schemas.TRACK_FIELD: f"track {seq}" if seq % 3 else "hit",
+            "skipped": bool(seq % 2),
+        }
+        for seq in range(3_000)
+    ]
+    only_tiny_broadcasts = {**AS_IF_LARGE, "spark.sql.autoBroadcastJoinThreshold": "8k"}
+    with settings(spark, only_tiny_broadcasts), recorded_plans(spark) as plans:
+        scored = table(skips.predict_skips(frame(spark, schemas.PLAYS, given)))
+    assert scored.seq.tolist() == list(range(3_000))
+    # Most held-out plays are of a track that was never seen, so only its artist tells.
+    assert (scored.skip_probability > 0.5).equals(scored.skipped)
+    shuffled_by = re.findall(r"(?:SortMerge|ShuffledHash)Join \[(\w+)#.*LeftOuter", "".join(plans))
+    assert sorted(shuffled_by) == ["listener", "track"]
+
+
 def test_every_odd_row_is_scored(spark, odd_dir):
     track_count = run_sql("FROM tracks", odd_dir).num_rows
     with settings(spark, AS_IF_LARGE):

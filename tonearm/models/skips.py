@@ -7,13 +7,13 @@ Spark, and a logistic regression only has to weigh one number per trait.
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.listening.plays import is_music
 from tonearm.models.features import is_held_out
 from tonearm.models.linear import linear_score
-from tonearm.operators.skew import hot_among, salted_join
+from tonearm.operators.skew import hot_among, lookup, salted_join
 from tonearm.schemas import ARTIST_FIELD, TRACK_FIELD
 from tonearm.session import fits_broadcast
 from tonearm.workspace import materialize
@@ -25,46 +25,81 @@ _TRAITS = {
     "platform": ("platform",),
     "start": ("reason_start", "shuffle"),
 }
+# The traits that one join looks up. Artists go with their tracks, which saves a shuffle of plays.
+_JOINS = (["listener"], ["track", "artist"], ["platform"], ["start"])
+# Traits that tend to have few values, however many plays there are.
+_FEW_VALUES = ("platform", "start")
 # A trait's skip rate is drawn toward the overall rate as if by this many average plays.
 _PRIOR_PLAYS = 20
 
 
 def predict_skips(events: DataFrame) -> DataFrame:
     """Each music play's own skip flag and its ``skip_probability``."""
-    held_out = is_held_out(F.col("seq"))
     plays = events.where(is_music()).select(
         "seq",
-        held_out.alias("held_out"),
         "skipped",
-        F.when(~held_out, F.col("skipped").cast("int")).alias("label"),
         *(F.xxhash64(F.lit(trait), *columns).alias(trait) for trait, columns in _TRAITS.items()),
     )
-    labelled = plays.dropna(subset="label").unpivot("label", list(_TRAITS), "trait", "value")
-    counts = labelled.groupBy("trait", "value").agg(
-        F.sum("label").alias("skips"), F.count("*").alias("count")
+    counts = plays.groupingSets(_JOINS, *_TRAITS).agg(
+        F.sum(_label()).alias("skips"),
+        F.count(_label()).alias("known"),
+        F.count("*").alias("count"),
     )
     counts = materialize(counts, "trait_counts")
-    one_trait = counts.where(F.col("trait") == "start")
-    skips, known = one_trait.select(F.sum("skips"), F.sum("count")).fillna(0).first()
+    one_trait = counts.where(F.col("start").isNotNull())
+    skips, known = one_trait.select(F.sum("skips"), F.sum("known")).fillna(0).first()
     overall = (skips + 1) / (known + 2)
     probability = F.lit(overall)
     if 0 < skips < known:
         plays = materialize(_as_log_odds(plays, counts, overall), "skip_odds")
         features = array_to_vector(F.array(*_TRAITS))
-        training = plays.dropna(subset="label").withColumn("features", features)
+        labelled = plays.withColumn("label", _label()).dropna(subset="label")
+        training = labelled.withColumn("features", features)
         model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training)
         probability = F.round(1 / (1 + F.exp(-linear_score(model, list(_TRAITS)))), 6)
-    return plays.select("seq", "held_out", "skipped", probability.alias("skip_probability"))
+    held_out = is_held_out(F.col("seq")).alias("held_out")
+    return plays.select("seq", held_out, "skipped", probability.alias("skip_probability"))
+
+
+def _label() -> Column:
+    """Whether a training play was skipped, as 1 or 0; null for every other play."""
+    return F.when(~is_held_out(F.col("seq")), F.col("skipped").cast("int"))
 
 
 def _as_log_odds(plays: DataFrame, counts: DataFrame, overall: float) -> DataFrame:
     """Replace each trait by its log-odds. A training play is left out of its own statistics."""
-    hot = [] if fits_broadcast(counts) else hot_among(counts, "value")
-    skips = F.zeroifnull("skips") - F.zeroifnull("label")
-    others = F.zeroifnull("count") - F.col("label").isNotNull().cast("int")
-    odds = (skips + _PRIOR_PLAYS * overall) / (others - skips + _PRIOR_PLAYS * (1 - overall))
-    for trait in _TRAITS:
-        own = counts.where(F.col("trait") == trait).drop("trait").withColumnRenamed("value", trait)
-        joined = salted_join(plays, own, trait, "left", spread_by="seq", hot=hot)
-        plays = joined.withColumn(trait, F.log(odds)).drop("skips", "count")
+    for traits in _JOINS:
+        plays = _with_tallies(plays, counts.where(F.col(traits[0]).isNotNull()), traits)
+        for trait in traits:
+            skips = F.zeroifnull(f"{trait}_skips") - F.zeroifnull(_label())
+            others = F.zeroifnull(f"{trait}_known") - _label().isNotNull().cast("int")
+            heard = others - skips
+            odds = (skips + _PRIOR_PLAYS * overall) / (heard + _PRIOR_PLAYS * (1 - overall))
+            plays = plays.withColumn(trait, F.log(odds)).drop(f"{trait}_skips", f"{trait}_known")
     return plays
+
+
+def _with_tallies(plays: DataFrame, counts: DataFrame, traits: list[str]) -> DataFrame:
+    """Add the `_tallies` of the traits to each play, in one join.
+
+    Listeners and tracks grow with the plays, so they are joined by a shuffle, which costs the
+    same per play at any size. The other tables are broadcast if their own size allows it.
+    """
+    tallies = _tallies(counts, traits)
+    if traits[0] in _FEW_VALUES:
+        tallies = materialize(tallies, "trait_tallies")
+        if fits_broadcast(tallies):
+            return plays.join(F.broadcast(tallies), traits, "left")
+    hot = hot_among(counts, traits[0])
+    return salted_join(plays, tallies.hint("merge"), traits, "left", spread_by="seq", hot=hot)
+
+
+def _tallies(counts: DataFrame, traits: list[str]) -> DataFrame:
+    """Each combination of the traits' values, with ``<trait>_skips`` and ``<trait>_known``."""
+    tallies = counts.select(*traits)
+    for trait in traits:
+        totals = counts.groupBy(trait).agg(
+            F.sum("skips").alias(f"{trait}_skips"), F.sum("known").alias(f"{trait}_known")
+        )
+        tallies = totals if len(traits) == 1 else lookup(tallies, totals.hint("merge"), trait)
+    return tallies
