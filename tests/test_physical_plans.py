@@ -63,6 +63,17 @@ def test_plays_are_not_read_over_and_over(spark, odd_dir, query, most):
     assert 1 <= len(scans) <= most
 
 
+def test_concurrent_plays_are_shuffled_once_and_before_they_become_two_edges(spark, odd_dir):
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(listening.concurrent_listening(spark, odd_dir))
+    steps = re.findall(r"hashpartitioning\([^)]*\)|Generate stack", re.sub(r"#\w+|, \d+", "", plan))
+    assert steps[::-1] == [
+        "hashpartitioning(username, slot)",
+        "Generate stack",
+        "hashpartitioning(username)",
+    ]
+
+
 def test_one_page_filters_the_links_in_their_scan(spark, sample_dir):
     whole = read_catalog(spark, sample_dir)
     artist = whole.artists.join(whole.track_artists, "artist_id").first()

@@ -133,6 +133,32 @@ def test_only_different_platforms_at_the_same_instant_are_sharing(spark):
     ]
 
 
+def test_repeated_nested_and_incomplete_plays_are_not_sharing(spark):
+    heard = [
+        ("ann", "01:00:10", 10_000, "phone"),
+        ("ann", "01:00:02", 1_000, "phone"),
+        ("ann", "01:00:04", 4_000, "phone"),
+        ("ann", "01:00:12", 7_000, "phone"),
+        ("ann", "01:00:14", 2_000, None),
+        ("ann", "01:00:14", 1_000, ""),
+        ("ann", "01:00:15", 2_000, "unknown"),
+        *(("ann", "01:00:05", ms, "tv") for ms in (None, 0, -5)),
+        ("ann", "25:00:00", 1_000, "tv"),
+        ("ann", None, 1_000, "tv"),
+        *((name, "01:00:05", 1_000, "tv") for name in (None, "")),
+        # Two platforms stop at the instant at which two others start.
+        *(("bob", "02:59:59", 1_000, platform) for platform in ("tv", "TV")),
+        *(("bob", "03:00:01", 2_000, platform) for platform in ("car", "web")),
+    ]
+    timed = [(n, t and f"2021-01-01T{t}", None, None, ms, None, on) for n, t, ms, on in heard]
+    plays = frame(spark, schemas.PLAYS, play_records(*timed, *timed))
+    assert rows(sequences.concurrency(plays)) == [
+        ("ann", 15_000, 0, 1, None),
+        ("bob", 3_000, 3_000, 2, datetime(2021, 1, 1, 2, 59, 58)),
+    ]
+    assert rows(sequences.concurrency(plays.limit(0))) == []
+
+
 def test_transitions_cross_midnight_but_not_long_pauses(spark):
     times = "01T23:50:00 02T00:20:00 02T00:20:00 02T00:50:01 02T00:55:00 02T00:58:00".split()
     heard = [("ann", time, track) for time, track in zip(times, "xyyxxz")]

concurrent_listening: shuffle each play once instead of its edges twice

Symptom: concurrent_listening shuffled 162 MB for 0.05 GB of plays (2 million rows).
Evidence: Each play became a start and a stop row, and those 3.85 million rows crossed two shuffles (70 and 89 MB). The sum between the two merged only 0.3% of them.
Fix: Plays are shuffled whole by listener and time slot. Overlaps on one platform are trimmed there, and only then are the start and stop rows made.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 621 -> 355 s, shuffle 2.45 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 941 -> 573 MB; at 6 GB of input CPU 2830 -> 1076 s, shuffle 14.99 -> 2.53 GB, spill 2.34 -> 0.05 GB, read 1.22 -> 1.22 GB, longest task 39 -> 20 s, peak JVM execution memory of a task 940 -> 1091 MB; with hot keys, at 1 GB of input CPU 634 -> 345 s, shuffle 2.45 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 941 -> 573 MB.

@@ -36,26 +36,22 @@ def concurrency(events: DataFrame) -> DataFrame:
         "username", "platform", (end - F.col("ms_played")).alias("start"), end.alias("end")
     )
     slots = F.sequence(F.floor(F.col("start") / _SLOT_MS), F.floor((F.col("end") - 1) / _SLOT_MS))
-    starts = F.greatest("start", F.col("slot") * _SLOT_MS)
-    stops = F.least("end", (F.col("slot") + 1) * _SLOT_MS)
-    edges = F.stack(F.lit(2), starts, F.lit(1), stops, F.lit(-1))
+    starts = F.greatest("start", F.col("slot") * _SLOT_MS).alias("start")
+    stops = F.least("end", (F.col("slot") + 1) * _SLOT_MS).alias("end")
     key = ["username", "slot"]
-    changes = (
-        spans.withColumn("slot", F.explode(slots))
-        .select(*key, "platform", edges.alias("at", "change"))
-        .groupBy(*key, "platform", "at")
-        .agg(F.sum("change").alias("change"))
-        .repartition(*key)
-    )
+    slotted = spans.withColumn("slot", F.explode(slots)).select(*key, "platform", starts, stops)
 
-    playing = F.sum("change").over(Window.partitionBy(*key, "platform").orderBy("at"))
-    switched = (playing > 0).cast("int") - (playing > F.col("change")).cast("int")
+    # A play loses what earlier ones on its platform cover, so no platform counts twice at a time.
+    on_platform = Window.partitionBy(*key, "platform").orderBy("start")
+    covered = F.max("end").over(on_platform.rowsBetween(Window.unboundedPreceding, -1))
+    edges = F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1))
     in_time = Window.partitionBy(*key).orderBy("at")
     stretches = (
-        changes.withColumn("switched", switched)
-        .groupBy(*key, "at")
-        .agg(F.sum("switched").alias("switched"))
-        .withColumn("platforms", F.sum("switched").over(in_time))
+        slotted.repartition(*key)
+        .withColumn("start", F.greatest("start", covered))
+        .where(F.col("start") < F.col("end"))
+        .select(*key, edges.alias("at", "change"))
+        .withColumn("platforms", F.sum("change").over(in_time))
         .withColumn("ms", F.lead("at").over(in_time) - F.col("at"))
     )
     shared = F.col("platforms") >= 2
