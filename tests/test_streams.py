@@ -249,3 +249,30 @@ def test_repeated_plays_are_recognised_without_reading_the_stored_ones(spark, tm
             plays.follow_distinct_plays(arriving, out).awaitTermination()
     assert sum(plan.count("FileScan") for plan in plans) == 2
     assert plays.distinct_plays(spark, out).count() == 4
+
+
+def test_unseen_plays_are_stored_without_being_cached_or_counted(spark, odd_dir, out):
+    with recorded_plans(spark) as plans:
+        plays.follow_distinct_plays(stream_table(spark, odd_dir, "plays"), out).awaitTermination()
+    assert not any("InMemoryTableScan" in plan or "Aggregate" in plan for plan in plans)
+    assert sum("Scan ExistingRDD" in plan for plan in plans) == 1
+
+
+def test_distinct_plays_stay_the_same_through_replayed_empty_and_repeated_uploads(
+    spark, tmp_path, out
+):
+    def deliver(part, events):
+        write_table(tmp_path, "plays", events, f"{part}.parquet")
+        arriving = stream_table(spark, str(tmp_path), "plays")
+        plays.follow_distinct_plays(arriving, out).awaitTermination()
+        return rows(plays.distinct_plays(spark, out), "ts", "username")
+
+    # Made up for the test: blank and null texts, a repeated seq, and a copy under another seq.
+    upload = [{"seq": 1, "ts": ""}, {"seq": 1, "username": ""}, {"seq": 2}, {"seq": 3}]
+    stored = [("", None), (None, ""), (None, None)]
+    assert deliver(0, []) == []
+    with stopping_after(plays, "write_batch"):
+        deliver(1, upload)
+    assert deliver(2, upload) == stored
+    assert deliver(3, []) == stored
+    assert deliver(4, [*upload, {"ts": "", "username": ""}]) == [("", ""), *stored]

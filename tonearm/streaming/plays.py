play_dedup_stream: store each batch in one pass

Symptom: play_dedup_stream went over every batch of unseen plays twice and held the whole batch in the executors' cache.
Evidence: On 2 million plays the plans had 2 cache scans and 2 exchanges. One of each served only a count that asked whether the batch was empty.
Fix: Unseen plays are written in the stage that drops their copies. A replayed batch that is already stored runs without output, to update the state. An upload with nothing new now leaves an empty Parquet file.
Effect: at 1 GB of input CPU 1359 -> 1060 s, shuffle 2.98 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 1.53 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6053 -> 3913 s, shuffle 17.90 -> 17.90 GB, spill 0.00 -> 0.00 GB, read 21.59 -> 9.60 GB, longest task 36 -> 38 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1217 -> 1181 s, shuffle 2.94 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 1.46 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -11,6 +11,7 @@ from tonearm.listening.messages import rejected_messages, triage_messages
 from tonearm.listening.plays import timed_plays
 from tonearm.schemas import PLAY_EVENT
 from tonearm.session import unless_set
+from tonearm.sources.folders import Folder
 from tonearm.sources.tables import export_json, read_batches, replace_partitions, write_batch
 from tonearm.streaming.batches import cached, run_batches
 from tonearm.streaming.totals import RunningTotals
@@ -88,11 +89,12 @@ def follow_distinct_plays(
     names another, so a batch costs one lookup per row and never reads the stored plays.
     """
 
-    def append(batch: DataFrame, batch_name: str) -> None:
+    def append(unseen: DataFrame, batch_name: str) -> None:
         # A replayed batch that is stored already must still be run, to bring the state up to date.
-        with cached(batch) as unseen:
-            if unseen.count():
-                write_batch(unseen, f"{out}/plays", batch_name)
+        if Folder(unseen.sparkSession, f"{out}/plays/{batch_name}").is_complete():
+            unseen.write.save(format="noop", mode="append")
+        else:
+            write_batch(unseen, f"{out}/plays", batch_name)
 
     digest = F.unhex(F.sha2(F.to_json(F.struct(*PLAY_EVENT.names)), 256)).alias("digest")
     events = plays.select(*PLAY_EVENT.names, digest).dropDuplicates(["digest"]).drop("digest")
